@@ -15,7 +15,7 @@ from staycourse.functions.vectors import is_usable
 from staycourse.operators.neighbours import VectorSearch, vector_search
 from staycourse.operators.ranking import top_k
 from staycourse.operators.sizing import broadcast_if_small
-from staycourse.session import shuffle_partitions
+from staycourse.session import spread
 
 DEFAULT_HITS = 10
 
@@ -37,7 +37,7 @@ def similar_courses(
 ) -> DataFrame:
     """The `k` best hits for each of the courses, named by `query_id`; it may find itself."""
     queries = courses.selectExpr("course_id AS query_id", *keep, f"{vector} AS vector")
-    return search.nearest(_spread(queries, "query_id"), k)
+    return search.nearest(spread(queries, "query_id"), k)
 
 
 def vector_fault(width: int | None) -> str:
@@ -65,7 +65,7 @@ def vector_queries(requests: DataFrame, width: int | None) -> DataFrame:
 
 def answer_requests(search: VectorSearch, queries: DataFrame) -> DataFrame:
     """The hits for rows of `request_id`, `vector` and the wanted number `k`, which may be null."""
-    asked = _spread(queries.select("request_id", "k", "vector"), "request_id")
+    asked = spread(queries.select("request_id", "k", "vector"), "request_id")
     hits = search.nearest(asked, f"coalesce(k, {DEFAULT_HITS})")
     return hits.select("request_id", "rank", "course_id", "score")
 
@@ -80,8 +80,3 @@ def look_up(requests: DataFrame, courses: DataFrame) -> DataFrame:
         "found IS NOT NULL AS found",
         *courses.drop("course_id").columns,
     )
-
-
-def _spread(queries: DataFrame, key: str) -> DataFrame:
-    """Searching is bound by arithmetic, so partitions sized by bytes would be too few."""
-    return queries.repartition(shuffle_partitions(queries.sparkSession), key)

@@ -15,18 +15,18 @@ from string import ascii_lowercase, ascii_uppercase
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staycourse.functions.numbers import ratio
 from staycourse.functions.vectors import unit_vector
 from staycourse.operators.encoding import CategoryEncoder
-from staycourse.operators.matrices import to_matrix, unit_rows
-from staycourse.operators.sizing import broadcast_if_small, broadcast_limit, measure
+from staycourse.operators.matrices import from_matrix, to_matrix, unit_rows
+from staycourse.operators.sizing import broadcast_if_small, collect_if_small
 from staycourse.operators.vectors import weighted_sums
 from staycourse.schemas import COURSE_KEY, Tables
-from staycourse.session import broadcast_object, materialise, shuffle_partitions
+from staycourse.session import broadcast_object, materialise, spread
 from staycourse.settings import EmbeddingSettings
 
 TextEncoder = Callable[[DataFrame], DataFrame]
@@ -73,12 +73,12 @@ def pretrained_encoder(load_model: Callable[[], SentenceModel], batch_size: int)
     `load_model` returns a function from a list of texts to a matrix with one row for each.
     """
 
-    def encode(courses: DataFrame) -> DataFrame:
-        # Descriptions are short and slow to encode, so partitions sized by bytes would be too few.
-        spread = courses.repartition(shuffle_partitions(courses.sparkSession), *COURSE_KEY)
-        return _encode_in_batches(spread, load_model, batch_size)
+    def load() -> Callable[[np.ndarray], np.ndarray]:
+        model = load_model()
+        return lambda texts: np.asarray(model(texts.ravel().tolist()), np.float64)
 
-    return encode
+    encode = predict_batch_udf(load, return_type=T.ArrayType(T.DoubleType()), batch_size=batch_size)
+    return partial(_encode_in_workers, encode=encode)
 
 
 def load_sentence_transformer(name_or_path: str, device: str = "cpu") -> SentenceModel:
@@ -115,7 +115,12 @@ def token_vector_encoder(token_vectors: DataFrame, width: int) -> TextEncoder:
     load_model = _share_token_vectors(token_vectors, width)
     if load_model is None:
         return partial(_encode_by_joins, token_vectors=token_vectors, width=width)
-    return partial(_encode_in_batches, load_model=load_model, batch_size=1024)
+
+    @F.arrow_udf("array<double>")
+    def encode(texts: pa.Array) -> pa.Array:
+        return from_matrix(load_model()(texts.to_pylist()))
+
+    return partial(_encode_in_workers, encode=encode)
 
 
 def tfidf_terms(courses: DataFrame) -> DataFrame:
@@ -156,9 +161,10 @@ def onehot_places(courses: DataFrame) -> DataFrame:
 
 def _share_token_vectors(weights: DataFrame, width: int) -> Callable[[], SentenceModel] | None:
     """A loader of the broadcast weights; None if they are over the broadcast limit."""
-    if measure(weights).bytes > broadcast_limit(weights.sparkSession):
+    table = collect_if_small(weights.select("token", "vector"))
+    if table is None:
         return None
-    model = broadcast_object(weights.sparkSession, TokenVectorModel(weights.toArrow(), width))
+    model = broadcast_object(weights.sparkSession, TokenVectorModel(table, width))
     return lambda: model.value
 
 
@@ -167,27 +173,21 @@ def _word_counts(courses: DataFrame, word: str, count: str) -> DataFrame:
     return words.groupBy(*COURSE_KEY, word).agg(F.expr(f"count(*) AS {count}"))
 
 
-def _encode_in_batches(
-    courses: DataFrame, load_model: Callable[[], SentenceModel], batch_size: int
-) -> DataFrame:
-    def load() -> Callable[[np.ndarray], np.ndarray]:
-        model = load_model()
-        return lambda texts: np.asarray(model(texts.ravel().tolist()), np.float64)
-
-    encode = predict_batch_udf(load, return_type=T.ArrayType(T.DoubleType()), batch_size=batch_size)
-    return courses.withColumn("text_vector", encode("description"))
+def _encode_in_workers(courses: DataFrame, encode: Callable[[str], Column]) -> DataFrame:
+    return spread(courses, *COURSE_KEY).withColumn("text_vector", encode("description"))
 
 
 def _encode_by_joins(courses: DataFrame, token_vectors: DataFrame, width: int) -> DataFrame:
     known = token_vectors.selectExpr("token AS word", "true AS known")
     tokens = (
-        _word_counts(courses, "word", "weight")
+        _word_counts(courses, "word", "n")
         .join(known, "word", "left")
-        .selectExpr(
-            *COURSE_KEY, "weight", "explode(if(known, array(word), split(word, ''))) AS token"
-        )
+        .selectExpr(*COURSE_KEY, "n", "explode(if(known, array(word), split(word, ''))) AS token")
+        .join(token_vectors, "token", "left_semi")
+        .groupBy(*COURSE_KEY, "token")
+        .agg(F.expr("sum(n) AS weight"))
     )
-    sums = weighted_sums(tokens, token_vectors, ["token"], COURSE_KEY)
+    sums = weighted_sums(tokens, token_vectors, "token", COURSE_KEY)
     return _with_unit_vectors(courses, sums, width)
 
 

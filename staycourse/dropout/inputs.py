@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from staycourse.features.clicks import ACTIVITY_FEATURES, CLICK_FEATURES, with_activity_types
 from staycourse.features.enrolments import ENROLMENT_SOURCES, enrolment_features
 from staycourse.functions.college import LABEL
 from staycourse.functions.numbers import finite_or_zero, is_finite
-from staycourse.functions.sql import quoted
+from staycourse.functions.vectors import vector_of
 from staycourse.operators.encoding import CategoryEncoder
 from staycourse.operators.scaling import fit_scaling
 from staycourse.schemas import ENROLMENT_KEY, Tables
@@ -74,18 +75,22 @@ def text_features(table: DataFrame, names: Sequence[str]) -> list[str]:
 def to_inputs(
     table: DataFrame, names: Sequence[str], encoder: CategoryEncoder, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The enrolment key, `keep`, the 0/1 `label` and `features`, all of whose values are finite."""
+    """The enrolment key, `keep`, the 0/1 `label` and `features` of each row of a feature table."""
     coded = {name: f"_code_of_{name}" for name in text_features(table, names)}
-    values = ", ".join(finite_or_zero(f"double({quoted(coded.get(n, n))})") for n in names)
+    features = vector_of(coded.get(name, name) for name in names)
     return encoder.transform(table, coded).selectExpr(
-        *ENROLMENT_KEY, *keep, f"{LABEL} AS label", f"array({values}) AS features"
+        *ENROLMENT_KEY, *keep, f"{LABEL} AS label", f"{features} AS features"
     )
 
 
-def unusable_cells(table: DataFrame, names: Sequence[str]) -> str:
-    """An expression for how many of a row's numeric features `to_inputs` has to set to 0."""
-    numeric = [name for name in names if name not in text_features(table, names)]
-    return " + ".join(f"int({is_finite(f'double({quoted(n)})')} IS NOT TRUE)" for n in numeric)
+def zero_unusable_cells(inputs: DataFrame) -> DataFrame:
+    """Set any null, NaN or infinite value left in `features` to 0, and count them in `zeroed`."""
+    return inputs.withColumns(
+        {
+            "zeroed": F.expr(f"size(filter(features, x -> {is_finite('x')} IS NOT TRUE))"),
+            "features": F.expr(f"transform(features, x -> {finite_or_zero('x')})"),
+        }
+    )
 
 
 def with_scaled(inputs: DataFrame, method: str) -> DataFrame:

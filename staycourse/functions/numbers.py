@@ -18,7 +18,7 @@ def finite_or_null(value: str) -> str:
 
 def finite_or_zero(value: str) -> str:
     """The value in its own type, with null, NaN and infinities turned into 0."""
-    return f"if({is_finite(value)}, {value}, 0Y)"
+    return f"coalesce({finite_or_null(value)}, 0Y)"
 
 
 def ratio(numerator: str, denominator: str) -> str:

@@ -9,7 +9,7 @@ MLlib would take dozens of passes for each model.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycourse.functions.numbers import sigmoid
-from staycourse.functions.sql import double, doubles
+from staycourse.functions.sql import computed_once, double, doubles
 from staycourse.operators.matrices import to_matrix
 from staycourse.operators.scaling import Scaling
 
@@ -37,17 +37,19 @@ class LinearModel:
     weights: tuple[float, ...]
     intercept: float
 
-    def terms(self, vector: str = "features") -> list[str]:
-        """An expression for what each feature adds to the log-odds."""
-        parameters = zip(self.weights, self.scaling.center, self.scaling.spread, strict=True)
-        return [
-            f"{double(weight)} * ({vector}[{i}] - {double(center)}) / {double(spread)}"
-            for i, (weight, center, spread) in enumerate(parameters)
-        ]
+    @property
+    def slopes(self) -> list[float]:
+        """The weights per unscaled unit of each feature."""
+        pairs = zip(self.weights, self.scaling.spread, strict=True)
+        return np.nan_to_num([weight / spread for weight, spread in pairs]).tolist()
 
-    def probability(self, vector: str = "features") -> str:
-        """An expression for the probability of label 1."""
-        return sigmoid(" + ".join([double(self.intercept), *self.terms(vector)]))
+    def terms(self) -> list[str]:
+        """An expression for what each value of `features` adds to the log-odds."""
+        return _terms(map(double, self.slopes), map(double, self.scaling.center))
+
+    def probability(self) -> str:
+        """An expression over `features` for the probability of label 1."""
+        return sigmoid(" + ".join([double(self.intercept), *self.terms()]))
 
 
 @dataclass(frozen=True)
@@ -78,20 +80,24 @@ def score_by_model(rows: DataFrame, models: Mapping[int, LinearModel]) -> DataFr
     if not models:
         return rows.withColumn("probability", F.expr("double(NULL)"))
     entries = ", ".join(
-        f"{number}, named_struct('center', {doubles(model.scaling.center)}, "
-        f"'spread', {doubles(model.scaling.spread)}, "
-        f"'weight', {doubles(model.weights)}, 'intercept', {double(model.intercept)})"
+        f"{number}, {doubles([*model.slopes, *model.scaling.center, model.intercept])}"
         for number, model in models.items()
     )
-    terms = "transform(features, (x, i) -> _m.weight[i] * (x - _m.center[i]) / _m.spread[i])"
-    log_odds = f"aggregate({terms}, _m.intercept, (total, term) -> total + term)"
+    width = max(len(model.weights) for model in models.values())
+    *values, intercept = (f"_parameters[{i}]" for i in range(2 * width + 1))
+    log_odds = " + ".join([intercept, *_terms(values[:width], values[width:])])
     return (
-        rows.withColumn("_m", F.expr(f"try_element_at(map({entries}), model)"))
-        .withColumn("probability", F.expr(sigmoid(log_odds)))
-        .drop("_m")
+        rows.withColumn("_parameters", F.expr(f"try_element_at(map({entries}), model)"))
+        .withColumn("probability", F.expr(computed_once(sigmoid(log_odds))))
+        .drop("_parameters")
     )
 
 
+def _terms(slopes: Iterable[str], centers: Iterable[str]) -> list[str]:
+    pairs = enumerate(zip(slopes, centers, strict=True))
+    return [f"{slope} * (features[{i}] - {center})" for i, (slope, center) in pairs]
+
+
 class _NewtonFit:
     """The state of one model: its weights and, in the last place, its intercept."""
 

@@ -23,7 +23,7 @@ from staycourse.operators.neighbours.cells import (
 )
 
 METRICS = ("cosine", "dot_product", "euclidean", "squared_euclidean")
-_APPROXIMATE_REACH = 0.4
+_APPROXIMATE_REACH = 0.5
 _MIN_CELL_ITEMS = 96
 _TILE_VALUES = 1 << 17
 

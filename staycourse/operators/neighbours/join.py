@@ -43,7 +43,6 @@ BLOCK_SETTING = "spark.staycourse.searchBlockBytes"
 _DEFAULT_BLOCK_BYTES = 64 << 20
 _MAX_CELLS = 1 << 14
 _MAX_SAMPLE_BYTES = 256 << 20
-_MIN_QUERIES_PER_TASK = 500
 _NO_BOUND = "double('inf') AS _bound"
 
 
@@ -241,7 +240,8 @@ def _per_cell(values: np.ndarray) -> str:
     return f"CAST(split('{listed}', ',') AS array<int>)[_cell]"
 
 
-def _prepare(items: DataFrame, rule: SearchRule, size: Size) -> VectorSearch:
+def _prepare(items: DataFrame, rule: SearchRule) -> VectorSearch:
+    size = measure(items)
     if size.rows == 0:
         return _NoItems(items, rule)
     if size.bytes <= broadcast_limit(items.sparkSession):
@@ -257,7 +257,7 @@ def vector_search(
     The items are read more than once, so they should be stored or materialised. An approximate
     search returns as many hits as an exact one, with true scores, but may miss a few better ones.
     """
-    return _prepare(items, SearchRule(metric, tuple(ties), approximate), measure(items))
+    return _prepare(items, SearchRule(metric, tuple(ties), approximate))
 
 
 def nearest_others(
@@ -281,10 +281,8 @@ def nearest_others(
     ties = tuple(key.values())
     items = top_k(items, ["xxhash64(vector)", "vector"], ties, k + 1, "_copy").drop("_copy")
     items = materialise(items)
-    size = measure(items)
-    search = _prepare(items, SearchRule(metric, ties, approximate, skip_self=True), size)
-    tasks = min(shuffle_partitions(rows.sparkSession), 1 + size.rows // _MIN_QUERIES_PER_TASK)
-    return search.nearest(numbered.repartition(tasks, "_query"), k)
+    search = _prepare(items, SearchRule(metric, ties, approximate, skip_self=True))
+    return search.nearest(spread(numbered, "_query"), k)
 
 
 def nearest_others_of_equal_width(

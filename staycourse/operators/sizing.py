@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,5 +63,13 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     A larger side is returned as it is, for a shuffle join whose hot keys adaptive execution
     splits. The frame is scanned once more for this, so it should be stored or materialised.
     """
-    small = measure(frame).bytes <= broadcast_limit(frame.sparkSession)
-    return F.broadcast(frame) if small else frame
+    return F.broadcast(frame) if _is_small(frame) else frame
+
+
+def collect_if_small(frame: DataFrame) -> pa.Table | None:
+    """Fetch a frame that is to be broadcast to Python workers; None if it is over the limit."""
+    return frame.toArrow() if _is_small(frame) else None
+
+
+def _is_small(frame: DataFrame) -> bool:
+    return measure(frame).bytes <= broadcast_limit(frame.sparkSession)

@@ -1,10 +1,11 @@
-"""Aggregation and projection of vector columns, on MLlib."""
+"""Aggregation and projection of vector columns."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -12,30 +13,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycourse.functions.sql import doubles
+from staycourse.operators.matrices import from_matrix, to_matrix
 from staycourse.operators.scaling import fit_scaling
-from staycourse.operators.sizing import broadcast_if_small
-from staycourse.session import shuffle_partitions
+from staycourse.operators.sizing import collect_if_small
+from staycourse.session import broadcast_object
 
 # A direction with less than this share of the variance holds only floating-point noise.
 _NEGLIGIBLE_VARIANCE = 1e-14
 
 
-def weighted_sums(
-    weights: DataFrame, vectors: DataFrame, on: Sequence[str], by: Sequence[str]
-) -> DataFrame:
+def weighted_sums(weights: DataFrame, vectors: DataFrame, on: str, by: Sequence[str]) -> DataFrame:
     """For each group, the `vector` that sums the looked-up vectors times their `weight`.
 
-    Weights are not negative, and each group has a positive one. The narrow weights are shuffled
-    to their groups first, so vectors that can be broadcast never pass through a shuffle.
+    Every row of `weights` names a vector, a group names each at most once, and its weights are not
+    negative and not all 0. If the vectors can be broadcast, a group is thus small enough to gather
+    and only the narrow weights are shuffled. Otherwise vectors are joined in and summed by MLlib.
     """
-    lookup = broadcast_if_small(vectors.select(*on, "vector"))
-    total = Summarizer.sum(F.col("vector"), F.col("weight"))
-    return (
-        weights.repartition(shuffle_partitions(weights.sparkSession), *by)
-        .join(lookup.withColumn("vector", array_to_vector("vector")), list(on))
-        .groupBy(*by)
-        .agg(vector_to_array(total).alias("vector"))
-    )
+    spark, vectors = weights.sparkSession, vectors.select(on, "vector")
+    table = collect_if_small(vectors)
+    if table is None or not len(table):
+        total = Summarizer.sum(array_to_vector("vector"), F.col("weight"))
+        return weights.join(vectors, on).groupBy(*by).agg(vector_to_array(total).alias("vector"))
+    rows = {key: row for row, key in enumerate(table[on].to_pylist())}
+    shared = broadcast_object(spark, (rows, to_matrix(table["vector"])))
+
+    @F.arrow_udf("array<double>")
+    def add_up(terms: pa.Array) -> pa.Array:
+        rows, matrix = shared.value
+        keys, factors = terms.flatten().flatten()
+        named = np.array([rows[key] for key in keys.to_pylist()])
+        ends = np.cumsum(terms.value_lengths())[:-1]
+        groups = zip(np.split(factors.to_numpy(), ends), np.split(named, ends), strict=True)
+        return from_matrix(np.stack([factor @ matrix[picked] for factor, picked in groups]))
+
+    terms = F.expr(f"sort_array(collect_list(struct({on}, double(weight)))) AS terms")
+    return weights.groupBy(*by).agg(terms).select(*by, add_up("terms").alias("vector"))
 
 
 def principal_coordinates(frame: DataFrame, vector: str, names: Sequence[str]) -> DataFrame:

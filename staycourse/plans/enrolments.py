@@ -14,10 +14,9 @@ from staycourse.dropout.inputs import (
     feature_sources,
     feature_table,
     text_features,
-    unusable_cells,
     with_scaled,
+    zero_unusable_cells,
 )
-from staycourse.dropout.model import DropoutModel
 from staycourse.features import assessments, clicks, enrolments
 from staycourse.functions.college import LABEL, in_train_presentations, presentation_split
 from staycourse.operators import encoding, oversampling
@@ -102,15 +101,11 @@ def model_inputs(
     output_dir: str | None = None,
 ) -> DataFrame:
     """The labelled vectors that the dropout model trains on, with a report of their layout."""
-    model, data = DropoutModel(settings), Dataset(spark, data_dir)
-    table = feature_table(data.open(*feature_sources(settings.features)), settings.features)
-    model.learn_categories(data["student_info"])
-    zeroed = f"{unusable_cells(table, model.feature_names)} AS zeroed"
-    inputs = materialise(model.encode(table, keep=[zeroed]))
-    count = inputs.selectExpr("coalesce(sum(zeroed), 0)").first()[0]
-    report = {"feature_names": model.feature_names, "cells_set_to_zero": count}
-    Workspace(spark, output_dir).write_report("model_inputs", report)
-    return inputs.drop("zeroed").withMetadata("features", {"names": list(model.feature_names)})
+    run, names = Run(spark, data_dir, settings, output_dir), feature_names(settings.features)
+    inputs = materialise(zero_unusable_cells(run.inputs()))
+    zeroed = inputs.selectExpr("coalesce(sum(zeroed), 0)").first()[0]
+    run.workspace.write_report("model_inputs", {"feature_names": names, "cells_zeroed": zeroed})
+    return inputs.drop("zeroed").withMetadata("features", {"names": list(names)})
 
 
 def stratified_split(

@@ -13,7 +13,7 @@ from staycourse.operators.ranking import top_k
 from staycourse.operators.sizing import broadcast_if_small
 from staycourse.operators.vectors import weighted_sums
 from staycourse.schemas import ENROLMENT_KEY
-from staycourse.session import materialise
+from staycourse.session import materialise, spread
 from staycourse.settings import ProfileSettings
 
 _PER_STUDENT = "OVER (PARTITION BY id_student)"
@@ -46,6 +46,8 @@ def course_weights(usage: DataFrame, settings: ProfileSettings) -> DataFrame:
     """
     if settings.method == "tfidf":
         usage = _with_rarity(materialise(usage))
+    # Everything from here to the final lists is by student, and can keep these partitions.
+    usage = spread(usage, "id_student")
     rows = usage.selectExpr(
         "*",
         f"sum(interactions) {_PER_STUDENT} AS num_interactions",
@@ -69,7 +71,7 @@ def student_profiles(
 ) -> DataFrame:
     """Each student's `profile`, with the per-student columns `keep` of the weights."""
     vectors = embeddings.selectExpr("course_id", "embedding AS vector")
-    sums = weighted_sums(weights, vectors, ["course_id"], ["id_student", *keep])
+    sums = weighted_sums(weights, vectors, "course_id", ["id_student", *keep])
     return sums.withColumnRenamed("vector", "profile")
 
 

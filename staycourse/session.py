@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _MAX_CONCURRENT_ACTIONS = 8
+_TASKS_PER_CORE = 4
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -61,6 +62,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(frame: DataFrame, *key: str) -> DataFrame:
+    """Partition rows over all cores, ahead of work that is large compared with their bytes.
+
+    Adaptive execution sizes partitions by bytes, and would leave most cores idle for such work.
+    """
+    spark = frame.sparkSession
+    tasks = min(shuffle_partitions(spark), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return frame.repartition(tasks, *key)
+
+
 @contextmanager
 def conf_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, unless the user has chosen their own."""
