@@ -91,7 +91,7 @@ def _parse(text: str) -> Any:
 
 
 def _parser() -> argparse.ArgumentParser:
-    summaries = (f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
+    summaries = (f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in JOBS.items())
     parser = argparse.ArgumentParser(
         prog="staycourse",
         epilog="jobs:\n" + "\n".join(summaries),

@@ -78,7 +78,10 @@ class DropoutModel:
         return self
 
     def predict(self, inputs: DataFrame) -> DataFrame:
-        """Add `probability`, `prediction` (from the threshold) and `default_prediction` (over ½)."""
+        """Add the `probability` of withdrawal and two 0/1 decisions.
+
+        `prediction` is 1 from the model's threshold on, and `default_prediction` above one half.
+        """
         probability = computed_once(self.linear.probability())
         return inputs.selectExpr("*", f"{probability} AS probability").selectExpr(
             "*",

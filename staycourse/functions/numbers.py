@@ -17,8 +17,8 @@ def finite_or_null(value: str) -> str:
 
 
 def finite_or_zero(value: str) -> str:
-    """The value in its own type, with null, NaN and infinities turned into 0."""
-    return f"coalesce({finite_or_null(value)}, 0Y)"
+    """The value, with null, NaN and infinities turned into 0."""
+    return f"coalesce({finite_or_null(value)}, 0D)"
 
 
 def ratio(numerator: str, denominator: str) -> str:

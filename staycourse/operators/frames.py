@@ -37,11 +37,13 @@ def fill_missing(frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         if field.name in keep:
             return name
         if isinstance(field.dataType, T.DoubleType | T.FloatType):
-            return f"{finite_or_zero(name)} AS {name}"
+            return f"CAST({finite_or_zero(name)} AS {field.dataType.simpleString()}) AS {name}"
         if isinstance(field.dataType, T.NumericType):
             return f"coalesce({name}, 0Y) AS {name}"
         if isinstance(field.dataType, T.StringType):
             return f"coalesce({name}, '') AS {name}"
+        if isinstance(field.dataType, T.BooleanType):
+            return f"coalesce({name}, false) AS {name}"
         return name
 
     return frame.selectExpr(*map(filled, frame.schema.fields))

@@ -152,7 +152,8 @@ def _sum_derivatives(rows: DataFrame, fits: Mapping[int, _NewtonFit]) -> dict[in
             owners = pc.list_parent_indices(batch["models"]).to_numpy()
             for model, fit in fits.items():
                 members = owners[listed == model]
-                sums[model] = sums.get(model, 0) + fit.derivatives(features[members], labels[members])
+                derivatives = fit.derivatives(features[members], labels[members])
+                sums[model] = sums.get(model, 0) + derivatives
         for model, values in sums.items():
             slots = np.arange(len(values))
             yield pa.record_batch({"model": np.full_like(slots, model), "slot": slots, "x": values})

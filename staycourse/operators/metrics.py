@@ -1,6 +1,6 @@
 """Quality measures of a binary classifier, over `label`, `prediction` and `probability`.
 
-Every function takes the columns to group by; with none it gives one row, even for no input.
+`by` names the columns to group by; with none the result is one row, even for no input.
 """
 
 from __future__ import annotations
@@ -41,13 +41,13 @@ def binary_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return counts.selectExpr("*", f"{ACCURACY} AS accuracy", *_RATES)
 
 
-def confusion_matrix(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def confusion_matrix(counts: DataFrame) -> DataFrame:
     """The confusion counts as four rows, empty cells included."""
     cells = ", ".join(f"{label}, {predicted}, {name}" for name, (label, predicted) in CELLS.items())
-    return counts.selectExpr(*by, f"stack(4, {cells}) AS (label, prediction, num_rows)")
+    return counts.selectExpr(f"stack(4, {cells}) AS (label, prediction, num_rows)")
 
 
-def class_report(counts: DataFrame, class_names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def class_report(counts: DataFrame, class_names: Sequence[str]) -> DataFrame:
     """From confusion counts: a row for each class, for accuracy and for the two averages."""
     negative = [ratio("tn", "tn + fn"), ratio("tn", "tn + fp"), ratio("2 * tn", "2 * tn + fp + fn")]
     positive = [PRECISION, RECALL, F1]
@@ -61,7 +61,7 @@ def class_report(counts: DataFrame, class_names: Sequence[str], by: Sequence[str
         "weighted avg": [*weighted, total],
     }
     cells = ", ".join(f"{text(name)}, {', '.join(values)}" for name, values in rows.items())
-    return counts.selectExpr(*by, f"stack(5, {cells}) AS (row_name, precision, recall, f1, support)")
+    return counts.selectExpr(f"stack(5, {cells}) AS (row_name, precision, recall, f1, support)")
 
 
 def threshold_sweep(scored: DataFrame) -> DataFrame:

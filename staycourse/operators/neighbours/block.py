@@ -80,11 +80,12 @@ class ItemBlock:
         used, starts, sizes = np.unique(cell[order], return_index=True, return_counts=True)
         squares = squared_lengths(points)[order]
         radii = np.maximum.reduceat(offsets[order], starts)
+        longest = np.sqrt(np.maximum.reduceat(squares, starts))
         self.rule = rule
         self.columns = items.drop_columns("vector").take(order)
         self.tie_order = order
         self.starts = starts
-        self.cells = Cells(centroids[used], sizes, radii, np.maximum.reduceat(squares, starts) ** 0.5)
+        self.cells = Cells(centroids[used], sizes, radii, longest)
         # With the two extra columns, one matrix product gives squared distances.
         self.factors = np.column_stack([points[order], squares, np.ones(len(points))])
 
@@ -139,11 +140,10 @@ class _Scan:
 
     def _visit(self, marks: np.ndarray) -> None:
         block = self.block
-        for marked, start, size in zip(marks.T.copy(), block.starts, block.cells.sizes, strict=True):
-            visitors = np.flatnonzero(marked)
+        for cell, (start, size) in enumerate(zip(block.starts, block.cells.sizes, strict=True)):
+            visitors, items = np.flatnonzero(marks[:, cell]), block.factors[start : start + size]
             for tile in chunks(len(visitors), size, _TILE_VALUES):
-                rows = visitors[tile]
-                self._shortlist(rows, start, block.factors[start : start + size] @ self.factors[rows].T)
+                self._shortlist(visitors[tile], start, items @ self.factors[visitors[tile]].T)
 
     def _shortlist(self, rows: np.ndarray, start: int, costs: np.ndarray) -> None:
         """Keep the pairs of a tile, items by queries, that can still be among the best."""

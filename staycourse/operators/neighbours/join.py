@@ -18,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -37,7 +37,7 @@ from staycourse.operators.neighbours.cells import (
 )
 from staycourse.operators.ranking import top_k
 from staycourse.operators.sizing import Size, broadcast_limit, measure, row_bytes
-from staycourse.session import broadcast_object, materialise, run_together, shuffle_partitions
+from staycourse.session import broadcast_object, materialise, run_together, spread
 
 BLOCK_SETTING = "spark.staycourse.searchBlockBytes"
 _DEFAULT_BLOCK_BYTES = 64 << 20
@@ -168,8 +168,9 @@ class _PartitionedSearch(VectorSearch):
         first_hits = materialise(self._merge(self._visit(first_routes, schema), deepest))
         # A query with fewer than `_k` hits has already seen every item.
         bounds = first_hits.where("rank = _k").selectExpr("_query", "_cost AS _bound")
-        further_routes = self._route(first_routes.drop("_bound").join(bounds, "_query"), further_cells)
-        return self._merge(first_hits.unionByName(self._visit(further_routes, schema)), deepest)
+        bounded = first_routes.drop("_bound").join(bounds, "_query")
+        further_hits = self._visit(self._route(bounded, further_cells), schema)
+        return self._merge(first_hits.unionByName(further_hits), deepest)
 
     def _route(
         self, queries: DataFrame, choose: Callable[[Cells, pa.RecordBatch], np.ndarray]
@@ -179,10 +180,11 @@ class _PartitionedSearch(VectorSearch):
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
+                place = batch.column_names.index("_cells")
                 for rows in chunks(len(batch), len(shared.value.sizes)):
                     marks = choose(shared.value, batch[rows])
                     cells = to_lists(np.nonzero(marks)[1].astype(np.int32), marks.sum(axis=1))
-                    yield batch[rows].set_column(batch.column_names.index("_cells"), "_cells", cells)
+                    yield batch[rows].set_column(place, "_cells", cells)
 
         routes = queries.mapInArrow(route, queries.schema.toNullable())
         return materialise(routes.where("size(_cells) > 0"))
@@ -196,36 +198,40 @@ class _PartitionedSearch(VectorSearch):
         query_shards = _per_cell(np.ceil(loads / self.block_bytes))
         item_shards = _per_cell(np.ceil(self.cells.sizes / self.block_rows))
         busy = f"{query_shards} > 0 AND {item_shards} > 0"
-        visitors = visits.where(busy).selectExpr(
-            "*",
-            f"int(pmod(xxhash64(_query), {query_shards})) AS _query_shard",
-            f"explode(sequence(0, {item_shards} - 1)) AS _item_shard",
-        )
-        residents = self.placed.drop("_offset", "_length").where(busy).selectExpr(
-            "*",
-            f"int(pmod(xxhash64(_cell, {', '.join(self.rule.ties)}), {item_shards})) AS _item_shard",
-            f"explode(sequence(0, {query_shards} - 1)) AS _query_shard",
-        )
+        visitors = _sharded(visits.where(busy), ["_query"], query_shards, item_shards)
+        residents = _sharded(self.placed.where(busy), self.rule.ties, item_shards, query_shards)
         rule, no_hits = self.rule, to_arrow_schema(schema).empty_table()
-        meeting = ["_cell", "_item_shard", "_query_shard"]
+        working = ["_cell", "_shard", "_partner"]
 
         def answer(queries: pa.Table, items: pa.Table) -> pa.Table:
             if not len(queries) or not len(items):
                 return no_hits
-            block = ItemBlock(items.drop_columns(meeting), rule)
-            hits = pa.concat_tables(block.answer(queries.drop_columns(meeting)))
+            block = ItemBlock(items.drop_columns(working), rule)
+            hits = pa.concat_tables(block.answer(queries.drop_columns(working)))
             return hits.select(no_hits.column_names).cast(no_hits.schema)
 
-        # A fixed number of partitions, because few bytes can mean much arithmetic here.
-        tasks = shuffle_partitions(self.spark)
-        left, right = (side.repartition(tasks, *meeting) for side in (visitors, residents))
-        return left.groupBy(*meeting).cogroup(right.groupBy(*meeting)).applyInArrow(answer, schema)
+        left = _grouped(visitors, "_cell", "_shard", "_partner")
+        right = _grouped(residents.drop("_offset", "_length"), "_cell", "_partner", "_shard")
+        return left.cogroup(right).applyInArrow(answer, schema)
 
     def _merge(self, hits: DataFrame, deepest: int) -> DataFrame:
         best_first = f"{tie_key('score')} {'ASC' if self.rule.by_distance else 'DESC'}"
         return top_k(hits, ["_query"], [best_first, *self.rule.ties], deepest).where("rank <= _k")
 
 
+def _sharded(rows: DataFrame, key: Sequence[str], shards: str, partners: str) -> DataFrame:
+    """Put each row into a `_shard` of its side, once for each `_partner` shard of the other."""
+    return rows.selectExpr(
+        "*",
+        f"int(pmod(xxhash64(_cell, {', '.join(key)}), {shards})) AS _shard",
+        f"explode(sequence(0, {partners} - 1)) AS _partner",
+    )
+
+
+def _grouped(rows: DataFrame, *key: str) -> GroupedData:
+    return spread(rows, *key).groupBy(*key)
+
+
 def _by_cell(rows: DataFrame, count: int, *aggregates: str) -> np.ndarray:
     """One array per aggregate with a value for each of `count` cells, 0 where it has no rows."""
     values = np.zeros((count, len(aggregates)))

@@ -46,7 +46,9 @@ def key_tally(key: Sequence[str], sources: Mapping[str, DataFrame]) -> DataFrame
     return union_all(tagged).groupBy(*key).agg(*exprs(*counts))
 
 
-def unpivot_numbers(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def unpivot_numbers(
+    frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
     """One row for each cell of the columns, as `feature` and `value`."""
     cells = ", ".join(f"{text(name)}, double({quoted(name)})" for name in columns)
     return frame.selectExpr(*keep, f"stack({len(columns)}, {cells}) AS (feature, value)")

@@ -65,7 +65,7 @@ def principal_coordinates(frame: DataFrame, vector: str, names: Sequence[str]) -
         directions, shares = model.pc.toArray().T, model.explainedVariance
         for name, direction, share in zip(names, directions, shares, strict=True):
             if share > _NEGLIGIBLE_VARIANCE:
-                leading = direction[np.abs(direction).round(12).argmax()]
-                products = f"zip_with({centred}, {doubles(direction * np.sign(leading))}, (x, d) -> x * d)"
+                sign = np.sign(direction[np.abs(direction).round(12).argmax()])
+                products = f"zip_with({centred}, {doubles(sign * direction)}, (x, d) -> x * d)"
                 coordinates[name] = f"aggregate({products}, 0D, (total, x) -> total + x)"
     return frame.withColumns({name: F.expr(value) for name, value in coordinates.items()})

@@ -33,7 +33,8 @@ def course_text_vectors(
     """Describe each course in a sentence and encode that as a unit vector."""
     run = Run(spark, data_dir, settings, encoder=encoder)
     encode, catalogue = run.together("encoder", "catalogue")
-    return encode(text.with_description(catalogue)).select(*COURSE_KEY, "description", "text_vector")
+    encoded = encode(text.with_description(catalogue))
+    return encoded.select(*COURSE_KEY, "description", "text_vector")
 
 
 def pretrained_text_vectors(

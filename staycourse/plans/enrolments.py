@@ -55,7 +55,9 @@ def leak_free_enrolment_features(
     return known.selectExpr(*ENROLMENT_KEY, f"{LABEL} AS label", *features)
 
 
-def click_features(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def click_features(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The click features of everyone active by the cut-off day, enrolled or not."""
     log = Dataset(spark, data_dir)["student_vle"]
     return clicks.click_features(log, settings.features.cutoff_day)
@@ -66,8 +68,12 @@ def assessment_features(
 ) -> DataFrame:
     """The scores and late submissions of everyone who answered an early assessment."""
     data = Dataset(spark, data_dir).open("student_assessment", "assessments")
-    day, strict = settings.features.cutoff_day, settings.features.strict_cutoff
-    return assessments.assessment_features(data["student_assessment"], data["assessments"], day, strict)
+    return assessments.assessment_features(
+        data["student_assessment"],
+        data["assessments"],
+        settings.features.cutoff_day,
+        settings.features.strict_cutoff,
+    )
 
 
 def weekly_click_snapshots(
@@ -87,7 +93,9 @@ def activity_type_features(
     return clicks.with_activity_types(keys, data["student_vle"], data["vle"], day)
 
 
-def category_codes(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def category_codes(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The dictionary that turns the enrolments' text attributes into the model's codes."""
     table = Dataset(spark, data_dir)["student_info"]
     return encoding.category_codes(table, text_features(table, feature_names(settings.features)))
@@ -121,7 +129,9 @@ def stratified_split(
     return rows
 
 
-def split_summary(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def split_summary(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The sizes and dropout rates of the random split's two sides and of the whole."""
     return splits.random_split_summary(_randomly_split(spark, data_dir, settings))
 

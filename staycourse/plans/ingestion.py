@@ -60,7 +60,9 @@ def csv_rejected_lines(
     return _quarantine(Workspace(spark, output_dir), "all_tables", checked)
 
 
-def csv_student_rows(spark: SparkSession, data_dir: str, *, csv_dir: str | None = None) -> DataFrame:
+def csv_student_rows(
+    spark: SparkSession, data_dir: str, *, csv_dir: str | None = None
+) -> DataFrame:
     """Delivered enrolments as typed rows that name the file and line they came from."""
     lines = lines_of(_delivered_lines(Dataset(spark, data_dir), csv_dir), "student_info")
     return typed_rows(check_lines(lines), "student_info")
@@ -70,7 +72,8 @@ def merge_registration_deliveries(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
     """Upsert delivered registrations into the stored table; the latest delivery of a key wins."""
-    name, data, workspace = "student_registration", Dataset(spark, data_dir), Workspace(spark, output_dir)
+    name = "student_registration"
+    data, workspace = Dataset(spark, data_dir), Workspace(spark, output_dir)
     table = RegistrationTable(spark, workspace.path("registrations"))
     checked, _ = run_together(
         spark,
@@ -94,7 +97,8 @@ def refresh_click_features(
     The click log is read only by the first run in an output folder. Later runs add just the files
     that are new to it, and rebuild just the enrolments that those touch.
     """
-    name, data, workspace = "student_vle", Dataset(spark, data_dir), Workspace(spark, output_dir)
+    name = "student_vle"
+    data, workspace = Dataset(spark, data_dir), Workspace(spark, output_dir)
     store = ClickFeatureStore(spark, workspace.path("click_features"), settings.features.cutoff_day)
     checked, _ = run_together(
         spark,

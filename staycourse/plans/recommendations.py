@@ -107,8 +107,9 @@ def course_difficulty(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rate how hard each course is from its dropout and its scores."""
-    sources = ["courses", "student_info", "assessments", "student_assessment"]
-    courses = course_features(Dataset(spark, data_dir).open(*sources), ["dropout_rate", "avg_score"])
+    data = Dataset(spark, data_dir)
+    data.open("courses", "student_info", "assessments", "student_assessment")
+    courses = course_features(data, ["dropout_rate", "avg_score"])
     return quality.with_difficulty(courses, settings.quality)
 
 
@@ -235,8 +236,9 @@ def recommender_holdout_backtest(
 
 
 def _course_weights(run: Run) -> DataFrame:
-    catalogue, chosen = run.embeddings, run.settings.profile
-    return profiles.course_weights(profiles.course_usage(run.data["student_vle"], catalogue, chosen), chosen)
+    clicks = run.data.open(*COURSE_SOURCES)["student_vle"]
+    usage = profiles.course_usage(clicks, run.embeddings, run.settings.profile)
+    return profiles.course_weights(usage, run.settings.profile)
 
 
 def _profiles(run: Run, *keep: str) -> DataFrame:

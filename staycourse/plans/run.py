@@ -76,7 +76,7 @@ class Run:
         if self._model_path:
             return DropoutModel.load(self.spark, self._model_path, self.settings)
         if "saved_model" not in self.data:
-            raise FileNotFoundError(f"no saved_model in {self.data.folder}, and no model_path given")
+            raise FileNotFoundError(f"no model_path and no saved_model in {self.data.folder}")
         self.data.open("saved_model", *feature_sources(self.settings.features))
         return DropoutModel.from_weights(self.data["saved_model"], self.settings)
 
@@ -88,10 +88,8 @@ class Run:
     def predictions(self) -> DataFrame:
         """`scored` as a stored table."""
         model, table = self.model, self.workspace.table(PREDICTIONS)
-        features = model.settings.features
-        fingerprint = self.fingerprint(
-            feature_sources(features), features, model.settings.model, model.linear, model.loaded_from
-        )
+        identity = (model.settings.features, model.settings.model, model.linear, model.loaded_from)
+        fingerprint = self.fingerprint(feature_sources(model.settings.features), identity)
         if self.can_reuse(PREDICTIONS, fingerprint):
             return table.read()
         return table.replace(self.scored(), fingerprint)

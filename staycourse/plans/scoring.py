@@ -154,8 +154,8 @@ def approx_roc_auc(
     """The ROC AUC by presentation and overall, within a tolerance and without sorting scores."""
     scored = Run(spark, data_dir, settings, model_path=model_path).scored()
     scoped = scored.selectExpr("*", "explode(array(code_presentation, 'all')) AS scope")
-    areas = metrics.approx_roc_auc(scoped, ["scope"], tolerance)
-    return ensure_rows(areas, "scope", ["all"], list(_LABEL_COUNTS)).withColumnsRenamed(_LABEL_COUNTS)
+    areas = metrics.approx_roc_auc(scoped, ["scope"], tolerance).withColumnsRenamed(_LABEL_COUNTS)
+    return ensure_rows(areas, "scope", ["all"], list(_LABEL_COUNTS.values()))
 
 
 def _reachable(run: Run, scored: DataFrame) -> DataFrame:

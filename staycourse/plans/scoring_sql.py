@@ -53,8 +53,10 @@ LEFT JOIN ({SCORED_ENROLMENTS}) USING (label, prediction) GROUP BY ALL
 """
 
 _COUNTS = """
-    count(*) FILTER (label = 0 AND NOT flagged) AS tn, count(*) FILTER (label = 0 AND flagged) AS fp,
-    count(*) FILTER (label = 1 AND NOT flagged) AS fn, count(*) FILTER (label = 1 AND flagged) AS tp
+    count(*) FILTER (label = 0 AND NOT flagged) AS tn,
+    count(*) FILTER (label = 0 AND flagged) AS fp,
+    count(*) FILTER (label = 1 AND NOT flagged) AS fn,
+    count(*) FILTER (label = 1 AND flagged) AS tp
 """
 _RATES = """
     coalesce(tp / nullif(tp + fp, 0), 0) AS precision,

@@ -45,7 +45,9 @@ def high_dropout_neighbours(
     troubled = embeddings.where(f"dropout_rate > {double(above)}")
     keep = ["dropout_rate AS query_dropout_rate"]
     hits = search.similar_courses(courses, troubled, "embedding", k, keep)
-    return hits.select("query_id", "query_dropout_rate", "rank", "course_id", "score", "dropout_rate")
+    return hits.select(
+        "query_id", "query_dropout_rate", "rank", "course_id", "score", "dropout_rate"
+    )
 
 
 def approx_similar_courses(
@@ -89,7 +91,9 @@ def dot_product_search(
     return _search_raw_embeddings(Run(spark, data_dir, settings), "dot_product")
 
 
-def course_lookup(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def course_lookup(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The statistics and raw embedding for each requested course id; unknown ids are marked."""
     run = Run(spark, data_dir, settings)
     return search.look_up(run.data["search_requests"], run.embeddings)

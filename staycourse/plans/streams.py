@@ -53,8 +53,8 @@ def stream_assessment_features(
 ) -> DataFrame:
     """Keep each enrolment's scores and late submissions current as submissions arrive."""
     run = Run(spark, data_dir, settings, output_dir)
-    arrivals, folder = _arrivals(run, "student_assessment"), _folder(run, "assessment_features")
-    return features.maintain_assessment_features(arrivals, run.data["assessments"], folder, settings)
+    stream, folder = _arrivals(run, "student_assessment"), _folder(run, "assessment_features")
+    return features.maintain_assessment_features(stream, run.data["assessments"], folder, settings)
 
 
 def stream_weekly_course_activity(

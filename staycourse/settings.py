@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, fields, is_dataclass, replace
+from types import NoneType
 from typing import Any, TypeVar
 
 SCALING_METHODS = ("standard", "minmax", "none")
@@ -211,13 +212,19 @@ def _override(section: _Section, changes: Mapping[str, Any]) -> _Section:
     unknown = set(changes) - {field.name for field in fields(section)}
     if unknown:
         raise ValueError(f"unknown settings in {type(section).__name__}: {sorted(unknown)}")
-    values = {}
-    for name, value in changes.items():
-        current = getattr(section, name)
-        if is_dataclass(current) and isinstance(value, Mapping):
-            value = _override(current, value)
-        values[name] = tuple(value) if isinstance(value, list) else value
+    values = {name: _checked(name, changes[name], getattr(section, name)) for name in changes}
     return replace(section, **values)
 
 
+def _checked(name: str, value: Any, current: Any) -> Any:
+    """The new value of a setting, which must be of the same kind as the current one."""
+    if is_dataclass(current) and isinstance(value, Mapping):
+        return _override(current, value)
+    if (type(current), type(value)) in ((tuple, list), (float, int)):
+        return type(current)(value)
+    if type(value) is type(current) or {type(current), type(value)} == {str, NoneType}:
+        return value
+    raise ValueError(f"{name} must be of type {type(current).__name__}, not {value!r}")
+
+
 DEFAULTS = Settings()

@@ -91,7 +91,9 @@ def awkward(seed: int = 7) -> Rows:
     runs = ["2013B", "2013J", "2014B", "2014J", "2015B"]
     courses = draw.sample([(module, run) for module in modules for run in runs], 30)
     students = [-1, 0, 2**40, *range(1, 70)]
-    keys = sorted({(*pick([courses[0], *draw.sample(courses, 2)]), pick(students)) for _ in range(260)})
+    keys = sorted(
+        {(*pick([courses[0], *draw.sample(courses, 2)]), pick(students)) for _ in range(260)}
+    )
     days = [None, -MAX_INT - 1, -100, -36, -35, -8, -7, -1, 0, 6, 7, 8, 14, 15, 21, 22, 28, 29, 56]
     days += [57, 200, MAX_INT]
     kinds = ["homepage", "reading", "forum", "quiz", "video", "glossary", "Quiz", "other", None]
@@ -160,10 +162,15 @@ def _awkward_deliveries(draw: random.Random, keys: Sequence[tuple]) -> list[tupl
 
     people = ",".join(INPUT_TABLES["student_info"].names)
     long_remark = '"' + 'a,""b"" ' * 1300 + '"'
+    reordered = '"sum_click","date",id_site,id_student,code_presentation,code_module'
+    remarked = [f"{line},{long_remark},?," for line in lines(9, 3)]
+    enrolled = ['A,2013B,1, f ,"a,""b""",😀,?,"",1,,"""",Pass', "?,2013B,1,,,,,,,,,"]
+    score_first = "score,id_assessment,id_student,date_submitted,is_banked"
+    scored = [f"{x},1,2,3,0" for x in ["1", "-1.50", "1.", ".5", "NaN", "1e2", "", "1.2.3"]]
     files = [
         ("student_vle", [CLICK_HEADER, *lines(60, 3), "", CLICK_HEADER, " "]),
-        ("student_vle", [f"{CLICK_HEADER},remark,remark,", *(f"{x},{long_remark},?," for x in lines(9, 3))]),
-        ("student_vle", ['"sum_click","date",id_site,id_student,code_presentation,code_module', "3,2,1,9,2013B,X"]),
+        ("student_vle", [f"{CLICK_HEADER},remark,remark,", *remarked]),
+        ("student_vle", [reordered, "3,2,1,9,2013B,X"]),
         ("student_vle", [f"{CLICK_HEADER},date", *lines(3, 4)]),
         ("student_vle", [CLICK_HEADER.upper(), *lines(3, 3)]),
         ("student_vle", [f'{CLICK_HEADER},"', *lines(3, 4)]),
@@ -171,9 +178,8 @@ def _awkward_deliveries(draw: random.Random, keys: Sequence[tuple]) -> list[tupl
         ("student_registration", [REGISTRATION_HEADER, *lines(50, 2), "NEW,2016B,1,?,?"]),
         ("student_registration", [REGISTRATION_HEADER, *lines(30, 2)]),
         ("student_registration", [REGISTRATION_HEADER, *lines(30, 2)]),
-        ("student_info", [people, 'A,2013B,1, f ,"a,""b""",😀,?,"",1,,"""",Pass', "?,2013B,1,,,,,,,,,"]),
-        ("student_assessment", ["score,id_assessment,id_student,date_submitted,is_banked"]
-         + [f"{score},1,2,3,0" for score in ["1", "-1.50", "1.", ".5", "NaN", "1e2", "", "1.2.3"]]),
+        ("student_info", [people, *enrolled]),
+        ("student_assessment", [score_first, *scored]),
         ("courses", ["code_module,code_presentation,module_presentation_length"]),
         ("lecturers", ["name", "x"]),
     ]

@@ -60,4 +60,5 @@ def _kind(kind: pa.DataType) -> str:
 
 
 def _numbers(column: pa.ChunkedArray) -> np.ndarray:
-    return (pc.list_flatten(column) if pa.types.is_list(column.type) else column.drop_null()).to_numpy()
+    values = pc.list_flatten(column) if pa.types.is_list(column.type) else column.drop_null()
+    return values.to_numpy()
