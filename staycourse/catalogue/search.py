@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycourse.functions.vectors import is_usable
+from staycourse.operators.lookup import Lookup
 from staycourse.operators.neighbours import VectorSearch, vector_search
 from staycourse.operators.ranking import top_k
-from staycourse.operators.sizing import broadcast_if_small
 from staycourse.session import spread
 
 DEFAULT_HITS = 10
@@ -73,8 +73,8 @@ def answer_requests(search: VectorSearch, queries: DataFrame) -> DataFrame:
 def look_up(requests: DataFrame, courses: DataFrame) -> DataFrame:
     """For each request that names a `course_id`: whether it is `found`, and that course's row."""
     asked = requests.where("course_id IS NOT NULL").select("request_id", "course_id").distinct()
-    known = broadcast_if_small(courses.withColumn("found", F.lit(True)))
-    return asked.join(known, "course_id", "left").selectExpr(
+    known = Lookup(courses.withColumn("found", F.lit(True)), "course_id")
+    return known.join(asked, "left").selectExpr(
         "request_id",
         "course_id",
         "found IS NOT NULL AS found",

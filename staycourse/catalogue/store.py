@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import asdict
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staycourse.catalogue.embeddings import embed_courses
 from staycourse.catalogue.text import TextEncoder
 from staycourse.features.courses import COURSE_STATISTICS
-from staycourse.functions.vectors import unit_vector, vector_length
+from staycourse.functions.numbers import tie_key
+from staycourse.functions.sql import doubles
+from staycourse.functions.vectors import dot_product, unit_vector, vector_length
 from staycourse.operators.ranking import shuffled_ordinals
 from staycourse.operators.scaling import Scaling
 from staycourse.schemas import COURSE_KEY
@@ -63,6 +68,25 @@ class CourseStore:
         restored = "transform(unit_vector, x -> x * length) AS embedding"
         return self.vectors.selectExpr("course_id", restored)
 
+    def course(self, course_id: str) -> Row:
+        """The metadata of one course."""
+        return _only_row(self.metadata, course_id)
+
+    def embedding(self, course_id: str) -> list[float]:
+        """The un-normalised embedding of one course."""
+        return _only_row(self.embeddings(), course_id).embedding
+
+    def search(self, query: Sequence[float], k: int = 10) -> DataFrame:
+        """The `k` courses most similar to one vector, best first, with their cosine as `score`.
+
+        This is a single scan. For a table of queries, use `course_search`.
+        """
+        length = math.hypot(*query) or 1.0
+        cosine = dot_product("unit_vector", doubles(value / length for value in query))
+        score = f"coalesce({cosine}, raise_error('the query has another width than the store'))"
+        scored = self.vectors.selectExpr("course_id", f"{score} AS score")
+        return scored.orderBy(F.expr(tie_key("score")).desc(), "course_id").limit(k)
+
     def build(
         self, embedded: DataFrame, scaling: Scaling, settings: EmbeddingSettings
     ) -> CourseStore:
@@ -135,6 +159,13 @@ class CourseStore:
         CommitFolder(spark, path).commit(write, full=full, notes=notes)
 
 
+def _only_row(courses: DataFrame, course_id: str) -> Row:
+    row = courses.where(F.col("course_id") == course_id).first()
+    if row is None:
+        raise ValueError(f"course {course_id!r} is not in the store")
+    return row
+
+
 def _split_into_parts(embedded: DataFrame, first_ordinal: int) -> dict[str, DataFrame]:
     ordinals = shuffled_ordinals(embedded.select("course_id"), ["course_id"])
     return {

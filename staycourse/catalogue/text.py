@@ -22,8 +22,9 @@ from pyspark.sql import types as T
 from staycourse.functions.numbers import ratio
 from staycourse.functions.vectors import unit_vector
 from staycourse.operators.encoding import CategoryEncoder
+from staycourse.operators.lookup import Lookup
 from staycourse.operators.matrices import from_matrix, to_matrix, unit_rows
-from staycourse.operators.sizing import broadcast_if_small, collect_if_small
+from staycourse.operators.sizing import collect_if_small
 from staycourse.operators.vectors import weighted_sums
 from staycourse.schemas import COURSE_KEY, Tables
 from staycourse.session import broadcast_object, materialise, spread
@@ -136,7 +137,8 @@ def tfidf_terms(courses: DataFrame) -> DataFrame:
     )
     raw = f"term_count * ln({courses.count() + 1} / (num_courses + 1))"
     return (
-        counts.join(broadcast_if_small(materialise(frequencies)), "term")
+        Lookup(materialise(frequencies), "term")
+        .join(counts)
         .withColumn("squares", F.expr(f"sum(pow({raw}, 2))").over(Window.partitionBy(*COURSE_KEY)))
         .selectExpr(*counts.columns, "num_courses", f"{ratio(raw, 'sqrt(squares)')} AS weight")
     )

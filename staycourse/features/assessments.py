@@ -10,6 +10,7 @@ from staycourse.features.clicks import for_each_cutoff
 from staycourse.functions.numbers import finite_or_null
 from staycourse.functions.sql import exprs
 from staycourse.operators.frames import fill_missing
+from staycourse.operators.lookup import Lookup
 from staycourse.schemas import COURSE_KEY, ENROLMENT_KEY
 
 _SCORE = "nanvl(score, NULL)"
@@ -80,6 +81,8 @@ def _with_due_day(assessments: DataFrame) -> DataFrame:
 def _due_submissions(submissions: DataFrame, assessments: DataFrame, day: int) -> DataFrame:
     due = _with_due_day(assessments).where(f"due_day <= {day}")
     handed_in = submissions.select("id_assessment", "id_student", "date_submitted", "score")
+    if handed_in.isStreaming:
+        return Lookup(due, "id_assessment").join(handed_in)
     return handed_in.join(due, "id_assessment")
 
 

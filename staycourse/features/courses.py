@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from staycourse.functions.college import LABEL, WITHDREW, age_of, week_of
 from staycourse.functions.numbers import is_finite, ratio
 from staycourse.functions.sql import exprs
-from staycourse.operators.frames import ensure_rows, union_all
+from staycourse.operators.frames import union_all
 from staycourse.schemas import COURSE_KEY, ENROLMENT_KEY, Tables
 
 COURSE_SOURCES = (
@@ -143,11 +143,11 @@ def approx_reach(clicks: DataFrame) -> DataFrame:
     levels = """stack(3, 'course', code_module, code_presentation,
                          'presentation', '', code_presentation,
                          'all', '', '') AS (level, code_module, code_presentation)"""
-    reach = (
-        clicks.groupBy(*COURSE_KEY)
-        .agg(*exprs("count(*) AS num_rows", *sketches))
-        .selectExpr(levels, "num_rows", *counted)
+    courses = clicks.groupBy(*COURSE_KEY).agg(*exprs("count(*) AS num_rows", *sketches))
+    no_clicks = clicks.sparkSession.sql("SELECT 'all', '', '', 0, NULL, NULL")
+    return (
+        courses.selectExpr(levels, "num_rows", *counted)
+        .union(no_clicks)
         .groupBy("level", *COURSE_KEY)
         .agg(*exprs("sum(num_rows) AS num_rows", *estimates))
     )
-    return ensure_rows(reach, "level", ["all"], ["num_rows", *counted]).fillna("", COURSE_KEY)

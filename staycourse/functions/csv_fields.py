@@ -6,14 +6,19 @@ those faults instead, so the grammar is stated here as regular expressions.
 
 from __future__ import annotations
 
+from staycourse.functions.numbers import is_finite
+
 # The two ways in which delivered files write a missing value.
 NULL_MARKERS = "('', '?')"
 
 # Possessive quantifiers keep matching linear, and off the call stack, for very long fields.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _LINE = rf"\A(?:(?:{_FIELD}),)++\z"
-_INTEGER = r"\A-?[0-9]+\z"
-_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
+# The common case of a line whose quotes, if any, enclose neither commas nor quotes.
+_PLAIN_LINE = r'\A(?:"[^",]*+",|[^",]*+,)++\z'
+
+# How a number of each SQL type is written.
+NUMBER_FORMATS = {"int": "-?[0-9]+", "bigint": "-?[0-9]+", "double": r"-?[0-9]+(\.[0-9]+)?"}
 
 
 def marker_to_null(field: str) -> str:
@@ -22,25 +27,19 @@ def marker_to_null(field: str) -> str:
 
 
 def split_fields(line: str) -> str:
-    """The unquoted fields of a line, with null for a null marker; null if it is ill-formed."""
+    """The unquoted fields of a line; null if it is ill-formed."""
     terminated = f"concat({line}, ',')"
     unquote = """f -> if(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
-    fields = f"""
+    return f"""
         CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
+             WHEN {terminated} RLIKE r'{_PLAIN_LINE}' THEN split(replace({line}, '"', ''), ',')
              WHEN {terminated} RLIKE r'{_LINE}'
              THEN transform(regexp_extract_all({terminated}, r'({_FIELD}),'), {unquote})
         END"""
-    return f"transform({fields}, f -> {marker_to_null('f')})"
 
 
-def is_valid_cell(cell: str, type_name: str, nullable: str) -> str:
-    """Whether a field may stand in a column with the given SQL type name and nullability."""
-    return f"""
-        CASE WHEN {cell} IS NULL THEN {nullable}
-             WHEN {type_name} = 'string' THEN true
-             WHEN {type_name} = 'double'
-             THEN {cell} RLIKE r'{_DECIMAL}' AND abs(try_cast({cell} AS double)) < double('inf')
-             WHEN NOT {cell} RLIKE r'{_INTEGER}' THEN false
-             WHEN {type_name} = 'int' THEN try_cast({cell} AS int) IS NOT NULL
-             ELSE try_cast({cell} AS bigint) IS NOT NULL
-        END"""
+def is_number_or_null(field: str, type_name: str) -> str:
+    """Whether an unquoted field is a null marker or a number that fits the SQL type."""
+    written = rf"{field} RLIKE r'\A{NUMBER_FORMATS[type_name]}\z'"
+    fits = is_finite(f"double(try_cast({field} AS {type_name}))")
+    return f"({field} IN {NULL_MARKERS} OR {written} AND {fits} IS TRUE)"

@@ -15,6 +15,11 @@ def vector_of(columns: Iterable[str]) -> str:
     return f"array({', '.join(f'double({quoted(name)})' for name in columns)})"
 
 
+def dot_product(left: str, right: str) -> str:
+    """The inner product; null if the vectors differ in width."""
+    return f"aggregate(zip_with({left}, {right}, (a, b) -> a * b), 0D, (total, x) -> total + x)"
+
+
 def vector_length(vector: str) -> str:
     """The Euclidean length."""
     return f"sqrt(aggregate({vector}, {_SUM_OF_SQUARES}))"

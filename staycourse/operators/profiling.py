@@ -78,6 +78,7 @@ def describe(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         below, above = (f"min(if(upto > {f}({position}), value, NULL))" for f in ("floor", "ceil"))
         return f"{below} + ({position} - floor({position})) * ({above} - {below}) AS {name}"
 
+    # The summary has one row for each column.
     described = (
         placed.join(F.broadcast(summary), "feature")
         .groupBy("feature", *moments)

@@ -10,7 +10,6 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staycourse.functions.sql import quoted
@@ -57,19 +56,11 @@ def measure(frame: DataFrame) -> Size:
     return Size(*frame.selectExpr("count(*)", f"nvl(sum({row_bytes(frame.schema)}), 0)").first())
 
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Mark a join side for broadcast if it measures within the limit.
-
-    A larger side is returned as it is, for a shuffle join whose hot keys adaptive execution
-    splits. The frame is scanned once more for this, so it should be stored or materialised.
-    """
-    return F.broadcast(frame) if _is_small(frame) else frame
+def is_small(frame: DataFrame) -> bool:
+    """Whether a frame measures within the broadcast limit."""
+    return measure(frame).bytes <= broadcast_limit(frame.sparkSession)
 
 
 def collect_if_small(frame: DataFrame) -> pa.Table | None:
     """Fetch a frame that is to be broadcast to Python workers; None if it is over the limit."""
-    return frame.toArrow() if _is_small(frame) else None
-
-
-def _is_small(frame: DataFrame) -> bool:
-    return measure(frame).bytes <= broadcast_limit(frame.sparkSession)
+    return frame.toArrow() if is_small(frame) else None

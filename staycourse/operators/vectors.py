@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycourse.functions.sql import doubles
+from staycourse.functions.vectors import dot_product
 from staycourse.operators.matrices import from_matrix, to_matrix
 from staycourse.operators.scaling import fit_scaling
 from staycourse.operators.sizing import collect_if_small
@@ -66,6 +67,5 @@ def principal_coordinates(frame: DataFrame, vector: str, names: Sequence[str]) -
         for name, direction, share in zip(names, directions, shares, strict=True):
             if share > _NEGLIGIBLE_VARIANCE:
                 sign = np.sign(direction[np.abs(direction).round(12).argmax()])
-                products = f"zip_with({centred}, {doubles(sign * direction)}, (x, d) -> x * d)"
-                coordinates[name] = f"aggregate({products}, 0D, (total, x) -> total + x)"
+                coordinates[name] = dot_product(centred, doubles(sign * direction))
     return frame.withColumns({name: F.expr(value) for name, value in coordinates.items()})

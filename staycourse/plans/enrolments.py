@@ -210,8 +210,8 @@ def approx_feature_quartiles(
 
 
 def _randomly_split(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    rows = Dataset(spark, data_dir)["student_info"].selectExpr(*ENROLMENT_KEY, f"{LABEL} AS label")
-    return splits.with_random_split(rows, settings.split)
+    table = Dataset(spark, data_dir)["student_info"]
+    return splits.labelled(table).withColumn("split", splits.random_split(table, settings.split))
 
 
 def _scaled_inputs(run: Run, method: str, only: str = "true") -> DataFrame:

@@ -16,15 +16,7 @@ from staycourse.session import run_together
 from staycourse.settings import DEFAULTS, Settings
 from staycourse.sources import audits
 from staycourse.sources.dataset import Dataset
-from staycourse.sources.deliveries import (
-    ORIGIN,
-    check_lines,
-    lines_of,
-    load_summary,
-    read_csv_folder,
-    rejected_lines,
-    typed_rows,
-)
+from staycourse.sources.deliveries import ORIGIN, Deliveries, load_summary, read_csv_folder
 from staycourse.sources.registrations import RegistrationTable
 from staycourse.sources.workspace import Workspace
 
@@ -38,17 +30,14 @@ def ingest_csv_dataset(
     the tables with all deliveries, so running again never doubles rows.
     """
     workspace = Workspace(spark, output_dir)
-    lines = _delivered_lines(Dataset(spark, data_dir), csv_dir)
-    checked = check_lines(lines)
+    lines = _delivered_lines(Dataset(spark, data_dir), csv_dir, workspace)
+    deliveries = Deliveries(lines)
 
     def load(name: str) -> DataFrame:
-        return workspace.table(f"tables/{name}").replace(typed_rows(checked, name, keep=()))
+        return workspace.table(f"tables/{name}").replace(deliveries.rows(name, keep=()))
 
-    rejected, *loaded = run_together(
-        spark,
-        partial(_quarantine, workspace, "all_tables", checked),
-        *(partial(load, name) for name in SOURCE_TABLES),
-    )
+    loads = (partial(load, name) for name in SOURCE_TABLES)
+    rejected, *loaded = run_together(spark, partial(_quarantine, deliveries, workspace), *loads)
     return load_summary(lines, dict(zip(SOURCE_TABLES, loaded, strict=True)), rejected)
 
 
@@ -56,16 +45,17 @@ def csv_rejected_lines(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
     """Quarantine every delivered line that cannot be loaded, with the reason."""
-    checked = check_lines(_delivered_lines(Dataset(spark, data_dir), csv_dir))
-    return _quarantine(Workspace(spark, output_dir), "all_tables", checked)
+    workspace = Workspace(spark, output_dir)
+    lines = _delivered_lines(Dataset(spark, data_dir), csv_dir, workspace)
+    return _quarantine(Deliveries(lines), workspace)
 
 
 def csv_student_rows(
     spark: SparkSession, data_dir: str, *, csv_dir: str | None = None
 ) -> DataFrame:
     """Delivered enrolments as typed rows that name the file and line they came from."""
-    lines = lines_of(_delivered_lines(Dataset(spark, data_dir), csv_dir), "student_info")
-    return typed_rows(check_lines(lines), "student_info")
+    lines = _delivered_lines(Dataset(spark, data_dir), csv_dir, Workspace(spark))
+    return Deliveries(lines).rows("student_info")
 
 
 def merge_registration_deliveries(
@@ -75,12 +65,12 @@ def merge_registration_deliveries(
     name = "student_registration"
     data, workspace = Dataset(spark, data_dir), Workspace(spark, output_dir)
     table = RegistrationTable(spark, workspace.path("registrations"))
-    checked, _ = run_together(
+    deliveries, _ = run_together(
         spark,
         partial(_screen, data, csv_dir, name, workspace),
         lambda: table.exists() or table.start(data[name]),
     )
-    table.apply(typed_rows(checked, name, keep=["delivered_at", *ORIGIN]))
+    table.apply(deliveries.rows(name, keep=["delivered_at", *ORIGIN]))
     return table.read()
 
 
@@ -100,12 +90,12 @@ def refresh_click_features(
     name = "student_vle"
     data, workspace = Dataset(spark, data_dir), Workspace(spark, output_dir)
     store = ClickFeatureStore(spark, workspace.path("click_features"), settings.features.cutoff_day)
-    checked, _ = run_together(
+    deliveries, _ = run_together(
         spark,
         partial(_screen, data, csv_dir, name, workspace),
         lambda: store.exists() or store.start(data[name]),
     )
-    store.apply(typed_rows(checked, name, keep=["file_id"]))
+    store.apply(deliveries.rows(name, keep=["file_id"]))
     return store.features()
 
 
@@ -124,18 +114,21 @@ def key_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.key_integrity(Dataset(spark, data_dir).open(*SOURCE_TABLES))
 
 
-def _delivered_lines(data: Dataset, csv_dir: str | None) -> DataFrame:
+def _delivered_lines(data: Dataset, csv_dir: str | None, workspace: Workspace) -> DataFrame:
+    """The lines as a Parquet table; those of CSV files are numbered and stored once."""
     if csv_dir is None and "csv_lines" in data:
         return data["csv_lines"]
-    return read_csv_folder(data.spark, csv_dir or data.folder)
+    return workspace.table("csv_lines").replace(read_csv_folder(data.spark, csv_dir or data.folder))
 
 
-def _screen(data: Dataset, csv_dir: str | None, table: str, workspace: Workspace) -> DataFrame:
-    """Check the lines delivered for one table and quarantine the bad ones."""
-    checked = check_lines(lines_of(_delivered_lines(data, csv_dir), table))
-    _quarantine(workspace, table, checked)
-    return checked
+def _screen(data: Dataset, csv_dir: str | None, table: str, workspace: Workspace) -> Deliveries:
+    """The deliveries, after the bad lines for one table have been quarantined."""
+    deliveries = Deliveries(_delivered_lines(data, csv_dir, workspace))
+    _quarantine(deliveries, workspace, table)
+    return deliveries
 
 
-def _quarantine(workspace: Workspace, name: str, checked: DataFrame) -> DataFrame:
-    return workspace.table(f"quarantine/{name}").replace(rejected_lines(checked))
+def _quarantine(
+    deliveries: Deliveries, workspace: Workspace, table: str | None = None
+) -> DataFrame:
+    return workspace.table(f"quarantine/{table or 'all'}").replace(deliveries.rejected(table))

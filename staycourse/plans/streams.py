@@ -15,6 +15,7 @@ from staycourse.streaming.ingest import LineIngestion
 from staycourse.streaming.risk import maintain_risk_scores
 from staycourse.streaming.search import SearchService
 from staycourse.streaming.spells import maintain_activity_spells
+from staycourse.streaming.weekly import maintain_weekly_activity
 
 
 def stream_ingest_click_lines(
@@ -67,7 +68,7 @@ def stream_weekly_course_activity(
     """Keep a weekly view of each course's clicks, active students and used resources."""
     run = Run(spark, data_dir, settings, output_dir)
     clicks = _arrivals(run, "student_vle")
-    return features.maintain_weekly_activity(clicks, _folder(run, "weekly_activity"), settings)
+    return maintain_weekly_activity(clicks, _folder(run, "weekly_activity"), settings.stream)
 
 
 def stream_activity_spells(

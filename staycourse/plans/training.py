@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staycourse.dropout import experiments
 from staycourse.dropout.inputs import feature_names
 from staycourse.dropout.model import CLASS_NAMES, DropoutModel, weights_table
-from staycourse.dropout.splits import with_random_split
+from staycourse.dropout.splits import random_split
 from staycourse.features.enrolments import ENROLMENT_SOURCES, enrolment_features_at
 from staycourse.functions.college import in_train_presentations
 from staycourse.functions.sql import double
@@ -66,7 +66,7 @@ def train_dropout_model(
     """
     run, model = Run(spark, data_dir, settings, output_dir), DropoutModel(settings)
     fingerprint = run.model_fingerprint
-    inputs = with_random_split(materialise(run.inputs(model)), settings.split)
+    inputs = _with_split(run, model, lambda: materialise(run.inputs(model)))
     scored = model.fit(inputs.where("split = 'train'")).predict(inputs)
     summary = metrics.evaluate(scored.where("split = 'test'")).selectExpr("'test' AS scope", "*")
     run_together(
@@ -102,7 +102,7 @@ def evaluate_saved_model(
 ) -> DataFrame:
     """Measure a saved model on the rebuilt test split and on all enrolments, without training."""
     run = Run(spark, data_dir, settings, output_dir, model_path)
-    scored = with_random_split(materialise(run.scored()), run.model.settings.split)
+    scored = _with_split(run, run.model, run.scored)
     scopes = "explode(if(split = 'test', array('test', 'all'), array('all'))) AS scope"
     summary = metrics.evaluate(scored.selectExpr("*", scopes), ["scope"])
     measures = summary.drop("scope", "roc_auc").columns
@@ -194,6 +194,14 @@ def cross_validate_by_student(
     return scored.select(*ENROLMENT_KEY, "fold", "label", "probability")
 
 
+def _with_split(run: Run, model: DropoutModel, build_rows: Callable[[], DataFrame]) -> DataFrame:
+    """Labelled enrolments with the model's `split`, which is drawn while they are being built."""
+    enrolments = run.data.open(*ENROLMENT_SOURCES)["student_info"]
+    draw_split = partial(random_split, enrolments, model.settings.split)
+    rows, split = run_together(run.spark, build_rows, draw_split)
+    return rows.withColumn("split", split)
+
+
 def _evaluate_by(scored: DataFrame, group: str, settings: Settings) -> DataFrame:
     prediction = f"int(probability >= {double(settings.model.threshold)}) AS prediction"
     return metrics.evaluate(scored.selectExpr("*", prediction), [group])

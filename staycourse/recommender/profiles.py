@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from staycourse.functions.college import COURSE_ID
 from staycourse.functions.sql import exprs
+from staycourse.operators.lookup import Lookup
 from staycourse.operators.ranking import top_k
-from staycourse.operators.sizing import broadcast_if_small
 from staycourse.operators.vectors import weighted_sums
 from staycourse.schemas import ENROLMENT_KEY
 from staycourse.session import materialise, spread
@@ -79,4 +79,4 @@ def _with_rarity(usage: DataFrame) -> DataFrame:
     """Add the logarithm of all active students over those active in the row's course."""
     students = usage.selectExpr("count(DISTINCT id_student)").first()[0]
     rarity = usage.groupBy("course_id").agg(F.expr(f"ln({students} / count(*)) AS rarity"))
-    return usage.join(broadcast_if_small(materialise(rarity)), "course_id")
+    return Lookup(materialise(rarity), "course_id").join(usage)

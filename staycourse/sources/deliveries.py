@@ -7,16 +7,23 @@ lie, in any order, and a huge file is no more work per task than many small ones
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from staycourse.functions.csv_fields import is_valid_cell, split_fields
-from staycourse.functions.sql import exprs, text
+from pyspark.sql.types import StructField
+
+from staycourse.functions.csv_fields import (
+    NULL_MARKERS,
+    NUMBER_FORMATS,
+    is_number_or_null,
+    marker_to_null,
+    split_fields,
+)
+from staycourse.functions.sql import exprs, text, texts
 from staycourse.operators.frames import union_all
+from staycourse.operators.lookup import Lookup
 from staycourse.operators.ranking import bucketed_running_total
-from staycourse.operators.sizing import broadcast_if_small
 from staycourse.schemas import INPUT_TABLES, SOURCE_TABLES
 from staycourse.session import materialise
 from staycourse.sources.dataset import csv_stems
@@ -26,6 +33,16 @@ IS_DATA_LINE = "line_no != 1 AND line_text != ''"
 ORIGIN = ("file_id", "line_no")
 LINE_COLUMNS = INPUT_TABLES["csv_lines"].names
 
+_BAD_VALUES = [
+    f"exists(required, p -> fields[p] IN {NULL_MARKERS})",
+    *(f"exists({t}s, p -> NOT {is_number_or_null('fields[p]', t)})" for t in NUMBER_FORMATS),
+]
+_FAULT = f"""
+    CASE WHEN positions IS NULL THEN 'header'
+         WHEN NOT array_size(fields) <=> num_fields THEN 'shape'
+         WHEN {" OR ".join(_BAD_VALUES)} THEN 'value'
+    END"""
+
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all `*.csv` and compressed `*.csv.*` files under a folder.
@@ -54,62 +71,57 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_layouts(lines: DataFrame) -> DataFrame:
-    """For each header: its number of fields and the `positions` of its table's columns, from 1.
+    """For each header: its number of fields, and where its table's columns stand among them.
 
-    `positions` is null if the table is unknown or the header does not name each column once.
+    `positions` covers all columns, in the table's order. It is null if the table is unknown or
+    the header does not name each column once. The other arrays cover the columns to be checked.
     """
-    position = """c -> if(size(filter(names, name -> name = c.name)) = 1,
-                          int(array_position(names, c.name)), 0)"""
+    numbers = (
+        f"{_places(lambda column, name=name: column.dataType.simpleString() == name)} AS {name}s"
+        for name in NUMBER_FORMATS
+    )
     return (
         lines.where(IS_HEADER)
         .selectExpr("file_id", "table_name", f"{split_fields('line_text')} AS names")
         .selectExpr(
             "file_id",
             "array_size(names) AS num_fields",
-            f"transform({_declared_columns()}, {position}) AS positions",
+            f"{_places(lambda column: True)} AS positions",
+            f"{_places(lambda column: not column.nullable)} AS required",
+            *numbers,
         )
-        .withColumn("positions", F.expr("if(array_min(positions) > 0, positions, NULL)"))
+        .withColumn("positions", F.expr("if(array_min(positions) >= 0, positions, NULL)"))
     )
 
 
-def check_lines(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
-    """The data lines, with their `cells` in the table's column order and a rejection `reason`.
+class Deliveries:
+    """Data lines, split into fields and matched with the layouts of their files.
 
-    The reason is 'header' for a line without a usable header, 'shape' for one that is ill-formed
-    or has another number of fields, 'value' for a missing key or a bad number, and otherwise null.
-    Layouts come from the headers among the lines unless they are given.
+    Layouts come from the headers among the lines, unless they are given.
     """
-    if layouts is None:
-        layouts = broadcast_if_small(materialise(file_layouts(lines)))
-    cells = "if(size(fields) = num_fields, transform(positions, p -> element_at(fields, p)), NULL)"
-    is_valid = f"(cell, c) -> {is_valid_cell('cell', 'c.type', 'c.nullable')}"
-    reason = f"""
-        CASE WHEN positions IS NULL THEN 'header'
-             WHEN cells IS NULL THEN 'shape'
-             WHEN array_contains(zip_with(cells, {_declared_columns()}, {is_valid}), false)
-             THEN 'value'
-        END"""
-    return (
-        lines.where(IS_DATA_LINE)
-        .withColumn("fields", F.expr(split_fields("line_text")))
-        .join(layouts, "file_id", "left")
-        .withColumn("cells", F.expr(cells))
-        .selectExpr(*LINE_COLUMNS, "cells", f"{reason} AS reason")
-    )
 
+    def __init__(self, lines: DataFrame, layouts: Lookup | None = None) -> None:
+        layouts = layouts or Lookup(materialise(file_layouts(lines)), "file_id")
+        data = lines.where(IS_DATA_LINE).withColumn("fields", F.expr(split_fields("line_text")))
+        self._lines = layouts.join(data, "left").withColumn("reason", F.expr(_FAULT))
+
+    def rows(self, table: str, keep: Sequence[str] = ORIGIN) -> DataFrame:
+        """The good lines for one table, as `keep` and that table's typed columns."""
+        columns = (
+            f"try_cast({marker_to_null(f'get(fields, get(positions, {i}))')}"
+            f" AS {column.dataType.simpleString()}) AS {column.name}"
+            for i, column in enumerate(SOURCE_TABLES[table])
+        )
+        return lines_of(self._lines, table).where("reason IS NULL").selectExpr(*keep, *columns)
 
-def rejected_lines(checked: DataFrame) -> DataFrame:
-    """The checked lines that failed, unchanged and with their reasons."""
-    return checked.where("reason IS NOT NULL").select(*ORIGIN, "table_name", "reason", "line_text")
-
+    def rejected(self, table: str | None = None) -> DataFrame:
+        """The bad lines for one table or for all, unchanged and with the `reason`.
 
-def typed_rows(checked: DataFrame, table: str, keep: Sequence[str] = ORIGIN) -> DataFrame:
-    """The checked lines that passed for one table, as `keep` and that table's typed columns."""
-    columns = (
-        f"try_cast(get(cells, {i}) AS {field.dataType.simpleString()}) AS {field.name}"
-        for i, field in enumerate(SOURCE_TABLES[table])
-    )
-    return lines_of(checked, table).where("reason IS NULL").selectExpr(*keep, *columns)
+        That is 'header' for a line without a usable header, 'shape' for one that is ill-formed or
+        has another number of fields, and 'value' for a missing key or a bad number.
+        """
+        bad = (lines_of(self._lines, table) if table else self._lines).where("reason IS NOT NULL")
+        return bad.select(*ORIGIN, "table_name", "reason", "line_text")
 
 
 def lines_of(lines: DataFrame, table: str) -> DataFrame:
@@ -137,14 +149,12 @@ def load_summary(
     return union_all(parts).groupBy("table_name").agg(*totals)
 
 
-def _declared_columns() -> str:
-    """An expression for the name, type and nullability of the columns of a line's table."""
-    cases = []
-    for table, schema in SOURCE_TABLES.items():
-        columns = ", ".join(
-            f"named_struct('name', '{field.name}', 'type', '{field.dataType.simpleString()}', "
-            f"'nullable', {field.nullable})"
-            for field in schema
-        )
-        cases.append(f"WHEN '{table}' THEN array({columns})")
-    return f"CASE table_name {' '.join(cases)} END"
+def _places(chosen: Callable[[StructField], bool]) -> str:
+    """Where a header's `names` have the chosen columns of its table, from 0; -1 unless once."""
+    cases = " ".join(
+        f"WHEN {text(table)} THEN {texts(column.name for column in schema if chosen(column))}"
+        for table, schema in SOURCE_TABLES.items()
+    )
+    return f"""transform(CASE table_name {cases} END, wanted ->
+        if(size(filter(names, name -> name = wanted)) = 1,
+           int(array_position(names, wanted)) - 1, -1))"""

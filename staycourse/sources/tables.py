@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staycourse.operators.frames import local_frame, union_all
+from staycourse.operators.lookup import Lookup
+from staycourse.session import materialise
 from staycourse.sources.commits import Commit, CommitFolder
 
 # With these options any value, even text with line breaks or outer spaces, reads back unchanged.
@@ -116,17 +118,28 @@ class KeyedTable(StoredTable):
         commits = self.folder.live(before)
         if len(commits) < 2:
             return self.scan(commits)
-        return self._latest([self.scan([commit]) for commit in commits])
+        return self._latest(commits)
+
+    def matching(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The latest rows for some values of the leading key columns, which may repeat.
+
+        Compacted files are sorted by key, so the range of the first column skips most of them.
+        """
+        wanted, first = materialise(keys.distinct()), F.col(self.key[0])
+        in_range = first.between(*wanted.agg(F.min(first), F.max(first)).first())
+        return Lookup(wanted, *keys.columns).join(self.read(before).where(in_range), "left_semi")
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Store the rows of some keys. Upserting under the same number again changes nothing."""
         commits = self.folder.live(number)
         compact = len(commits) >= self.max_parts
         if compact:
-            rows = self._latest([*(self.scan([commit]) for commit in commits), rows])
+            rows = self._latest(commits, rows)
         self._write(rows, full=compact, number=number)
 
-    def _latest(self, versions: Sequence[DataFrame]) -> DataFrame:
+    def _latest(self, commits: Sequence[Commit], *newer: DataFrame) -> DataFrame:
+        schema = self.schema or self._stored_schema()
+        versions = [*(self._scan([commit], schema) for commit in commits), *newer]
         rows = union_all(part.withColumn("_version", F.lit(n)) for n, part in enumerate(versions))
         age = f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _version DESC)"
         return rows.withColumn("_age", F.expr(age)).where("_age = 1").drop("_version", "_age")

@@ -1,4 +1,4 @@
-"""Enrolment features and weekly course activity, kept current as rows arrive."""
+"""Enrolment features, kept current as rows arrive."""
 
 from __future__ import annotations
 
@@ -6,14 +6,10 @@ from pyspark.sql import DataFrame
 
 from staycourse.features.assessments import assessment_features
 from staycourse.features.clicks import CLICK_TOTALS, features_of_totals
-from staycourse.functions.college import week_of
-from staycourse.functions.numbers import ratio
 from staycourse.functions.sql import exprs
-from staycourse.operators.frames import union_all
-from staycourse.operators.sizing import broadcast_if_small
-from staycourse.schemas import COURSE_KEY, ENROLMENT_KEY
+from staycourse.schemas import ENROLMENT_KEY
 from staycourse.settings import Settings
-from staycourse.streaming.runner import first_arrivals, upsert_aggregate
+from staycourse.streaming.runner import upsert_aggregate
 
 
 def running_click_features(clicks: DataFrame, cutoff_day: int) -> DataFrame:
@@ -41,29 +37,5 @@ def maintain_assessment_features(
 ) -> DataFrame:
     """Keep a stored table of each enrolment's assessment features; `assessments` is static."""
     cutoff_day, strict = settings.features.cutoff_day, settings.features.strict_cutoff
-    due = broadcast_if_small(assessments.where(f"date <= {cutoff_day}"))
-    features = assessment_features(submissions, due, cutoff_day, strict)
+    features = assessment_features(submissions, assessments, cutoff_day, strict)
     return upsert_aggregate(features, ENROLMENT_KEY, folder, settings.stream)
-
-
-def maintain_weekly_activity(clicks: DataFrame, folder: str, settings: Settings) -> DataFrame:
-    """Keep a stored table of each course's clicks, distinct students and resources by week.
-
-    Each student and resource of a week is its own small state entry that passes on once, to be
-    counted. The counts are exact, and the state of a huge course is spread over all partitions.
-    """
-    week = [*COURSE_KEY, "week_no"]
-    dated = clicks.where("date IS NOT NULL").selectExpr("*", f"{week_of('date')} AS week_no")
-    members = dated.selectExpr(*week, "stack(2, true, id_student, false, id_site) AS (student, id)")
-    totals = exprs(
-        "coalesce(sum(sum_click), 0) AS total_clicks",
-        "count_if(student) AS active_students",
-        "count_if(NOT student) AS num_resources",
-    )
-    weekly = (
-        union_all([dated.select(*week, "sum_click"), first_arrivals(members, members.columns)])
-        .groupBy(*week)
-        .agg(*totals)
-        .selectExpr("*", f"{ratio('total_clicks', 'active_students')} AS avg_clicks")
-    )
-    return upsert_aggregate(weekly, week, folder, settings.stream)

@@ -7,22 +7,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from staycourse.operators.frames import local_frame
-from staycourse.operators.sizing import broadcast_if_small
-from staycourse.schemas import INPUT_TABLES
+from staycourse.operators.lookup import Lookup
+from staycourse.schemas import INPUT_TABLES, SOURCE_TABLES
 from staycourse.session import run_together
 from staycourse.settings import StreamSettings
-from staycourse.sources.deliveries import (
-    IS_DATA_LINE,
-    ORIGIN,
-    check_lines,
-    file_layouts,
-    lines_of,
-    rejected_lines,
-    typed_rows,
-)
+from staycourse.sources.deliveries import IS_DATA_LINE, ORIGIN, Deliveries, file_layouts, lines_of
 from staycourse.sources.tables import KeyedTable, StoredTable
 from staycourse.streaming.runner import run_stream
 
+_ORIGIN = "file_id bigint, line_no int"
+_REJECTED = f"{_ORIGIN}, table_name string, reason string, line_text string"
+
 
 class LineIngestion:
     """Loads the lines for one source table, each exactly once, in whatever order they arrive.
@@ -33,13 +28,12 @@ class LineIngestion:
 
     def __init__(self, spark: SparkSession, folder: str, table: str) -> None:
         self.spark, self.folder, self.table = spark, folder, table
-        lines = local_frame(spark, [], INPUT_TABLES["csv_lines"])
-        layouts = file_layouts(lines)
-        checked = check_lines(lines, layouts)
+        typed = f"{_ORIGIN}, {SOURCE_TABLES[table].toDDL()}"
+        layouts = file_layouts(local_frame(spark, [], INPUT_TABLES["csv_lines"]))
         self._layouts = KeyedTable(spark, f"{folder}/layouts", ["file_id"], layouts.schema)
-        self._waiting = KeyedTable(spark, f"{folder}/waiting", ORIGIN, lines.schema)
-        self._rows = StoredTable(spark, f"{folder}/table", typed_rows(checked, table).schema)
-        self._rejected = StoredTable(spark, f"{folder}/quarantine", rejected_lines(checked).schema)
+        self._waiting = KeyedTable(spark, f"{folder}/waiting", ORIGIN, INPUT_TABLES["csv_lines"])
+        self._rows = StoredTable(spark, f"{folder}/table", typed)
+        self._rejected = StoredTable(spark, f"{folder}/quarantine", _REJECTED)
 
     def run(self, lines: DataFrame, settings: StreamSettings) -> None:
         """Consume a stream of delivered lines."""
@@ -51,21 +45,20 @@ class LineIngestion:
 
     def quarantine(self) -> DataFrame:
         """The rejected lines, including those whose header has not come so far."""
-        layouts = self._layouts.read()
-        headless = self._waiting.read().join(layouts, "file_id", "left_anti")
-        return self._rejected.read().unionByName(rejected_lines(check_lines(headless, layouts)))
+        layouts = Lookup(self._layouts.read(), "file_id")
+        headless = Deliveries(layouts.join(self._waiting.read(), "left_anti"), layouts)
+        return self._rejected.read().unionByName(headless.rejected(self.table))
 
     def _load(self, batch: DataFrame, number: int) -> None:
         new_layouts = file_layouts(batch)
         self._layouts.upsert(new_layouts, number)
-        layouts = broadcast_if_small(self._layouts.read())
+        layouts = Lookup(self._layouts.read(), "file_id")
         arrived = batch.where(IS_DATA_LINE)
         released = self._waiting.read(before=number).join(new_layouts, "file_id", "left_semi")
-        ready = arrived.join(layouts, "file_id", "left_semi").unionByName(released)
-        checked = check_lines(ready, layouts)
+        ready = Deliveries(layouts.join(arrived, "left_semi").unionByName(released), layouts)
         run_together(
             self.spark,
-            partial(self._waiting.upsert, arrived.join(layouts, "file_id", "left_anti"), number),
-            partial(self._rows.append, typed_rows(checked, self.table), number),
-            partial(self._rejected.append, rejected_lines(checked), number),
+            partial(self._waiting.upsert, layouts.join(arrived, "left_anti"), number),
+            partial(self._rows.append, ready.rows(self.table), number),
+            partial(self._rejected.append, ready.rejected(self.table), number),
         )

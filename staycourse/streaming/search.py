@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staycourse.catalogue.search import answer_requests, course_search, vector_fault
 from staycourse.catalogue.store import CourseStore
+from staycourse.operators.lookup import Lookup
 from staycourse.session import materialise, run_together
 from staycourse.settings import StreamSettings
 from staycourse.sources.tables import StoredTable
@@ -27,13 +28,17 @@ class SearchService:
 
     def run(self, requests: DataFrame, store: CourseStore, settings: StreamSettings) -> None:
         """Consume a stream of requests. The store is prepared once, for all micro-batches."""
-        search = course_search(store.vectors, "unit_vector")
+        search, courses = run_together(
+            self.spark,
+            partial(course_search, store.vectors, "unit_vector"),
+            partial(Lookup, store.vectors, "course_id"),
+        )
         fault = f"{vector_fault(search.width)} AS fault"
 
         def serve(batch: DataFrame, number: int) -> None:
             asked = materialise(batch.selectExpr("*", fault))
             by_vector = asked.where("fault IS NULL").withColumnRenamed("query_vector", "vector")
-            others = asked.where("fault IS NOT NULL").join(store.vectors, "course_id", "left")
+            others = courses.join(asked.where("fault IS NOT NULL"), "left")
             by_id = others.where("length IS NOT NULL").withColumnRenamed("unit_vector", "vector")
             hits = answer_requests(search, by_vector.unionByName(by_id, allowMissingColumns=True))
             unserved = others.where("length IS NULL").selectExpr(

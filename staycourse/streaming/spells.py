@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from staycourse.functions.sql import exprs
 from staycourse.operators.frames import local_frame
 from staycourse.schemas import ENROLMENT_KEY
+from staycourse.session import materialise
 from staycourse.settings import StreamSettings
 from staycourse.sources.tables import KeyedTable
 from staycourse.streaming.runner import run_stream
 
+_BY_TIME = ["code_presentation", "code_module", "id_student"]
 _IN_ORDER = f"OVER (PARTITION BY {', '.join(ENROLMENT_KEY)} ORDER BY stretch)"
 _SPAN = [
     "min(first_day) AS first_day",
@@ -31,12 +33,13 @@ def maintain_activity_spells(
     """Keep a stored table of the runs of active days that are at most `max_gap` days apart."""
     nothing = local_frame(clicks.sparkSession, [], clicks.schema)
     schema = _spells(_stretches(nothing, max_gap), max_gap).schema
-    table = KeyedTable(clicks.sparkSession, f"{folder}/table", ENROLMENT_KEY, schema)
+    table = KeyedTable(clicks.sparkSession, f"{folder}/table", _BY_TIME, schema)
 
     def merge(batch: DataFrame, number: int) -> None:
         stretches = _stretches(batch, max_gap)
         if number > 0:
-            touched = table.read(before=number).join(stretches, ENROLMENT_KEY, "left_semi")
+            stretches = materialise(stretches)
+            touched = table.matching(stretches.select(*_BY_TIME), before=number)
             known = touched.selectExpr(*ENROLMENT_KEY, "inline(stretches)")
             stretches = _combine(stretches.unionByName(known))
         table.upsert(_spells(stretches, max_gap), number)

@@ -10,11 +10,12 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from staycourse.catalogue.store import CourseStore
 from staycourse.catalogue.text import load_sentence_transformer
 from staycourse.plans import embeddings, search, search_sql
-from staycourse.plans.run import STORE
+from staycourse.plans.run import STORE, Run
 from staycourse.schemas import COURSE_KEY
 from staycourse.settings import DEFAULTS
 from staycourse.sources.workspace import Workspace
@@ -43,6 +44,23 @@ def test_the_store_holds_each_courses_own_vector_and_metadata(spark, awkward_dir
     assert list(tmp_path.glob("course_features/*/*.csv"))
 
 
+def test_one_vector_finds_the_same_courses_before_saving_and_after(spark, awkward_dir, tmp_path):
+    run = Run(spark, awkward_dir)
+    built = CourseStore().build(run.embeddings, run.course_scaling, DEFAULTS.embedding)
+    course_id, course = expected_courses(awkward_dir).popitem()
+    similar = by_key(run_sql(awkward_dir, search_sql.SIMILAR_COURSES), ["query_id", "rank"])
+    best = [similar[course_id, rank] for rank in range(1, 6)]
+    for store in (built, built.save(str(tmp_path))):
+        assert store.course(course_id).num_students == course["num_students"]
+        assert store.embedding(course_id) == pytest.approx(course["embedding"])
+        hits = store.search(course["embedding"], k=5).collect()
+        assert hits == [(hit["course_id"], pytest.approx(hit["score"])) for hit in best]
+    with pytest.raises(ValueError, match="not in the store"):
+        store.course("IDLE-2013B")
+    with pytest.raises(SparkRuntimeException, match="another width"):
+        store.search([1.0, 2.0]).collect()
+
+
 def test_a_rebuild_leaves_no_stale_course_and_a_zero_vector_stays_zero(spark, tmp_path):
     tables, output = colleges.worked_example(), str(tmp_path / "out")
     folder = colleges.write(tmp_path / "data", tables)

@@ -111,6 +111,7 @@ WITH_A_PATH_FOR_LARGE_TABLES = [
     recommendations.unseen_course_suggestions,
     recommendations.cold_start_demographic,
     recommendations.recommend_courses,
+    streams.stream_ingest_click_lines,
     streams.stream_assessment_features,
     streams.stream_search_requests,
 ]
