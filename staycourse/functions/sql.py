@@ -56,3 +56,8 @@ def double(value: float) -> str:
 def doubles(values: Iterable[float]) -> str:
     """An `array<double>` literal."""
     return f"array({', '.join(map(double, values))})"
+
+
+def bigints(values: Iterable[int]) -> str:
+    """A non-empty `array<bigint>` literal, as one string so that a long one is quick to parse."""
+    return f"CAST(split('{','.join(str(int(value)) for value in values)}', ',') AS array<bigint>)"

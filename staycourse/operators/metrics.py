@@ -31,7 +31,7 @@ _SHARE_WON = "try_divide(wins, double(positives) * negatives)"
 _AUC = f"{_SHARE_WON} AS roc_auc"
 _LIKELIHOOD = "if(label = 1, probability, 1 - probability)"
 _LOG_LOSS = f"-ln(least(greatest({_LIKELIHOOD}, 1e-12D), 1 - 1e-12D))"
-_FAN_IN = 1 << 15
+_RANGE_WIDTH = 10**6
 _HISTOGRAM_BINS = 1 << 12
 
 
@@ -153,13 +153,13 @@ def approx_roc_auc(scored: DataFrame, by: Sequence[str], tolerance: float = 0.00
 def _merged_ranges(
     scored: DataFrame, by: Sequence[str], rounded: bool, counts: Sequence[str] = ()
 ) -> DataFrame:
-    """Merge the distinct probabilities of each group, about `_FAN_IN` at a time, into one row."""
+    """Merge a group's probabilities: a million steps of 1e-9 at a time, then a thousand ranges."""
     if rounded:
         ranges = _ranges(scored, by, f"bigint({tie_key('probability')})", counts)
     else:
         ranges = _ranges(scored, by, "probability", counts)
         ranges = _widen(ranges, by, f"floor(place * {double(TIE_SCALE)})")
-    return _merge(_widen(ranges, by, f"place div {_FAN_IN}"), by)
+    return _merge(_widen(ranges, by, f"place div {_RANGE_WIDTH}"), by)
 
 
 def _ranges(scored: DataFrame, by: Sequence[str], place: str, counts: Sequence[str]) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from staycourse.functions.numbers import tie_key
-from staycourse.functions.sql import exprs
+from staycourse.functions.sql import bigints, exprs
 from staycourse.operators.frames import local_frame, union_all
 from staycourse.operators.matrices import squared_lengths, to_lists
 from staycourse.operators.neighbours.block import ItemBlock, SearchRule
@@ -242,8 +242,7 @@ def _by_cell(rows: DataFrame, count: int, *aggregates: str) -> np.ndarray:
 
 def _per_cell(values: np.ndarray) -> str:
     """An expression that looks a row's `_cell` up in an array of whole numbers."""
-    listed = ",".join(str(int(value)) for value in values)
-    return f"CAST(split('{listed}', ',') AS array<int>)[_cell]"
+    return f"int({bigints(values)}[_cell])"
 
 
 def _prepare(items: DataFrame, rule: SearchRule) -> VectorSearch:

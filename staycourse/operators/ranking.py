@@ -7,14 +7,16 @@ totalled within their bucket, and only the buckets' totals are accumulated acros
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycourse.functions.draws import random_bits
-from staycourse.session import materialise
+from staycourse.functions.sql import bigints
+from staycourse.session import materialise, shuffle_partitions
 
-_RANDOM_BUCKET_BITS = 14
+_BUCKETS_PER_PARTITION = 4
 
 
 def top_k(
@@ -52,11 +54,19 @@ def sorted_rank(
 def shuffled_ordinals(
     frame: DataFrame, key: Sequence[str], seed: int = 0, name: str = "ordinal"
 ) -> DataFrame:
-    """Number rows from 0 without gaps, in a random order that only the seed and `key` decide."""
-    bits = random_bits(seed, "ordinal", key)
-    drawn = frame.withColumn("_bucket", F.expr(f"shiftright({bits}, {64 - _RANDOM_BUCKET_BITS})"))
-    numbered = bucketed_running_total(drawn, [], "_bucket", [F.expr(bits), *key], "1", name)
-    return numbered.withColumn(name, F.expr(f"{name} - 1")).drop("_bucket")
+    """Number rows from 0 without gaps, in a random order that only the seed and `key` decide.
+
+    Buckets are the leading bits of the random draw, so their number does not affect the order.
+    The frame is read twice, so it should be stored or materialised.
+    """
+    draw = random_bits(seed, "ordinal", key)
+    bits = (_BUCKETS_PER_PARTITION * shuffle_partitions(frame.sparkSession)).bit_length()
+    bucket = f"int(shiftright({draw}, {64 - bits})) + {2 ** (bits - 1)} AS _bucket"
+    drawn = frame.selectExpr("*", bucket)
+    sizes = dict(drawn.groupBy("_bucket").count().collect())
+    starts = bigints(accumulate((sizes.get(bucket, 0) for bucket in range(2**bits)), initial=0))
+    place = f"row_number() OVER (PARTITION BY _bucket ORDER BY {draw}, {', '.join(key)})"
+    return drawn.selectExpr("*", f"{starts}[_bucket] + {place} - 1 AS {name}").drop("_bucket")
 
 
 def bucketed_running_total(

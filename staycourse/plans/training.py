@@ -68,7 +68,8 @@ def train_dropout_model(
     fingerprint = run.model_fingerprint
     inputs = _with_split(run, model, lambda: materialise(run.inputs(model)))
     scored = model.fit(inputs.where("split = 'train'")).predict(inputs)
-    summary = metrics.evaluate(scored.where("split = 'test'")).selectExpr("'test' AS scope", "*")
+    test = scored.where("split = 'test'")
+    summary = metrics.evaluate(test.withColumnRenamed("split", "scope"), ["scope"])
     run_together(
         spark,
         partial(model.save, spark, model_path or run.workspace.path(MODEL), fingerprint),
