@@ -31,9 +31,9 @@ def fit_models(rows: DataFrame, variants: Mapping[int, ModelSettings]) -> dict[i
         spark, partial(_class_sizes, members), partial(fit_scalings, members, methods)
     )
     objectives = {
-        number: Objective(scalings[number], variants[number].c, variants[number].max_iterations)
-        for number in sorted(sizes)
-        if min(sizes[number]) > 0
+        number: Objective(scalings[number], variant.c, variant.max_iterations, variant.solver)
+        for number, variant in variants.items()
+        if number in sizes and min(sizes[number]) > 0
     }
     balancers = [
         partial(_synthetic_rows, rows, number, variants[number], scalings[number], sizes[number])

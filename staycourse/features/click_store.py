@@ -22,14 +22,10 @@ class ClickFeatureStore:
         self._summaries = StoredTable(spark, f"{path}/day_{cutoff_day}/summaries")
         self._features = KeyedTable(spark, f"{path}/day_{cutoff_day}/features", ENROLMENT_KEY)
 
-    def exists(self) -> bool:
-        """Whether the old log has been summarised."""
-        return self._summaries.exists()
-
     def start(self, clicks: DataFrame) -> None:
-        """Summarise the log as it stood before any delivery."""
-        if self.exists():
-            raise FileExistsError(f"a click log is already stored at {self._summaries.folder.path}")
+        """Summarise the log as it stood before any delivery, unless that is done."""
+        if self._summaries.exists():
+            return
         no_file = "bigint(NULL) AS file_id"
         self._summaries.append(click_summaries(clicks, self.cutoff_day, [no_file]))
 

@@ -3,7 +3,8 @@
 Each pass is one Spark aggregation of the log loss with its gradient and Hessian, followed by a
 Newton step. With a few dozen features that reaches the minimiser in about six passes, however
 collinear they are, and a sweep or cross-validation costs no more passes than a single fit.
-MLlib would take dozens of passes for each model.
+MLlib's L-BFGS takes dozens of passes for each model, and is the better choice only when there are
+so many features that the Hessian is too large.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +30,10 @@ _log = logging.getLogger(__name__)
 
 # Fitting ends with the first step that promises less than this share of the objective.
 _TOLERANCE = 1e-11
+# A smaller rise of the objective is put down to rounding error.
+_NOISE = 1e-9
+# Keeps the Hessian positive definite when rounding error drowns the penalty.
+_DAMPING = 1e-10
 
 
 @dataclass(frozen=True)
@@ -59,6 +66,7 @@ class Objective:
     scaling: Scaling
     c: float
     max_iterations: int = 1000
+    solver: str = "newton"
 
 
 def fit_logistic(rows: DataFrame, objectives: Mapping[int, Objective]) -> dict[int, LinearModel]:
@@ -68,11 +76,14 @@ def fit_logistic(rows: DataFrame, objectives: Mapping[int, Objective]) -> dict[i
     rows are read once for each pass, so they should be stored or materialised.
     """
     rows = rows.select("models", "label", "features")
-    fits = {model: _NewtonFit(objective) for model, objective in objectives.items()}
+    fits = {n: _NewtonFit(goal) for n, goal in objectives.items() if goal.solver == "newton"}
     while running := {model: fit for model, fit in fits.items() if not fit.finished}:
         for model, sums in _sum_derivatives(rows, running).items():
             running[model].advance(sums)
-    return {model: fit.model() for model, fit in fits.items()}
+    return {
+        model: fits[model].model() if model in fits else _fit_by_lbfgs(rows, model, objective)
+        for model, objective in objectives.items()
+    }
 
 
 def score_by_model(rows: DataFrame, models: Mapping[int, LinearModel]) -> DataFrame:
@@ -98,12 +109,30 @@ def _terms(slopes: Iterable[str], centers: Iterable[str]) -> list[str]:
     return [f"{slope} * (features[{i}] - {center})" for i, (slope, center) in pairs]
 
 
+def _fit_by_lbfgs(rows: DataFrame, model: int, objective: Objective) -> LinearModel:
+    scaled = array_to_vector(F.expr(objective.scaling.of("features"))).alias("features")
+    own = rows.where(f"array_contains(models, {model})").select("label", scaled)
+    # MLlib averages the loss instead of summing it, and by default rescales the penalty.
+    fitted = LogisticRegression(
+        regParam=1 / (objective.c * own.count()),
+        standardization=False,
+        maxIter=objective.max_iterations,
+        tol=_TOLERANCE,
+    ).fit(own)
+    return LinearModel(objective.scaling, tuple(fitted.coefficients.tolist()), fitted.intercept)
+
+
 class _NewtonFit:
-    """The state of one model: its weights and, in the last place, its intercept."""
+    """The state of one model. Its `point` holds the weights and, last, the intercept.
+
+    Derivatives are taken along a `basis` in which the previous Hessian is the identity. Their sums
+    then keep their precision even for collinear features of very different sizes.
+    """
 
     def __init__(self, objective: Objective) -> None:
         self.objective = objective
         self.penalty = np.append(np.ones(len(objective.scaling.center)), 0.0)
+        self.basis = np.eye(len(self.penalty))
         self.point = self.accepted = self.step = np.zeros(len(self.penalty))
         self.value, self.passes, self.finished = np.inf, 0, False
 
@@ -111,24 +140,27 @@ class _NewtonFit:
         """The log loss of some rows at the current point, its gradient and its Hessian, flat."""
         scaling = self.objective.scaling
         x = np.column_stack([(features - scaling.center) / scaling.spread, np.ones(len(labels))])
-        log_odds = x @ self.point
+        log_odds, along = x @ self.point, x @ self.basis
         normaliser = np.logaddexp(0, log_odds)
         p = np.exp(log_odds - normaliser)
-        loss = (normaliser - labels * log_odds).sum()
-        return np.concatenate([[loss], (p - labels) @ x, ((x.T * (p * (1 - p))) @ x).ravel()])
+        loss, hessian = (normaliser - labels * log_odds).sum(), (along.T * (p * (1 - p))) @ along
+        return np.concatenate([[loss], (p - labels) @ along, hessian.ravel()])
 
     def advance(self, sums: np.ndarray) -> None:
         """Take a Newton step, or halve the last one if it made the objective worse."""
         size, sums = len(self.point), sums * self.objective.c
         value = sums[0] + self.penalty @ self.point**2 / 2
-        if value > self.value * (1 + _TOLERANCE):
+        if value > self.value * (1 + _NOISE):
             self.step = self.step / 2
         else:
-            gradient = sums[1 : size + 1] + self.penalty * self.point
-            hessian = sums[size + 1 :].reshape(size, size) + np.diag(self.penalty)
-            self.accepted, self.value = self.point, value
-            self.step = np.linalg.solve(hessian, gradient)
-            self.finished = gradient @ self.step <= _TOLERANCE * value
+            penalised = self.basis.T * self.penalty
+            gradient = sums[1 : size + 1] + penalised @ self.point
+            hessian = sums[size + 1 :].reshape(size, size) + penalised @ self.basis
+            factor = np.linalg.cholesky(hessian + _DAMPING * np.diag(hessian.diagonal()))
+            slope = np.linalg.solve(factor, gradient)
+            self.basis = np.linalg.solve(factor, self.basis.T).T
+            self.accepted, self.value, self.step = self.point, value, self.basis @ slope
+            self.finished = slope @ slope <= _TOLERANCE * value
         self.point = self.accepted - self.step
         self.passes += 1
         if self.passes >= self.objective.max_iterations and not self.finished:

@@ -43,7 +43,10 @@ BLOCK_SETTING = "spark.staycourse.searchBlockBytes"
 _DEFAULT_BLOCK_BYTES = 64 << 20
 _MAX_CELLS = 1 << 14
 _MAX_SAMPLE_BYTES = 256 << 20
+_MAX_RARE_ROWS = 256
 _NO_BOUND = "double('inf') AS _bound"
+_QUERY_NUMBER = "monotonically_increasing_id() AS _query"
+_WORKING_COLUMNS = ("_k", "_cost", "_query", "_item")
 
 
 class VectorSearch(ABC):
@@ -54,26 +57,21 @@ class VectorSearch(ABC):
     def __init__(self, items: DataFrame, rule: SearchRule) -> None:
         self.spark = items.sparkSession
         self.rule = rule
-        self.item_fields = [field for field in items.schema if field.name != "vector"]
+        self.items = items
 
     def nearest(self, queries: DataFrame, k: int | str) -> DataFrame:
         """The `k` best items of each query; `k` may be an expression over the query's columns."""
         asked = queries.selectExpr("*", f"int({k}) AS _k").where("_k > 0")
-        return self._hits(asked).drop("_k", "_cost", "_query", "_item")
+        return self._hits(asked).drop(*_WORKING_COLUMNS)
 
     @abstractmethod
     def _hits(self, queries: DataFrame) -> DataFrame:
         """The hits, still with their working columns."""
 
-    def _hit_schema(self, queries: DataFrame) -> T.StructType:
-        fields = [field for field in queries.schema if field.name != "vector"] + self.item_fields
-        schema = T.StructType([T.StructField(field.name, field.dataType) for field in fields])
-        return schema.add("rank", "integer").add("score", "double").add("_cost", "double")
-
 
 class _NoItems(VectorSearch):
     def _hits(self, queries: DataFrame) -> DataFrame:
-        return local_frame(self.spark, [], self._hit_schema(queries))
+        return local_frame(self.spark, [], _hit_schema(queries, self.items))
 
 
 class _BroadcastSearch(VectorSearch):
@@ -93,7 +91,8 @@ class _BroadcastSearch(VectorSearch):
                 for hits in block.value.answer(pa.table(batch)):
                     yield from hits.to_batches()
 
-        return queries.selectExpr("*", _NO_BOUND).mapInArrow(answer, self._hit_schema(queries))
+        schema = _hit_schema(queries, self.items)
+        return queries.selectExpr("*", _NO_BOUND).mapInArrow(answer, schema)
 
 
 class _PartitionedSearch(VectorSearch):
@@ -149,7 +148,7 @@ class _PartitionedSearch(VectorSearch):
     def _hits(self, queries: DataFrame) -> DataFrame:
         rule = self.rule
         if not rule.skip_self:
-            queries = queries.withColumn("_query", F.monotonically_increasing_id())
+            queries = queries.selectExpr("*", _QUERY_NUMBER)
 
         def nearest_cells(cells: Cells, batch: pa.RecordBatch) -> np.ndarray:
             return cells.nearest(rule.points(batch), rule.wanted(batch))
@@ -161,7 +160,7 @@ class _PartitionedSearch(VectorSearch):
             marks[rows, pc.list_flatten(visited).to_numpy()] = False
             return marks
 
-        schema = self._hit_schema(queries)
+        schema = _hit_schema(queries, self.items)
         unrouted = queries.selectExpr("*", _NO_BOUND, "CAST(NULL AS array<int>) AS _cells")
         first_routes = self._route(unrouted, nearest_cells)
         deepest = first_routes.selectExpr("coalesce(max(_k), 1)").first()[0]
@@ -200,25 +199,36 @@ class _PartitionedSearch(VectorSearch):
         busy = f"{query_shards} > 0 AND {item_shards} > 0"
         visitors = _sharded(visits.where(busy), ["_query"], query_shards, item_shards)
         residents = _sharded(self.placed.where(busy), self.rule.ties, item_shards, query_shards)
-        rule, no_hits = self.rule, to_arrow_schema(schema).empty_table()
-        working = ["_cell", "_shard", "_partner"]
-
-        def answer(queries: pa.Table, items: pa.Table) -> pa.Table:
-            if not len(queries) or not len(items):
-                return no_hits
-            block = ItemBlock(items.drop_columns(working), rule)
-            hits = pa.concat_tables(block.answer(queries.drop_columns(working)))
-            return hits.select(no_hits.column_names).cast(no_hits.schema)
-
         left = _grouped(visitors, "_cell", "_shard", "_partner")
         right = _grouped(residents.drop("_offset", "_length"), "_cell", "_partner", "_shard")
-        return left.cogroup(right).applyInArrow(answer, schema)
+        return left.cogroup(right).applyInArrow(_block_search(self.rule, schema), schema)
 
     def _merge(self, hits: DataFrame, deepest: int) -> DataFrame:
         best_first = f"{tie_key('score')} {'ASC' if self.rule.by_distance else 'DESC'}"
         return top_k(hits, ["_query"], [best_first, *self.rule.ties], deepest).where("rank <= _k")
 
 
+def _hit_schema(queries: DataFrame, items: DataFrame) -> T.StructType:
+    kept = [*queries.drop("vector", "_bound").schema, *items.drop("vector").schema]
+    schema = T.StructType([T.StructField(field.name, field.dataType) for field in kept])
+    return schema.add("rank", "integer").add("score", "double").add("_cost", "double")
+
+
+def _block_search(
+    rule: SearchRule, schema: T.StructType
+) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A task's function from a bounded group of queries and one of items to their hits."""
+    no_hits = to_arrow_schema(schema).empty_table()
+
+    def answer(queries: pa.Table, items: pa.Table) -> pa.Table:
+        if not len(queries) or not len(items):
+            return no_hits
+        hits = pa.concat_tables(ItemBlock(items, rule).answer(queries))
+        return hits.select(no_hits.column_names).cast(no_hits.schema)
+
+    return answer
+
+
 def _sharded(rows: DataFrame, key: Sequence[str], shards: str, partners: str) -> DataFrame:
     """Put each row into a `_shard` of its side, once for each `_partner` shard of the other."""
     return rows.selectExpr(
@@ -278,7 +288,7 @@ def nearest_others(
     `key` maps the columns of a unique key, and `carry` any other columns, to the names that they
     get on the neighbour's side.
     """
-    numbered = materialise(rows.withColumn("_query", F.monotonically_increasing_id()))
+    numbered = materialise(rows.selectExpr("*", _QUERY_NUMBER))
     renamed = {"_query": "_item", **key, **(carry or {})}
     items = numbered.selectExpr("vector", *(f"{old} AS {new}" for old, new in renamed.items()))
     # Ties go by key, so only the first k + 1 copies of a vector can be anyone's neighbours.
@@ -293,9 +303,30 @@ def nearest_others(
 def nearest_others_of_equal_width(
     rows: DataFrame, key: Mapping[str, str], k: int, metric: str = "cosine"
 ) -> DataFrame:
-    """`nearest_others` for a table that mixes vectors from a few encoders of different widths."""
+    """`nearest_others` for a table that mixes vectors of different widths.
+
+    Each common width, the output of some encoder, gets a search of its own. All rare widths, such
+    as those of truncated vectors, are searched in one pass with a small group for each.
+    """
     counts = rows.groupBy(F.expr("size(vector) AS width")).count()
-    widths = sorted(row.width for row in counts.where("count > 1").collect())
-    spaces = [rows.where(f"size(vector) = {width}") for width in widths] or [rows.limit(0)]
+    common = sorted(row.width for row in counts.where(f"count > {_MAX_RARE_ROWS}").collect())
+    spaces = (rows.where(f"size(vector) = {width}") for width in common)
     searches = (partial(nearest_others, space, key, k, metric) for space in spaces)
-    return union_all(run_together(rows.sparkSession, *searches))
+    rare = _nearest_others_by_width(rows.where(~F.size("vector").isin(common)), key, k, metric)
+    return union_all([rare, *run_together(rows.sparkSession, *searches)])
+
+
+def _nearest_others_by_width(
+    rows: DataFrame, key: Mapping[str, str], k: int, metric: str
+) -> DataFrame:
+    rule = SearchRule(metric, tuple(key.values()), skip_self=True)
+    renamed = {"_query": "_item", "vector": "vector", **key}
+    queries = rows.selectExpr("*", _QUERY_NUMBER, f"{k} AS _k", _NO_BOUND)
+    schema = _hit_schema(queries, queries.select(*renamed).withColumnsRenamed(renamed))
+    answer = _block_search(rule, schema)
+
+    def among_themselves(group: pa.Table) -> pa.Table:
+        return answer(group, group.select(list(renamed)).rename_columns(list(renamed.values())))
+
+    hits = queries.groupBy(F.size("vector")).applyInArrow(among_themselves, schema)
+    return hits.drop(*_WORKING_COLUMNS)

@@ -56,19 +56,26 @@ def shuffled_ordinals(
 ) -> DataFrame:
     """Number rows from 0 without gaps, in a random order that only the seed and `key` decide.
 
-    Buckets are the leading bits of the random draw, so their number does not affect the order.
     The frame is read twice, so it should be stored or materialised.
     """
     draw = random_bits(seed, "ordinal", key)
-    bits = (_BUCKETS_PER_PARTITION * shuffle_partitions(frame.sparkSession)).bit_length()
-    bucket = f"int(shiftright({draw}, {64 - bits})) + {2 ** (bits - 1)} AS _bucket"
-    drawn = frame.selectExpr("*", bucket)
+    bucket, count = bucket_of_draw(frame.sparkSession, draw)
+    drawn = frame.selectExpr("*", f"{bucket} AS _bucket")
     sizes = dict(drawn.groupBy("_bucket").count().collect())
-    starts = bigints(accumulate((sizes.get(bucket, 0) for bucket in range(2**bits)), initial=0))
+    starts = bigints(accumulate((sizes.get(number, 0) for number in range(count)), initial=0))
     place = f"row_number() OVER (PARTITION BY _bucket ORDER BY {draw}, {', '.join(key)})"
     return drawn.selectExpr("*", f"{starts}[_bucket] + {place} - 1 AS {name}").drop("_bucket")
 
 
+def bucket_of_draw(spark: SparkSession, draw: str) -> tuple[str, int]:
+    """An expression for the ordered bucket of a 64-bit draw, from 0, and the number of buckets.
+
+    There are a few buckets for each shuffle partition. Their number does not affect the order.
+    """
+    bits = (_BUCKETS_PER_PARTITION * shuffle_partitions(spark)).bit_length()
+    return f"int(shiftright({draw}, {64 - bits})) + {2 ** (bits - 1)}", 2**bits
+
+
 def bucketed_running_total(
     frame: DataFrame,
     group: Sequence[str],

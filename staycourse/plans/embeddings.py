@@ -32,7 +32,7 @@ def course_text_vectors(
 ) -> DataFrame:
     """Describe each course in a sentence and encode that as a unit vector."""
     run = Run(spark, data_dir, settings, encoder=encoder)
-    encode, catalogue = run.together("encoder", "catalogue")
+    encode, catalogue = run_together(spark, lambda: run.encoder, lambda: run.catalogue)
     encoded = encode(text.with_description(catalogue))
     return encoded.select(*COURSE_KEY, "description", "text_vector")
 
@@ -127,7 +127,7 @@ def extend_course_store(
     """
     run = Run(spark, data_dir, settings, output_dir, encoder=encoder)
     path, is_old = run.workspace.path(STORE), in_train_presentations(settings.split)
-    encode, courses = run.together("encoder", "courses")
+    encode, courses = run_together(spark, lambda: run.encoder, lambda: run.courses)
     if not CourseStore.exists(spark, path):
         old = courses.where(is_old)
         scaling = fit_course_scaling(courses if old.isEmpty() else old, settings.embedding)

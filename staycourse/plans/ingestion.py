@@ -65,11 +65,8 @@ def merge_registration_deliveries(
     name = "student_registration"
     data, workspace = Dataset(spark, data_dir), Workspace(spark, output_dir)
     table = RegistrationTable(spark, workspace.path("registrations"))
-    deliveries, _ = run_together(
-        spark,
-        partial(_screen, data, csv_dir, name, workspace),
-        lambda: table.exists() or table.start(data[name]),
-    )
+    screen = partial(_screen, data, csv_dir, name, workspace)
+    deliveries, _ = run_together(spark, screen, partial(table.start, data[name]))
     table.apply(deliveries.rows(name, keep=["delivered_at", *ORIGIN]))
     return table.read()
 
@@ -90,11 +87,8 @@ def refresh_click_features(
     name = "student_vle"
     data, workspace = Dataset(spark, data_dir), Workspace(spark, output_dir)
     store = ClickFeatureStore(spark, workspace.path("click_features"), settings.features.cutoff_day)
-    deliveries, _ = run_together(
-        spark,
-        partial(_screen, data, csv_dir, name, workspace),
-        lambda: store.exists() or store.start(data[name]),
-    )
+    screen = partial(_screen, data, csv_dir, name, workspace)
+    deliveries, _ = run_together(spark, screen, partial(store.start, data[name]))
     store.apply(deliveries.rows(name, keep=["file_id"]))
     return store.features()
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +35,7 @@ class Run:
         settings: Settings = DEFAULTS,
         output_dir: str | None = None,
         model_path: str | None = None,
+        store_path: str | None = None,
         encoder: TextEncoder | None = None,
     ) -> None:
         self.spark = spark
@@ -42,6 +43,7 @@ class Run:
         self.settings = settings
         self.workspace = Workspace(spark, output_dir)
         self._model_path = model_path
+        self._store_path = store_path
         self._own_encoder = encoder
 
     def fingerprint(self, sources: Sequence[str], *parameters: object) -> str | None:
@@ -118,7 +120,9 @@ class Run:
 
     def embedded(self) -> DataFrame:
         """The course features with their embeddings, for a single use."""
-        encoder, scaling = self.together("encoder", "course_scaling")
+        encoder, scaling = run_together(
+            self.spark, lambda: self.encoder, lambda: self.course_scaling
+        )
         return embed_courses(self.courses, encoder, scaling, self.settings.embedding)
 
     @cached_property
@@ -136,13 +140,11 @@ class Run:
 
     @cached_property
     def store(self) -> CourseStore:
-        """The course store, as loaded from the output folder."""
+        """The caller's course store, or else a current one in the output folder."""
+        if self._store_path:
+            return CourseStore.load(self.spark, self._store_path)
         path = self.workspace.path(STORE)
         if self.can_reuse(STORE, self.store_fingerprint):
             return CourseStore.load(self.spark, path)
         store = CourseStore().build(self.embedded(), self.course_scaling, self.settings.embedding)
         return store.save(path, self.store_fingerprint)
-
-    def together(self, *stages: str) -> list:
-        """Compute the named stages, which must not depend on each other, at the same time."""
-        return run_together(self.spark, *(partial(getattr, self, stage) for stage in stages))

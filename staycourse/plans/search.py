@@ -1,4 +1,8 @@
-"""Jobs that search course vectors, or a table of the user's own vectors."""
+"""Jobs that search course vectors, or a table of the user's own vectors.
+
+A job that accepts `store_path` searches the course store saved there. Without it, the job searches
+the store in its output folder, which it first builds unless that is current.
+"""
 
 from __future__ import annotations
 
@@ -20,10 +24,11 @@ def similar_courses(
     *,
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
+    store_path: str | None = None,
     k: int = 5,
 ) -> DataFrame:
     """For every course, the most similar courses in the saved store, with their statistics."""
-    store = Run(spark, data_dir, settings, output_dir).store
+    store = Run(spark, data_dir, settings, output_dir, store_path=store_path).store
     details = ["num_students", "dropout_rate", "avg_dropout_day", "avg_score"]
     described = store.vectors.join(store.metadata, "course_id", "left")
     courses = search.course_search(described, "unit_vector", details=details)
@@ -66,9 +71,10 @@ def search_course_store(
     *,
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
+    store_path: str | None = None,
 ) -> DataFrame:
     """Answer vector requests from the saved store by cosine, and store the unusable requests."""
-    run = Run(spark, data_dir, settings, output_dir)
+    run = Run(spark, data_dir, settings, output_dir, store_path=store_path)
     store, requests = run_together(spark, lambda: run.store, lambda: run.data["search_requests"])
     courses = search.course_search(store.vectors, "unit_vector")
     unusable = search.unusable_requests(requests, courses.width)

@@ -105,9 +105,10 @@ def stream_search_requests(
     *,
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
+    store_path: str | None = None,
 ) -> DataFrame:
     """Answer similar-course requests, by vector or by course id, once each despite retries."""
-    run = Run(spark, data_dir, settings, output_dir)
+    run = Run(spark, data_dir, settings, output_dir, store_path=store_path)
     service = SearchService(spark, _folder(run, "search_hits"))
     service.run(_arrivals(run, "search_requests"), run.store, settings.stream)
     return service.hits.read()

@@ -62,11 +62,13 @@ class ModelSettings:
     approximate_neighbours: bool = False
     seed: int = 42
     c: float = 0.001
+    solver: str = "newton"
     max_iterations: int = 1000
     threshold: float = 0.40
 
     def __post_init__(self) -> None:
         _require_one_of("scaling", self.scaling, *SCALING_METHODS)
+        _require_one_of("solver", self.solver, "newton", "lbfgs")
         _require_positive(self, "neighbours", "c", "max_iterations")
 
 

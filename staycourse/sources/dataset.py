@@ -27,9 +27,9 @@ def csv_stems(name: str) -> tuple[str, str]:
 class Dataset(Mapping[str, DataFrame]):
     """Tables by name, opened on first use.
 
-    A table is `name.parquet` (a file or a folder), a folder `name` written by the ingestion job,
-    or headed CSV such as `student_info.csv` or `studentInfo.csv`. Declared columns must be there
-    and get their declared types; further columns pass through.
+    A table is `name.parquet`, a Parquet folder `name` such as the ingestion job writes, or headed
+    CSV such as `student_info.csv` or `studentInfo.csv`. Declared columns must be there and get
+    their declared types and order; further columns pass through after them.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -97,7 +97,8 @@ class Dataset(Mapping[str, DataFrame]):
         if path.endswith(".parquet"):
             return self.spark.read.parquet(path)
         if not path.endswith(".csv"):
-            return StoredTable(self.spark, path).read()
+            stored = StoredTable(self.spark, path)
+            return stored.read() if stored.exists() else self.spark.read.parquet(path)
         raw = self.spark.read.csv(path, **_CSV_OPTIONS)
         return raw.selectExpr(*(f"{marker_to_null(c)} AS {c}" for c in map(quoted, raw.columns)))
 
@@ -107,10 +108,11 @@ def _conform(table: DataFrame, name: str) -> DataFrame:
     missing = [column for column in declared.names if column not in actual]
     if missing:
         raise ValueError(f"table {name} lacks the columns {', '.join(missing)}")
+    if table.dtypes == [(field.name, field.dataType.simpleString()) for field in declared]:
+        return table
     # Vectors of doubles keep their precision.
-    casts = {
-        field.name: F.col(field.name).cast(field.dataType)
-        for field in declared
-        if actual[field.name] not in (field.dataType.simpleString(), "array<double>")
-    }
-    return table.withColumns(casts) if casts else table
+    typed = (
+        c.name if actual[c.name] == "array<double>" else F.col(c.name).cast(c.dataType)
+        for c in declared
+    )
+    return table.select(*typed, *(quoted(name) for name in actual if name not in declared.names))

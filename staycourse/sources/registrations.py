@@ -22,12 +22,10 @@ class RegistrationTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = KeyedTable(spark, path, ENROLMENT_KEY)
 
-    def exists(self) -> bool:
-        """Whether the table has been started."""
-        return self._table.exists()
-
     def start(self, registrations: DataFrame) -> None:
-        """Store the registrations as they stood before any delivery."""
+        """Store the registrations as they stood before any delivery, unless that is done."""
+        if self._table.exists():
+            return
         self._table.replace(
             registrations.selectExpr(
                 *ENROLMENT_KEY, f"{_DAYS} AS days", f"{_DAYS} AS original", f"{_NO_STAMP} AS stamp"

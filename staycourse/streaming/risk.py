@@ -11,6 +11,7 @@ from staycourse.dropout.model import DropoutModel
 from staycourse.features.clicks import CLICK_FEATURES
 from staycourse.functions.college import risk_band
 from staycourse.operators.frames import local_frame
+from staycourse.operators.lookup import Lookup
 from staycourse.schemas import ENROLMENT_KEY, Tables
 from staycourse.session import materialise
 from staycourse.sources.tables import KeyedTable
@@ -43,8 +44,8 @@ def maintain_risk_scores(
         )
 
     def rescore(changed: DataFrame, number: int) -> None:
-        # A join may skip its input, but state is saved only for partitions that are read through.
-        features = materialise(changed).join(enrolments.drop(*CLICK_FEATURES), ENROLMENT_KEY)
+        changes = Lookup(materialise(changed), *ENROLMENT_KEY)
+        features = changes.join(enrolments.drop(*CLICK_FEATURES))
         table.upsert(scores(features), number + 1)
 
     initial = scores(enrolments)

@@ -55,9 +55,10 @@ def logistic_probabilities(
     costs = c * (sizes.max() / sizes[y] if weighted else np.ones(len(y)))
     penalty = np.diag([1.0] * features.shape[1] + [0.0])
     bound = np.linalg.inv((x.T * costs) @ x / 4 + penalty)
-    weights = np.zeros(design.shape[1])
-    for _ in range(3000):
-        weights -= bound @ (x.T @ (costs * (_sigmoid(x @ weights) - y)) + penalty @ weights)
+    weights, step = np.zeros(design.shape[1]), np.inf
+    while np.abs(step).max() > 1e-13:
+        step = bound @ (x.T @ (costs * (_sigmoid(x @ weights) - y)) + penalty @ weights)
+        weights -= step
     return _sigmoid(design @ weights)
 
 

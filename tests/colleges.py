@@ -83,22 +83,24 @@ def worked_example() -> Rows:
     }
 
 
-def awkward(seed: int = 7) -> Rows:
+def awkward(scale: int = 1) -> Rows:
     """A college in which every kind of odd value, tie and dangling key is common."""
-    draw = random.Random(seed)
+    draw = random.Random(7)
     pick = draw.choice
     modules = ["ALG1", "alg1", " Alg 1 ", 'A,"B"\\', "é-ß", "É-ß", "ﬁ😀", "ﬁ～", "", "${x}'\n"]
+    modules += [f"{pick(['ALG', 'JOB', 'SOL'])}{n}" for n in range(10, 10 * scale)]
     runs = ["2013B", "2013J", "2014B", "2014J", "2015B"]
-    courses = draw.sample([(module, run) for module in modules for run in runs], 30)
-    students = [-1, 0, 2**40, *range(1, 70)]
-    keys = sorted(
-        {(*pick([courses[0], *draw.sample(courses, 2)]), pick(students)) for _ in range(260)}
-    )
+    courses = draw.sample([(module, run) for module in modules for run in runs], 30 * scale)
+    students = [-1, 0, 2**40, *range(1, 70 * scale)]
+    taken = (pick([courses[0], pick(courses), pick(courses)]) for _ in range(260 * scale))
+    keys = list(dict.fromkeys((*course, pick(students)) for course in taken))
+    active = keys[: len(keys) * 4 // 5]
     days = [None, -MAX_INT - 1, -100, -36, -35, -8, -7, -1, 0, 6, 7, 8, 14, 15, 21, 22, 28, 29, 56]
     days += [57, 200, MAX_INT]
     kinds = ["homepage", "reading", "forum", "quiz", "video", "glossary", "Quiz", "other", None]
-    tasks = [(n, *pick(courses), "quiz", pick([None, -3, 10, 28, 29]), nan) for n in range(60)]
-    tasks_of = {course: [t[0] for t in tasks if t[1:3] == course] or [999] for course in courses}
+    due_days = [None, -3, 10, 28, 29]
+    tasks = [(n, *pick(courses), "quiz", pick(due_days), nan) for n in range(60 * scale)]
+    tasks_of = {course: [t[0] for t in tasks if t[1:3] == course] or [-1] for course in courses}
     marks = [None, nan, inf, -inf, 0.0, *(float(mark) for mark in range(5, 101, 5))]
     counts = [None, 0, -2, 1, 1, 2, 3, 5, 8, 40]
     return {
@@ -110,14 +112,15 @@ def awkward(seed: int = 7) -> Rows:
             for key in draw.sample(keys, len(keys) - 15)
         ],
         "student_vle": [
-            (*pick(keys[:170]), draw.randrange(14), pick(days), pick(counts)) for _ in range(700)
+            (*pick(active), draw.randrange(14), pick(days), pick(counts))
+            for _ in range(700 * scale)
         ]
-        + [(*keys[5], 1, 3, 1)] * 350,
+        + [(*keys[5], 1, 3, 1)] * 350 * scale,
         "vle": [(site, *pick(courses), pick(kinds), None, pick([None, 3])) for site in range(12)],
         "assessments": tasks,
         "student_assessment": [
             (pick(tasks_of[key[:2]]), key[2], pick([None, -4, 10, 11, 28, 29]), 0, pick(marks))
-            for key in draw.choices(keys, k=420)
+            for key in draw.choices(keys, k=420 * scale)
         ],
         "csv_lines": _awkward_deliveries(draw, keys),
         "search_requests": _awkward_requests(draw, courses),
@@ -144,9 +147,10 @@ def _person(draw: random.Random) -> tuple:
         [0, 1, None],
         [30, 60, 120, None],
         ["N"],
-        ["Pass", "Distinction", "Fail", "Withdrawn", "Withdrawn", "withdrawn", None],
     ]
-    return tuple(map(draw.choice, choices))
+    person = list(map(draw.choice, choices))
+    withdrawals = ["Withdrawn"] * (12 if 120 in person else 1)
+    return (*person, draw.choice(["Pass", "Distinction", "Fail", "withdrawn", None, *withdrawals]))
 
 
 def _awkward_deliveries(draw: random.Random, keys: Sequence[tuple]) -> list[tuple]:
@@ -203,7 +207,7 @@ def _awkward_requests(draw: random.Random, courses: Sequence[tuple]) -> list[tup
 
 
 def _awkward_vectors(draw: random.Random) -> list[list[float] | None]:
-    coarse = [[float(draw.randrange(-1, 3)) for _ in range(3)] for _ in range(40)]
+    coarse = [[float(draw.randrange(-1, 3)) for _ in range(3)] for _ in range(300)]
     wide = [[draw.gauss(0, 100) for _ in range(5)] for _ in range(6)]
     broken = [None, [], [1.0, None, 2.0], [nan, 1.0, 1.0], [1.0, -inf, 1.0]]
-    return [*coarse, *[[1.0, 2.0, 3.0]] * 25, *[[0.0] * 3] * 2, *wide, [7.0], *broken]
+    return [*coarse, *[[1.0, 2.0, 3.0]] * 150, *[[0.0] * 3] * 2, *wide, [7.0], *broken]

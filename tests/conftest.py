@@ -39,6 +39,12 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return colleges.write(tmp_path_factory.mktemp("awkward"), colleges.awkward())
 
 
+@pytest.fixture(scope="session")
+def large_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """An awkward college with enough rows to learn from and to search approximately."""
+    return colleges.write(tmp_path_factory.mktemp("large"), colleges.awkward(scale=20))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return colleges.write(tmp_path_factory.mktemp("empty"), {})

@@ -42,6 +42,8 @@ def test_the_store_holds_each_courses_own_vector_and_metadata(spark, awkward_dir
     assert list(tmp_path.glob(f"{STORE}/*/metadata/*.snappy.parquet"))
     assert list(tmp_path.glob(f"{STORE}/*/id_map/*.json"))
     assert list(tmp_path.glob("course_features/*/*.csv"))
+    similar = search.similar_courses(spark, "no tables", store_path=str(tmp_path / STORE))
+    assert_same_rows(similar, run_sql(awkward_dir, search_sql.SIMILAR_COURSES))
 
 
 def test_one_vector_finds_the_same_courses_before_saving_and_after(spark, awkward_dir, tmp_path):
@@ -102,7 +104,7 @@ def test_an_unbuilt_or_absent_store_fails_clearly(spark, tmp_path):
     with pytest.raises(RuntimeError, match="build or load it first"):
         CourseStore().save(str(tmp_path))
     with pytest.raises(FileNotFoundError, match="no course store"):
-        CourseStore.load(spark, str(tmp_path))
+        search.similar_courses(spark, str(tmp_path), store_path=str(tmp_path))
 
 
 def test_unusable_request_vectors_are_stored_with_reasons(spark, awkward_dir, tmp_path):
@@ -112,23 +114,23 @@ def test_unusable_request_vectors_are_stored_with_reasons(spark, awkward_dir, tm
     assert first == [None] * 4 + ["no_vector"] * 3 + ["wrong_length"] * 2 + ["not_finite"] * 4
 
 
-def test_approximate_similar_courses_have_true_scores_and_good_recall(spark, sample_dir):
-    courses = expected_courses(sample_dir)
+def test_approximate_similar_courses_have_true_scores_and_good_recall(spark, large_dir):
+    courses = expected_courses(large_dir)
     vectors, ids = np.array([course["embedding"] for course in courses.values()]), list(courses)
     scores = brute_force.pair_scores(vectors, vectors, "cosine")
-    hits = search.approx_similar_courses(spark, sample_dir).toPandas()
+    hits = search.approx_similar_courses(spark, large_dir).toPandas()
     query, hit = hits["query_id"].map(ids.index), hits["course_id"].map(ids.index)
     assert len(set(zip(query, hit))) == len(hits) == 10 * len(ids) and (query != hit).all()
     np.testing.assert_allclose(hits["score"], scores[query, hit])
     assert (hits["score"] >= np.sort(scores)[query, -11] - 1e-6).mean() >= 0.9
 
 
-def test_the_map_holds_the_first_two_principal_coordinates(spark, sample_dir):
-    courses = sorted(expected_courses(sample_dir).values(), key=itemgetter(*COURSE_KEY))
+def test_the_map_holds_the_first_two_principal_coordinates(spark, large_dir):
+    courses = sorted(expected_courses(large_dir).values(), key=itemgetter(*COURSE_KEY))
     vectors = np.array([course["embedding"] for course in courses])
     centred = vectors - vectors.mean(axis=0)
     directions = [d * np.sign(d[np.abs(d).argmax()]) for d in np.linalg.svd(centred)[2][:2]]
-    found = by_key(embeddings.course_embedding_map(spark, sample_dir), COURSE_KEY).values()
+    found = by_key(embeddings.course_embedding_map(spark, large_dir), COURSE_KEY).values()
     coordinates = [[row["x"], row["y"]] for row in found]
     np.testing.assert_allclose(coordinates, centred @ np.transpose(directions), atol=1e-9)
 
@@ -151,13 +153,13 @@ def test_encoders_without_weights_give_distinct_unit_vectors(spark, tmp_path, en
     np.testing.assert_allclose(vectors @ vectors.T, np.eye(2), atol=1e-12)
 
 
-def test_a_users_model_gets_whole_texts_in_batches_of_the_set_size(spark, sample_dir):
+def test_a_users_model_gets_whole_texts_in_batches_of_the_set_size(spark, large_dir):
     def load_model():
         return lambda texts: np.array([[len(text), len(texts)] for text in texts])
 
     settings = DEFAULTS.override(embedding={"batch_size": 4})
     rows = embeddings.pretrained_text_vectors(
-        spark, sample_dir, settings=settings, load_model=load_model
+        spark, large_dir, settings=settings, load_model=load_model
     ).collect()
     assert all(row.text_vector[0] == len(row.description) for row in rows)
     assert max(row.text_vector[1] for row in rows) == 4

@@ -129,9 +129,9 @@ def test_reach_of_an_empty_log_still_has_its_overall_row(spark, empty_dir):
     assert courses.approx_course_reach(spark, empty_dir).collect() == [("all", "", "", 0, 0, 0)]
 
 
-def test_approximate_quartiles_lie_at_nearly_the_right_ranks(spark, sample_dir):
-    features = run_sql(sample_dir, enrolments_sql.ENROLMENT_FEATURES).to_pandas()
-    rows = enrolments.approx_feature_quartiles(spark, sample_dir).collect()
+def test_approximate_quartiles_lie_at_nearly_the_right_ranks(spark, large_dir):
+    features = run_sql(large_dir, enrolments_sql.ENROLMENT_FEATURES).to_pandas()
+    rows = enrolments.approx_feature_quartiles(spark, large_dir).collect()
     assert len(rows) == features["code_presentation"].nunique() * len(BEHAVIOUR_FEATURES)
     for row in rows:
         x = features.loc[features["code_presentation"] == row.code_presentation, row.feature]

@@ -70,9 +70,9 @@ def test_random_lists_hold_a_small_catalogue_whole(spark, tiny_dir, empty_dir):
     assert recommendations.cold_start_random(spark, empty_dir).collect() == []
 
 
-def test_approximate_candidates_are_mostly_the_exact_ones(spark, sample_dir):
-    exact = run_sql(sample_dir, recommendations_sql.COURSE_CANDIDATES).to_pandas()
-    found = recommendations.approx_course_candidates(spark, sample_dir).toPandas()
+def test_approximate_candidates_are_mostly_the_exact_ones(spark, large_dir):
+    exact = run_sql(large_dir, recommendations_sql.COURSE_CANDIDATES).to_pandas()
+    found = recommendations.approx_course_candidates(spark, large_dir).toPandas()
     lowest = found["id_student"].map(exact.groupby("id_student")["similarity"].min())
     assert list(found) == list(exact) and len(found) == len(exact)
     assert (found["similarity"] >= lowest - 1e-6).mean() >= 0.9
