@@ -39,14 +39,10 @@ def _enrolments(tables: Tables) -> DataFrame:
     )
 
 
-def _visitors_and_sites(tables: Tables) -> DataFrame:
-    """A row for each student who clicked in a course, and one for each site clicked in it."""
-    sets = [[*COURSE_KEY, "id_student"], [*COURSE_KEY, "id_site"]]
-    return (
-        tables["student_vle"]
-        .groupingSets(sets, *COURSE_KEY, "id_student", "id_site")
-        .agg(F.expr("sum(sum_click) AS clicks"))
-    )
+def _clicks_by(clicks: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each of the columns, a row for each of its values in a course; all from one scan."""
+    sets = [[*COURSE_KEY, column] for column in columns]
+    return clicks.groupingSets(sets, *COURSE_KEY, *columns).agg(F.expr("sum(sum_click) AS clicks"))
 
 
 def _assessments(tables: Tables) -> DataFrame:
@@ -71,24 +67,29 @@ def _dropout_days(tables: Tables) -> DataFrame:
     return withdrawn.selectExpr(*COURSE_KEY, "date_unregistration AS dropout_day")
 
 
-# Each statistic: the rows that it is taken over, and its aggregate.
+# Each statistic, as an aggregate over the stacked rows of the sources below.
 _STATISTICS = {
-    "duration_days": (_listings, "bigint(max(length))"),
-    "num_students": (_enrolments, "count(withdrew)"),
-    "dropout_rate": (_enrolments, "avg(withdrew)"),
-    "pct_female": (_enrolments, "avg(female)"),
-    "avg_age": (_enrolments, "avg(age)"),
-    "avg_clicks": (
-        _visitors_and_sites,
-        ratio("sum(nvl2(id_student, clicks, NULL))", "count(id_student)"),
-    ),
-    "num_resources": (_visitors_and_sites, "count(id_site)"),
-    "num_assessments": (_assessments, "count(id_assessment)"),
-    "avg_score": (_scores, ratio("sum(points)", "sum(scored)")),
-    "avg_dropout_day": (_dropout_days, "coalesce(avg(dropout_day), 0D)"),
+    "duration_days": "bigint(max(length))",
+    "num_students": "count(withdrew)",
+    "dropout_rate": "avg(withdrew)",
+    "pct_female": "avg(female)",
+    "avg_age": "avg(age)",
+    "avg_clicks": ratio("sum(nvl2(id_student, clicks, NULL))", "count(id_student)"),
+    "num_resources": "count(id_site)",
+    "num_assessments": "count(id_assessment)",
+    "avg_score": ratio("sum(points)", "sum(scored)"),
+    "avg_dropout_day": "coalesce(avg(dropout_day), 0D)",
 }
 COURSE_STATISTICS = tuple(_STATISTICS)
 
+# What some statistics need besides the listings and the enrolments.
+_FURTHER_SOURCES = {
+    "num_assessments": _assessments,
+    "avg_score": _scores,
+    "avg_dropout_day": _dropout_days,
+}
+_DISTINCT_IN_CLICKS = {"avg_clicks": "id_student", "num_resources": "id_site"}
+
 
 def course_features(tables: Tables, statistics: Sequence[str] = COURSE_STATISTICS) -> DataFrame:
     """The chosen statistics of every listed course that has enrolments; 0 where nothing is known.
@@ -96,12 +97,15 @@ def course_features(tables: Tables, statistics: Sequence[str] = COURSE_STATISTIC
     The sources are stacked and aggregated once instead of being joined by course, so even the
     largest course reaches the shuffle as one row per task. Unneeded sources are not read.
     """
+    sources = [_listings(tables), _enrolments(tables)]
+    sources += [source(tables) for name, source in _FURTHER_SOURCES.items() if name in statistics]
+    if distinct := [column for name, column in _DISTINCT_IN_CLICKS.items() if name in statistics]:
+        sources.append(_clicks_by(tables["student_vle"], distinct))
     needed = dict.fromkeys(["duration_days", "num_students", *statistics])
-    sources = dict.fromkeys(_STATISTICS[name][0] for name in needed)
     return (
-        union_all(source(tables) for source in sources)
+        union_all(sources)
         .groupBy(*COURSE_KEY)
-        .agg(*exprs(*(f"{_STATISTICS[name][1]} AS {name}" for name in needed)))
+        .agg(*exprs(*(f"{_STATISTICS[name]} AS {name}" for name in needed)))
         .where("duration_days IS NOT NULL AND num_students > 0")
         .select(*COURSE_KEY, *statistics)
     )

@@ -1,8 +1,4 @@
-"""Spark plans for the k-nearest-neighbour join.
-
-Both sides have a column `vector` of finite values and one width, and otherwise differently named
-columns. A result row holds a query's other columns, a hit's other columns, `rank` from 1 and
-`score`. Hits are ordered by score to nine decimals, best first, then by the tie columns.
+"""Entry points of the nearest-neighbour join, which choose its plan by the items' size.
 
 Items that measure within the broadcast limit are searched where the queries lie. More items are
 partitioned by Voronoi cell, and a query travels only to cells that can hold one of its hits.
@@ -10,258 +6,31 @@ partitioned by Voronoi cell, and a query travels only to cells that can hold one
 
 from __future__ import annotations
 
-import math
-from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from staycourse.functions.numbers import tie_key
-from staycourse.functions.sql import bigints, exprs
-from staycourse.operators.frames import local_frame, union_all
-from staycourse.operators.matrices import squared_lengths, to_lists
-from staycourse.operators.neighbours.block import ItemBlock, SearchRule
-from staycourse.operators.neighbours.cells import (
-    SAMPLES_PER_CELL,
-    Cells,
-    assign,
-    chunks,
-    fit_centroids,
+from staycourse.operators.frames import union_all
+from staycourse.operators.neighbours.block import SearchRule
+from staycourse.operators.neighbours.partitioned import PartitionedSearch
+from staycourse.operators.neighbours.search import (
+    NO_BOUND,
+    QUERY_NUMBER,
+    WORKING_COLUMNS,
+    BroadcastSearch,
+    NoItems,
+    VectorSearch,
+    block_search,
+    hit_schema,
 )
 from staycourse.operators.ranking import top_k
-from staycourse.operators.sizing import Size, broadcast_limit, measure, row_bytes
-from staycourse.session import broadcast_object, materialise, run_together, spread
+from staycourse.operators.sizing import broadcast_limit, measure
+from staycourse.session import materialise, run_together, spread
 
-BLOCK_SETTING = "spark.staycourse.searchBlockBytes"
-_DEFAULT_BLOCK_BYTES = 64 << 20
-_MAX_CELLS = 1 << 14
-_MAX_SAMPLE_BYTES = 256 << 20
 _MAX_RARE_ROWS = 256
-_NO_BOUND = "double('inf') AS _bound"
-_QUERY_NUMBER = "monotonically_increasing_id() AS _query"
-_WORKING_COLUMNS = ("_k", "_cost", "_query", "_item")
-
-
-class VectorSearch(ABC):
-    """Items made ready to answer any number of query tables, with vectors of `width` values."""
-
-    width: int | None = None
-
-    def __init__(self, items: DataFrame, rule: SearchRule) -> None:
-        self.spark = items.sparkSession
-        self.rule = rule
-        self.items = items
-
-    def nearest(self, queries: DataFrame, k: int | str) -> DataFrame:
-        """The `k` best items of each query; `k` may be an expression over the query's columns."""
-        asked = queries.selectExpr("*", f"int({k}) AS _k").where("_k > 0")
-        return self._hits(asked).drop(*_WORKING_COLUMNS)
-
-    @abstractmethod
-    def _hits(self, queries: DataFrame) -> DataFrame:
-        """The hits, still with their working columns."""
-
-
-class _NoItems(VectorSearch):
-    def _hits(self, queries: DataFrame) -> DataFrame:
-        return local_frame(self.spark, [], _hit_schema(queries, self.items))
-
-
-class _BroadcastSearch(VectorSearch):
-    """Every task holds all items, so queries are not shuffled."""
-
-    def __init__(self, items: DataFrame, rule: SearchRule) -> None:
-        super().__init__(items, rule)
-        block = ItemBlock(items.toArrow(), rule)
-        self.width = block.cells.centroids.shape[1]
-        self.block = broadcast_object(self.spark, block)
-
-    def _hits(self, queries: DataFrame) -> DataFrame:
-        block = self.block
-
-        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for hits in block.value.answer(pa.table(batch)):
-                    yield from hits.to_batches()
-
-        schema = _hit_schema(queries, self.items)
-        return queries.selectExpr("*", _NO_BOUND).mapInArrow(answer, schema)
-
-
-class _PartitionedSearch(VectorSearch):
-    """Items stay in their cells, and queries visit them in two passes.
-
-    The first pass searches a query's nearest cells, which bounds the cost of its last hit. The
-    second searches the other cells within that bound. A crowded cell is cut into shards on both
-    sides, so that no task holds more than about one block of items and one of queries.
-    """
-
-    def __init__(self, items: DataFrame, rule: SearchRule, size: Size) -> None:
-        super().__init__(items, rule)
-        self.block_bytes = int(self.spark.conf.get(BLOCK_SETTING, str(_DEFAULT_BLOCK_BYTES)))
-        self.block_rows = max(1, self.block_bytes * size.rows // size.bytes)
-        centroids = self._fit_centroids(items, size)
-        self.width = centroids.shape[1]
-        self.placed = materialise(self._place(items, centroids))
-        self.cells = self._describe_cells(centroids)
-        self.shared_cells = broadcast_object(self.spark, self.cells)
-        self.hit_bytes = measure(self.placed.drop("vector")).bytes // size.rows
-
-    def _fit_centroids(self, items: DataFrame, size: Size) -> np.ndarray:
-        affordable = _MAX_SAMPLE_BYTES * size.rows // size.bytes // SAMPLES_PER_CELL
-        count = max(1, min(math.ceil(size.rows / self.block_rows), affordable, _MAX_CELLS))
-        wanted = count * SAMPLES_PER_CELL
-        draw = f"xxhash64({', '.join(self.rule.ties)})"
-        sample = (
-            items.where(f"pmod({draw}, {size.rows}) < {2 * wanted}")
-            .orderBy(F.expr(draw), *self.rule.ties)
-            .limit(wanted)
-        )
-        return fit_centroids(self.rule.points(sample.select("vector").toArrow()), count)
-
-    def _place(self, items: DataFrame, centroids: np.ndarray) -> DataFrame:
-        rule, shared = self.rule, broadcast_object(self.spark, centroids)
-
-        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                points = rule.points(batch)
-                added = [*assign(points, shared.value), np.sqrt(squared_lengths(points))]
-                names = [*batch.column_names, "_cell", "_offset", "_length"]
-                yield pa.record_batch([*batch.columns, *added], names=names)
-
-        placed = items.selectExpr("*", "0 AS _cell", "0D AS _offset", "0D AS _length")
-        return items.mapInArrow(place, placed.schema.toNullable())
-
-    def _describe_cells(self, centroids: np.ndarray) -> Cells:
-        sizes, radii, longest = _by_cell(
-            self.placed, len(centroids), "count(*)", "max(_offset)", "max(_length)"
-        )
-        return Cells(centroids, sizes.astype(np.int64), radii, longest)
-
-    def _hits(self, queries: DataFrame) -> DataFrame:
-        rule = self.rule
-        if not rule.skip_self:
-            queries = queries.selectExpr("*", _QUERY_NUMBER)
-
-        def nearest_cells(cells: Cells, batch: pa.RecordBatch) -> np.ndarray:
-            return cells.nearest(rule.points(batch), rule.wanted(batch))
-
-        def further_cells(cells: Cells, batch: pa.RecordBatch) -> np.ndarray:
-            marks = rule.reachable(cells, rule.points(batch), batch["_bound"].to_numpy())
-            visited = batch["_cells"]
-            rows = np.repeat(np.arange(len(batch)), pc.list_value_length(visited))
-            marks[rows, pc.list_flatten(visited).to_numpy()] = False
-            return marks
-
-        schema = _hit_schema(queries, self.items)
-        unrouted = queries.selectExpr("*", _NO_BOUND, "CAST(NULL AS array<int>) AS _cells")
-        first_routes = self._route(unrouted, nearest_cells)
-        deepest = first_routes.selectExpr("coalesce(max(_k), 1)").first()[0]
-        first_hits = materialise(self._merge(self._visit(first_routes, schema), deepest))
-        # A query with fewer than `_k` hits has already seen every item.
-        bounds = first_hits.where("rank = _k").selectExpr("_query", "_cost AS _bound")
-        bounded = first_routes.drop("_bound").join(bounds, "_query")
-        further_hits = self._visit(self._route(bounded, further_cells), schema)
-        return self._merge(first_hits.unionByName(further_hits), deepest)
-
-    def _route(
-        self, queries: DataFrame, choose: Callable[[Cells, pa.RecordBatch], np.ndarray]
-    ) -> DataFrame:
-        """Set `_cells` to the cells that each query visits next."""
-        shared = self.shared_cells
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                place = batch.column_names.index("_cells")
-                for rows in chunks(len(batch), len(shared.value.sizes)):
-                    marks = choose(shared.value, batch[rows])
-                    cells = to_lists(np.nonzero(marks)[1].astype(np.int32), marks.sum(axis=1))
-                    yield batch[rows].set_column(place, "_cells", cells)
-
-        routes = queries.mapInArrow(route, queries.schema.toNullable())
-        return materialise(routes.where("size(_cells) > 0"))
-
-    def _visit(self, routes: DataFrame, schema: T.StructType) -> DataFrame:
-        """The best hits of each query in every shard of every cell on its route."""
-        visits = routes.withColumn("_cell", F.explode("_cells")).drop("_cells")
-        hit_bytes = f"({row_bytes(visits.drop('vector').schema)} + {self.hit_bytes})"
-        load = f"{row_bytes(visits.schema)} + least(_k, {self.block_rows}) * {hit_bytes}"
-        [loads] = _by_cell(visits, len(self.cells.sizes), f"sum({load})")
-        query_shards = _per_cell(np.ceil(loads / self.block_bytes))
-        item_shards = _per_cell(np.ceil(self.cells.sizes / self.block_rows))
-        busy = f"{query_shards} > 0 AND {item_shards} > 0"
-        visitors = _sharded(visits.where(busy), ["_query"], query_shards, item_shards)
-        residents = _sharded(self.placed.where(busy), self.rule.ties, item_shards, query_shards)
-        left = _grouped(visitors, "_cell", "_shard", "_partner")
-        right = _grouped(residents.drop("_offset", "_length"), "_cell", "_partner", "_shard")
-        return left.cogroup(right).applyInArrow(_block_search(self.rule, schema), schema)
-
-    def _merge(self, hits: DataFrame, deepest: int) -> DataFrame:
-        best_first = f"{tie_key('score')} {'ASC' if self.rule.by_distance else 'DESC'}"
-        return top_k(hits, ["_query"], [best_first, *self.rule.ties], deepest).where("rank <= _k")
-
-
-def _hit_schema(queries: DataFrame, items: DataFrame) -> T.StructType:
-    kept = [*queries.drop("vector", "_bound").schema, *items.drop("vector").schema]
-    schema = T.StructType([T.StructField(field.name, field.dataType) for field in kept])
-    return schema.add("rank", "integer").add("score", "double").add("_cost", "double")
-
-
-def _block_search(
-    rule: SearchRule, schema: T.StructType
-) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """A task's function from a bounded group of queries and one of items to their hits."""
-    no_hits = to_arrow_schema(schema).empty_table()
-
-    def answer(queries: pa.Table, items: pa.Table) -> pa.Table:
-        if not len(queries) or not len(items):
-            return no_hits
-        hits = pa.concat_tables(ItemBlock(items, rule).answer(queries))
-        return hits.select(no_hits.column_names).cast(no_hits.schema)
-
-    return answer
-
-
-def _sharded(rows: DataFrame, key: Sequence[str], shards: str, partners: str) -> DataFrame:
-    """Put each row into a `_shard` of its side, once for each `_partner` shard of the other."""
-    return rows.selectExpr(
-        "*",
-        f"int(pmod(xxhash64(_cell, {', '.join(key)}), {shards})) AS _shard",
-        f"explode(sequence(0, {partners} - 1)) AS _partner",
-    )
-
-
-def _grouped(rows: DataFrame, *key: str) -> GroupedData:
-    return spread(rows, *key).groupBy(*key)
-
-
-def _by_cell(rows: DataFrame, count: int, *aggregates: str) -> np.ndarray:
-    """One array per aggregate with a value for each of `count` cells, 0 where it has no rows."""
-    values = np.zeros((count, len(aggregates)))
-    for cell, *row in rows.groupBy("_cell").agg(*exprs(*aggregates)).collect():
-        values[cell] = row
-    return values.T
-
-
-def _per_cell(values: np.ndarray) -> str:
-    """An expression that looks a row's `_cell` up in an array of whole numbers."""
-    return f"int({bigints(values)}[_cell])"
-
-
-def _prepare(items: DataFrame, rule: SearchRule) -> VectorSearch:
-    size = measure(items)
-    if size.rows == 0:
-        return _NoItems(items, rule)
-    if size.bytes <= broadcast_limit(items.sparkSession):
-        return _BroadcastSearch(items, rule)
-    return _PartitionedSearch(items, rule, size)
 
 
 def vector_search(
@@ -288,7 +57,7 @@ def nearest_others(
     `key` maps the columns of a unique key, and `carry` any other columns, to the names that they
     get on the neighbour's side.
     """
-    numbered = materialise(rows.selectExpr("*", _QUERY_NUMBER))
+    numbered = materialise(rows.selectExpr("*", QUERY_NUMBER))
     renamed = {"_query": "_item", **key, **(carry or {})}
     items = numbered.selectExpr("vector", *(f"{old} AS {new}" for old, new in renamed.items()))
     # Ties go by key, so only the first k + 1 copies of a vector can be anyone's neighbours.
@@ -321,12 +90,21 @@ def _nearest_others_by_width(
 ) -> DataFrame:
     rule = SearchRule(metric, tuple(key.values()), skip_self=True)
     renamed = {"_query": "_item", "vector": "vector", **key}
-    queries = rows.selectExpr("*", _QUERY_NUMBER, f"{k} AS _k", _NO_BOUND)
-    schema = _hit_schema(queries, queries.select(*renamed).withColumnsRenamed(renamed))
-    answer = _block_search(rule, schema)
+    queries = rows.selectExpr("*", QUERY_NUMBER, f"{k} AS _k", NO_BOUND)
+    schema = hit_schema(queries, queries.select(*renamed).withColumnsRenamed(renamed))
+    answer = block_search(rule, schema)
 
     def among_themselves(group: pa.Table) -> pa.Table:
         return answer(group, group.select(list(renamed)).rename_columns(list(renamed.values())))
 
     hits = queries.groupBy(F.size("vector")).applyInArrow(among_themselves, schema)
-    return hits.drop(*_WORKING_COLUMNS)
+    return hits.drop(*WORKING_COLUMNS)
+
+
+def _prepare(items: DataFrame, rule: SearchRule) -> VectorSearch:
+    size = measure(items)
+    if size.rows == 0:
+        return NoItems(items, rule)
+    if size.bytes <= broadcast_limit(items.sparkSession):
+        return BroadcastSearch(items, rule)
+    return PartitionedSearch(items, rule, size)

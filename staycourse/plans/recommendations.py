@@ -14,7 +14,7 @@ from staycourse.plans.run import MODEL, Run
 from staycourse.plans.training import train_dropout_model
 from staycourse.recommender import backtest, cold_start, evaluation, lists, profiles, quality
 from staycourse.schemas import COURSE_KEY
-from staycourse.session import materialise, run_together
+from staycourse.session import materialise, materialise_all, run_together
 from staycourse.settings import DEFAULTS, Settings
 from staycourse.sources.dataset import Dataset
 from staycourse.sources.workspace import Workspace
@@ -45,21 +45,19 @@ def student_profiles_tfidf(
 
 
 def course_candidates(
-    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, approximate: bool = False
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The courses most similar to each student's profile, as candidates for re-ranking."""
-    run = Run(spark, data_dir, settings)
-    hits = lists.retrieve_candidates(
-        _profiles(run), run.embeddings, settings.recommender, approximate=approximate
-    )
-    return hits.select("id_student", "rank", "course_id", "similarity")
+    weights, embeddings = _weights_and_embeddings(Run(spark, data_dir, settings))
+    return lists.retrieve_candidates(weights, embeddings, settings.recommender)
 
 
 def approx_course_candidates(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Nearly the same as `course_candidates`, comparing a profile with fewer courses."""
-    return course_candidates(spark, data_dir, settings=settings, approximate=True)
+    approximate = settings.override(recommender={"approximate": True})
+    return course_candidates(spark, data_dir, settings=approximate)
 
 
 def unseen_course_suggestions(
@@ -68,13 +66,12 @@ def unseen_course_suggestions(
     """The most similar courses that each student has neither enrolled in nor clicked."""
     run = Run(spark, data_dir, settings)
     data = run.data.open(*COURSE_SOURCES)
-    seen, weights = run_together(
+    (weights, embeddings), seen = run_together(
         spark,
+        partial(_weights_and_embeddings, run),
         partial(materialise, lists.seen_courses(data["student_info"], data["student_vle"])),
-        partial(_course_weights, run),
     )
-    hits = lists.unseen_suggestions(weights, run.embeddings, seen, settings.recommender)
-    return hits.select("id_student", "rank", "course_id", "similarity")
+    return lists.unseen_suggestions(weights, embeddings, seen, settings.recommender)
 
 
 def cold_start_popular(
@@ -121,7 +118,9 @@ def course_engagement(
     model_path: str | None = None,
 ) -> DataFrame:
     """Score how well each course keeps its at-risk students, by retention and as a composite."""
-    rated = _rate_all_courses(Run(spark, data_dir, settings, model_path=model_path))
+    run = Run(spark, data_dir, settings, model_path=model_path)
+    courses = course_features(run.data.open(*COURSE_SOURCES), ["avg_clicks"])
+    rated = quality.with_composite(_with_retention(run, courses, run.scored()), settings.quality)
     return rated.select(*COURSE_KEY, "num_at_risk", "retention_score", "composite_score")
 
 
@@ -133,7 +132,12 @@ def high_risk_eligible_courses(
     model_path: str | None = None,
 ) -> DataFrame:
     """Which courses may be recommended to high-risk students, and why the others may not."""
-    rated = _rate_all_courses(Run(spark, data_dir, settings, model_path=model_path))
+    run = Run(spark, data_dir, settings, model_path=model_path)
+    statistics = ["duration_days", "dropout_rate", "avg_score"]
+    if settings.quality.engagement == "composite":
+        statistics.append("avg_clicks")
+    courses = course_features(run.data.open(*COURSE_SOURCES), statistics)
+    rated = quality.with_eligibility(_with_retention(run, courses, run.scored()), settings.quality)
     verdict = ["too_hard", "too_long", "low_engagement", "eligible"]
     return rated.selectExpr(f"{COURSE_ID} AS course_id", *verdict)
 
@@ -235,14 +239,18 @@ def recommender_holdout_backtest(
     return run.workspace.report("recommender_backtest", summary)
 
 
-def _course_weights(run: Run) -> DataFrame:
-    clicks = run.data.open(*COURSE_SOURCES)["student_vle"]
-    usage = profiles.course_usage(clicks, run.embeddings, run.settings.profile)
-    return profiles.course_weights(usage, run.settings.profile)
+def _weights_and_embeddings(run: Run) -> list[DataFrame]:
+    run.data.open(*COURSE_SOURCES)
+    return run_together(
+        run.spark,
+        lambda: profiles.course_weights(run.usage, run.settings.profile),
+        lambda: run.embeddings,
+    )
 
 
 def _profiles(run: Run, *keep: str) -> DataFrame:
-    return profiles.student_profiles(_course_weights(run), run.embeddings, keep)
+    weights, embeddings = _weights_and_embeddings(run)
+    return profiles.student_profiles(weights, embeddings, keep)
 
 
 def _cold_students(run: Run) -> DataFrame:
@@ -253,32 +261,18 @@ def _cold_students(run: Run) -> DataFrame:
     return students.join(profiled, "id_student", "left_anti")
 
 
-def _rate_all_courses(run: Run) -> DataFrame:
-    run.data.open(*COURSE_SOURCES)
-    return _rate_courses(run, *run_together(run.spark, lambda: run.courses, run.scored))
-
-
-def _rate_courses(run: Run, courses: DataFrame, scored: DataFrame) -> DataFrame:
+def _with_retention(run: Run, courses: DataFrame, scored: DataFrame) -> DataFrame:
     outcomes = quality.course_outcomes(scored, run.data["student_info"], run.settings)
-    engaged = quality.with_engagement(courses, outcomes, run.settings.quality)
-    return quality.with_eligibility(engaged, run.settings.quality)
+    return quality.with_retention(courses, outcomes, run.settings.quality)
 
 
 def _recommender(run: Run) -> lists.Recommender:
-    data = run.data.open(*COURSE_SOURCES)
-
-    def early_usage() -> DataFrame:
-        clicks = data["student_vle"]
-        return materialise(profiles.course_usage(clicks, run.catalogue, run.settings.profile))
-
+    enrolments, settings = run.data.open(*COURSE_SOURCES)["student_info"], run.settings
     store, scored, usage = run_together(
-        run.spark, lambda: run.store, lambda: run.predictions, early_usage
-    )
-    students, offered = run_together(
-        run.spark,
-        lambda: materialise(student_risk(scored, run.settings.risk)),
-        lambda: materialise(_rate_courses(run, store.metadata, scored)),
+        run.spark, lambda: run.store, lambda: run.predictions, lambda: run.usage
     )
-    return lists.Recommender(
-        students, offered, store.embeddings(), usage, data["student_info"], run.settings
+    rated = quality.with_eligibility(_with_retention(run, store.metadata, scored), settings.quality)
+    students, offered, embeddings = materialise_all(
+        student_risk(scored, settings.risk), rated, store.embeddings()
     )
+    return lists.Recommender(students, offered, embeddings, usage, enrolments, settings)

@@ -16,6 +16,7 @@ from staycourse.dropout.model import DropoutModel
 from staycourse.features.courses import COURSE_SOURCES, course_features
 from staycourse.functions.college import COURSE_ID
 from staycourse.operators.scaling import Scaling
+from staycourse.recommender.profiles import course_usage
 from staycourse.session import materialise, run_together
 from staycourse.settings import DEFAULTS, Settings
 from staycourse.sources.commits import CommitFolder
@@ -103,6 +104,12 @@ class Run:
         courses = course_features(tables, ["duration_days", "num_students"])
         return materialise(courses.selectExpr("*", f"{COURSE_ID} AS course_id"))
 
+    @cached_property
+    def usage(self) -> DataFrame:
+        """Each student's early interactions with each course of the catalogue."""
+        clicks = self.data["student_vle"]
+        return materialise(course_usage(clicks, self.catalogue, self.settings.profile))
+
     @cached_property
     def courses(self) -> DataFrame:
         """The course features."""

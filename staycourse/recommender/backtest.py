@@ -24,9 +24,9 @@ from staycourse.recommender.cold_start import popular_lists
 from staycourse.recommender.evaluation import ranking_metrics, relevant_courses
 from staycourse.recommender.lists import Recommender
 from staycourse.recommender.profiles import course_usage
-from staycourse.recommender.quality import course_outcomes, with_eligibility, with_engagement
+from staycourse.recommender.quality import course_outcomes, with_eligibility, with_retention
 from staycourse.schemas import Tables
-from staycourse.session import materialise, run_together
+from staycourse.session import materialise, materialise_all, run_together
 from staycourse.settings import Settings
 
 _MODULE = ["code_module"]
@@ -46,12 +46,11 @@ def recommender_without_hindsight(
         partial(_expected_courses, known, encoder, settings),
     )
     outcomes = course_outcomes(scored.where(past), enrolments.where(past), settings, _MODULE)
-    rated = with_engagement(courses.drop("embedding"), outcomes, settings.quality, _MODULE)
+    rated = with_retention(courses.drop("embedding"), outcomes, settings.quality, _MODULE)
     early_clicks = known["student_vle"].where(f"date <= {settings.features.cutoff_day}")
-    offered, usage = run_together(
-        enrolments.sparkSession,
-        partial(materialise, with_eligibility(rated.where(held_out), settings.quality)),
-        partial(materialise, course_usage(early_clicks, courses, settings.profile)),
+    offered, usage = materialise_all(
+        with_eligibility(rated.where(held_out), settings.quality),
+        course_usage(early_clicks, courses, settings.profile),
     )
     students = student_risk(scored.where(held_out), settings.risk)
     return Recommender(students, offered, courses, usage, enrolments, settings)

@@ -42,10 +42,11 @@ def course_weights(usage: DataFrame, settings: ProfileSettings) -> DataFrame:
     """The `weight` of each course in its student's profile; a student's weights add up to 1.
 
     Rows also carry their student's `num_interactions`, `num_courses` and `total_clicks`, and by
-    method the kept `course_ids` or the `total_weight`.
+    method the kept `course_ids` or the `total_weight`. The usage may be read several times, so it
+    should be stored or materialised.
     """
     if settings.method == "tfidf":
-        usage = _with_rarity(materialise(usage))
+        usage = _with_rarity(usage)
     # Everything from here to the final lists is by student, and can keep these partitions.
     usage = spread(usage, "id_student")
     rows = usage.selectExpr(

@@ -7,6 +7,7 @@ import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 from pyspark import Broadcast, cloudpickle, inheritable_thread_target
@@ -57,6 +58,11 @@ def materialise(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialise_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialise several frames at the same time."""
+    return run_together(frames[0].sparkSession, *(partial(materialise, frame) for frame in frames))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The parallelism that the session is configured for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -68,7 +74,9 @@ def spread(frame: DataFrame, *key: str) -> DataFrame:
     Adaptive execution sizes partitions by bytes, and would leave most cores idle for such work.
     """
     spark = frame.sparkSession
-    tasks = min(shuffle_partitions(spark), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    tasks = shuffle_partitions(spark)
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "false":
+        tasks = min(tasks, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
     return frame.repartition(tasks, *key)
 
 

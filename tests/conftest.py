@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from staycourse.operators.neighbours.join import BLOCK_SETTING
+from staycourse.operators.neighbours.partitioned import BLOCK_SETTING
 from staycourse.operators.sizing import BROADCAST_SETTING
 from staycourse.session import build_session, conf_defaults
 from tests import colleges

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from staycourse.operators.matrices import from_matrix
 from staycourse.operators.neighbours import nearest_others, vector_search
 from staycourse.operators.neighbours.block import METRICS, ItemBlock, SearchRule
-from staycourse.operators.neighbours.join import BLOCK_SETTING
+from staycourse.operators.neighbours.partitioned import BLOCK_SETTING
 from staycourse.operators.sizing import BROADCAST_SETTING
 from staycourse.session import conf_defaults
 from tests import brute_force
