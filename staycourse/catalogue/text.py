@@ -7,8 +7,7 @@ vectors of length 1.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
@@ -19,11 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from staycourse.catalogue.sentence_models import LOADERS, WORD, SentenceModel, TokenVectorModel
 from staycourse.functions.numbers import ratio
 from staycourse.functions.vectors import unit_vector
 from staycourse.operators.encoding import CategoryEncoder
 from staycourse.operators.lookup import Lookup
-from staycourse.operators.matrices import from_matrix, to_matrix, unit_rows
+from staycourse.operators.matrices import from_matrix
 from staycourse.operators.sizing import collect_if_small
 from staycourse.operators.vectors import weighted_sums
 from staycourse.schemas import COURSE_KEY, Tables
@@ -31,13 +31,11 @@ from staycourse.session import broadcast_object, materialise, spread
 from staycourse.settings import EmbeddingSettings
 
 TextEncoder = Callable[[DataFrame], DataFrame]
-SentenceModel = Callable[[Sequence[str]], np.ndarray]
 
 # The sentence that describes a course: module, presentation, students and days.
 _SENTENCE = "Course %s offered in semester %s. Enrolled %d students. Duration %d days."
-_WORD = "[A-Za-z]+|[0-9]+"
 _ASCII_LOWERED = f"translate(description, '{ascii_uppercase}', '{ascii_lowercase}')"
-_WORDS = f"regexp_extract_all({_ASCII_LOWERED}, '{_WORD}', 0)"
+_WORDS = f"regexp_extract_all({_ASCII_LOWERED}, '{WORD}', 0)"
 _MAX_DENSE_WIDTH = 1 << 16
 
 
@@ -61,7 +59,7 @@ def configured_encoder(tables: Tables, settings: EmbeddingSettings) -> TextEncod
 def configured_model(tables: Tables, settings: EmbeddingSettings) -> Callable[[], SentenceModel]:
     """A loader of the pretrained model if the settings ask for one, else of `token_vectors`."""
     if settings.encoder == "pretrained":
-        return partial(load_sentence_transformer, settings.model_name, settings.device)
+        return partial(LOADERS[settings.runtime], settings.model_name, settings.device)
     load_model = _share_token_vectors(tables["token_vectors"], settings.text_width)
     if load_model is None:
         raise ValueError("token_vectors is too large for workers to load as a sentence model")
@@ -82,35 +80,6 @@ def pretrained_encoder(load_model: Callable[[], SentenceModel], batch_size: int)
     return partial(_encode_in_workers, encode=encode)
 
 
-def load_sentence_transformer(name_or_path: str, device: str = "cpu") -> SentenceModel:
-    """Load a model of the optional `sentence-transformers` package, on a worker."""
-    try:
-        from sentence_transformers import SentenceTransformer
-    except ImportError as error:
-        raise ImportError("install sentence-transformers on the executors to use it") from error
-    model = SentenceTransformer(name_or_path, device=device)
-    return lambda texts: model.encode(list(texts), batch_size=len(texts))
-
-
-class TokenVectorModel:
-    """A sentence model that adds up token vectors and scales the sum to length 1.
-
-    A word that is not a token is spelled out in characters; those without a vector are skipped.
-    """
-
-    def __init__(self, weights: pa.Table, width: int) -> None:
-        self.rows = {token: row for row, token in enumerate(weights["token"].to_pylist())}
-        self.vectors = to_matrix(weights["vector"]) if len(weights) else np.zeros((0, width))
-
-    def __call__(self, texts: Sequence[str]) -> np.ndarray:
-        return unit_rows(np.stack([self.vectors[self._rows(text)].sum(axis=0) for text in texts]))
-
-    def _rows(self, text: str) -> list[int]:
-        words = map(str.lower, re.findall(_WORD, text))
-        tokens = (token for word in words for token in ([word] if word in self.rows else word))
-        return sorted(self.rows[token] for token in tokens if token in self.rows)
-
-
 def token_vector_encoder(token_vectors: DataFrame, width: int) -> TextEncoder:
     """Encode as `TokenVectorModel` does: in place if the weights are small, otherwise by joins."""
     load_model = _share_token_vectors(token_vectors, width)

@@ -101,9 +101,20 @@ class ItemBlock:
             alike = np.flatnonzero(depths == depth)
             for chunk in chunks(len(alike), max(depth, len(self.starts))):
                 rows = alike[chunk]
-                query, item, cost = _Scan(self, points[rows], depth, bounds[rows]).run()
+                query, item, cost = self._search(points[rows], depth, bounds[rows])
                 yield self._hits(columns, rows[query], item, cost)
 
+    def _search(self, points: np.ndarray, depth: int, bounds: np.ndarray) -> Pairs:
+        """Scan once for each distinct query, and repeat its hits for the query's copies."""
+        asked = np.column_stack([points, bounds])
+        as_bytes = asked.view(f"V{asked[0].nbytes}").ravel()
+        _, distinct, original = np.unique(as_bytes, return_index=True, return_inverse=True)
+        found, item, cost = _Scan(self, points[distinct], depth, bounds[distinct]).run()
+        starts, ends = (np.searchsorted(found, original, side) for side in ("left", "right"))
+        query = np.repeat(np.arange(len(points)), ends - starts)
+        picked = starts[query] + _ranks(query) - 1
+        return query, item[picked], cost[picked]
+
     def _hits(
         self, queries: pa.Table, query: np.ndarray, item: np.ndarray, cost: np.ndarray
     ) -> pa.Table:

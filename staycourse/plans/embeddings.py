@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staycourse.catalogue import text
 from staycourse.catalogue.embeddings import embed_courses, fit_course_scaling, warn_on_width
+from staycourse.catalogue.sentence_models import SentenceModel
 from staycourse.catalogue.store import CourseStore
-from staycourse.catalogue.text import SentenceModel, TextEncoder
+from staycourse.catalogue.text import TextEncoder
 from staycourse.functions.college import COURSE_ID, in_train_presentations
 from staycourse.operators.profiling import vector_statistics
 from staycourse.operators.vectors import principal_coordinates
@@ -46,8 +47,8 @@ def pretrained_text_vectors(
 ) -> DataFrame:
     """Encode all course descriptions in batches with a sentence model that the user supplies.
 
-    The model is the one that `load_model` loads. Without that it is the sentence-transformers
-    model of the settings if their encoder is 'pretrained', else the weights in `token_vectors`.
+    The model is the one that `load_model` loads. Without that it is the one that the settings name
+    if their encoder is 'pretrained', else the weights in `token_vectors`.
     """
     run = Run(spark, data_dir, settings)
     load_model = load_model or text.configured_model(run.data, settings.embedding)

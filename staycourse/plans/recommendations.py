@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from staycourse.dropout.risk import student_risk
 from staycourse.features.courses import COURSE_SOURCES, course_features
 from staycourse.functions.college import COURSE_ID, in_test_presentations
+from staycourse.plans.hold_out import train_and_save
 from staycourse.plans.run import MODEL, Run
-from staycourse.plans.training import train_dropout_model
 from staycourse.recommender import backtest, cold_start, evaluation, lists, profiles, quality
 from staycourse.schemas import COURSE_KEY
 from staycourse.session import materialise, materialise_all, run_together
 from staycourse.settings import DEFAULTS, Settings
 from staycourse.sources.dataset import Dataset
-from staycourse.sources.workspace import Workspace
 
 
 def student_profiles(
@@ -171,15 +170,11 @@ def retrain_and_recommend(
 
     A restart in the same output folder goes on after the last output that was finished.
     """
-    workspace = Workspace(spark, output_dir)
-    run = Run(spark, data_dir, settings, workspace.root, model_path=workspace.path(MODEL))
-
-    def train() -> None:
-        if not run.can_reuse(MODEL, run.model_fingerprint):
-            train_dropout_model(spark, data_dir, settings=settings, output_dir=workspace.root)
-
-    run_together(spark, train, lambda: run.store)
-    return workspace.table("recommendations", "csv").replace(_recommender(run).recommend())
+    run = Run(spark, data_dir, settings, output_dir)
+    run.model_path = run.workspace.path(MODEL)
+    if not run.can_reuse(MODEL, run.model_fingerprint):
+        run_together(spark, partial(train_and_save, run), lambda: run.store)
+    return run.workspace.table("recommendations", "csv").replace(_recommender(run).recommend())
 
 
 def relevant_courses(

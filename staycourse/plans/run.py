@@ -43,8 +43,8 @@ class Run:
         self.data = Dataset(spark, data_dir)
         self.settings = settings
         self.workspace = Workspace(spark, output_dir)
-        self._model_path = model_path
-        self._store_path = store_path
+        self.model_path = model_path
+        self.store_path = store_path
         self._own_encoder = encoder
 
     def fingerprint(self, sources: Sequence[str], *parameters: object) -> str | None:
@@ -76,8 +76,8 @@ class Run:
     @cached_property
     def model(self) -> DropoutModel:
         """The saved dropout model."""
-        if self._model_path:
-            return DropoutModel.load(self.spark, self._model_path, self.settings)
+        if self.model_path:
+            return DropoutModel.load(self.spark, self.model_path, self.settings)
         if "saved_model" not in self.data:
             raise FileNotFoundError(f"no model_path and no saved_model in {self.data.folder}")
         self.data.open("saved_model", *feature_sources(self.settings.features))
@@ -148,8 +148,8 @@ class Run:
     @cached_property
     def store(self) -> CourseStore:
         """The caller's course store, or else a current one in the output folder."""
-        if self._store_path:
-            return CourseStore.load(self.spark, self._store_path)
+        if self.store_path:
+            return CourseStore.load(self.spark, self.store_path)
         path = self.workspace.path(STORE)
         if self.can_reuse(STORE, self.store_fingerprint):
             return CourseStore.load(self.spark, path)

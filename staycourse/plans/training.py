@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staycourse.dropout import experiments
 from staycourse.dropout.inputs import feature_names
-from staycourse.dropout.model import CLASS_NAMES, DropoutModel, weights_table
-from staycourse.dropout.splits import random_split
+from staycourse.dropout.model import DropoutModel, weights_table
 from staycourse.features.enrolments import ENROLMENT_SOURCES, enrolment_features_at
 from staycourse.functions.college import in_train_presentations
 from staycourse.functions.sql import double
 from staycourse.operators import metrics
-from staycourse.operators.frames import ensure_rows
+from staycourse.plans.hold_out import evaluate_saved, train_and_save
 from staycourse.plans.run import MODEL, Run
 from staycourse.schemas import ENROLMENT_KEY
-from staycourse.session import materialise, run_together
+from staycourse.session import materialise
 from staycourse.settings import DEFAULTS, Settings
 from staycourse.sources.commits import CommitFolder
 from staycourse.sources.dataset import Dataset
@@ -64,17 +62,7 @@ def train_dropout_model(
     The model goes to `model_path`, or else to the output folder. All enrolments are returned with
     their side of the split and their predictions.
     """
-    run, model = Run(spark, data_dir, settings, output_dir), DropoutModel(settings)
-    fingerprint = run.model_fingerprint
-    inputs = _with_split(run, model, lambda: materialise(run.inputs(model)))
-    scored = model.fit(inputs.where("split = 'train'")).predict(inputs)
-    test = scored.where("split = 'test'")
-    summary = metrics.evaluate(test.withColumnRenamed("split", "scope"), ["scope"])
-    run_together(
-        spark,
-        partial(model.save, spark, model_path or run.workspace.path(MODEL), fingerprint),
-        partial(_report_metrics, run.workspace, summary),
-    )
+    scored = train_and_save(Run(spark, data_dir, settings, output_dir, model_path))
     return scored.select(*ENROLMENT_KEY, "split", "label", "probability", "prediction")
 
 
@@ -102,15 +90,7 @@ def evaluate_saved_model(
     model_path: str | None = None,
 ) -> DataFrame:
     """Measure a saved model on the rebuilt test split and on all enrolments, without training."""
-    run = Run(spark, data_dir, settings, output_dir, model_path)
-    scored = _with_split(run, run.model, run.scored)
-    scopes = "explode(if(split = 'test', array('test', 'all'), array('all'))) AS scope"
-    summary = metrics.evaluate(scored.selectExpr("*", scopes), ["scope"])
-    measures = summary.drop("scope", "roc_auc").columns
-    summary = ensure_rows(summary, "scope", ["test", "all"], measures).selectExpr(
-        "scope", "tn + fp + fn + tp AS num_rows", "fn + tp AS num_dropped", *measures, "roc_auc"
-    )
-    return _report_metrics(run.workspace, summary)
+    return evaluate_saved(Run(spark, data_dir, settings, output_dir, model_path))
 
 
 def fit_logistic_weights(
@@ -195,23 +175,6 @@ def cross_validate_by_student(
     return scored.select(*ENROLMENT_KEY, "fold", "label", "probability")
 
 
-def _with_split(run: Run, model: DropoutModel, build_rows: Callable[[], DataFrame]) -> DataFrame:
-    """Labelled enrolments with the model's `split`, which is drawn while they are being built."""
-    enrolments = run.data.open(*ENROLMENT_SOURCES)["student_info"]
-    draw_split = partial(random_split, enrolments, model.settings.split)
-    rows, split = run_together(run.spark, build_rows, draw_split)
-    return rows.withColumn("split", split)
-
-
 def _evaluate_by(scored: DataFrame, group: str, settings: Settings) -> DataFrame:
     prediction = f"int(probability >= {double(settings.model.threshold)}) AS prediction"
     return metrics.evaluate(scored.selectExpr("*", prediction), [group])
-
-
-def _report_metrics(workspace: Workspace, summary: DataFrame) -> DataFrame:
-    """Report metrics by `scope`, and the confusion matrix and class report of the test rows."""
-    summary = workspace.report("dropout_metrics", summary)
-    test = summary.where("scope = 'test'")
-    workspace.report("confusion_matrix", metrics.confusion_matrix(test))
-    workspace.report("class_report", metrics.class_report(test, CLASS_NAMES))
-    return summary

@@ -47,7 +47,7 @@ def course_weights(usage: DataFrame, settings: ProfileSettings) -> DataFrame:
     """
     if settings.method == "tfidf":
         usage = _with_rarity(usage)
-    # Everything from here to the final lists is by student, and can keep these partitions.
+    # Profiles are built and searched with in these same partitions.
     usage = spread(usage, "id_student")
     rows = usage.selectExpr(
         "*",

@@ -76,10 +76,12 @@ class ModelSettings:
 class EmbeddingSettings:
     """How a course becomes a vector: a text block, then the scaled `statistics` in order.
 
-    `model_name`, `device` and `batch_size` concern the `pretrained` encoder.
+    `runtime`, `model_name`, `device` and `batch_size` concern the 'pretrained' encoder. For the
+    'onnx' runtime, the model's name is a folder on the executors.
     """
 
     encoder: str = "token_vectors"
+    runtime: str = "sentence_transformers"
     model_name: str = "all-MiniLM-L6-v2"
     device: str = "cpu"
     batch_size: int = 32
@@ -100,6 +102,7 @@ class EmbeddingSettings:
 
     def __post_init__(self) -> None:
         _require_one_of("encoder", self.encoder, "token_vectors", "pretrained", "tfidf", "onehot")
+        _require_one_of("runtime", self.runtime, "sentence_transformers", "onnx")
         _require_one_of("scaling", self.scaling, *SCALING_METHODS)
         _require_positive(self, "batch_size", "text_width")
 

@@ -78,7 +78,8 @@ class Dataset(Mapping[str, DataFrame]):
         if not self._files.is_folder(path):
             # A file stream takes a folder or a pattern, so a single file is named by a pattern.
             path = f"{self.folder}/{{{name}.parquet}}"
-        reader = self.spark.readStream.schema(INPUT_TABLES[name])
+        # By default Spark ignores a file that is a week older than the newest that it has seen.
+        reader = self.spark.readStream.schema(INPUT_TABLES[name]).option("maxFileAge", "36500d")
         return reader.option("maxFilesPerTrigger", max_files_per_batch).parquet(path)
 
     def fingerprint(self, names: Sequence[str]) -> str:

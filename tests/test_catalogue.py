@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import sys
 from operator import itemgetter
 from pathlib import Path
-from types import SimpleNamespace
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -13,7 +11,6 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from staycourse.catalogue.store import CourseStore
-from staycourse.catalogue.text import load_sentence_transformer
 from staycourse.plans import embeddings, search, search_sql
 from staycourse.plans.run import STORE, Run
 from staycourse.schemas import COURSE_KEY
@@ -172,15 +169,3 @@ def test_a_replaced_encoder_of_another_width_only_warns(spark, tiny_dir, caplog)
     rows = embeddings.course_embeddings(spark, tiny_dir, encoder=encoder).collect()
     assert {len(row.embedding) for row in rows} == {12}
     assert "an embedding has 12 values instead of 394" in caplog.text
-
-
-def test_sentence_transformers_are_loaded_by_name_if_installed(monkeypatch):
-    def stand_in(name, device):
-        return SimpleNamespace(encode=lambda texts, batch_size: (name, device, texts, batch_size))
-
-    package = SimpleNamespace(SentenceTransformer=stand_in)
-    monkeypatch.setitem(sys.modules, "sentence_transformers", package)
-    assert load_sentence_transformer("tiny", "cuda")(["a", "b"]) == ("tiny", "cuda", ["a", "b"], 2)
-    monkeypatch.setitem(sys.modules, "sentence_transformers", None)
-    with pytest.raises(ImportError, match="install sentence-transformers"):
-        load_sentence_transformer("tiny")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from staycourse.plans import (
@@ -22,6 +24,7 @@ from staycourse.plans import (
     streams,
     streams_sql,
 )
+from staycourse.session import run_together
 from tests.comparison import assert_same_rows, run_sql
 
 EXPECTED = {
@@ -117,11 +120,17 @@ WITH_A_PATH_FOR_LARGE_TABLES = [
 ]
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("job", EXPECTED)
-def test_job_matches_its_sql(spark, request, job, data):
-    folder = request.getfixturevalue(data)
-    assert_same_rows(job(spark, folder), run_sql(folder, EXPECTED[job]))
+def test_job_matches_its_sql(spark, subtests, sample_dir, awkward_dir, empty_dir, job):
+    folders = [sample_dir, awkward_dir, empty_dir]
+
+    def compute(folder):
+        return job(spark, folder).toArrow()
+
+    results = run_together(spark, *(partial(compute, folder) for folder in folders))
+    for folder, result in zip(folders, results, strict=True):
+        with subtests.test(folder=folder):
+            assert_same_rows(result, run_sql(folder, EXPECTED[job]))
 
 
 @pytest.mark.usefixtures("nothing_is_small")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -22,7 +24,7 @@ FILE_BY_FILE = DEFAULTS.override(stream={"max_files_per_batch": 1})
 
 
 class Arrivals:
-    """The awkward college, with one table that arrives as three files of shuffled rows."""
+    """The awkward college, with one table that arrives as several files of shuffled rows."""
 
     def __init__(self, root: Path, table: str) -> None:
         tables = colleges.awkward()
@@ -32,9 +34,11 @@ class Arrivals:
         for name in INPUT_TABLES.keys() - {table}:
             pq.write_table(colleges.arrow_table(name, tables[name]), self.data / f"{name}.parquet")
 
-    def deliver(self, part: int) -> None:
-        rows = colleges.arrow_table(self.table, self.rows[part::3])
-        pq.write_table(rows, self.data / f"{self.table}.parquet" / f"{part}.parquet")
+    def deliver(self, name: str, rows: list[tuple], days_old: int = 0) -> None:
+        path = self.data / f"{self.table}.parquet" / f"{name}.parquet"
+        pq.write_table(colleges.arrow_table(self.table, rows), path)
+        written = time.time() - days_old * 86_400
+        os.utime(path, (written, written))
 
     def run_with_a_stop(self, spark, monkeypatch, job):
         """Stop after the second batch has written its table but before it has saved progress."""
@@ -46,13 +50,14 @@ class Arrivals:
                 raise InterruptedError
             return done
 
-        self.deliver(0)
+        self.deliver("first", self.rows[0::3])
         job(spark, self.data, settings=FILE_BY_FILE, output_dir=self.output)
-        self.deliver(1)
+        self.deliver("second", self.rows[1::3])
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
             patch.setattr(CommitFolder, "commit", commit_and_stop)
             job(spark, self.data, settings=FILE_BY_FILE, output_dir=self.output)
-        self.deliver(2)
+        self.deliver("late", self.rows[2::3], days_old=400)
+        self.deliver("empty", [])
         return job(spark, self.data, settings=FILE_BY_FILE, output_dir=self.output)
 
 
