@@ -105,7 +105,10 @@ class DropoutModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> DropoutModel:
-        """Load what `save` wrote, or a `.parquet` table of weights for `from_weights`."""
+        """Load what `save` wrote, or a `.parquet` table of weights for `from_weights`.
+
+        Saved settings replace the given ones, except for a threshold other than the default.
+        """
         folder = CommitFolder(spark, path)
         versions = folder.live()
         if not versions:
@@ -114,7 +117,10 @@ class DropoutModel:
             raise FileNotFoundError(f"no dropout model is saved at {path}; train one first")
         latest = versions[-1].path
         weights = spark.read.schema(_WEIGHTS_SCHEMA).parquet(f"{latest}/weights")
-        model = cls.from_weights(weights, settings.override(**folder.notes()["settings"]))
+        saved = folder.notes()["settings"]
+        if settings.model.threshold != DEFAULTS.model.threshold:
+            del saved["model"]["threshold"]
+        model = cls.from_weights(weights, settings.override(**saved))
         model.loaded_from = latest
         if folder.files.exists(f"{latest}/categories"):
             codes = spark.read.schema(CODES_SCHEMA).parquet(f"{latest}/categories")

@@ -38,6 +38,7 @@ def _splits_hot_keys(rows: DataFrame) -> bool:
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    salted = rows.selectExpr("*", f"pmod(hash(*), {_SALTS}) AS _salt")
+    # The partition enters the salt so that even exact copies of a row are spread out.
+    salted = rows.selectExpr("*", f"pmod(hash(spark_partition_id(), *), {_SALTS}) AS _salt")
     copies = table.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")

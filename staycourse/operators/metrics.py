@@ -129,7 +129,7 @@ def train_and_test_measures(scored: DataFrame, by: Sequence[str] = ()) -> DataFr
 def approx_roc_auc(scored: DataFrame, by: Sequence[str], tolerance: float = 0.005) -> DataFrame:
     """`roc_auc` from a small histogram, guaranteed to lie within `tolerance` of the exact value.
 
-    Only pairs that share a bin can be misjudged, each by a half. A group whose probabilities
+    Only pairs that share a bin can be miscounted, each by a half. A group whose probabilities
     crowd into too few bins for the tolerance is measured exactly instead.
     """
     varies = "min(probability) < max(probability)"

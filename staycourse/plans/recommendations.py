@@ -1,4 +1,4 @@
-"""Jobs that profile students, rate courses, recommend and judge the recommendations."""
+"""Jobs that profile students, rate courses, recommend and evaluate the recommendations."""
 
 from __future__ import annotations
 
@@ -180,7 +180,7 @@ def retrain_and_recommend(
 def relevant_courses(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The courses that each student went on to use, by which recommendations are judged."""
+    """The courses that each student went on to use, by which recommendations are measured."""
     return evaluation.relevant_courses(Dataset(spark, data_dir)["student_vle"], settings)
 
 
@@ -194,11 +194,14 @@ def evaluate_recommender(
 ) -> DataFrame:
     """Precision, recall and NDCG of the lists against later use in the held-out presentation."""
     run = Run(spark, data_dir, settings, output_dir, model_path)
-    recommender = _recommender(run)
-    clicks = run.data["student_vle"].where(in_test_presentations(settings.split))
-    relevant = materialise(evaluation.relevant_courses(clicks, settings))
-    judged = recommender.students.join(relevant, "id_student", "left_semi")
-    recommended = replace(recommender, students=judged).recommend()
+    clicks = run.data.open(*COURSE_SOURCES)["student_vle"]
+    held_out = clicks.where(in_test_presentations(settings.split))
+    used = evaluation.relevant_courses(held_out, settings)
+    recommender, relevant = run_together(
+        spark, partial(_recommender, run), partial(materialise, used)
+    )
+    active = recommender.students.join(relevant, "id_student", "left_semi")
+    recommended = replace(recommender, students=active).recommend()
     summary = evaluation.ranking_metrics(recommended, relevant, settings.recommender.list_size)
     return run.workspace.report("ranking_metrics", summary)
 
@@ -226,7 +229,7 @@ def recommender_holdout_backtest(
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Judge the recommender and two baselines on what was known on the held-out cut-off day."""
+    """Measure the recommender and two baselines on what was known on the held-out cut-off day."""
     run = Run(spark, data_dir, settings, output_dir)
     tables = run.data.open(*COURSE_SOURCES)
     recommender = backtest.recommender_without_hindsight(tables, run.encoder, settings)

@@ -44,7 +44,7 @@ def ranking_metrics(lists: DataFrame, relevant: DataFrame, k: int) -> DataFrame:
         "count(relevant * rank) AS hits",
         "coalesce(sum(relevant / log2(rank + 1)), 0D) AS gain",
     )
-    judged = (
+    students = (
         lists.where(f"rank <= {k}")
         .select(*pair, "rank", "risk_band")
         .join(relevant.selectExpr(*pair, "1 AS relevant"), pair, "full")
@@ -58,7 +58,7 @@ def ranking_metrics(lists: DataFrame, relevant: DataFrame, k: int) -> DataFrame:
         f"avg(hits / num_relevant) AS recall_at_{k}",
         f"avg(gain / element_at({best_gains}, int(least(num_relevant, {k})))) AS ndcg_at_{k}",
     ]
-    return _by_band(judged, means)
+    return _by_band(students, means)
 
 
 def lift(recommended: DataFrame, baseline: DataFrame) -> DataFrame:

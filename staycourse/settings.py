@@ -215,22 +215,24 @@ class Settings:
 
 
 def _override(section: _Section, changes: Mapping[str, Any]) -> _Section:
-    unknown = set(changes) - {field.name for field in fields(section)}
-    if unknown:
-        raise ValueError(f"unknown settings in {type(section).__name__}: {sorted(unknown)}")
-    values = {name: _checked(name, changes[name], getattr(section, name)) for name in changes}
+    kinds = {field.name: type(field.default) for field in fields(section)}
+    values = {}
+    for name, value in changes.items():
+        if name not in kinds:
+            raise ValueError(f"{type(section).__name__} has no setting {name}")
+        if is_dataclass(kinds[name]) and isinstance(value, Mapping):
+            value = _override(getattr(section, name), value)
+        values[name] = _as_kind(name, value, kinds[name])
     return replace(section, **values)
 
 
-def _checked(name: str, value: Any, current: Any) -> Any:
-    """The new value of a setting, which must be of the same kind as the current one."""
-    if is_dataclass(current) and isinstance(value, Mapping):
-        return _override(current, value)
-    if (type(current), type(value)) in ((tuple, list), (float, int)):
-        return type(current)(value)
-    if type(value) is type(current) or {type(current), type(value)} == {str, NoneType}:
+def _as_kind(name: str, value: Any, kind: type) -> Any:
+    """The value in the type of the setting's default; a default of None stands for text."""
+    if (kind, type(value)) in ((tuple, list), (float, int)):
+        return kind(value)
+    if type(value) is kind or (kind, type(value)) == (NoneType, str):
         return value
-    raise ValueError(f"{name} must be of type {type(current).__name__}, not {value!r}")
+    raise ValueError(f"{value!r} is of the wrong type for {name}")
 
 
 DEFAULTS = Settings()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -37,7 +39,7 @@ class FileSystem:
 
     def write_text(self, path: str, content: str) -> None:
         """Create a small UTF-8 file, which appears whole or not at all."""
-        pending = self._path(f"{path}.pending")
+        pending = self._path(f"{path}.pending-{uuid.uuid4().hex}")
         stream = self._files.create(pending, False)
         try:
             stream.write(content.encode())

@@ -9,7 +9,7 @@ from staycourse.features.clicks import CLICK_TOTALS, features_of_totals
 from staycourse.functions.sql import exprs
 from staycourse.schemas import ENROLMENT_KEY
 from staycourse.settings import Settings
-from staycourse.streaming.runner import upsert_aggregate
+from staycourse.streaming.runner import pin_parameters, upsert_aggregate
 
 
 def running_click_features(clicks: DataFrame, cutoff_day: int) -> DataFrame:
@@ -28,6 +28,7 @@ def running_click_features(clicks: DataFrame, cutoff_day: int) -> DataFrame:
 
 def maintain_click_features(clicks: DataFrame, folder: str, settings: Settings) -> DataFrame:
     """Keep a stored table of each enrolment's click features."""
+    pin_parameters(clicks.sparkSession, folder, cutoff_day=settings.features.cutoff_day)
     features = running_click_features(clicks, settings.features.cutoff_day)
     return upsert_aggregate(features, ENROLMENT_KEY, folder, settings.stream)
 
@@ -37,5 +38,6 @@ def maintain_assessment_features(
 ) -> DataFrame:
     """Keep a stored table of each enrolment's assessment features; `assessments` is static."""
     cutoff_day, strict = settings.features.cutoff_day, settings.features.strict_cutoff
+    pin_parameters(submissions.sparkSession, folder, cutoff_day=cutoff_day, strict=strict)
     features = assessment_features(submissions, assessments, cutoff_day, strict)
     return upsert_aggregate(features, ENROLMENT_KEY, folder, settings.stream)

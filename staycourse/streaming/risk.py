@@ -16,7 +16,7 @@ from staycourse.schemas import ENROLMENT_KEY, Tables
 from staycourse.session import materialise
 from staycourse.sources.tables import KeyedTable
 from staycourse.streaming.features import running_click_features
-from staycourse.streaming.runner import run_stream
+from staycourse.streaming.runner import pin_parameters, run_stream
 
 
 def maintain_risk_scores(
@@ -30,6 +30,14 @@ def maintain_risk_scores(
     spark, settings = clicks.sparkSession, model.settings
     if settings.features.activity_types:
         raise ValueError("a model with activity types cannot be scored on the click stream")
+    pin_parameters(
+        spark,
+        folder,
+        features=settings.features,
+        weights=model.linear,
+        threshold=settings.model.threshold,
+        bands=settings.risk,
+    )
     model.learn_categories(tables["student_info"])
     silent = ChainMap({"student_vle": local_frame(spark, [], clicks.schema)}, tables)
     enrolments = materialise(feature_table(silent, settings.features))

@@ -6,10 +6,11 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from staycourse.session import conf_defaults
 from staycourse.settings import StreamSettings
+from staycourse.sources.files import FileSystem
 from staycourse.sources.tables import KeyedTable
 
 # State grows with the number of enrolments, so it is kept off the heap.
@@ -22,6 +23,15 @@ _STATE_DEFAULTS = {
 }
 
 
+def pin_parameters(spark: SparkSession, folder: str, **parameters: object) -> None:
+    """Record what a stream's state depends on, and refuse to resume it under anything else."""
+    files, path = FileSystem(spark, folder), f"{folder}/parameters.txt"
+    if not files.exists(path):
+        files.write_text(path, repr(parameters))
+    elif files.read_text(path) != repr(parameters):
+        raise ValueError(f"this stream was started under {path}; use a new folder to change that")
+
+
 def run_stream(
     stream: DataFrame,
     apply_batch: Callable[[DataFrame, int], None],

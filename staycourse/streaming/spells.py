@@ -15,7 +15,7 @@ from staycourse.schemas import ENROLMENT_KEY
 from staycourse.session import materialise
 from staycourse.settings import StreamSettings
 from staycourse.sources.tables import KeyedTable
-from staycourse.streaming.runner import run_stream
+from staycourse.streaming.runner import pin_parameters, run_stream
 
 _BY_TIME = ["code_presentation", "code_module", "id_student"]
 _IN_ORDER = f"OVER (PARTITION BY {', '.join(ENROLMENT_KEY)} ORDER BY stretch)"
@@ -31,6 +31,7 @@ def maintain_activity_spells(
     clicks: DataFrame, folder: str, settings: StreamSettings, max_gap: int = 7
 ) -> DataFrame:
     """Keep a stored table of the runs of active days that are at most `max_gap` days apart."""
+    pin_parameters(clicks.sparkSession, folder, max_gap=max_gap)
     nothing = local_frame(clicks.sparkSession, [], clicks.schema)
     schema = _spells(_stretches(nothing, max_gap), max_gap).schema
     table = KeyedTable(clicks.sparkSession, f"{folder}/table", _BY_TIME, schema)

@@ -15,6 +15,7 @@ from staycourse.functions.sql import text
 from staycourse.operators import metrics
 from staycourse.operators.encoding import UNKNOWN_CODE, CategoryEncoder
 from staycourse.operators.frames import fill_missing, local_frame
+from staycourse.operators.lookup import Lookup
 from staycourse.operators.profiling import describe
 from staycourse.operators.ranking import shuffled_ordinals, sorted_rank
 from staycourse.operators.scaling import fit_scaling
@@ -157,3 +158,14 @@ def test_quartiles_are_exact_and_interpolated(spark, count):
     for name, expected in frame.describe().items():
         values = np.array(list(found[name].values())[1:], float)
         np.testing.assert_allclose(values, expected, atol=1e-12)
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_without_adaptive_execution_a_large_lookup_spreads_its_hot_key(spark):
+    rows = spark.range(0, 6000, 1, 40).selectExpr("if(id % 10 = 0, id, 7) AS key")
+    table = spark.range(3000).selectExpr("id AS key", "id * 2 AS value")
+    with conf_defaults(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = Lookup(table, "key").join(rows, "left").selectExpr("*", "spark_partition_id()")
+        found = joined.collect()
+    assert Counter(row[:2] for row in found) == Counter(rows.join(table, "key", "left").collect())
+    assert max(Counter(row[2] for row in found).values()) < len(found) / 2

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -35,10 +36,10 @@ class Arrivals:
             pq.write_table(colleges.arrow_table(name, tables[name]), self.data / f"{name}.parquet")
 
     def deliver(self, name: str, rows: list[tuple], days_old: int = 0) -> None:
-        path = self.data / f"{self.table}.parquet" / f"{name}.parquet"
-        pq.write_table(colleges.arrow_table(self.table, rows), path)
-        written = time.time() - days_old * 86_400
-        os.utime(path, (written, written))
+        draft, written = self.data / name, time.time() - days_old * 86_400
+        pq.write_table(colleges.arrow_table(self.table, rows), draft)
+        os.utime(draft, (written, written))
+        draft.rename(self.data / f"{self.table}.parquet" / f"{name}.parquet")
 
     def run_with_a_stop(self, spark, monkeypatch, job):
         """Stop after the second batch has written its table but before it has saved progress."""
@@ -96,3 +97,29 @@ def test_each_request_is_answered_or_set_aside_once(spark, monkeypatch, awkward_
     wanting_hits = {request[0] for request in arrivals.rows if request[-1] not in (0, -1)}
     assert len(aside) == len(set(aside))
     assert wanting_hits - set(aside) == answered
+
+
+def test_a_stream_does_not_resume_under_another_cutoff(spark, tiny_dir, tmp_path):
+    streams.stream_click_features(spark, tiny_dir, output_dir=str(tmp_path))
+    earlier = DEFAULTS.override(features={"cutoff_day": 14})
+    with pytest.raises(ValueError, match="use a new folder"):
+        streams.stream_click_features(spark, tiny_dir, settings=earlier, output_dir=str(tmp_path))
+
+
+def test_a_timed_stream_takes_new_files_until_it_is_stopped(spark, awkward_dir, tmp_path):
+    arrivals = Arrivals(tmp_path, "student_vle")
+    options = {"settings": DEFAULTS.override(stream={"interval": "200 milliseconds"})}
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(streams.stream_click_features, spark, arrivals.data, **options)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            for part in range(2):
+                arrivals.deliver(f"part-{part}", arrivals.rows[part::2])
+                query.processAllAvailable()
+            # The wait above can end on a listing that began just before the file appeared.
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(running.result(), run_sql(awkward_dir, enrolments_sql.CLICK_FEATURES))
