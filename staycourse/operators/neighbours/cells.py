@@ -44,7 +44,10 @@ def assign(vectors: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.n
 
 def fit_centroids(vectors: np.ndarray, count: int) -> np.ndarray:
     """A few steps of k-means on a seeded sample. Centroids affect speed, not exact results."""
-    sample = vectors[np.random.default_rng(0).permutation(len(vectors))[: count * SAMPLES_PER_CELL]]
+    chosen = np.random.default_rng(0).permutation(len(vectors))[: count * SAMPLES_PER_CELL]
+    # Dropping the last bits keeps rounding noise from moving the cells, and approximate results.
+    fractions, exponents = np.frexp(vectors[chosen])
+    sample = np.ldexp(fractions.astype(np.float32).astype(np.float64), exponents)
     centroids = sample[:count]
     for _ in range(_LLOYD_STEPS):
         cell, _ = assign(sample, centroids)

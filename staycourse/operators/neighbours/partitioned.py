@@ -58,6 +58,7 @@ class PartitionedSearch(VectorSearch):
         self.placed = materialise(self._place(items, centroids))
         self.cells = self._describe_cells(centroids)
         self.shared_cells = broadcast_object(self.spark, self.cells)
+        self.tie_places = self._tie_places(len(centroids))
         self.hit_bytes = measure(self.placed.drop("vector")).bytes // size.rows
 
     def _fit_centroids(self, items: DataFrame, size: Size) -> np.ndarray:
@@ -90,8 +91,16 @@ class PartitionedSearch(VectorSearch):
         )
         return Cells(centroids, sizes.astype(np.int64), radii, longest)
 
+    def _tie_places(self, count: int) -> np.ndarray:
+        """Each cell's place, from 0, when cells are ordered by their first item in tie order."""
+        firsts = top_k(self.placed, ["_cell"], self.rule.ties, 1, "_first")
+        in_order = sorted(firsts.select(*self.rule.ties, "_cell").collect())
+        places = np.full(count, count)
+        places[[row[-1] for row in in_order]] = np.arange(len(in_order))
+        return places
+
     def _hits(self, queries: DataFrame) -> DataFrame:
-        rule = self.rule
+        rule, tie_places = self.rule, self.tie_places
         if not rule.skip_self:
             queries = queries.selectExpr("*", QUERY_NUMBER)
 
@@ -99,7 +108,12 @@ class PartitionedSearch(VectorSearch):
             return cells.nearest(rule.points(batch), rule.wanted(batch))
 
         def further_cells(cells: Cells, batch: pa.RecordBatch) -> np.ndarray:
-            marks = rule.reachable(cells, rule.points(batch), batch["_bound"].to_numpy())
+            points = rule.points(batch)
+            marks = rule.reachable(cells, points, batch["_bound"].to_numpy())
+            if not rule.by_distance:
+                # A zero query ties with every item, so its hits are simply the first ones.
+                zero = ~points.any(axis=1)
+                marks[zero] &= tie_places < rule.wanted(batch)[zero, None]
             visited = batch["_cells"]
             rows = np.repeat(np.arange(len(batch)), pc.list_value_length(visited))
             marks[rows, pc.list_flatten(visited).to_numpy()] = False

@@ -17,6 +17,7 @@ from staycourse.schemas import INPUT_TABLES
 
 Rows = Mapping[str, Sequence[tuple]]
 
+LARGE = 20
 MAX_INT = 2**31 - 1
 CLICK_HEADER = "code_module,code_presentation,id_student,id_site,date,sum_click"
 REGISTRATION_HEADER = (

@@ -42,7 +42,7 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def large_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """An awkward college with enough rows to learn from and to search approximately."""
-    return colleges.write(tmp_path_factory.mktemp("large"), colleges.awkward(scale=20))
+    return colleges.write(tmp_path_factory.mktemp("large"), colleges.awkward(colleges.LARGE))
 
 
 @pytest.fixture(scope="session")

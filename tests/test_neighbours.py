@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from staycourse.operators.matrices import from_matrix
 from staycourse.operators.neighbours import nearest_others, vector_search
 from staycourse.operators.neighbours.block import METRICS, ItemBlock, SearchRule
-from staycourse.operators.neighbours.partitioned import BLOCK_SETTING
+from staycourse.operators.neighbours.partitioned import BLOCK_SETTING, PartitionedSearch
 from staycourse.operators.sizing import BROADCAST_SETTING
 from staycourse.session import conf_defaults
 from tests import brute_force
@@ -103,3 +103,23 @@ def test_vectors_of_different_widths_are_refused(spark):
     items = spark.createDataFrame(pa.table({"item": [1, 2], "vector": [[1.0], [1.0, 2.0]]}))
     with pytest.raises(ValueError, match="same number of values"):
         vector_search(items, ["item"])
+
+
+def test_a_partitioned_search_rules_out_most_cells_even_for_zero_queries(spark, monkeypatch):
+    directions = np.repeat(np.eye(16), 100, axis=0)
+    items = directions + np.random.default_rng(5).normal(0, 0.02, directions.shape)
+    queries = np.vstack([items[::40], np.zeros((40, 16))])
+    route, visits = PartitionedSearch._route, []
+
+    def counted_route(*arguments):
+        routes = route(*arguments)
+        visits.extend(len(row[0]) for row in routes.select("_cells").collect())
+        return routes
+
+    monkeypatch.setattr(PartitionedSearch, "_route", counted_route)
+    with conf_defaults(spark, {BROADCAST_SETTING: "0", BLOCK_SETTING: "6000"}):
+        search = vector_search(spark.createDataFrame(table("item", items)), ["item"])
+    hits = search.nearest(spark.createDataFrame(table("query", queries)), 3).toArrow()
+    scores = brute_force.pair_scores(queries, items, "cosine")
+    assert_hits(hits, list(brute_force.ranking(scores, "cosine")[:, :3]), scores)
+    assert sum(visits) < 0.2 * len(queries) * len(search.cells.sizes)
