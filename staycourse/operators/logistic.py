@@ -10,7 +10,7 @@ so many features that the Hessian is too large.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +25,7 @@ from staycourse.functions.numbers import sigmoid
 from staycourse.functions.sql import computed_once, double, doubles
 from staycourse.operators.matrices import to_matrix
 from staycourse.operators.scaling import Scaling
+from staycourse.operators.sums import sum_over_batches
 
 _log = logging.getLogger(__name__)
 
@@ -174,27 +175,13 @@ class _NewtonFit:
 
 
 def _sum_derivatives(rows: DataFrame, fits: Mapping[int, _NewtonFit]) -> dict[int, np.ndarray]:
-    """One pass: each partition sums its rows' derivatives, and a shuffle adds those sums up."""
-
-    def partition_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            features, labels = to_matrix(batch["features"]), batch["label"].to_numpy()
-            listed = pc.list_flatten(batch["models"]).to_numpy()
-            owners = pc.list_parent_indices(batch["models"]).to_numpy()
-            for model, fit in fits.items():
-                members = owners[listed == model]
-                derivatives = fit.derivatives(features[members], labels[members])
-                sums[model] = sums.get(model, 0) + derivatives
-        for model, values in sums.items():
-            slots = np.arange(len(values))
-            yield pa.record_batch({"model": np.full_like(slots, model), "slot": slots, "x": values})
-
-    totals = (
-        rows.mapInArrow(partition_sums, "model long, slot long, x double")
-        .groupBy("model", "slot")
-        .agg(F.expr("sum(x) AS x"))
-        .toArrow()
-        .sort_by([("model", "ascending"), ("slot", "ascending")])
-    )
-    return dict(zip(sorted(fits), totals["x"].to_numpy().reshape(len(fits), -1), strict=True))
+    """One pass over the rows, for the derivatives of every model at its current point."""
+
+    def derivatives(batch: pa.RecordBatch) -> np.ndarray:
+        features, labels = to_matrix(batch["features"]), batch["label"].to_numpy()
+        listed = pc.list_flatten(batch["models"]).to_numpy()
+        owners = pc.list_parent_indices(batch["models"]).to_numpy()
+        members = ((fit, owners[listed == model]) for model, fit in fits.items())
+        return np.concatenate([fit.derivatives(features[own], labels[own]) for fit, own in members])
+
+    return dict(zip(fits, sum_over_batches(rows, derivatives).reshape(len(fits), -1), strict=True))

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -17,6 +16,7 @@ from staycourse.functions.vectors import dot_product
 from staycourse.operators.matrices import from_matrix, to_matrix
 from staycourse.operators.scaling import fit_scaling
 from staycourse.operators.sizing import collect_if_small
+from staycourse.operators.sums import sum_over_batches
 from staycourse.session import broadcast_object
 
 # A direction with less than this share of the variance holds only floating-point noise.
@@ -58,14 +58,27 @@ def principal_coordinates(frame: DataFrame, vector: str, names: Sequence[str]) -
     0. The frame is read several times, so it should be stored or materialised.
     """
     coordinates = dict.fromkeys(names, "0D")
-    if frame.limit(2).count() == 2:
-        mean = doubles(fit_scaling(frame, vector, "standard").center)
-        centred = f"zip_with({vector}, {mean}, (x, mean) -> x - mean)"
-        points = frame.select(array_to_vector(F.expr(centred)).alias("point"))
-        model = PCA(k=len(names), inputCol="point").fit(points)
-        directions, shares = model.pc.toArray().T, model.explainedVariance
-        for name, direction, share in zip(names, directions, shares, strict=True):
-            if share > _NEGLIGIBLE_VARIANCE:
-                sign = np.sign(direction[np.abs(direction).round(12).argmax()])
-                coordinates[name] = dot_product(centred, doubles(sign * direction))
+    if scaling := fit_scaling(frame, vector, "standard"):
+        centred = f"zip_with({vector}, {doubles(scaling.center)}, (x, mean) -> x - mean)"
+        directions = _principal_directions(frame.select(vector), np.array(scaling.center))
+        for name, direction in zip(names, directions, strict=False):
+            sign = np.sign(direction[np.abs(direction).round(12).argmax()])
+            coordinates[name] = dot_product(centred, doubles(sign * direction))
     return frame.withColumns({name: F.expr(value) for name, value in coordinates.items()})
+
+
+def _principal_directions(vectors: DataFrame, mean: np.ndarray) -> np.ndarray:
+    """The directions in which the vectors vary, strongest first.
+
+    MLlib's PCA runs a general SVD, which can fail to converge when most directions have no
+    variance. A symmetric eigensolver on the summed scatter matrix has no such trouble.
+    """
+
+    def batch_scatter(batch: pa.RecordBatch) -> np.ndarray:
+        centred = to_matrix(batch[0]) - mean
+        return (centred.T @ centred)[np.tril_indices(len(mean))]
+
+    scatter = np.zeros((len(mean), len(mean)))
+    scatter[np.tril_indices(len(mean))] = sum_over_batches(vectors, batch_scatter)
+    variances, directions = np.linalg.eigh(scatter, UPLO="L")
+    return directions.T[variances > _NEGLIGIBLE_VARIANCE * variances.sum()][::-1]

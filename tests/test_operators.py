@@ -20,6 +20,7 @@ from staycourse.operators.profiling import describe
 from staycourse.operators.ranking import shuffled_ordinals, sorted_rank
 from staycourse.operators.scaling import fit_scaling
 from staycourse.operators.splitting import allocate_test_rows, fit_hold_out
+from staycourse.operators.vectors import principal_coordinates
 from staycourse.session import conf_defaults
 from tests import brute_force
 from tests.comparison import by_key
@@ -169,3 +170,13 @@ def test_without_adaptive_execution_a_large_lookup_spreads_its_hot_key(spark):
         found = joined.collect()
     assert Counter(row[:2] for row in found) == Counter(rows.join(table, "key", "left").collect())
     assert max(Counter(row[2] for row in found).values()) < len(found) / 2
+
+
+@pytest.mark.parametrize("rank", [0, 1, 30])
+def test_principal_coordinates_of_wide_vectors_that_span_few_directions(spark, rank):
+    draw = np.random.default_rng(rank)
+    points = draw.normal(size=(80, rank)) @ draw.normal(size=(rank, 394)) + draw.normal(size=394)
+    rows = local_frame(spark, enumerate(points.tolist()), "id int, v array<double>")
+    found = sorted(principal_coordinates(rows, "v", ["x", "y"]).drop("v").collect())
+    left, sizes, _ = np.linalg.svd(points - points.mean(axis=0))
+    np.testing.assert_allclose(np.abs(found)[:, 1:], np.abs(left[:, :2] * sizes[:2]), atol=1e-9)
