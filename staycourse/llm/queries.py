@@ -10,16 +10,20 @@ from staycourse.functions.sql import text
 from staycourse.llm.corpus import read_table
 from staycourse.llm.decontamination import flag_contamination
 from staycourse.llm.line_windows import remove_repeated_lines
+from staycourse.llm.packing import cut_pieces, pack_pieces
 from staycourse.llm.permutation_index import PermutationIndex
 from staycourse.llm.simhash import near_duplicates
 from staycourse.llm.substrings import WORD, remove_repeated_passages
 from staycourse.llm.surrogates import replace_personal_data
 from staycourse.llm.token_files import TokenFiles
 from staycourse.llm.tokens import tokenizer_file
+from staycourse.llm.toxicity import score_toxicity
 from staycourse.sources.workspace import Workspace
 
 SECRET_SETTING = "spark.staycourse.surrogateSecret"
+SEQUENCE_TOKENS = 4096
 
+_HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
 _log = logging.getLogger(__name__)
 
 
@@ -28,6 +32,26 @@ def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return remove_repeated_lines(read_table(spark, sf_dir, "documents"), window=3).drop("spans")
 
 
+def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Documents as pieces that fit a training sequence, with their `ids` and a checksum of those."""
+    tokenizer = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
+    pieces = cut_pieces(documents, tokenizer, end_id=1, capacity=SEQUENCE_TOKENS)
+    return pieces.selectExpr("*", "crc32(ids) AS ids_crc32")
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of every piece of every document in sequences of at most 4,096 tokens."""
+    pieces = training_pieces(read_table(spark, sf_dir, "documents"), tokenizer_dir)
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, learnt without the labels of the third that is `held_out`."""
+    labels = read_table(spark, sf_dir, "labels").where(f"NOT {_HELD_OUT}")
+    scored = score_toxicity(read_table(spark, sf_dir, "documents"), labels, threshold=0.7)
+    return scored.selectExpr("doc_id", f"{_HELD_OUT} AS held_out", "score", "predicted")
+
+
 def token_file_digests(
     spark: SparkSession, sf_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
