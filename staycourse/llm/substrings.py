@@ -139,7 +139,8 @@ def _anchors(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
         for step in range(1, window - run + 1):
             np.minimum(least, runs[step : step + count], out=least)
         origins = np.cumsum(sizes) - sizes
-        opens = np.append(True, least[1:] != least[:-1])
+        # A run also ends where its anchor occurs again, so that no run holds two equal windows.
+        opens = np.append(True, least[1:] != least[:-1]) | (runs[window - run :] == least)
         opens[origins[origins < count]] = True
         firsts = np.flatnonzero(opens)
         rows = np.searchsorted(origins, firsts, side="right") - 1
