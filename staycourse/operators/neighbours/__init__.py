@@ -1,10 +1,6 @@
 """The k-nearest-neighbour join, exact or approximate, without a cross join."""
 
-from staycourse.operators.neighbours.join import (
-    nearest_others,
-    nearest_others_of_equal_width,
-    vector_search,
-)
+from staycourse.operators.neighbours.join import nearest_others, vector_search
 from staycourse.operators.neighbours.search import VectorSearch
 
-__all__ = ["VectorSearch", "nearest_others", "nearest_others_of_equal_width", "vector_search"]
+__all__ = ["VectorSearch", "nearest_others", "vector_search"]

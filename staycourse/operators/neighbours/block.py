@@ -20,10 +20,11 @@ from staycourse.operators.neighbours.cells import (
     assign,
     chunks,
     fit_centroids,
+    squared_distances,
 )
 
 METRICS = ("cosine", "dot_product", "euclidean", "squared_euclidean")
-_APPROXIMATE_REACH = 0.5
+_PROBED_ITEMS, _PROBED_ITEMS_PER_HIT = 768, 16
 _MIN_CELL_ITEMS = 96
 _TILE_VALUES = 1 << 17
 
@@ -35,7 +36,8 @@ class SearchRule:
     """What counts as nearest: the metric, and the item columns that break ties, ascending.
 
     With `skip_self`, queries carry a number `_query`, items a number `_item`, and a query never
-    hits the item with its own number.
+    hits the item with its own number. An `approximate` search probes only a query's nearest cells,
+    up to a number of items that does not depend on how many there are.
     """
 
     metric: str
@@ -61,10 +63,11 @@ class SearchRule:
         """How many items each query must find to be left with its `_k` hits."""
         return queries["_k"].to_numpy().astype(np.int64) + self.skip_self
 
-    def reachable(self, cells: Cells, points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The cells to visit for hits whose cost is within the bounds."""
-        reach = _APPROXIMATE_REACH if self.approximate else 1.0
-        return cells.reachable(points, bounds, self.by_distance, reach)
+    def gaps(self, cells: Cells, points: np.ndarray) -> np.ndarray:
+        """How far each point is from each cell, in a measure that is only good for ordering."""
+        if self.metric == "dot_product":
+            return -(points @ cells.centroids.T)
+        return squared_distances(points, cells.centroids)
 
 
 class ItemBlock:
@@ -143,10 +146,14 @@ class _Scan:
 
     def run(self) -> Pairs:
         """Query, item and cost of the hits, by query and then best first."""
-        cells = self.block.cells
-        first = cells.nearest(self.points, self.depth)
+        cells, rule = self.block.cells, self.block.rule
+        gaps = rule.gaps(cells, self.points)
+        first = cells.nearest(gaps, self.depth)
         self._visit(first)
-        self._visit(self.block.rule.reachable(cells, self.points, self.limits) & ~first)
+        further = cells.reachable(self.points, self.limits, rule.by_distance) & ~first
+        if rule.approximate:
+            further &= cells.nearest(gaps, _PROBED_ITEMS + _PROBED_ITEMS_PER_HIT * self.depth)
+        self._visit(further)
         return self._settle()
 
     def _visit(self, marks: np.ndarray) -> None:

@@ -71,27 +71,24 @@ class Cells:
         scale = 1 + np.sqrt(squared_lengths(queries)) + self.longest.max()
         return 4e-9 * scale + 1e-12 * scale**2
 
-    def nearest(self, queries: np.ndarray, wanted: np.ndarray | int) -> np.ndarray:
+    def nearest(self, gaps: np.ndarray, wanted: np.ndarray | int) -> np.ndarray:
         """Mark for each query its nearest cells, until they hold the `wanted` number of items."""
-        gaps = squared_distances(queries, self.centroids)
+        gaps = gaps.copy()
         marks = np.zeros(gaps.shape, bool)
-        missing = np.minimum(np.broadcast_to(wanted, len(queries)), self.sizes.sum())
+        missing = np.minimum(np.broadcast_to(wanted, len(gaps)), self.sizes.sum())
         while len(rows := np.flatnonzero(missing > 0)):
             cell = gaps[rows].argmin(axis=1)
             marks[rows, cell], gaps[rows, cell] = True, np.inf
             missing[rows] -= self.sizes[cell]
         return marks
 
-    def reachable(
-        self, queries: np.ndarray, bounds: np.ndarray, by_distance: bool, reach: float
-    ) -> np.ndarray:
+    def reachable(self, queries: np.ndarray, bounds: np.ndarray, by_distance: bool) -> np.ndarray:
         """Mark for each query the cells that may hold an item whose cost is within its bound.
 
         The cost is the squared distance if `by_distance`, else minus twice the inner product.
         Either confines such items to a ball around the query. A cell is skipped if that ball
         misses the cell's own ball, or ends before the border between the cell and the query's
-        home cell. A `reach` below 1 also skips cells that only the ball's rim crosses into,
-        where few neighbours lie; that makes the search approximate.
+        home cell.
         """
         slack = self.slack(queries)[:, None]
         ball = bounds[:, None] + slack
@@ -102,5 +99,5 @@ class Cells:
         homes, home_of = np.unique(gaps.argmin(axis=1), return_inverse=True)
         apart = np.sqrt(squared_distances(self.centroids[homes], self.centroids)[home_of] + slack)
         overlaps = gaps - slack <= (radius + self.radii) ** 2
-        crosses = gaps - (gaps.min(axis=1, keepdims=True) + slack) <= apart * (2 * reach * radius)
+        crosses = gaps - (gaps.min(axis=1, keepdims=True) + slack) <= apart * (2 * radius)
         return overlaps & crosses & (self.sizes > 0)

@@ -1,36 +1,29 @@
 """Entry points of the nearest-neighbour join, which choose its plan by the items' size.
 
 Items that measure within the broadcast limit are searched where the queries lie. More items are
-partitioned by Voronoi cell, and a query travels only to cells that can hold one of its hits.
+partitioned by Voronoi cell, and a query travels only to cells that can hold one of its hits. An
+approximate search is broadcast only if its items are a single block, which both plans search in the
+same way, so the limit never changes a result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from staycourse.operators.frames import union_all
 from staycourse.operators.neighbours.block import SearchRule
 from staycourse.operators.neighbours.partitioned import PartitionedSearch
 from staycourse.operators.neighbours.search import (
-    NO_BOUND,
     QUERY_NUMBER,
-    WORKING_COLUMNS,
     BroadcastSearch,
     NoItems,
     VectorSearch,
-    block_search,
-    hit_schema,
 )
+from staycourse.operators.neighbours.tree import block_rows
 from staycourse.operators.ranking import top_k
-from staycourse.operators.sizing import broadcast_limit, measure
-from staycourse.session import materialise, run_together, spread
-
-_MAX_RARE_ROWS = 256
+from staycourse.operators.sizing import broadcast_limit, row_bytes
+from staycourse.session import materialise, spread
 
 
 def vector_search(
@@ -41,7 +34,7 @@ def vector_search(
     The items are read more than once, so they should be stored or materialised. An approximate
     search returns as many hits as an exact one, with true scores, but may miss a few better ones.
     """
-    return _prepare(items, SearchRule(metric, tuple(ties), approximate))
+    return _prepare(items, SearchRule(metric, tuple(ties), approximate), any_width=False)
 
 
 def nearest_others(
@@ -50,61 +43,37 @@ def nearest_others(
     k: int,
     metric: str = "cosine",
     approximate: bool = False,
-    carry: Mapping[str, str] | None = None,
+    asking: str = "true",
 ) -> DataFrame:
-    """Join every row with its `k` nearest other rows; rows with equal vectors are neighbours.
+    """Join each row that is `asking` with the `k` nearest other rows of its vector's width.
 
-    `key` maps the columns of a unique key, and `carry` any other columns, to the names that they
-    get on the neighbour's side.
+    Rows with equal vectors are neighbours. `key` maps the columns of a unique key to the names that
+    they get on the neighbour's side.
     """
     numbered = materialise(rows.selectExpr("*", QUERY_NUMBER))
-    renamed = {"_query": "_item", **key, **(carry or {})}
+    renamed = {"_query": "_item", **key}
     items = numbered.selectExpr("vector", *(f"{old} AS {new}" for old, new in renamed.items()))
     # Ties go by key, so only the first k + 1 copies of a vector can be anyone's neighbours.
     # Leaving out the others keeps a large group of copies from being compared pair by pair.
     ties = tuple(key.values())
     items = top_k(items, ["xxhash64(vector)", "vector"], ties, k + 1, "_copy").drop("_copy")
-    items = materialise(items)
-    search = _prepare(items, SearchRule(metric, ties, approximate, skip_self=True))
-    return search.nearest(spread(numbered, "_query"), k)
-
-
-def nearest_others_of_equal_width(
-    rows: DataFrame, key: Mapping[str, str], k: int, metric: str = "cosine"
-) -> DataFrame:
-    """`nearest_others` for a table that mixes vectors of different widths.
-
-    Each common width, the output of some encoder, gets a search of its own. All rare widths, such
-    as those of truncated vectors, are searched in one pass with a small group for each.
-    """
-    counts = rows.groupBy(F.expr("size(vector) AS width")).count()
-    common = sorted(row.width for row in counts.where(f"count > {_MAX_RARE_ROWS}").collect())
-    spaces = (rows.where(f"size(vector) = {width}") for width in common)
-    searches = (partial(nearest_others, space, key, k, metric) for space in spaces)
-    rare = _nearest_others_by_width(rows.where(~F.size("vector").isin(common)), key, k, metric)
-    return union_all([rare, *run_together(rows.sparkSession, *searches)])
-
-
-def _nearest_others_by_width(
-    rows: DataFrame, key: Mapping[str, str], k: int, metric: str
-) -> DataFrame:
-    rule = SearchRule(metric, tuple(key.values()), skip_self=True)
-    renamed = {"_query": "_item", "vector": "vector", **key}
-    queries = rows.selectExpr("*", QUERY_NUMBER, f"{k} AS _k", NO_BOUND)
-    schema = hit_schema(queries, queries.select(*renamed).withColumnsRenamed(renamed))
-    answer = block_search(rule, schema)
-
-    def among_themselves(group: pa.Table) -> pa.Table:
-        return answer(group, group.select(list(renamed)).rename_columns(list(renamed.values())))
-
-    hits = queries.groupBy(F.size("vector")).applyInArrow(among_themselves, schema)
-    return hits.drop(*WORKING_COLUMNS)
-
-
-def _prepare(items: DataFrame, rule: SearchRule) -> VectorSearch:
-    size = measure(items)
-    if size.rows == 0:
+    rule = SearchRule(metric, ties, approximate, skip_self=True)
+    search = _prepare(materialise(items), rule, any_width=True)
+    return search.nearest(spread(numbered.where(asking), "_query"), k)
+
+
+def _prepare(items: DataFrame, rule: SearchRule, any_width: bool) -> VectorSearch:
+    spark = items.sparkSession
+    size, one_block, narrowest, widest = items.selectExpr(
+        f"sum({row_bytes(items.schema)})",
+        f"count(*) <= min({block_rows(spark, rule)})",
+        "min(size(vector))",
+        "max(size(vector))",
+    ).first()
+    if size is None:
         return NoItems(items, rule)
-    if size.bytes <= broadcast_limit(items.sparkSession):
+    if narrowest < widest and not any_width:
+        raise ValueError(f"vectors must have the same number of values, not {narrowest} to {widest}")
+    if narrowest == widest and size <= broadcast_limit(spark) and (one_block or not rule.approximate):
         return BroadcastSearch(items, rule)
-    return PartitionedSearch(items, rule, size)
+    return PartitionedSearch(items, rule, widest)

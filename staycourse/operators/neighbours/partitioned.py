@@ -1,193 +1,90 @@
-"""The search among items that are too many to broadcast."""
+"""The search among items that one task cannot hold."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staycourse.functions.draws import random_fraction
 from staycourse.functions.numbers import tie_key
-from staycourse.functions.sql import bigints, double, exprs
-from staycourse.operators.matrices import squared_lengths, to_lists
-from staycourse.operators.neighbours.block import SearchRule
-from staycourse.operators.neighbours.cells import (
-    SAMPLES_PER_CELL,
-    Cells,
-    assign,
-    chunks,
-    fit_centroids,
-)
-from staycourse.operators.neighbours.search import (
-    NO_BOUND,
-    QUERY_NUMBER,
-    VectorSearch,
-    block_search,
-    hit_schema,
-)
+from staycourse.operators.neighbours.block import ItemBlock, SearchRule
+from staycourse.operators.neighbours.cells import Cells
+from staycourse.operators.neighbours.search import NO_BOUND, QUERY_NUMBER, VectorSearch, hit_schema
+from staycourse.operators.neighbours.tree import CellTree, meet
 from staycourse.operators.ranking import top_k
-from staycourse.operators.sizing import Size, measure, row_bytes
-from staycourse.session import broadcast_object, materialise, spread
+from staycourse.operators.sizing import measure, row_bytes
+from staycourse.session import materialise
 
-BLOCK_SETTING = "spark.staycourse.searchBlockBytes"
-_DEFAULT_BLOCK_BYTES = 64 << 20
-_MAX_CELLS = 1 << 14
-_MAX_SAMPLE_BYTES = 256 << 20
+_PROBED_CELLS = 8
 
 
 class PartitionedSearch(VectorSearch):
-    """Items stay in their cells, and queries visit them in two passes.
+    """Items stay in the leaves of a `CellTree`, and queries visit them in two passes.
 
-    The first pass searches a query's nearest cells, which bounds the cost of its last hit. The
-    second searches the other cells within that bound. A crowded cell is cut into shards on both
-    sides, so that no task holds more than about one block of items and one of queries.
+    The first pass searches a query's nearest leaves, which bounds the cost of its last hit. The
+    second searches the other leaves within that bound: all of them, or in an approximate search
+    only the nearest few of each level.
     """
 
-    def __init__(self, items: DataFrame, rule: SearchRule, size: Size) -> None:
+    def __init__(self, items: DataFrame, rule: SearchRule, width: int) -> None:
         super().__init__(items, rule)
-        self.block_bytes = int(self.spark.conf.get(BLOCK_SETTING, str(_DEFAULT_BLOCK_BYTES)))
-        self.block_rows = max(1, self.block_bytes * size.rows // size.bytes)
-        centroids = self._fit_centroids(items, size)
-        self.width = centroids.shape[1]
-        self.placed = materialise(self._place(items, centroids))
-        self.cells = self._describe_cells(centroids)
-        self.shared_cells = broadcast_object(self.spark, self.cells)
-        self.tie_places = self._tie_places(len(centroids))
-        self.hit_bytes = measure(self.placed.drop("vector")).bytes // size.rows
-
-    def _fit_centroids(self, items: DataFrame, size: Size) -> np.ndarray:
-        """About one centroid for each block of items, from a sample of bounded size."""
-        affordable = _MAX_SAMPLE_BYTES * size.rows // size.bytes // SAMPLES_PER_CELL
-        count = max(1, min(math.ceil(size.rows / self.block_rows), affordable, _MAX_CELLS))
-        wanted = count * SAMPLES_PER_CELL
-        draw = random_fraction(0, "centroid", self.rule.ties)
-        likely = items.where(f"{draw} < {double(2 * wanted / size.rows)}")
-        sample = likely.orderBy(F.expr(draw), *self.rule.ties).limit(wanted)
-        return fit_centroids(self.rule.points(sample.select("vector").toArrow()), count)
-
-    def _place(self, items: DataFrame, centroids: np.ndarray) -> DataFrame:
-        """Add each item's `_cell`, its `_offset` from that cell's centroid and its `_length`."""
-        rule, shared = self.rule, broadcast_object(self.spark, centroids)
-
-        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                points = rule.points(batch)
-                added = [*assign(points, shared.value), np.sqrt(squared_lengths(points))]
-                names = [*batch.column_names, "_cell", "_offset", "_length"]
-                yield pa.record_batch([*batch.columns, *added], names=names)
-
-        placed = items.selectExpr("*", "0 AS _cell", "0D AS _offset", "0D AS _length")
-        return items.mapInArrow(place, placed.schema.toNullable())
-
-    def _describe_cells(self, centroids: np.ndarray) -> Cells:
-        sizes, radii, longest = _by_cell(
-            self.placed, len(centroids), "count(*)", "max(_offset)", "max(_length)"
-        )
-        return Cells(centroids, sizes.astype(np.int64), radii, longest)
-
-    def _tie_places(self, count: int) -> np.ndarray:
-        """Each cell's place, from 0, when cells are ordered by their first item in tie order."""
-        firsts = top_k(self.placed, ["_cell"], self.rule.ties, 1, "_first")
-        in_order = sorted(firsts.select(*self.rule.ties, "_cell").collect())
-        places = np.full(count, count)
-        places[[row[-1] for row in in_order]] = np.arange(len(in_order))
-        return places
+        self.width = width
+        self.tree = CellTree(items, rule)
+        size = measure(items.drop("vector"))
+        self.hit_bytes = size.bytes // size.rows
 
     def _hits(self, queries: DataFrame) -> DataFrame:
-        rule, tie_places = self.rule, self.tie_places
+        rule = self.rule
         if not rule.skip_self:
-            queries = queries.selectExpr("*", QUERY_NUMBER)
-
-        def nearest_cells(cells: Cells, batch: pa.RecordBatch) -> np.ndarray:
-            return cells.nearest(rule.points(batch), rule.wanted(batch))
-
-        def further_cells(cells: Cells, batch: pa.RecordBatch) -> np.ndarray:
-            points = rule.points(batch)
-            marks = rule.reachable(cells, points, batch["_bound"].to_numpy())
-            if not rule.by_distance:
-                # A zero query ties with every item, so its hits are simply the first ones.
-                zero = ~points.any(axis=1)
-                marks[zero] &= tie_places < rule.wanted(batch)[zero, None]
-            visited = batch["_cells"]
-            rows = np.repeat(np.arange(len(batch)), pc.list_value_length(visited))
-            marks[rows, pc.list_flatten(visited).to_numpy()] = False
-            return marks
-
+            queries = materialise(queries.selectExpr("*", QUERY_NUMBER))
         schema = hit_schema(queries, self.items)
-        unrouted = queries.selectExpr("*", NO_BOUND, "CAST(NULL AS array<int>) AS _cells")
-        first_routes = self._route(unrouted, nearest_cells)
-        deepest = first_routes.selectExpr("coalesce(max(_k), 1)").first()[0]
-        first_hits = materialise(self._merge(self._visit(first_routes, schema), deepest))
+        deepest = queries.selectExpr("coalesce(max(_k), 1)").first()[0]
+        first_routes = self.tree.route(queries.selectExpr("*", NO_BOUND), partial(_nearest, rule))
+        first_hits = self._merge(self._visit(first_routes, schema), deepest)
+        if not self.tree.levels:
+            return first_hits
+        first_hits = materialise(first_hits)
         # A query with fewer than `_k` hits has already seen every item.
         bounds = first_hits.where("rank = _k").selectExpr("_query", "_cost AS _bound")
-        bounded = first_routes.drop("_bound").join(bounds.hint("shuffle_hash"), "_query")
-        further_hits = self._visit(self._route(bounded, further_cells), schema)
+        visited = first_routes.groupBy("_query").agg(F.collect_list("_cell").alias("_visited"))
+        bounded = queries.join(bounds.join(visited, "_query").hint("shuffle_hash"), "_query")
+        beam = _PROBED_CELLS if rule.approximate else None
+        routes = self.tree.route(materialise(bounded), partial(_within_bound, rule), beam)
+        further_hits = self._visit(routes.where("NOT array_contains(_visited, _cell)"), schema)
         return self._merge(first_hits.unionByName(further_hits), deepest)
 
-    def _route(
-        self, queries: DataFrame, choose: Callable[[Cells, pa.RecordBatch], np.ndarray]
-    ) -> DataFrame:
-        """Set `_cells` to the cells that each query visits next."""
-        shared = self.shared_cells
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                place = batch.column_names.index("_cells")
-                for rows in chunks(len(batch), len(shared.value.sizes)):
-                    marks = choose(shared.value, batch[rows])
-                    cells = to_lists(np.nonzero(marks)[1].astype(np.int32), marks.sum(axis=1))
-                    yield batch[rows].set_column(place, "_cells", cells)
-
-        routes = queries.mapInArrow(route, queries.schema.toNullable())
-        return materialise(routes.where("size(_cells) > 0"))
-
     def _visit(self, routes: DataFrame, schema: T.StructType) -> DataFrame:
-        """The best hits of each query in every shard of every cell on its route."""
-        visits = routes.withColumn("_cell", F.explode("_cells")).drop("_cells")
+        """The best hits of each query in every part of every leaf on its route."""
+        visits = routes.drop("_visited", "_split", "_gap")
         hit_bytes = f"({row_bytes(visits.drop('vector').schema)} + {self.hit_bytes})"
-        load = f"{row_bytes(visits.schema)} + least(_k, {self.block_rows}) * {hit_bytes}"
-        [loads] = _by_cell(visits, len(self.cells.sizes), f"sum({load})")
-        query_shards = _per_cell(np.ceil(loads / self.block_bytes))
-        item_shards = _per_cell(np.ceil(self.cells.sizes / self.block_rows))
-        busy = f"{query_shards} > 0 AND {item_shards} > 0"
-        visitors = _sharded(visits.where(busy), ["_query"], query_shards, item_shards)
-        residents = _sharded(self.placed.where(busy), self.rule.ties, item_shards, query_shards)
-        left = _grouped(visitors, "_cell", "_shard", "_partner")
-        right = _grouped(residents.drop("_offset", "_length"), "_cell", "_partner", "_shard")
-        return left.cogroup(right).applyInArrow(block_search(self.rule, schema), schema)
+        load = f"{row_bytes(visits.schema)} + least(_k, {self.tree.room}) * {hit_bytes}"
+        return meet(visits, ["_query"], load, self.tree.placed, partial(_answer, self.rule), schema)
 
     def _merge(self, hits: DataFrame, deepest: int) -> DataFrame:
         best_first = f"{tie_key('score')} {'ASC' if self.rule.by_distance else 'DESC'}"
         return top_k(hits, ["_query"], [best_first, *self.rule.ties], deepest).where("rank <= _k")
 
 
-def _sharded(rows: DataFrame, key: Sequence[str], shards: str, partners: str) -> DataFrame:
-    """Put each row into a `_shard` of its side, once for each `_partner` shard of the other."""
-    return rows.selectExpr(
-        "*",
-        f"int(pmod(xxhash64(_cell, {', '.join(key)}), {shards})) AS _shard",
-        f"explode(sequence(0, {partners} - 1)) AS _partner",
-    )
-
-
-def _grouped(rows: DataFrame, *key: str) -> GroupedData:
-    return spread(rows, *key).groupBy(*key)
+def _nearest(rule: SearchRule, cells: Cells, _: np.ndarray, queries: pa.Table) -> np.ndarray:
+    gaps = rule.gaps(cells, rule.points(queries))
+    return np.where(cells.nearest(gaps, rule.wanted(queries)), gaps, np.inf)
 
 
-def _by_cell(rows: DataFrame, count: int, *aggregates: str) -> np.ndarray:
-    """One array per aggregate with a value for each of `count` cells, 0 where it has no rows."""
-    values = np.zeros((count, len(aggregates)))
-    for cell, *row in rows.groupBy("_cell").agg(*exprs(*aggregates)).collect():
-        values[cell] = row
-    return values.T
+def _within_bound(
+    rule: SearchRule, cells: Cells, tie_places: np.ndarray, queries: pa.Table
+) -> np.ndarray:
+    points = rule.points(queries)
+    marks = cells.reachable(points, queries["_bound"].to_numpy(), rule.by_distance)
+    if not rule.by_distance:
+        # A zero query ties with every item, so its hits are simply the first ones.
+        zero = ~points.any(axis=1)
+        marks[zero] &= tie_places < rule.wanted(queries)[zero, None]
+    return np.where(marks, rule.gaps(cells, points), np.inf)
 
 
-def _per_cell(values: np.ndarray) -> str:
-    """An expression that looks a row's `_cell` up in an array of whole numbers."""
-    return f"int({bigints(values)}[_cell])"
+def _answer(rule: SearchRule, queries: pa.Table, items: pa.Table) -> pa.Table:
+    return pa.concat_tables(ItemBlock(items, rule).answer(queries))

@@ -61,10 +61,7 @@ def synthetic_rows(
     rows by their keys, and numbers the new rows from 0 in `synthetic_id`.
     """
     minority = rows.where(f"label = {sizes.minority_label} AND {sizes.shortfall} > 0")
-    bases = shuffled_ordinals(minority.select(*key, "vector", "features"), list(key), seed, "base")
-    segments = nearest_others(
-        bases, key, k, "squared_euclidean", approximate, carry={"features": "far_end"}
-    )
+    bases = shuffled_ordinals(minority.select(*key, "vector"), list(key), seed, "base")
     population, draw_key = max(2, min(sizes)), ["id"]
     draws = rows.sparkSession.range(sizes.shortfall).selectExpr(
         "id AS synthetic_id",
@@ -72,7 +69,15 @@ def synthetic_rows(
         f"int({random_below(min(k, population - 1), seed, 'neighbour', draw_key)}) + 1 AS rank",
         f"{random_fraction(seed, 'gap', draw_key)} AS gap",
     )
-    return segments.join(draws, ["base", "rank"]).selectExpr(
+    marked = bases.join(draws.selectExpr("base", "true AS drawn").distinct(), "base", "left")
+    neighbours = nearest_others(marked, key, k, "squared_euclidean", approximate, asking="drawn")
+    ends = minority.select(*key, "features")
+    segments = (
+        neighbours.join(draws, ["base", "rank"])
+        .join(ends, list(key))
+        .join(ends.toDF(*key.values(), "far_end"), list(key.values()))
+    )
+    return segments.selectExpr(
         "synthetic_id",
         f"{sizes.minority_label} AS label",
         *key,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staycourse.catalogue import search
 from staycourse.functions.sql import double
 from staycourse.functions.vectors import is_usable
-from staycourse.operators.neighbours import nearest_others, nearest_others_of_equal_width
+from staycourse.operators.neighbours import nearest_others
 from staycourse.plans.run import Run
 from staycourse.session import run_together
 from staycourse.settings import DEFAULTS, Settings
@@ -111,7 +111,7 @@ def vector_neighbours(
     """For each usable row of the `embeddings` table, the most similar other rows of its width."""
     table = Dataset(spark, data_dir)["embeddings"].where(is_usable("embedding"))
     rows = table.selectExpr("vec_id", "embedding AS vector")
-    hits = nearest_others_of_equal_width(rows, {"vec_id": "neighbour_id"}, k, metric)
+    hits = nearest_others(rows, {"vec_id": "neighbour_id"}, k, metric)
     return hits.select("vec_id", "rank", "neighbour_id", "score")
 
 

@@ -9,12 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from staycourse.operators.matrices import from_matrix
-from staycourse.operators.neighbours import nearest_others, vector_search
+from staycourse.operators.neighbours import block, nearest_others, tree, vector_search
 from staycourse.operators.neighbours.block import METRICS, ItemBlock, SearchRule
-from staycourse.operators.neighbours.partitioned import BLOCK_SETTING, PartitionedSearch
+from staycourse.operators.neighbours.tree import BLOCK_SETTING, CellTree
 from staycourse.operators.sizing import BROADCAST_SETTING
 from staycourse.session import conf_defaults
 from tests import brute_force
+from tests.comparison import assert_same_rows
 
 
 @pytest.fixture(params=["broadcast", "partitioned"])
@@ -57,11 +58,11 @@ def test_skipping_cells_never_loses_a_hit(metric, count, width, k, on_grid):
     items, queries = clustered(count, width, count), clustered(30, width, k)
     if on_grid:
         items, queries = items.round(), queries.round()
-    block = ItemBlock(table("item", items), SearchRule(metric, ("item",)))
+    prepared = ItemBlock(table("item", items), SearchRule(metric, ("item",)))
     asked = table("query", queries, _k=np.full(30, k), _bound=np.full(30, np.inf))
     scores = brute_force.pair_scores(queries, items, metric)
     expected = list(brute_force.ranking(scores, metric)[:, :k])
-    assert_hits(pa.concat_tables(block.answer(asked)), expected, scores)
+    assert_hits(pa.concat_tables(prepared.answer(asked)), expected, scores)
 
 
 @pytest.mark.usefixtures("either_plan")
@@ -109,17 +110,51 @@ def test_a_partitioned_search_rules_out_most_cells_even_for_zero_queries(spark,
     directions = np.repeat(np.eye(16), 100, axis=0)
     items = directions + np.random.default_rng(5).normal(0, 0.02, directions.shape)
     queries = np.vstack([items[::40], np.zeros((40, 16))])
-    route, visits = PartitionedSearch._route, []
+    route, visits = CellTree.route, []
 
     def counted_route(*arguments):
         routes = route(*arguments)
-        visits.extend(len(row[0]) for row in routes.select("_cells").collect())
+        visits.append(routes.count())
         return routes
 
-    monkeypatch.setattr(PartitionedSearch, "_route", counted_route)
+    monkeypatch.setattr(CellTree, "route", counted_route)
     with conf_defaults(spark, {BROADCAST_SETTING: "0", BLOCK_SETTING: "6000"}):
         search = vector_search(spark.createDataFrame(table("item", items)), ["item"])
     hits = search.nearest(spark.createDataFrame(table("query", queries)), 3).toArrow()
     scores = brute_force.pair_scores(queries, items, "cosine")
     assert_hits(hits, list(brute_force.ranking(scores, "cosine")[:, :3]), scores)
-    assert sum(visits) < 0.2 * len(queries) * len(search.cells.sizes)
+    sizes = [row["count"] for row in search.tree.placed.groupBy("_cell").count().collect()]
+    assert sum(visits) < 0.2 * len(queries) * len(sizes)
+    assert len(search.tree.levels) > 1 and max(sizes) * items[0].nbytes <= 6000
+
+
+@pytest.mark.parametrize("block_rows", [150, tree.APPROXIMATE_BLOCK_ROWS])
+def test_no_size_setting_changes_approximate_hits(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(tree, "APPROXIMATE_BLOCK_ROWS", block_rows)
+    rows = spark.createDataFrame(table("query", np.random.default_rng(6).normal(size=(3000, 20))))
+    usual = nearest_others(rows, {"query": "item"}, 5, approximate=True).toArrow()
+    with conf_defaults(spark, {BROADCAST_SETTING: "0", BLOCK_SETTING: "200000"}):
+        tight = nearest_others(rows.repartition(5), {"query": "item"}, 5, approximate=True)
+        assert_same_rows(tight, usual)
+
+
+def test_approximate_work_grows_with_the_rows_and_not_with_their_pairs(monkeypatch):
+    shortlist, pairs = block._Scan._shortlist, []
+
+    def counted_shortlist(scan, rows, start, costs):
+        pairs[-1] += costs.size
+        shortlist(scan, rows, start, costs)
+
+    def hits(count: int, approximate: bool) -> set[tuple[int, int]]:
+        draw = np.random.default_rng(7)
+        points = draw.normal(size=(count // 50, 64)).repeat(50, 0) + draw.normal(0, 0.7, (count, 64))
+        prepared = ItemBlock(table("item", points), SearchRule("cosine", ("item",), approximate))
+        asked = table("query", points, _k=np.full(count, 10), _bound=np.full(count, np.inf))
+        pairs.append(0)
+        found = pa.concat_tables(prepared.answer(asked)).to_pydict()
+        return set(zip(found["query"], found["item"], strict=True))
+
+    monkeypatch.setattr(block._Scan, "_shortlist", counted_shortlist)
+    _, approximate, exact = hits(2500, True), hits(10_000, True), hits(10_000, False)
+    assert pairs[1] <= 5 * pairs[0] and pairs[1] <= pairs[2] / 5
+    assert len(approximate) == len(exact) and len(approximate & exact) >= 0.9 * len(exact)
