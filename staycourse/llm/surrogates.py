@@ -175,4 +175,6 @@ def _in_format_of_mention() -> str:
     character = f"""CASE WHEN {grouped} AND c RLIKE {_SEPARATOR} THEN c
         WHEN c <> lower(c) THEN upper({new}) ELSE {new} END"""
     poured = f"array_join(transform(split(mention, ''), (c, i) -> {character}), '')"
-    return f"IF(kind = 'ip' OR surrogate LIKE '<%', surrogate, {poured})"
+    return f"""CASE WHEN kind = 'ip' OR surrogate LIKE '<%' THEN surrogate
+        WHEN kind = 'name' AND length(surrogate) <> length(mention) THEN initcap(surrogate)
+        ELSE {poured} END"""
