@@ -37,7 +37,7 @@ class ClickFeatureStore:
 
     def features(self) -> DataFrame:
         """The features, with `new_rows` counting delivered rows; stale ones are rebuilt first."""
-        done = max((commit.number for commit in self._features.folder.live()), default=-1)
+        done = self._features.last_number(-1)
         pending = [commit for commit in self._summaries.folder.live() if commit.number > done]
         if pending:
             summaries = self._summaries.read()

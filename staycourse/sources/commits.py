@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 from staycourse.sources.files import FileSystem
 
 _MARKER = "_commit.json"
-_NAME = re.compile(r"(?P<number>\d{10})-(?P<kind>full|part)-[0-9a-f]+")
+_NAME = re.compile(r"(?P<number>\d{10})-(?P<kind>full|part|since(?P<since>\d+))-[0-9a-f]+")
 
 
 class Commit(NamedTuple):
@@ -28,7 +28,10 @@ class Commit(NamedTuple):
 
 
 class CommitFolder:
-    """A folder of commits. A full commit replaces all before it, and a part adds to them."""
+    """A folder of commits. A full commit replaces all before it, and a part adds to them.
+
+    A part written `since` a number also stands for the parts from that number on.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
@@ -47,6 +50,7 @@ class CommitFolder:
                 found[number] = Commit(number, path)
                 if match["kind"] == "full":
                     break
+                before = int(match["since"]) if match["since"] else before
         return sorted(found.values())
 
     def notes(self) -> dict[str, Any]:
@@ -61,11 +65,13 @@ class CommitFolder:
         full: bool,
         number: int | None = None,
         notes: Mapping[str, Any] | None = None,
+        since: int | None = None,
     ) -> Commit:
         """Let `write` fill a new subfolder, then mark it as finished."""
         if number is None:
             number = max((commit.number for commit in self.live()), default=-1) + 1
-        path = f"{self.path}/{number:010d}-{'full' if full else 'part'}-{uuid.uuid4().hex[:12]}"
+        kind = "full" if full else "part" if since is None else f"since{since}"
+        path = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
         write(path)
         self.files.write_text(f"{path}/{_MARKER}", json.dumps(notes or {}))
         return Commit(number, path)

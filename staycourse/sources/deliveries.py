@@ -8,6 +8,7 @@ lie, in any order, and a huge file is no more work per task than many small ones
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from staycourse.operators.ranking import bucketed_running_total
 from staycourse.schemas import INPUT_TABLES, SOURCE_TABLES
 from staycourse.session import materialise
 from staycourse.sources.dataset import csv_stems
+from staycourse.sources.files import FileSystem
+from staycourse.sources.workspace import Workspace
 
 IS_HEADER = "line_no = 1"
 IS_DATA_LINE = "line_no != 1 AND line_text != ''"
@@ -47,27 +50,33 @@ _FAULT = f"""
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all `*.csv` and compressed `*.csv.*` files under a folder.
 
-    A file belongs to the table that its name starts with (`studentVle.csv`, `vle-2016.csv`) or
-    else to the one that its folder is named after. Large files are split among tasks, and their
-    lines are numbered from the line counts of the splits before them.
+    A file belongs to the table that its name starts with (`studentVle.csv`, `student_vle_late.csv`)
+    or else to the one that its folder is named after. Its `file_id` stands for its path below the
+    folder together with its content, so a copied folder brings no new file and new content under an
+    old name does. Large files are split among tasks, and their lines are numbered from the line
+    counts of the splits before them.
     """
-    known = ", ".join(
-        f"{text(stem)}, {text(name)}" for name in SOURCE_TABLES for stem in set(csv_stems(name))
-    )
-    stem = "regexp_extract(_metadata.file_name, '^[A-Za-z]+(_[A-Za-z]+)*', 0)"
+    stems = {stem: name for name in SOURCE_TABLES for stem in csv_stems(name)}
+    known = ", ".join(f"{text(stem)}, {text(name)}" for stem, name in stems.items())
+    longest_first = "|".join(sorted(stems, key=len, reverse=True))
+    stem = f"regexp_extract(_metadata.file_name, '^(({longest_first})(?![a-z])|[A-Za-z_]+)', 0)"
     parent = "split_part(_metadata.file_path, '/', -2)"
     tables = (f"try_element_at(map({known}), {name})" for name in (stem, parent))
+    above = f"^[^/]*(//[^/]*)?(/[^/]+){{{FileSystem(spark, str(folder)).depth(str(folder))}}}"
     raw = spark.read.text(str(folder), recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.*}")
     lines = raw.selectExpr(
-        "xxhash64(_metadata.file_path) AS file_id",
+        f"xxhash64(regexp_replace(_metadata.file_path, {text(above)}, '')) AS path_id",
         f"coalesce({', '.join(tables)}, {stem}) AS table_name",
         "_metadata.file_modification_time AS delivered_at",
         "value AS line_text",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS read_order",
     )
-    numbered = bucketed_running_total(lines, ["file_id"], "split_start", ["read_order"], "1", "n")
-    return numbered.withColumn("line_no", F.expr("int(n)")).select(*LINE_COLUMNS)
+    numbered = bucketed_running_total(lines, ["path_id"], "split_start", ["read_order"], "1", "n")
+    numbered = materialise(numbered.withColumn("line_no", F.expr("int(n)")))
+    identity = F.expr("xxhash64(path_id, bit_xor(xxhash64(line_no, line_text))) AS file_id")
+    files = Lookup(materialise(numbered.groupBy("path_id").agg(identity)), "path_id")
+    return files.join(numbered).select(*LINE_COLUMNS)
 
 
 def file_layouts(lines: DataFrame) -> DataFrame:
@@ -103,7 +112,20 @@ class Deliveries:
     def __init__(self, lines: DataFrame, layouts: Lookup | None = None) -> None:
         layouts = layouts or Lookup(materialise(file_layouts(lines)), "file_id")
         data = lines.where(IS_DATA_LINE).withColumn("fields", F.expr(split_fields("line_text")))
-        self._lines = layouts.join(data, "left").withColumn("reason", F.expr(_FAULT))
+        checked = layouts.join(data, "left").withColumn("reason", F.expr(_FAULT))
+        self._lines = checked.selectExpr("*", "nvl2(reason, 'rejected', table_name) AS outcome")
+
+    def parsed(self, workspace: Workspace) -> Deliveries:
+        """The same lines, parsed once and stored by outcome, for reading several tables from."""
+        kept = self._lines.selectExpr(
+            *ORIGIN,
+            *("table_name", "delivered_at", "positions", "fields", "reason"),
+            "nvl2(reason, line_text, NULL) AS line_text",
+            "outcome",
+        )
+        stored = copy(self)
+        stored._lines = workspace.table("parsed_lines").replace(kept, partition_by=["outcome"])
+        return stored
 
     def rows(self, table: str, keep: Sequence[str] = ORIGIN) -> DataFrame:
         """The good lines for one table, as `keep` and that table's typed columns."""
@@ -112,7 +134,8 @@ class Deliveries:
             f" AS {column.dataType.simpleString()}) AS {column.name}"
             for i, column in enumerate(SOURCE_TABLES[table])
         )
-        return lines_of(self._lines, table).where("reason IS NULL").selectExpr(*keep, *columns)
+        good = lines_of(self._lines, table).where(f"outcome = {text(table)}")
+        return good.selectExpr(*keep, *columns)
 
     def rejected(self, table: str | None = None) -> DataFrame:
         """The bad lines for one table or for all, unchanged and with the `reason`.
@@ -120,7 +143,7 @@ class Deliveries:
         That is 'header' for a line without a usable header, 'shape' for one that is ill-formed or
         has another number of fields, and 'value' for a missing key or a bad number.
         """
-        bad = (lines_of(self._lines, table) if table else self._lines).where("reason IS NOT NULL")
+        bad = (lines_of(self._lines, table) if table else self._lines).where("outcome = 'rejected'")
         return bad.select(*ORIGIN, "table_name", "reason", "line_text")
 
 

@@ -22,6 +22,10 @@ class FileSystem:
         """Whether there is a folder at the path."""
         return self.exists(path) and self._files.getFileStatus(self._path(path)).isDirectory()
 
+    def depth(self, path: str) -> int:
+        """How many folders deep a path lies, counted from the root of the file system."""
+        return self._files.makeQualified(self._path(path)).depth()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         if not self.is_folder(folder):

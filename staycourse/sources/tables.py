@@ -8,24 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from staycourse.functions.sql import quoted
 from staycourse.operators.frames import local_frame, union_all
 from staycourse.operators.lookup import Lookup
 from staycourse.session import materialise
 from staycourse.sources.commits import Commit, CommitFolder
 
 # With these options any value, even text with line breaks or outer spaces, reads back unchanged.
-_CSV = {
+CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_WRITE_OPTIONS = {"parquet": {"compression": "snappy"}, "json": {}, "csv": _CSV}
+_WRITE_OPTIONS = {"parquet": {"compression": "snappy"}, "json": {}, "csv": CSV_OPTIONS}
 _READ_OPTIONS = {
     "parquet": {},
     "json": {"mode": "FAILFAST"},
-    "csv": {**_CSV, "mode": "FAILFAST", "multiLine": "true", "lineSep": "\n", "nullValue": "\0"},
+    "csv": CSV_OPTIONS | {"mode": "FAILFAST", "multiLine": "true", "lineSep": "\n", "nullValue": "\0"},
 }
+_MERGED_PARTS = 16
+_KEY_BUCKETS = 1024
 
 
 class StoredTable:
@@ -47,6 +50,10 @@ class StoredTable:
         """Whether anything has been committed."""
         return bool(self.folder.live())
 
+    def last_number(self, default: int) -> int:
+        """The number of the latest commit, or `default` if there is none."""
+        return max((commit.number for commit in self.folder.live()), default=default)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were `before` a commit number."""
         return self.scan(self.folder.live(before))
@@ -56,15 +63,35 @@ class StoredTable:
         return self._scan(commits, self.schema or self._stored_schema())
 
     def replace(
-        self, rows: DataFrame, fingerprint: str | None = None, partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        fingerprint: str | None = None,
+        partition_by: Sequence[str] = (),
+        number: int | None = None,
     ) -> DataFrame:
         """Make `rows` the whole table and return them as stored."""
-        commit = self._write(rows, full=True, fingerprint=fingerprint, partition_by=partition_by)
+        commit = self._write(
+            rows, full=True, number=number, fingerprint=fingerprint, partition_by=partition_by
+        )
         return self._scan([commit], rows.schema)
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
-        """Add rows. Appending under the same number again adds nothing."""
-        self._write(rows, full=False, number=number)
+        """Add rows. Appending under the same number again adds nothing.
+
+        Every 16th part takes in the 15 before it, every 256th the 255 before it, and so on. Both the
+        parts to read and the times that a row is rewritten thus grow only with the logarithm.
+        """
+        number = self.last_number(-1) + 1 if number is None else number
+        span = 1
+        while number and number % (span * _MERGED_PARTS) == 0:
+            span *= _MERGED_PARTS
+        # The oldest commit stays as it is, since it may be a full one and is often the largest.
+        commits = self.folder.live(number) if span > 1 else []
+        parts, since = [commit for commit in commits[1:] if commit.number > number - span], None
+        if parts:
+            rows = self._scan(parts, rows.schema).unionByName(rows)
+            since = commits[-len(parts) - 1].number + 1
+        self._write(rows, full=False, number=number, since=since)
 
     def _scan(self, commits: Sequence[Commit], schema: T.StructType) -> DataFrame:
         if not commits:
@@ -80,12 +107,17 @@ class StoredTable:
         number: int | None = None,
         fingerprint: str | None = None,
         partition_by: Sequence[str] = (),
+        since: int | None = None,
     ) -> Commit:
-        writer = rows.write.format(self.file_format).options(**_WRITE_OPTIONS[self.file_format])
+        writer = self._laid_out(rows).write.format(self.file_format)
+        writer = writer.options(**_WRITE_OPTIONS[self.file_format])
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         notes = {"schema": rows.schema.jsonValue(), "fingerprint": fingerprint}
-        return self.folder.commit(writer.save, full=full, number=number, notes=notes)
+        return self.folder.commit(writer.save, full=full, number=number, notes=notes, since=since)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows
 
     def _stored_schema(self) -> T.StructType:
         notes = self.folder.notes()
@@ -98,7 +130,8 @@ class KeyedTable(StoredTable):
     """A Parquet table in which the rows written for a key replace that key's earlier rows.
 
     An upsert writes only the changed keys. They are merged with the rest on reading, and for
-    good once `max_parts` commits have piled up.
+    good once `max_parts` commits have piled up. Files are sorted by a hash bucket of the key, so
+    that looking up a few keys skips most of their pages.
     """
 
     def __init__(
@@ -112,34 +145,43 @@ class KeyedTable(StoredTable):
         super().__init__(spark, path, schema)
         self.key = list(key)
         self.max_parts = max_parts
+        self._bucket = f"int(pmod(xxhash64({', '.join(key)}), {_KEY_BUCKETS})) AS _bucket"
 
     def read(self, before: int | None = None) -> DataFrame:
         """The latest rows of every key, now or `before` a commit number."""
         commits = self.folder.live(before)
         if len(commits) < 2:
             return self.scan(commits)
-        return self._latest(commits)
+        return self._latest(self._versions(commits))
 
     def matching(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The latest rows for some values of the leading key columns, which may repeat.
-
-        Compacted files are sorted by key, so the range of the first column skips most of them.
-        """
-        wanted, first = materialise(keys.distinct()), F.col(self.key[0])
-        in_range = first.between(*wanted.agg(F.min(first), F.max(first)).first())
-        return Lookup(wanted, *keys.columns).join(self.read(before).where(in_range), "left_semi")
+        """The latest rows of some keys, which may repeat. Only their versions are ever sorted."""
+        commits = self.folder.live(before)
+        if not commits:
+            return self.scan(commits)
+        versions = self._versions(commits)
+        wanted = materialise(keys.to(versions.select(*self.key).schema).distinct())
+        buckets = ", ".join(str(row[0]) for row in wanted.selectExpr(self._bucket).distinct().collect())
+        nearby = versions.where(f"_bucket IS NULL OR _bucket IN ({buckets or -1})")
+        return self._latest(Lookup(wanted, *self.key).join(nearby, "left_semi"))
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Store the rows of some keys. Upserting under the same number again changes nothing."""
         commits = self.folder.live(number)
         compact = len(commits) >= self.max_parts
         if compact:
-            rows = self._latest(commits, rows)
+            rows = self._latest(self._versions(commits, rows))
         self._write(rows, full=compact, number=number)
 
-    def _latest(self, commits: Sequence[Commit], *newer: DataFrame) -> DataFrame:
-        schema = self.schema or self._stored_schema()
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", self._bucket).sortWithinPartitions("_bucket")
+
+    def _versions(self, commits: Sequence[Commit], *newer: DataFrame) -> DataFrame:
+        schema = T.StructType(list(self.schema or self._stored_schema())).add("_bucket", "integer")
         versions = [*(self._scan([commit], schema) for commit in commits), *newer]
-        rows = union_all(part.withColumn("_version", F.lit(n)) for n, part in enumerate(versions))
+        return union_all(part.withColumn("_version", F.lit(n)) for n, part in enumerate(versions))
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
         age = f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _version DESC)"
-        return rows.withColumn("_age", F.expr(age)).where("_age = 1").drop("_version", "_age")
+        latest = versions.withColumn("_age", F.expr(age)).where("_age = 1")
+        return latest.select(*map(quoted, (self.schema or self._stored_schema()).names))

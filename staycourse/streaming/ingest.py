@@ -6,12 +6,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staycourse.operators.frames import local_frame
+from staycourse.operators.frames import local_frame, union_all
 from staycourse.operators.lookup import Lookup
 from staycourse.schemas import INPUT_TABLES, SOURCE_TABLES
-from staycourse.session import run_together
+from staycourse.session import materialise, run_together
 from staycourse.settings import StreamSettings
-from staycourse.sources.deliveries import IS_DATA_LINE, ORIGIN, Deliveries, file_layouts, lines_of
+from staycourse.sources.deliveries import Deliveries, file_layouts, lines_of
 from staycourse.sources.tables import KeyedTable, StoredTable
 from staycourse.streaming.runner import run_stream
 
@@ -22,8 +22,8 @@ _REJECTED = f"{_ORIGIN}, table_name string, reason string, line_text string"
 class LineIngestion:
     """Loads the lines for one source table, each exactly once, in whatever order they arrive.
 
-    A line that overtakes its file's header waits in a table, and is checked in the one micro-batch
-    that brings the header.
+    A line that overtakes its file's header is quarantined like any line without one. The micro-batch
+    that brings the header takes it out again and checks it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, table: str) -> None:
@@ -31,7 +31,6 @@ class LineIngestion:
         typed = f"{_ORIGIN}, {SOURCE_TABLES[table].toDDL()}"
         layouts = file_layouts(local_frame(spark, [], INPUT_TABLES["csv_lines"]))
         self._layouts = KeyedTable(spark, f"{folder}/layouts", ["file_id"], layouts.schema)
-        self._waiting = KeyedTable(spark, f"{folder}/waiting", ORIGIN, INPUT_TABLES["csv_lines"])
         self._rows = StoredTable(spark, f"{folder}/table", typed)
         self._rejected = StoredTable(spark, f"{folder}/quarantine", _REJECTED)
 
@@ -45,20 +44,18 @@ class LineIngestion:
 
     def quarantine(self) -> DataFrame:
         """The rejected lines, including those whose header has not come so far."""
-        layouts = Lookup(self._layouts.read(), "file_id")
-        headless = Deliveries(layouts.join(self._waiting.read(), "left_anti"), layouts)
-        return self._rejected.read().unionByName(headless.rejected(self.table))
+        return self._rejected.read()
 
     def _load(self, batch: DataFrame, number: int) -> None:
-        new_layouts = file_layouts(batch)
+        new_layouts = materialise(file_layouts(batch))
         self._layouts.upsert(new_layouts, number)
-        layouts = Lookup(self._layouts.read(), "file_id")
-        arrived = batch.where(IS_DATA_LINE)
-        released = self._waiting.read(before=number).join(new_layouts, "file_id", "left_semi")
-        ready = Deliveries(layouts.join(arrived, "left_semi").unionByName(released), layouts)
-        run_together(
-            self.spark,
-            partial(self._waiting.upsert, layouts.join(arrived, "left_anti"), number),
-            partial(self._rows.append, ready.rows(self.table), number),
-            partial(self._rejected.append, ready.rejected(self.table), number),
-        )
+        layouts = Lookup(materialise(self._layouts.matching(batch.select("file_id"))), "file_id")
+        headed, quarantined = Lookup(new_layouts, "file_id"), self._rejected.read(before=number)
+        released = materialise(headed.join(quarantined.where("reason = 'header'"), "left_semi"))
+        lines = Deliveries(union_all([batch, released.drop("reason")]), layouts)
+        if released.isEmpty():
+            reject = partial(self._rejected.append, lines.rejected(), number)
+        else:
+            remaining = headed.join(quarantined, "left_anti").unionByName(lines.rejected())
+            reject = partial(self._rejected.replace, remaining, number=number)
+        run_together(self.spark, partial(self._rows.append, lines.rows(self.table), number), reject)

@@ -7,37 +7,44 @@ before the shuffle, merge exactly, and spread a huge course over many small rows
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from staycourse.functions.college import week_of
 from staycourse.functions.sql import exprs
 from staycourse.operators.frames import local_frame
 from staycourse.schemas import COURSE_KEY
-from staycourse.session import materialise
+from staycourse.session import materialise, run_together
 from staycourse.settings import StreamSettings
 from staycourse.sources.tables import KeyedTable
 from staycourse.streaming.runner import run_stream
 
 _WEEK = ["code_presentation", "week_no", "code_module"]
 _BITMAP = [*_WEEK, "of_students", "id_block"]
+_COUNTS = ("total_clicks", "active_students", "num_resources")
 
 
 def maintain_weekly_activity(clicks: DataFrame, folder: str, settings: StreamSettings) -> DataFrame:
-    """Keep a stored table of weeks; a micro-batch recounts the weeks that it has rows for."""
+    """Keep a stored table of weeks; a micro-batch adds its clicks and the ids new to a week."""
     spark = clicks.sparkSession
     nothing = _bitmaps(local_frame(spark, [], clicks.schema))
-    seen = KeyedTable(spark, f"{folder}/seen", _BITMAP, nothing.schema)
+    seen = KeyedTable(spark, f"{folder}/seen", _BITMAP, nothing.drop("clicks").schema)
     weeks = KeyedTable(spark, f"{folder}/table", _WEEK, _totals(nothing).schema)
 
     def merge(batch: DataFrame, number: int) -> None:
-        if number == 0:
-            seen.upsert(_bitmaps(batch), number)
-            weeks.upsert(_totals(seen.read()), number)
-            return
         fresh = materialise(_bitmaps(batch))
         known = seen.matching(fresh.select(*_BITMAP), before=number)
-        seen.upsert(_combine(fresh.unionByName(known)), number)
-        weeks.upsert(_totals(seen.matching(fresh.select(*_WEEK))), number)
+        both = fresh.join(known.selectExpr(*_BITMAP, "bits AS known"), _BITMAP, "left")
+        both = materialise(both.fillna(0, ["known"]))
+        added = _totals(both.withColumn("bits", F.expr("bits & ~known")))
+        so_far = weeks.matching(fresh.select(*_WEEK), before=number)
+        run_together(
+            spark,
+            partial(seen.upsert, both.selectExpr(*_BITMAP, "bits | known AS bits"), number),
+            partial(weeks.upsert, _by_week(added.unionByName(so_far)), number),
+        )
 
     run_stream(clicks, merge, folder, settings)
     return weeks.read()
@@ -57,10 +64,16 @@ def _combine(bitmaps: DataFrame) -> DataFrame:
 
 
 def _totals(bitmaps: DataFrame) -> DataFrame:
-    totals = exprs(
-        "coalesce(sum(clicks), 0) AS total_clicks",
-        "sum(if(of_students, bit_count(bits), 0)) AS active_students",
-        "sum(if(of_students, 0, bit_count(bits))) AS num_resources",
+    counts = bitmaps.selectExpr(
+        *_WEEK,
+        "coalesce(clicks, 0) AS total_clicks",
+        "if(of_students, bit_count(bits), 0) AS active_students",
+        "if(of_students, 0, bit_count(bits)) AS num_resources",
     )
-    weekly = bitmaps.groupBy(*COURSE_KEY, "week_no").agg(*totals)
-    return weekly.selectExpr("*", "total_clicks / active_students AS avg_clicks")
+    return _by_week(counts)
+
+
+def _by_week(counts: DataFrame) -> DataFrame:
+    sums = (f"sum({name}) AS {name}" for name in _COUNTS)
+    weekly = counts.groupBy(*COURSE_KEY, "week_no").agg(*exprs(*sums))
+    return weekly.selectExpr("*", "try_divide(total_clicks, active_students) AS avg_clicks")

@@ -65,6 +65,16 @@ def test_appending_under_the_same_number_counts_once(spark, tmp_path):
     assert (table.read().count(), table.read(before=1).count()) == (4, 2)
 
 
+def test_appended_parts_are_merged_without_losing_or_doubling_a_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("staycourse.sources.tables._MERGED_PARTS", 3)
+    table = StoredTable(spark, tmp_path, "id long")
+    for number in (0, 1, 2, 3, 3, 4, 6, 7, 8, 9, 9, 10):
+        table.append(spark.range(number, number + 1, 1, 1), number)
+    assert [commit.number for commit in table.folder.live()] == [0, 9, 10]
+    assert [commit.number for commit in table.folder.live(before=9)] == [0, 3, 6, 7, 8]
+    assert sorted(row.id for row in table.read().collect()) == [0, 1, 2, 3, 4, 6, 7, 8, 9, 10]
+
+
 def test_upserts_replace_whole_keys_through_replays_and_compaction(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["key"], "key int, value int", max_parts=2)
     expected = {}

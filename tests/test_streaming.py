@@ -16,10 +16,12 @@ from staycourse.plans import enrolments_sql, ingestion_sql, search_sql, streams,
 from staycourse.schemas import INPUT_TABLES
 from staycourse.settings import DEFAULTS
 from staycourse.sources.commits import CommitFolder
+from staycourse.sources.tables import StoredTable
 from staycourse.streaming.ingest import LineIngestion
 from staycourse.streaming.search import SearchService
 from tests import colleges
 from tests.comparison import assert_same_rows, run_sql
+from tests.event_log import recording
 
 FILE_BY_FILE = DEFAULTS.override(stream={"max_files_per_batch": 1})
 
@@ -85,6 +87,34 @@ def test_lines_that_overtake_their_header_load_once(spark, monkeypatch, awkward_
     ingestion = LineIngestion(spark, f"{arrivals.output}/streams/click_lines", "student_vle")
     rejected = f"FROM ({ingestion_sql.REJECTED_LINES}) WHERE table_name = 'student_vle'"
     assert_same_rows(ingestion.quarantine(), run_sql(awkward_dir, rejected))
+    stored = StoredTable(spark, f"{ingestion.folder}/quarantine").read()
+    assert_same_rows(stored, run_sql(awkward_dir, rejected))
+
+
+def test_a_line_without_a_header_is_stored_in_the_quarantine_until_that_comes(spark, tmp_path):
+    arrivals = Arrivals(tmp_path, "csv_lines")
+    header, line = colleges.delivery(1, "student_vle", [colleges.CLICK_HEADER, "A,2013J,1,2,3,4"])
+    quarantine = StoredTable(spark, f"{arrivals.output}/streams/click_lines/quarantine")
+    for name, row, loaded, reasons in (("line", line, 0, ["header"]), ("header", header, 1, [])):
+        arrivals.deliver(name, [row])
+        table = streams.stream_ingest_click_lines(spark, arrivals.data, output_dir=arrivals.output)
+        assert (table.count(), [r.reason for r in quarantine.read().collect()]) == (loaded, reasons)
+
+
+@pytest.mark.parametrize(
+    "job", [streams.stream_activity_spells, streams.stream_weekly_course_activity]
+)
+def test_a_batch_of_one_row_shuffles_no_more_on_ten_times_the_state(spark, tmp_path, job):
+    def shuffled_rows(students: int) -> int:
+        arrivals = Arrivals(tmp_path / str(students), "student_vle")
+        arrivals.deliver("old", [("AAA", "2013J", 100 * n, n, 1, 1) for n in range(students)])
+        job(spark, arrivals.data, output_dir=arrivals.output)
+        arrivals.deliver("new", [("AAA", "2013J", 0, 0, 2, 1)])
+        with recording(spark, tmp_path) as executed:
+            job(spark, arrivals.data, output_dir=arrivals.output)
+        return executed.shuffled_rows()
+
+    assert 0 < shuffled_rows(5000) <= shuffled_rows(500) < 50
 
 
 def test_each_request_is_answered_or_set_aside_once(spark, monkeypatch, awkward_dir, tmp_path):
