@@ -33,8 +33,8 @@ def embed_courses(
     )
 
 
-def warn_on_width(embeddings: DataFrame, settings: EmbeddingSettings) -> None:
-    """Log a warning if some embedding has an unexpected number of values."""
-    widths = embeddings.selectExpr("array_size(embedding) AS width")
-    if found := widths.where(f"NOT width <=> {settings.width}").first():
-        _log.warning("an embedding has %s values instead of %d", found.width, settings.width)
+def warn_on_width(vectors: DataFrame, column: str, expected: int, noun: str) -> None:
+    """Log a warning if some vector has an unexpected number of values."""
+    widths = vectors.selectExpr(f"array_size({column}) AS width")
+    if found := widths.where(f"NOT width <=> {expected}").first():
+        _log.warning("%s has %s values instead of %d", noun, found.width, expected)

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Sequence
 from importlib import import_module
 from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from staycourse.operators.matrices import to_matrix, unit_rows
+from staycourse.operators.matrices import sum_runs, to_matrix, unit_rows
 
 SentenceModel = Callable[[Sequence[str]], np.ndarray]
 
@@ -24,16 +24,20 @@ class TokenVectorModel:
     """
 
     def __init__(self, weights: pa.Table, width: int) -> None:
-        self.rows = {token: row for row, token in enumerate(weights["token"].to_pylist())}
+        self.tokens = weights["token"].combine_chunks()
         self.vectors = to_matrix(weights["vector"]) if len(weights) else np.zeros((0, width))
 
     def __call__(self, texts: Sequence[str]) -> np.ndarray:
-        return unit_rows(np.stack([self.vectors[self._rows(text)].sum(axis=0) for text in texts]))
-
-    def _rows(self, text: str) -> list[int]:
-        words = map(str.lower, re.findall(WORD, text))
-        tokens = (token for word in words for token in ([word] if word in self.rows else word))
-        return sorted(self.rows[token] for token in tokens if token in self.rows)
+        lowered = pc.ascii_lower(pa.array(texts, pa.string()))
+        split = pc.split_pattern_regex(pc.replace_substring_regex(lowered, WORD, r"\0 "), "[^a-z0-9]")
+        words = split.flatten()
+        spelled = pc.replace_substring_regex(words, ".", r"\0 ")
+        tokens = pc.split_pattern(pc.if_else(pc.is_in(words, self.tokens), words, spelled), " ")
+        owners = pc.list_parent_indices(split).take(pc.list_parent_indices(tokens))
+        terms = pa.table({"text": owners, "row": pc.index_in(tokens.flatten(), self.tokens)})
+        terms = terms.drop_null().sort_by([("text", "ascending"), ("row", "ascending")])
+        rows, lengths = terms["row"].to_numpy(), np.bincount(terms["text"], minlength=len(texts))
+        return unit_rows(sum_runs(self.vectors, rows, np.ones(len(rows)), lengths))
 
 
 def load_sentence_transformer(name_or_path: str, device: str = "cpu") -> SentenceModel:

@@ -56,6 +56,17 @@ class CourseStore:
         """`course_id` and `ordinal`, which runs from 0 without gaps."""
         return self._part("id_map")
 
+    @property
+    def scaled_by(self) -> tuple[str, ...] | None:
+        """The presentations whose courses gave the scaling of a store that is meant to grow."""
+        presentations = self._recipe.get("scaled_by")
+        return None if presentations is None else tuple(presentations)
+
+    @property
+    def settings(self) -> EmbeddingSettings:
+        """How the courses were embedded."""
+        return DEFAULTS.override(embedding=self._recipe["settings"]).embedding
+
     def entries(self) -> DataFrame:
         """The ordinal, metadata and unit vector of each course."""
         described = self.id_map.join(self.metadata, "course_id")
@@ -88,11 +99,19 @@ class CourseStore:
         return scored.orderBy(F.expr(tie_key("score")).desc(), "course_id").limit(k)
 
     def build(
-        self, embedded: DataFrame, scaling: Scaling, settings: EmbeddingSettings
+        self,
+        embedded: DataFrame,
+        scaling: Scaling,
+        settings: EmbeddingSettings,
+        scaled_by: Sequence[str] | None = None,
     ) -> CourseStore:
         """Fill the store from `embed_courses`, remembering how they were embedded."""
         self._parts = _split_into_parts(embedded, first_ordinal=0)
-        self._recipe = {"scaling": asdict(scaling), "settings": asdict(settings)}
+        self._recipe = {
+            "scaling": asdict(scaling),
+            "settings": asdict(settings),
+            "scaled_by": scaled_by,
+        }
         return self
 
     def save(self, path: str, fingerprint: str | None = None) -> CourseStore:
@@ -121,14 +140,16 @@ class CourseStore:
         return store
 
     @classmethod
-    def extend(cls, path: str, courses: DataFrame, encoder: TextEncoder) -> CourseStore:
+    def extend(
+        cls, path: str, courses: DataFrame, encoder: TextEncoder, fingerprint: str | None = None
+    ) -> CourseStore:
         """Add to a saved store those course features that it lacks, and return it reloaded.
 
         New courses are scaled as the stored ones were and numbered after them. No stored file is
         rewritten, so existing vectors and ordinals cannot change.
         """
         store = cls.load(courses.sparkSession, path)
-        settings = DEFAULTS.override(embedding=store._recipe["settings"]).embedding
+        settings = store.settings
         if settings.encoder in _CATALOGUE_WIDE_ENCODERS:
             raise ValueError(f"a store encoded with {settings.encoder} must be rebuilt to grow")
         new = materialise(courses.join(store.metadata, COURSE_KEY, "left_anti"))
@@ -136,7 +157,7 @@ class CourseStore:
             return store
         embedded = embed_courses(new, encoder, Scaling(**store._recipe["scaling"]), settings)
         store._parts = _split_into_parts(embedded, first_ordinal=store.metadata.count())
-        store._commit(path, full=False)
+        store._commit(path, full=False, fingerprint=fingerprint)
         return cls.load(courses.sparkSession, path)
 
     def _part(self, name: str) -> DataFrame:

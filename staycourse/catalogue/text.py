@@ -36,7 +36,6 @@ TextEncoder = Callable[[DataFrame], DataFrame]
 _SENTENCE = "Course %s offered in semester %s. Enrolled %d students. Duration %d days."
 _ASCII_LOWERED = f"translate(description, '{ascii_uppercase}', '{ascii_lowercase}')"
 _WORDS = f"regexp_extract_all({_ASCII_LOWERED}, '{WORD}', 0)"
-_MAX_DENSE_WIDTH = 1 << 16
 
 
 def with_description(courses: DataFrame) -> DataFrame:
@@ -48,22 +47,26 @@ def with_description(courses: DataFrame) -> DataFrame:
 def configured_encoder(tables: Tables, settings: EmbeddingSettings) -> TextEncoder:
     """The encoder that the settings name."""
     if settings.encoder == "token_vectors":
-        return token_vector_encoder(tables["token_vectors"], settings.text_width)
+        return token_vector_encoder(_token_vectors(tables), settings.text_width)
     if settings.encoder == "pretrained":
-        return pretrained_encoder(configured_model(tables, settings), settings.batch_size)
+        return batched_encoder(tables, settings)
     if settings.encoder == "tfidf":
         return partial(_encode_tfidf, width=settings.text_width)
     return _encode_onehot
 
 
-def configured_model(tables: Tables, settings: EmbeddingSettings) -> Callable[[], SentenceModel]:
-    """A loader of the pretrained model if the settings ask for one, else of `token_vectors`."""
+def batched_encoder(tables: Tables, settings: EmbeddingSettings) -> TextEncoder:
+    """The pretrained model if the settings ask for one, else `token_vectors`, fed in batches.
+
+    Weights that are too large for a worker to load are joined in instead, with the same result.
+    """
     if settings.encoder == "pretrained":
-        return partial(LOADERS[settings.runtime], settings.model_name, settings.device)
-    load_model = _share_token_vectors(tables["token_vectors"], settings.text_width)
-    if load_model is None:
-        raise ValueError("token_vectors is too large for workers to load as a sentence model")
-    return load_model
+        load_model = partial(LOADERS[settings.runtime], settings.model_name, settings.device)
+    else:
+        weights, width = _token_vectors(tables), settings.text_width
+        if (load_model := _share_token_vectors(weights, width)) is None:
+            return partial(_encode_by_joins, token_vectors=weights, width=width)
+    return pretrained_encoder(load_model, settings.batch_size)
 
 
 def pretrained_encoder(load_model: Callable[[], SentenceModel], batch_size: int) -> TextEncoder:
@@ -130,6 +133,15 @@ def onehot_places(courses: DataFrame) -> DataFrame:
     )
 
 
+def _token_vectors(tables: Tables) -> DataFrame:
+    if "token_vectors" not in tables:
+        raise FileNotFoundError(
+            "the data has no table token_vectors; set embedding.encoder to pretrained for a sentence"
+            " model of your own, or to tfidf, which needs no weights"
+        )
+    return tables["token_vectors"]
+
+
 def _share_token_vectors(weights: DataFrame, width: int) -> Callable[[], SentenceModel] | None:
     """A loader of the broadcast weights; None if they are over the broadcast limit."""
     table = collect_if_small(weights.select("token", "vector"))
@@ -177,11 +189,9 @@ def _encode_tfidf(courses: DataFrame, width: int) -> DataFrame:
 
 
 def _encode_onehot(courses: DataFrame) -> DataFrame:
-    too_wide = "raise_error('too many modules for dense one-hot vectors; use the tfidf encoder')"
     ones = """transform(sequence(0, vector_size - 1),
                         i -> if(i IN (module_index, presentation_index), sqrt(0.5D), 0D))"""
-    vector = f"if(vector_size > {_MAX_DENSE_WIDTH}, {too_wide}, {ones}) AS text_vector"
-    return onehot_places(courses).selectExpr(*courses.columns, vector)
+    return onehot_places(courses).selectExpr(*courses.columns, f"{ones} AS text_vector")
 
 
 def _with_unit_vectors(courses: DataFrame, vectors: DataFrame, width: int) -> DataFrame:

@@ -58,9 +58,11 @@ def feature_sources(settings: FeatureSettings) -> tuple[str, ...]:
     return (*ENROLMENT_SOURCES, "vle") if settings.activity_types else ENROLMENT_SOURCES
 
 
-def feature_table(tables: Tables, settings: FeatureSettings) -> DataFrame:
+def feature_table(
+    tables: Tables, settings: FeatureSettings, clicks: DataFrame | None = None
+) -> DataFrame:
     """The enrolment features with every column that the settings ask for."""
-    table = enrolment_features(tables, settings.cutoff_day, settings.strict_cutoff)
+    table = enrolment_features(tables, settings.cutoff_day, settings.strict_cutoff, clicks)
     if not settings.activity_types:
         return table
     return with_activity_types(table, tables["student_vle"], tables["vle"], settings.cutoff_day)

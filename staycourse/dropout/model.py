@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
 from dataclasses import asdict
 from functools import partial
 
@@ -47,12 +48,17 @@ class DropoutModel:
             raise RuntimeError("the dropout model is not fitted; fit or load it first")
         return self._linear
 
-    def prepare(self, tables: Tables, keep: Sequence[str] = ()) -> DataFrame:
-        """The model inputs of all enrolments, with `keep` from the enrolment features."""
+    def prepare(
+        self, tables: Tables, keep: Sequence[str] = (), clicks: DataFrame | None = None
+    ) -> DataFrame:
+        """The model inputs of all enrolments, with `keep` from the enrolment features.
+
+        `clicks` are the click features of the model's cut-off day, if they are already at hand.
+        """
         enrolments = tables["student_info"]
         table, _ = run_together(
             enrolments.sparkSession,
-            partial(feature_table, tables, self.settings.features),
+            partial(feature_table, tables, self.settings.features, clicks),
             partial(self.learn_categories, enrolments),
         )
         return self.encode(table, keep)
@@ -85,10 +91,16 @@ class DropoutModel:
         probability = computed_once(self.linear.probability())
         return inputs.selectExpr("*", f"{probability} AS probability").selectExpr(
             "*",
-            f"int(probability >= {double(self.settings.model.threshold)}) AS prediction",
+            f"int(probability >= {double(self.settings.model.flag_from)}) AS prediction",
             "int(probability > 0.5D) AS default_prediction",
         )
 
+    def with_threshold(self, threshold: float) -> DropoutModel:
+        """A copy with the same weights and codes that flags from another probability."""
+        other = copy(self)
+        other.settings = self.settings.override(model={"threshold": threshold})
+        return other
+
     def save(self, spark: SparkSession, path: str, fingerprint: str | None = None) -> None:
         """Save the model as the latest version at a path."""
         tables = {"weights": weights_table(spark, self.feature_names, self.linear).coalesce(1)}
@@ -107,7 +119,7 @@ class DropoutModel:
     def load(cls, spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> DropoutModel:
         """Load what `save` wrote, or a `.parquet` table of weights for `from_weights`.
 
-        Saved settings replace the given ones, except for a threshold other than the default.
+        Saved settings replace the given ones, but any given threshold replaces the saved one.
         """
         folder = CommitFolder(spark, path)
         versions = folder.live()
@@ -118,7 +130,7 @@ class DropoutModel:
         latest = versions[-1].path
         weights = spark.read.schema(_WEIGHTS_SCHEMA).parquet(f"{latest}/weights")
         saved = folder.notes()["settings"]
-        if settings.model.threshold != DEFAULTS.model.threshold:
+        if settings.model.threshold is not None:
             del saved["model"]["threshold"]
         model = cls.from_weights(weights, settings.override(**saved))
         model.loaded_from = latest

@@ -20,17 +20,20 @@ ENROLMENT_SOURCES = (
 )
 
 
-def enrolment_features(tables: Tables, cutoff_day: int = 28, strict: bool = False) -> DataFrame:
+def enrolment_features(
+    tables: Tables, cutoff_day: int = 28, strict: bool = False, clicks: DataFrame | None = None
+) -> DataFrame:
     """Every `student_info` row with nine click, seven assessment and two registration columns.
 
     Missing numbers are 0 and missing text is '', so an enrolment without clicks has the same
     `days_since_last_access` as one that clicked on the cut-off day. With `strict`, only what was
-    known on that day is used: later submissions, and students who had left, are left out.
+    known on that day is used: later submissions, and students who had left, are left out. `clicks`
+    are the click features of that day, if the caller already has them.
     """
     submissions, assessments = tables["student_assessment"], tables["assessments"]
     return _assemble(
         tables["student_info"],
-        click_features(tables["student_vle"], cutoff_day),
+        click_features(tables["student_vle"], cutoff_day) if clicks is None else clicks,
         assessment_features(submissions, assessments, cutoff_day, strict),
         tables["student_registration"],
         key=ENROLMENT_KEY,

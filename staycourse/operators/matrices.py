@@ -27,6 +27,21 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
+def sum_runs(
+    matrix: np.ndarray, picked: np.ndarray, factors: np.ndarray, lengths: np.ndarray
+) -> np.ndarray:
+    """For consecutive runs of the given lengths, the sum of the picked rows times their factors.
+
+    All runs advance by one term at a time, so the terms are never held at once.
+    """
+    sums, starts = np.zeros((len(lengths), matrix.shape[1])), np.cumsum(lengths) - lengths
+    for step in range(lengths.max(initial=0)):
+        runs = np.flatnonzero(lengths > step)
+        terms = starts[runs] + step
+        sums[runs] += factors[terms, None] * matrix[picked[terms]]
+    return sums
+
+
 def squared_lengths(matrix: np.ndarray) -> np.ndarray:
     """The squared Euclidean length of each row."""
     return np.einsum("ij,ij->i", matrix, matrix)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from staycourse.functions.numbers import TIE_SCALE, ratio, tie_key
 from staycourse.functions.sql import double, exprs, text
+from staycourse.operators.ranking import bucketed_running_total
 from staycourse.session import materialise
 
 # Label and prediction of each cell of the confusion matrix.
@@ -84,6 +85,19 @@ def threshold_sweep(scored: DataFrame) -> DataFrame:
     )
 
 
+def best_threshold(scored: DataFrame) -> float | None:
+    """The greatest probability that gives the best F1 as a threshold; None without rows."""
+    counts = exprs("sum(label) AS positives", "count(*) AS num_rows")
+    bucket = f"int((1 - probability) * {_HISTOGRAM_BINS}) AS bucket"
+    candidates = materialise(scored.groupBy("probability").agg(*counts).selectExpr("*", bucket))
+    [all_positives] = candidates.selectExpr("coalesce(sum(positives), 0)").first()
+    highest_first = [F.desc("probability")]
+    for weight, total in (("positives", "tp"), ("num_rows", "flagged")):
+        candidates = bucketed_running_total(candidates, [], "bucket", highest_first, weight, total)
+    f1 = f"2 * tp / (flagged + {all_positives})"
+    return candidates.selectExpr(f"max(struct({f1}, probability)).probability").first()[0]
+
+
 def roc_auc(scored: DataFrame, by: Sequence[str] = (), rounded: bool = True) -> DataFrame:
     """The exact area under the ROC curve, with the numbers of `positives` and `negatives`.
 

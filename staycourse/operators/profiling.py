@@ -104,19 +104,31 @@ def approx_describe(frame: DataFrame, columns: Sequence[str], by: Sequence[str])
     )
 
 
-def vector_statistics(frame: DataFrame, vector: str, blocks: Mapping[str, range]) -> DataFrame:
-    """Extremes, mean and population deviation over all cells in each block of positions."""
+def vector_statistics(
+    frame: DataFrame, vector: str, blocks: Mapping[str, slice], usual_width: int
+) -> DataFrame:
+    """Extremes, mean and population deviation over all cells in each block of positions.
+
+    Blocks are slices of each vector, so a negative bound counts from its end. Without vectors,
+    `num_dims` is that of a vector of `usual_width`.
+    """
+
+    def place(bound: int | None, default: str) -> str:
+        return default if bound is None else f"(width + {bound})" if bound < 0 else str(bound)
 
-    def statistics(name: str, positions: range) -> str:
-        cell = f"if(position >= {positions.start} AND position < {positions.stop}, x, NULL)"
+    def statistics(name: str, block: slice) -> str:
+        start, stop = place(block.start, "0"), place(block.stop, "width")
+        cell = f"if(position >= {start} AND position < {stop}, x, NULL)"
         return f"""struct(
             {text(name)} AS block, count_if(position = 0) AS num_vectors,
-            {len(positions)} AS num_dims, min({cell}) AS min_value, max({cell}) AS max_value,
+            coalesce(max({stop} - {start}), {len(range(usual_width)[block])}) AS num_dims,
+            min({cell}) AS min_value, max({cell}) AS max_value,
             avg({cell}) AS mean_value, stddev_pop({cell}) AS std_value)"""
 
-    rows = ", ".join(statistics(name, positions) for name, positions in blocks.items())
+    rows = ", ".join(statistics(name, block) for name, block in blocks.items())
     return (
-        frame.selectExpr(f"posexplode({vector}) AS (position, x)")
+        frame.selectExpr(f"size({vector}) AS width", vector)
+        .selectExpr("width", f"posexplode({vector}) AS (position, x)")
         .selectExpr(f"array({rows}) AS blocks")
         .selectExpr("inline(blocks)")
     )

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from staycourse.functions.sql import doubles
 from staycourse.functions.vectors import dot_product
-from staycourse.operators.matrices import from_matrix, to_matrix
+from staycourse.operators.matrices import from_matrix, sum_runs, to_matrix
 from staycourse.operators.scaling import fit_scaling
 from staycourse.operators.sizing import collect_if_small
 from staycourse.operators.sums import sum_over_batches
@@ -35,17 +36,14 @@ def weighted_sums(weights: DataFrame, vectors: DataFrame, on: str, by: Sequence[
     if table is None or not len(table):
         total = Summarizer.sum(array_to_vector("vector"), F.col("weight"))
         return weights.join(vectors, on).groupBy(*by).agg(vector_to_array(total).alias("vector"))
-    rows = {key: row for row, key in enumerate(table[on].to_pylist())}
-    shared = broadcast_object(spark, (rows, to_matrix(table["vector"])))
+    shared = broadcast_object(spark, (table[on].combine_chunks(), to_matrix(table["vector"])))
 
     @F.arrow_udf("array<double>")
     def add_up(terms: pa.Array) -> pa.Array:
-        rows, matrix = shared.value
+        names, matrix = shared.value
         keys, factors = terms.flatten().flatten()
-        named = np.array([rows[key] for key in keys.to_pylist()])
-        ends = np.cumsum(terms.value_lengths())[:-1]
-        groups = zip(np.split(factors.to_numpy(), ends), np.split(named, ends), strict=True)
-        return from_matrix(np.stack([factor @ matrix[picked] for factor, picked in groups]))
+        picked, lengths = pc.index_in(keys, names).to_numpy(), terms.value_lengths().to_numpy()
+        return from_matrix(sum_runs(matrix, picked, factors.to_numpy(), lengths))
 
     terms = F.expr(f"sort_array(collect_list(struct({on}, double(weight)))) AS terms")
     return weights.groupBy(*by).agg(terms).select(*by, add_up("terms").alias("vector"))

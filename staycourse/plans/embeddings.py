@@ -11,17 +11,24 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from staycourse.catalogue import text
-from staycourse.catalogue.embeddings import embed_courses, fit_course_scaling, warn_on_width
+from staycourse.catalogue.embeddings import fit_course_scaling, warn_on_width
 from staycourse.catalogue.sentence_models import SentenceModel
+from staycourse.catalogue.sparse import sparse_embeddings
 from staycourse.catalogue.store import CourseStore
 from staycourse.catalogue.text import TextEncoder
+from staycourse.features.courses import course_features
 from staycourse.functions.college import COURSE_ID, in_train_presentations
 from staycourse.operators.profiling import vector_statistics
 from staycourse.operators.vectors import principal_coordinates
 from staycourse.plans.run import STORE, Run
-from staycourse.schemas import COURSE_KEY
-from staycourse.session import run_together
+from staycourse.schemas import COURSE_KEY, SOURCE_TABLES
+from staycourse.session import materialise, run_together
 from staycourse.settings import DEFAULTS, Settings
+from staycourse.sources.audits import table_sizes
+from staycourse.sources.dataset import CsvDataset, Dataset
+from staycourse.sources.workspace import Workspace
+
+WITHOUT_WEIGHTS = DEFAULTS.override(embedding={"encoder": "tfidf"})
 
 
 def course_text_vectors(
@@ -51,9 +58,13 @@ def pretrained_text_vectors(
     if their encoder is 'pretrained', else the weights in `token_vectors`.
     """
     run = Run(spark, data_dir, settings)
-    load_model = load_model or text.configured_model(run.data, settings.embedding)
-    encoder = text.pretrained_encoder(load_model, settings.embedding.batch_size)
-    return course_text_vectors(spark, data_dir, settings=settings, encoder=encoder)
+    if load_model is None:
+        encoder = text.batched_encoder(run.data, settings.embedding)
+    else:
+        encoder = text.pretrained_encoder(load_model, settings.embedding.batch_size)
+    encoded = materialise(course_text_vectors(spark, data_dir, settings=settings, encoder=encoder))
+    warn_on_width(encoded, "text_vector", settings.embedding.text_width, "a text vector")
+    return encoded
 
 
 def course_tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,13 +90,42 @@ def course_embeddings(
     return embeddings
 
 
+def embed_courses_from_csv(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = WITHOUT_WEIGHTS,
+    output_dir: str | None = None,
+    csv_dir: str | None = None,
+) -> DataFrame:
+    """Store course features and sparse embeddings, from the seven CSV files and nothing else.
+
+    Without `csv_dir`, the data folder's tables are first written out as such files. The encoder is
+    'tfidf' unless settings are passed, which must then name theirs.
+    """
+    workspace = Workspace(spark, output_dir)
+    if csv_dir is None:
+        files = Dataset(spark, data_dir).export_csv(workspace.path("csv"))
+    else:
+        files = CsvDataset(spark, csv_dir)
+    features = workspace.table("course_features", "csv")
+    courses, _ = run_together(
+        spark,
+        partial(features.replace, course_features(files.open(*SOURCE_TABLES))),
+        partial(workspace.report, "table_sizes", table_sizes(files)),
+    )
+    embeddings = sparse_embeddings(courses, files, settings.embedding)
+    return workspace.table("sparse_course_embeddings").replace(embeddings)
+
+
 def embedding_stats(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The range, mean and spread of the embeddings' values, overall and in either block."""
-    text_width, width = settings.embedding.text_width, settings.embedding.width
-    blocks = {"all": range(width), "text": range(text_width), "numeric": range(text_width, width)}
-    return vector_statistics(Run(spark, data_dir, settings).embedded(), "embedding", blocks)
+    numbers, embedded = len(settings.embedding.statistics), Run(spark, data_dir, settings).embedded()
+    numeric = slice(-numbers, None) if numbers else slice(0)
+    blocks = {"all": slice(None), "text": slice(-numbers or None), "numeric": numeric}
+    return vector_statistics(embedded, "embedding", blocks, settings.embedding.width)
 
 
 def course_embedding_map(
@@ -124,18 +164,12 @@ def extend_course_store(
     """Add newer courses to the saved store without changing its vectors or ordinals.
 
     If the output folder has no store yet, one is first built from the training presentations.
-    `is_new` marks the courses of all other presentations.
+    `is_new` marks the courses of all other presentations. A store that was scaled by other courses,
+    such as that of `build_course_store`, is refused.
     """
-    run = Run(spark, data_dir, settings, output_dir, encoder=encoder)
-    path, is_old = run.workspace.path(STORE), in_train_presentations(settings.split)
-    encode, courses = run_together(spark, lambda: run.encoder, lambda: run.courses)
-    if not CourseStore.exists(spark, path):
-        old = courses.where(is_old)
-        scaling = fit_course_scaling(courses if old.isEmpty() else old, settings.embedding)
-        embedded = embed_courses(old, encode, scaling, settings.embedding)
-        CourseStore().build(embedded, scaling, settings.embedding).save(path)
-    entries = CourseStore.extend(path, courses, encode).entries()
-    return entries.selectExpr("course_id", "ordinal", f"NOT {is_old} AS is_new", "unit_vector")
+    entries = Run(spark, data_dir, settings, output_dir, encoder=encoder).extended_store().entries()
+    is_new = f"NOT {in_train_presentations(settings.split)} AS is_new"
+    return entries.selectExpr("course_id", "ordinal", is_new, "unit_vector")
 
 
 def _save_embeddings(run: Run) -> tuple[DataFrame, DataFrame]:
@@ -151,5 +185,5 @@ def _save_embeddings(run: Run) -> tuple[DataFrame, DataFrame]:
         partial(features.replace, run.courses, fingerprint),
         partial(embeddings.replace, embedded, fingerprint),
     )
-    warn_on_width(stored_embeddings, run.settings.embedding)
+    warn_on_width(stored_embeddings, "embedding", run.settings.embedding.width, "an embedding")
     return stored_features, stored_embeddings

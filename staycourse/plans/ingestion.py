@@ -6,18 +6,22 @@ without that table is itself taken to be a folder of delivered files.
 
 from __future__ import annotations
 
+from copy import copy
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staycourse.dropout import risk
 from staycourse.features.click_store import ClickFeatureStore
+from staycourse.plans.run import Run
 from staycourse.schemas import SOURCE_TABLES
-from staycourse.session import run_together
+from staycourse.session import materialise, run_together
 from staycourse.settings import DEFAULTS, Settings
 from staycourse.sources import audits
 from staycourse.sources.dataset import Dataset
 from staycourse.sources.deliveries import ORIGIN, Deliveries, load_summary, read_csv_folder
 from staycourse.sources.registrations import RegistrationTable
+from staycourse.sources.updates import apply_deliveries
 from staycourse.sources.workspace import Workspace
 
 
@@ -26,12 +30,12 @@ def ingest_csv_dataset(
 ) -> DataFrame:
     """Load deliveries into the seven typed tables, set bad lines aside and count what was loaded.
 
-    `tables` in the output folder can serve as the data folder of any other job. Each run replaces
+    `tables` in the output folder can serve as the data folder of any batch job. Each run replaces
     the tables with all deliveries, so running again never doubles rows.
     """
     workspace = Workspace(spark, output_dir)
     lines = _delivered_lines(Dataset(spark, data_dir), csv_dir, workspace)
-    deliveries = Deliveries(lines)
+    deliveries = Deliveries(lines).parsed(workspace)
 
     def load(name: str) -> DataFrame:
         return workspace.table(f"tables/{name}").replace(deliveries.rows(name, keep=()))
@@ -93,6 +97,35 @@ def refresh_click_features(
     return store.features()
 
 
+def apply_deliveries_and_rescore(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    csv_dir: str | None = None,
+    model_path: str | None = None,
+) -> DataFrame:
+    """Merge the deliveries into all seven tables, rescore everyone and show whose risk changed.
+
+    `updates/tables` in the output folder can serve as the data folder of any batch job. Later runs
+    there add the files that are new to it. The data folder itself is not changed.
+    """
+    before = Run(spark, data_dir, settings, output_dir, model_path)
+    data, workspace, model = before.data.open(*SOURCE_TABLES), before.workspace, copy(before.model)
+
+    def update() -> DataFrame:
+        tables = apply_deliveries(data, _delivered_lines(data, csv_dir, workspace), workspace)
+        after = Run(spark, tables, settings, workspace.root)
+        after.model = model
+        return risk.outreach_state(after.predictions, after.data, model.settings)
+
+    def score_originals() -> DataFrame:
+        return materialise(risk.outreach_state(before.scored(), data, model.settings))
+
+    return risk.risk_changes(*run_together(spark, score_originals, update))
+
+
 def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of rows and columns of the seven source tables."""
     return audits.table_sizes(Dataset(spark, data_dir).open(*SOURCE_TABLES))

@@ -1,4 +1,7 @@
-"""Jobs that profile students, rate courses, recommend and evaluate the recommendations."""
+"""Jobs that profile students, rate courses, recommend and evaluate the recommendations.
+
+A job that accepts `store_path` takes its courses from the store saved there and leaves it as it is.
+"""
 
 from __future__ import annotations
 
@@ -9,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staycourse.dropout.risk import student_risk
 from staycourse.features.courses import COURSE_SOURCES, course_features
-from staycourse.functions.college import COURSE_ID, in_test_presentations
+from staycourse.functions.college import COURSE_ID
+from staycourse.functions.sql import is_in
+from staycourse.operators.lookup import Lookup
 from staycourse.plans.hold_out import train_and_save
 from staycourse.plans.run import MODEL, Run
 from staycourse.recommender import backtest, cold_start, evaluation, lists, profiles, quality
+from staycourse.recommender.early_clicks import EarlyClicks
 from staycourse.schemas import COURSE_KEY
 from staycourse.session import materialise, materialise_all, run_together
 from staycourse.settings import DEFAULTS, Settings
@@ -148,17 +154,43 @@ def recommend_courses(
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
     model_path: str | None = None,
+    store_path: str | None = None,
 ) -> DataFrame:
     """Recommend courses to every student, favouring proven retention as their risk rises.
 
     The lists are stored as CSV. The course store and the predictions are stored too, and reused
     by later runs on the same inputs.
     """
-    run = Run(spark, data_dir, settings, output_dir, model_path)
+    run = Run(spark, data_dir, settings, output_dir, model_path, store_path)
     recommended = _recommender(run).recommend().drop("probability")
     return run.workspace.table("recommendations", "csv").replace(recommended)
 
 
+def recommend_from_saved_store(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    model_path: str | None = None,
+    store_path: str | None = None,
+) -> DataFrame:
+    """Recommend from a store that was extended with newer courses, which `is_new` marks.
+
+    Without `store_path`, the store is that of `extend_course_store` in the output folder.
+    """
+    run = Run(spark, data_dir, settings, output_dir, model_path, store_path)
+    if store_path is None:
+        run.store = run.extended_store()
+    recommended, old = _recommender(run).recommend(), run.store.scaled_by
+    is_new = "false" if old is None else f"NOT {is_in('code_presentation', old)}"
+    courses = Lookup(run.store.metadata.selectExpr("course_id", f"{is_new} AS is_new"), "course_id")
+    marked = courses.join(recommended).select(
+        "id_student", "rank", "course_id", "is_new", "risk_band", "source", "final_score"
+    )
+    return run.workspace.table("recommendations", "csv").replace(marked)
+
+
 def retrain_and_recommend(
     spark: SparkSession,
     data_dir: str,
@@ -173,6 +205,7 @@ def retrain_and_recommend(
     run = Run(spark, data_dir, settings, output_dir)
     run.model_path = run.workspace.path(MODEL)
     if not run.can_reuse(MODEL, run.model_fingerprint):
+        run.early_clicks(settings.features.cutoff_day)
         run_together(spark, partial(train_and_save, run), lambda: run.store)
     return run.workspace.table("recommendations", "csv").replace(_recommender(run).recommend())
 
@@ -191,15 +224,12 @@ def evaluate_recommender(
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
     model_path: str | None = None,
+    store_path: str | None = None,
 ) -> DataFrame:
     """Precision, recall and NDCG of the lists against later use in the held-out presentation."""
-    run = Run(spark, data_dir, settings, output_dir, model_path)
-    clicks = run.data.open(*COURSE_SOURCES)["student_vle"]
-    held_out = clicks.where(in_test_presentations(settings.split))
-    used = evaluation.relevant_courses(held_out, settings)
-    recommender, relevant = run_together(
-        spark, partial(_recommender, run), partial(materialise, used)
-    )
+    run = Run(spark, data_dir, settings, output_dir, model_path, store_path)
+    recommender = _recommender(run)
+    relevant = run.early_clicks(run.model.settings.features.cutoff_day).relevant()
     active = recommender.students.join(relevant, "id_student", "left_semi")
     recommended = replace(recommender, students=active).recommend()
     summary = evaluation.ranking_metrics(recommended, relevant, settings.recommender.list_size)
@@ -213,9 +243,10 @@ def recommendation_lift(
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
     model_path: str | None = None,
+    store_path: str | None = None,
 ) -> DataFrame:
     """How much re-ranking raises the engagement and retention of the recommended courses."""
-    run = Run(spark, data_dir, settings, output_dir, model_path)
+    run = Run(spark, data_dir, settings, output_dir, model_path, store_path)
     candidates = materialise(_recommender(run).candidates())
     baseline = candidates.where(f"rank <= {settings.recommender.list_size}")
     summary = evaluation.lift(lists.rerank(candidates, settings.recommender), baseline)
@@ -266,11 +297,13 @@ def _with_retention(run: Run, courses: DataFrame, scored: DataFrame) -> DataFram
 
 def _recommender(run: Run) -> lists.Recommender:
     enrolments, settings = run.data.open(*COURSE_SOURCES)["student_info"], run.settings
-    store, scored, usage = run_together(
-        run.spark, lambda: run.store, lambda: run.predictions, lambda: run.usage
-    )
+
+    def score() -> tuple[EarlyClicks, DataFrame]:
+        return run.early_clicks(run.model.settings.features.cutoff_day), run.predictions
+
+    store, (early, scored) = run_together(run.spark, lambda: run.store, score)
     rated = quality.with_eligibility(_with_retention(run, store.metadata, scored), settings.quality)
-    students, offered, embeddings = materialise_all(
-        student_risk(scored, settings.risk), rated, store.embeddings()
+    students, offered, embeddings, usage = materialise_all(
+        student_risk(scored, settings.risk), rated, store.embeddings(), early.usage(store.metadata)
     )
     return lists.Recommender(students, offered, embeddings, usage, enrolments, settings)

@@ -14,8 +14,9 @@ from staycourse.catalogue.text import TextEncoder, configured_encoder
 from staycourse.dropout.inputs import feature_sources
 from staycourse.dropout.model import DropoutModel
 from staycourse.features.courses import COURSE_SOURCES, course_features
-from staycourse.functions.college import COURSE_ID
+from staycourse.functions.college import COURSE_ID, in_train_presentations
 from staycourse.operators.scaling import Scaling
+from staycourse.recommender.early_clicks import EarlyClicks
 from staycourse.recommender.profiles import course_usage
 from staycourse.session import materialise, run_together
 from staycourse.settings import DEFAULTS, Settings
@@ -46,6 +47,7 @@ class Run:
         self.model_path = model_path
         self.store_path = store_path
         self._own_encoder = encoder
+        self._early_clicks: dict[int, EarlyClicks] = {}
 
     def fingerprint(self, sources: Sequence[str], *parameters: object) -> str | None:
         """Identifies an output by its inputs; None in a new folder, where nothing can be reused."""
@@ -64,7 +66,17 @@ class Run:
     def inputs(self, model: DropoutModel | None = None, keep: Sequence[str] = ()) -> DataFrame:
         """The inputs of a model, or of a new one with this run's settings."""
         model = model or DropoutModel(self.settings)
-        return model.prepare(self.data.open(*feature_sources(model.settings.features)), keep)
+        features = model.settings.features
+        early = self._early_clicks.get(features.cutoff_day)
+        clicks = early.features() if early else None
+        return model.prepare(self.data.open(*feature_sources(features)), keep, clicks)
+
+    def early_clicks(self, cutoff_day: int) -> EarlyClicks:
+        """The summarised first weeks of the log, from which `inputs` are taken from now on."""
+        if cutoff_day not in self._early_clicks:
+            summarised = EarlyClicks(self.data["student_vle"], cutoff_day, self.settings)
+            self._early_clicks[cutoff_day] = summarised
+        return self._early_clicks[cutoff_day]
 
     @cached_property
     def model_fingerprint(self) -> str | None:
@@ -147,11 +159,35 @@ class Run:
 
     @cached_property
     def store(self) -> CourseStore:
-        """The caller's course store, or else a current one in the output folder."""
+        """The caller's course store, or else a current one in the output folder.
+
+        An outdated store is rebuilt, unless it is one that grows: that only gets the new courses.
+        """
         if self.store_path:
             return CourseStore.load(self.spark, self.store_path)
         path = self.workspace.path(STORE)
         if self.can_reuse(STORE, self.store_fingerprint):
             return CourseStore.load(self.spark, path)
+        exists = CourseStore.exists(self.spark, path)
+        if exists and CourseStore.load(self.spark, path).scaled_by is not None:
+            return self.extended_store()
         store = CourseStore().build(self.embedded(), self.course_scaling, self.settings.embedding)
         return store.save(path, self.store_fingerprint)
+
+    def extended_store(self) -> CourseStore:
+        """The output folder's store of the training presentations, with all other courses added."""
+        path, embedding = self.workspace.path(STORE), self.settings.embedding
+        presentations = tuple(sorted(self.settings.split.train_presentations))
+        encoder, courses = run_together(self.spark, lambda: self.encoder, lambda: self.courses)
+        if not CourseStore.exists(self.spark, path):
+            old = courses.where(in_train_presentations(self.settings.split))
+            scaling = fit_course_scaling(courses if old.isEmpty() else old, embedding)
+            embedded = embed_courses(old, encoder, scaling, embedding)
+            CourseStore().build(embedded, scaling, embedding, presentations).save(path)
+        saved = CourseStore.load(self.spark, path)
+        if (saved.scaled_by, saved.settings) != (presentations, embedding):
+            raise ValueError(
+                f"the store at {path} was not built from {', '.join(presentations)} with these"
+                " embedding settings, so it cannot be extended; use another output folder"
+            )
+        return CourseStore.extend(path, courses, encoder, self.store_fingerprint)

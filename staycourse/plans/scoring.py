@@ -7,14 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from staycourse.dropout import risk
-from staycourse.dropout.model import CLASS_NAMES
+from staycourse.dropout.model import CLASS_NAMES, DropoutModel
 from staycourse.features.enrolments import still_registered
+from staycourse.functions.college import presentation_split
+from staycourse.functions.numbers import TIE_SCALE, tie_key
+from staycourse.functions.sql import double
 from staycourse.operators import metrics
 from staycourse.operators.frames import ensure_rows
 from staycourse.plans.run import Run
 from staycourse.schemas import COURSE_KEY, ENROLMENT_KEY
+from staycourse.session import materialise
 from staycourse.settings import DEFAULTS, Settings
 
+TUNED_MODEL = "tuned_model"
 FAIRNESS_DIMENSIONS = ("code_presentation", "gender", "age_band", "imd_band", "disability")
 _LABEL_COUNTS = {"positives": "num_dropped", "negatives": "num_stayed"}
 
@@ -109,6 +114,44 @@ def binary_metrics_by_group(
     return risk.metrics_by_group(scored, dimensions)
 
 
+def tune_decision_threshold(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    model_path: str | None = None,
+) -> DataFrame:
+    """Save a copy of the model with the threshold of best F1 on the training presentations.
+
+    The copy is loaded again and measured on both sides of the split by time, at its own threshold
+    and at the configured one. Probabilities count to nine decimals.
+    """
+    run = Run(spark, data_dir, settings, output_dir, model_path)
+    path, split = run.workspace.path(TUNED_MODEL), f"{presentation_split(settings.split)} AS split"
+    inputs = materialise(run.inputs(run.model).selectExpr("*", split).where("split != 'unused'"))
+
+    def rounded(model: DropoutModel) -> DataFrame:
+        probability = f"{tie_key('probability')} / {double(TIE_SCALE)} AS probability"
+        return model.predict(inputs).selectExpr("split", "label", probability)
+
+    def measured(setting: str, threshold: float | None) -> DataFrame:
+        model = DropoutModel.load(spark, path, settings.override(model={"threshold": threshold}))
+        flag_from = double(model.settings.model.flag_from)
+        decided = rounded(model).selectExpr("*", f"int(probability >= {flag_from}) AS prediction")
+        counts = metrics.binary_metrics(decided, ["split"])
+        measures = counts.drop("split").columns
+        return ensure_rows(counts, "split", ["train", "test"], measures).selectExpr(
+            f"'{setting}' AS setting", "split", f"{flag_from} AS threshold", *measures
+        )
+
+    configured = settings.model.flag_from
+    best = metrics.best_threshold(rounded(run.model).where("split = 'train'"))
+    run.model.with_threshold(configured if best is None else best).save(spark, path)
+    summary = measured("tuned", None).unionByName(measured("configured", configured))
+    return run.workspace.report("threshold_tuning", summary)
+
+
 def threshold_sweep(
     spark: SparkSession,
     data_dir: str,

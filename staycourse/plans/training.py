@@ -176,5 +176,5 @@ def cross_validate_by_student(
 
 
 def _evaluate_by(scored: DataFrame, group: str, settings: Settings) -> DataFrame:
-    prediction = f"int(probability >= {double(settings.model.threshold)}) AS prediction"
+    prediction = f"int(probability >= {double(settings.model.flag_from)}) AS prediction"
     return metrics.evaluate(scored.selectExpr("*", prediction), [group])

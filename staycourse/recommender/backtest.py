@@ -1,7 +1,7 @@
 """The recommender as it could have run on the cut-off day of the held-out presentation.
 
 The training presentations count as ended, so everything about them is known. Of the held-out
-courses only the enrolments, the assessment plan and the activity up to the cut-off day are.
+courses only the assessment plan, and the enrolments and activity up to the cut-off day, are.
 Whatever depends on how a course turns out is therefore taken from the earlier runs of its module.
 """
 
@@ -20,12 +20,13 @@ from staycourse.features.courses import COURSE_SOURCES, course_features
 from staycourse.functions.college import in_test_presentations, in_train_presentations
 from staycourse.functions.sql import exprs, text
 from staycourse.operators.frames import union_all
+from staycourse.operators.lookup import Lookup
 from staycourse.recommender.cold_start import popular_lists
 from staycourse.recommender.evaluation import ranking_metrics, relevant_courses
 from staycourse.recommender.lists import Recommender
 from staycourse.recommender.profiles import course_usage
 from staycourse.recommender.quality import course_outcomes, with_eligibility, with_retention
-from staycourse.schemas import Tables
+from staycourse.schemas import ENROLMENT_KEY, Tables
 from staycourse.session import materialise, materialise_all, run_together
 from staycourse.settings import Settings
 
@@ -38,7 +39,7 @@ def recommender_without_hindsight(
 ) -> Recommender:
     """Offers the held-out courses to the students still registered in them on the cut-off day."""
     past, held_out = in_train_presentations(settings.split), in_test_presentations(settings.split)
-    known = _without_later_presentations(tables, settings)
+    known = _without_later_enrolments(tables, settings)
     enrolments = known["student_info"]
     scored, courses = run_together(
         enrolments.sparkSession,
@@ -78,14 +79,21 @@ def compare_strategies(recommender: Recommender, clicks: DataFrame) -> DataFrame
     )
 
 
-def _without_later_presentations(tables: Tables, settings: Settings) -> Tables:
-    split = settings.split
-    begun = f"{in_train_presentations(split)} OR {in_test_presentations(split)}"
+def _without_later_enrolments(tables: Tables, settings: Settings) -> Tables:
+    """The tables without later presentations, and without who joins after the cut-off day."""
+    held_out = in_test_presentations(settings.split)
+    begun = f"{in_train_presentations(settings.split)} OR {held_out}"
     names = [*COURSE_SOURCES, *(["vle"] if settings.features.activity_types else [])]
-    return {
+    known = {
         name: tables[name].where(begun if "code_presentation" in tables[name].columns else "true")
         for name in names
     }
+    joins_later = f"{held_out} AND date_registration > {settings.features.cutoff_day}"
+    late = known["student_registration"].where(joins_later).select(*ENROLMENT_KEY)
+    unknown = Lookup(late, *ENROLMENT_KEY)
+    for name in ("student_info", "student_vle"):
+        known[name] = unknown.join(known[name], "left_anti")
+    return known
 
 
 def _score_from_the_past(tables: Tables, settings: Settings) -> DataFrame:

@@ -20,9 +20,14 @@ _PER_STUDENT = "OVER (PARTITION BY id_student)"
 _LATEST_FIRST = ["code_presentation DESC", "last_day DESC", "code_module"]
 
 
-def course_usage(clicks: DataFrame, catalogue: DataFrame, settings: ProfileSettings) -> DataFrame:
-    """One row for each student and catalogue course with interactions: early rows with clicks."""
-    totals = exprs("count(*) AS interactions", "sum(sum_click) AS clicks", "max(date) AS last_day")
+def course_usage(
+    clicks: DataFrame, catalogue: DataFrame, settings: ProfileSettings, rows: str = "1"
+) -> DataFrame:
+    """One row for each student and catalogue course with interactions: early rows with clicks.
+
+    If the clicks are already summarised, `rows` says how many log rows each stands for.
+    """
+    totals = exprs(f"sum({rows}) interactions", "sum(sum_click) AS clicks", "max(date) AS last_day")
     return (
         clicks.where(f"date <= {settings.last_day} AND sum_click > 0")
         .groupBy(*ENROLMENT_KEY)

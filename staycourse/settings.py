@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, fields, is_dataclass, replace
-from types import NoneType
-from typing import Any, TypeVar
+from typing import Any, TypeVar, get_args, get_type_hints
 
 SCALING_METHODS = ("standard", "minmax", "none")
 
+_USUAL_THRESHOLD = 0.40
 _Section = TypeVar("_Section")
 
 
@@ -54,7 +54,10 @@ class SplitSettings:
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """How the dropout model is fitted. A smaller `c` penalises large weights more."""
+    """How the dropout model is fitted. A smaller `c` penalises large weights more.
+
+    Without a `threshold`, a saved model decides at its own and any other at 0.40.
+    """
 
     scaling: str = "standard"
     balancing: bool = True
@@ -64,13 +67,18 @@ class ModelSettings:
     c: float = 0.001
     solver: str = "newton"
     max_iterations: int = 1000
-    threshold: float = 0.40
+    threshold: float | None = None
 
     def __post_init__(self) -> None:
         _require_one_of("scaling", self.scaling, *SCALING_METHODS)
         _require_one_of("solver", self.solver, "newton", "lbfgs")
         _require_positive(self, "neighbours", "c", "max_iterations")
 
+    @property
+    def flag_from(self) -> float:
+        """The probability from which an enrolment is flagged."""
+        return _USUAL_THRESHOLD if self.threshold is None else self.threshold
+
 
 @dataclass(frozen=True)
 class EmbeddingSettings:
@@ -215,22 +223,26 @@ class Settings:
 
 
 def _override(section: _Section, changes: Mapping[str, Any]) -> _Section:
-    kinds = {field.name: type(field.default) for field in fields(section)}
+    hints = get_type_hints(type(section))
+    kinds = {
+        field.name: get_args(hints[field.name]) if field.default is None else (type(field.default),)
+        for field in fields(section)
+    }
     values = {}
     for name, value in changes.items():
         if name not in kinds:
             raise ValueError(f"{type(section).__name__} has no setting {name}")
-        if is_dataclass(kinds[name]) and isinstance(value, Mapping):
+        if is_dataclass(kinds[name][0]) and isinstance(value, Mapping):
             value = _override(getattr(section, name), value)
         values[name] = _as_kind(name, value, kinds[name])
     return replace(section, **values)
 
 
-def _as_kind(name: str, value: Any, kind: type) -> Any:
-    """The value in the type of the setting's default; a default of None stands for text."""
-    if (kind, type(value)) in ((tuple, list), (float, int)):
-        return kind(value)
-    if type(value) is kind or (kind, type(value)) == (NoneType, str):
+def _as_kind(name: str, value: Any, kinds: tuple[type, ...]) -> Any:
+    """The value in one of the types that the setting can have."""
+    if (kinds[0], type(value)) in ((tuple, list), (float, int)):
+        return kinds[0](value)
+    if type(value) in kinds:
         return value
     raise ValueError(f"{value!r} is of the wrong type for {name}")
 

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from staycourse.functions.csv_fields import marker_to_null
 from staycourse.functions.sql import quoted
-from staycourse.schemas import INPUT_TABLES
+from staycourse.schemas import INPUT_TABLES, SOURCE_TABLES
 from staycourse.session import run_together, shuffle_partitions
+from staycourse.sources.commits import CommitFolder
 from staycourse.sources.files import FileSystem
-from staycourse.sources.tables import StoredTable
+from staycourse.sources.tables import CSV_OPTIONS, StoredTable
 
 _CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
 
@@ -29,12 +30,14 @@ class Dataset(Mapping[str, DataFrame]):
 
     A table is `name.parquet`, a Parquet folder `name` such as the ingestion job writes, or headed
     CSV such as `student_info.csv` or `studentInfo.csv`. Declared columns must be there and get
-    their declared types and order; further columns pass through after them.
+    their declared types and order; further columns pass through after them. With `line_breaks`,
+    quoted CSV fields may span lines, at the price that each file is read by one task.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, line_breaks: bool = False) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._line_breaks = line_breaks
         self._files = FileSystem(spark, self.folder)
         self._opened: dict[str, DataFrame] = {}
 
@@ -89,9 +92,23 @@ class Dataset(Mapping[str, DataFrame]):
         digest = "concat_ws(':', count(*), bit_xor(xxhash64(path, length, modificationTime)))"
         return files.coalesce(shuffle_partitions(self.spark)).selectExpr(digest).first()[0]
 
+    def export_csv(self, path: str) -> CsvDataset:
+        """Write the seven source tables as headed CSV, in a new commit at a path, and open that."""
+
+        def write_table(folder: str, name: str) -> None:
+            self[name].write.options(**CSV_OPTIONS).csv(f"{folder}/{csv_stems(name)[1]}.csv")
+
+        def write(folder: str) -> None:
+            run_together(self.spark, *(partial(write_table, folder, name) for name in SOURCE_TABLES))
+
+        written = CommitFolder(self.spark, path).commit(write, full=True)
+        return CsvDataset(self.spark, written.path, line_breaks=True)
+
+    def _entries(self, name: str) -> list[str]:
+        return [f"{name}.parquet", name, *(f"{stem}.csv" for stem in csv_stems(name))]
+
     def _find(self, name: str) -> str | None:
-        entries = [f"{name}.parquet", name, *(f"{stem}.csv" for stem in csv_stems(name))]
-        paths = (f"{self.folder}/{entry}" for entry in entries)
+        paths = (f"{self.folder}/{entry}" for entry in self._entries(name))
         return next(filter(self._files.exists, paths), None)
 
     def _read(self, path: str) -> DataFrame:
@@ -100,10 +117,17 @@ class Dataset(Mapping[str, DataFrame]):
         if not path.endswith(".csv"):
             stored = StoredTable(self.spark, path)
             return stored.read() if stored.exists() else self.spark.read.parquet(path)
-        raw = self.spark.read.csv(path, **_CSV_OPTIONS)
+        raw = self.spark.read.csv(path, multiLine=self._line_breaks, **_CSV_OPTIONS)
         return raw.selectExpr(*(f"{marker_to_null(c)} AS {c}" for c in map(quoted, raw.columns)))
 
 
+class CsvDataset(Dataset):
+    """Only the headed CSV files of a folder."""
+
+    def _entries(self, name: str) -> list[str]:
+        return [f"{stem}.csv" for stem in csv_stems(name)]
+
+
 def _conform(table: DataFrame, name: str) -> DataFrame:
     declared, actual = INPUT_TABLES[name], dict(table.dtypes)
     missing = [column for column in declared.names if column not in actual]

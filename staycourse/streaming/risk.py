@@ -11,7 +11,6 @@ from staycourse.dropout.model import DropoutModel
 from staycourse.features.clicks import CLICK_FEATURES
 from staycourse.functions.college import risk_band
 from staycourse.operators.frames import local_frame
-from staycourse.operators.lookup import Lookup
 from staycourse.schemas import ENROLMENT_KEY, Tables
 from staycourse.session import materialise
 from staycourse.sources.tables import KeyedTable
@@ -35,12 +34,13 @@ def maintain_risk_scores(
         folder,
         features=settings.features,
         weights=model.linear,
-        threshold=settings.model.threshold,
+        threshold=settings.model.flag_from,
         bands=settings.risk,
     )
     model.learn_categories(tables["student_info"])
     silent = ChainMap({"student_vle": local_frame(spark, [], clicks.schema)}, tables)
-    enrolments = materialise(feature_table(silent, settings.features))
+    enrolments = KeyedTable(spark, f"{folder}/enrolments", ENROLMENT_KEY)
+    enrolments.replace(feature_table(silent, settings.features))
 
     def scores(features: DataFrame) -> DataFrame:
         return model.predict(model.encode(features, keep=["total_clicks"])).selectExpr(
@@ -52,11 +52,11 @@ def maintain_risk_scores(
         )
 
     def rescore(changed: DataFrame, number: int) -> None:
-        changes = Lookup(materialise(changed), *ENROLMENT_KEY)
-        features = changes.join(enrolments.drop(*CLICK_FEATURES))
-        table.upsert(scores(features), number + 1)
+        changed = materialise(changed)
+        others = enrolments.matching(changed.select(*ENROLMENT_KEY)).drop(*CLICK_FEATURES)
+        table.upsert(scores(others.join(changed, ENROLMENT_KEY)), number + 1)
 
-    initial = scores(enrolments)
+    initial = scores(enrolments.read())
     table = KeyedTable(spark, f"{folder}/table", ENROLMENT_KEY, initial.schema)
     if not table.exists():
         table.upsert(initial, 0)

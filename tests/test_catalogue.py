@@ -10,8 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from staycourse.catalogue.sparse import sparse_embeddings
 from staycourse.catalogue.store import CourseStore
-from staycourse.plans import embeddings, search, search_sql
+from staycourse.plans import embeddings, embeddings_sql, recommendations, search, search_sql
 from staycourse.plans.run import STORE, Run
 from staycourse.schemas import COURSE_KEY
 from staycourse.settings import DEFAULTS
@@ -88,6 +89,25 @@ def test_new_courses_are_scaled_like_the_old_and_numbered_after_them(spark, awkw
     assert set(tmp_path.rglob("*")) == files
 
 
+def test_searching_and_recommending_leave_an_extended_store_as_it_is(spark, tmp_path):
+    tables, options = colleges.awkward(), {"output_dir": str(tmp_path / "out")}
+    known = [course for course in tables["courses"] if course[1] != "2015B"]
+    folder = colleges.write(tmp_path / "data", tables | {"courses": known})
+    first = by_key(embeddings.extend_course_store(spark, folder, **options), ["course_id"])
+    recommendations.recommend_courses(spark, folder, **options)
+    pq.write_table(colleges.arrow_table("courses", tables["courses"]), f"{folder}/courses.parquet")
+    searched = {row.query_id for row in search.similar_courses(spark, folder, **options).collect()}
+    last = by_key(embeddings.extend_course_store(spark, folder, **options), ["course_id"])
+    assert {course_id: last[course_id] for course_id in first} == first
+    assert searched == last.keys() > first.keys()
+
+
+def test_a_store_that_was_scaled_by_all_courses_is_not_extended(spark, tiny_dir, tmp_path):
+    embeddings.build_course_store(spark, tiny_dir, output_dir=str(tmp_path))
+    with pytest.raises(ValueError, match="cannot be extended"):
+        embeddings.extend_course_store(spark, tiny_dir, output_dir=str(tmp_path))
+
+
 def test_a_store_without_old_courses_is_scaled_by_all(spark, awkward_dir):
     settings = DEFAULTS.override(split={"train_presentations": ["1999B"]})
     grown = embeddings.extend_course_store(spark, awkward_dir, settings=settings)
@@ -150,7 +170,7 @@ def test_encoders_without_weights_give_distinct_unit_vectors(spark, tmp_path, en
     np.testing.assert_allclose(vectors @ vectors.T, np.eye(2), atol=1e-12)
 
 
-def test_a_users_model_gets_whole_texts_in_batches_of_the_set_size(spark, large_dir):
+def test_a_users_model_gets_whole_texts_in_batches_of_the_set_size(spark, large_dir, caplog):
     def load_model():
         return lambda texts: np.array([[len(text), len(texts)] for text in texts])
 
@@ -160,6 +180,13 @@ def test_a_users_model_gets_whole_texts_in_batches_of_the_set_size(spark, large_
     ).collect()
     assert all(row.text_vector[0] == len(row.description) for row in rows)
     assert max(row.text_vector[1] for row in rows) == 4
+    assert "a text vector has 2 values instead of 384" in caplog.text
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_token_vectors_of_any_size_can_stand_in_for_a_pretrained_model(spark, awkward_dir):
+    expected = run_sql(awkward_dir, embeddings_sql.TEXT_VECTORS)
+    assert_same_rows(embeddings.pretrained_text_vectors(spark, awkward_dir), expected)
 
 
 def test_a_replaced_encoder_of_another_width_only_warns(spark, tiny_dir, caplog):
@@ -169,3 +196,47 @@ def test_a_replaced_encoder_of_another_width_only_warns(spark, tiny_dir, caplog)
     rows = embeddings.course_embeddings(spark, tiny_dir, encoder=encoder).collect()
     assert {len(row.embedding) for row in rows} == {12}
     assert "an embedding has 12 values instead of 394" in caplog.text
+
+
+@pytest.mark.parametrize(("encoder", "width"), [("token_vectors", 768), ("onehot", 4)])
+def test_statistics_cover_every_value_whatever_the_encoders_width(spark, tmp_path, encoder, width):
+    weights = [("course", [0.0] * 767 + [-1.0]), ("aaa", [1.0] * 768)]
+    folder = colleges.write(tmp_path, colleges.worked_example() | {"token_vectors": weights})
+    options = {"settings": DEFAULTS.override(embedding={"encoder": encoder})}
+    rows = embeddings.course_embeddings(spark, folder, **options).collect()
+    cells = np.array([row.embedding for row in rows])
+    blocks = {"all": cells, "text": cells[:, :width], "numeric": cells[:, width:]}
+    assert {row[0]: row[1:] for row in embeddings.embedding_stats(spark, folder, **options).collect()} == {
+        name: pytest.approx((*block.shape, block.min(), block.max(), block.mean(), block.std()))
+        for name, block in blocks.items()
+    }
+
+
+def test_csv_files_alone_give_exact_tfidf_embeddings(spark, awkward_dir, tmp_path):
+    result = embeddings.embed_courses_from_csv(spark, awkward_dir, output_dir=str(tmp_path))
+    terms = by_key(run_sql(awkward_dir, embeddings_sql.TFIDF_VECTORS), [*COURSE_KEY, "term"])
+    dense = by_key(run_sql(awkward_dir, embeddings_sql.COURSE_EMBEDDINGS), COURSE_KEY)
+    places, found = sorted({key[-1] for key in terms}), by_key(result, COURSE_KEY)
+    assert found.keys() == dense.keys()
+    for course, row in found.items():
+        own = {places.index(key[-1]): t["weight"] for key, t in terms.items() if key[:2] == course}
+        own |= dict(enumerate(dense[course]["embedding"][-10:], len(places)))
+        assert (row["vector_size"], row["positions"]) == (len(places) + 10, list(own))
+        assert row["entries"] == pytest.approx(list(own.values()))
+        assert row["description"] == dense[course]["description"]
+    assert len(Workspace(spark, tmp_path).read_report("table_sizes")) == 7
+
+
+def test_an_encoder_whose_weights_are_missing_names_the_others(spark, empty_dir):
+    assert embeddings.embed_courses_from_csv(spark, empty_dir).isEmpty()
+    with pytest.raises(FileNotFoundError, match="pretrained.*tfidf"):
+        embeddings.embed_courses_from_csv(spark, empty_dir, settings=DEFAULTS)
+
+
+def test_sparse_onehot_embeddings_take_any_number_of_modules(spark):
+    settings = DEFAULTS.override(embedding={"encoder": "onehot"}).embedding
+    key = ["format_string('M%06d', id) AS code_module", "'2013J' AS code_presentation"]
+    courses = spark.range(70_000).selectExpr(*key, *(f"id AS {n}" for n in settings.statistics))
+    [last] = sparse_embeddings(courses, {}, settings).where("code_module = 'M069999'").collect()
+    assert (last.vector_size, last.positions) == (70_011, list(range(69_999, 70_011)))
+    assert last.entries == pytest.approx([0.5**0.5] * 2 + [1.0] * 10)

@@ -6,11 +6,16 @@ import re
 
 import pytest
 
+from staycourse.features.assessments import assessment_features
+from staycourse.features.clicks import with_activity_types
 from staycourse.features.courses import course_features
-from staycourse.plans import courses, enrolments, recommendations, scoring, search
+from staycourse.operators.encoding import CategoryEncoder
+from staycourse.plans import courses, enrolments, ingestion, recommendations, scoring, search
+from staycourse.schemas import ENROLMENT_KEY
 from staycourse.session import conf_defaults
 from staycourse.settings import DEFAULTS
 from staycourse.sources.dataset import Dataset
+from tests.event_log import recording
 
 # The JVM never compiles a longer method, and interprets it many times more slowly.
 MAX_COMPILED_METHOD_BYTES = 8000
@@ -62,5 +67,68 @@ def test_features_and_scoring_stay_in_compiled_jvm_code(spark, tiny_dir, plan_of
         recommendations.cold_start_demographic,
     ],
 )
-def test_large_tables_are_never_broadcast_crossed_or_gathered(spark, tiny_dir, plan_of, job):
-    assert not re.search("Broadcast|Cartesian|SinglePartition", plan_of(job(spark, tiny_dir)))
+def test_large_tables_are_never_broadcast_crossed_or_gathered(
+    spark, tiny_dir, plan_of, tmp_path, job
+):
+    with recording(spark, tmp_path) as executed:
+        result = job(spark, tiny_dir)
+    assert not re.search("Broadcast|Cartesian|SinglePartition", plan_of(result))
+    assert executed.count("BroadcastExchange") == executed.count("CartesianProduct") == 0
+    for node in executed.nodes():
+        if node["simpleString"].startswith("Exchange SinglePartition"):
+            [source] = node["children"]
+            [source] = source["children"] if "Codegen" in source["nodeName"] else [source]
+            assert re.search("partial_|LocalLimit", source["simpleString"])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        recommendations.recommend_courses,
+        recommendations.evaluate_recommender,
+        recommendations.retrain_and_recommend,
+    ],
+)
+def test_recommending_scans_the_click_log_twice(spark, tiny_dir, tmp_path, job):
+    with recording(spark, tmp_path) as executed:
+        job(spark, tiny_dir).collect()
+    assert executed.count("FileScan", "student_vle.parquet") == 2
+
+
+def test_ingestion_parses_each_data_line_once(spark, tiny_dir, tmp_path):
+    with recording(spark, tmp_path) as executed:
+        ingestion.ingest_csv_dataset(spark, tiny_dir).collect()
+    assert executed.count("FileScan", "csv_lines.parquet", "Not(EqualTo(line_no,1))") == 1
+
+
+def test_a_hot_assessment_site_and_category_are_split_among_tasks(spark, tmp_path, subtests):
+    key = ["'AAA' AS code_module", "'2013J' AS code_presentation", "xxhash64(id) AS id_student"]
+    hot = "if(id % 3 = 0, 0, id % 900)"
+    facts = spark.range(60_000).selectExpr(
+        *key,
+        *(f"{hot} AS id_assessment", f"{hot} AS id_site", f"string({hot}) AS region"),
+        *("1 AS date_submitted", "50D AS score", "1 AS sum_click"),
+    )
+    listed = spark.range(900).selectExpr(
+        *key[:2], "id AS id_assessment", "id AS id_site", "9 AS date", "'quiz' AS activity_type"
+    )
+    sizes = {
+        "spark.staycourse.broadcastBytes": "-1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with conf_defaults(spark, sizes):
+        clicks = facts.selectExpr("*", "1 AS date")
+        results = {
+            "id_assessment": assessment_features(facts.drop(*ENROLMENT_KEY[:2]), listed, 28, False),
+            "id_site": with_activity_types(facts.select(*ENROLMENT_KEY), clicks, listed, 28),
+            "region": CategoryEncoder.fit(facts, ["region"]).transform(facts, {"region": "code"}),
+        }
+        for column, result in results.items():
+            with recording(spark, tmp_path) as executed:
+                result.write.format("noop").mode("append").save()
+            with subtests.test(column=column):
+                assert executed.count("Join(skew=true)", column) == 1

@@ -5,16 +5,22 @@ from __future__ import annotations
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from staycourse.catalogue.store import CourseStore
 from staycourse.catalogue.text import configured_encoder
-from staycourse.operators.frames import local_frame
+from staycourse.functions.college import COURSE_ID
+from staycourse.operators.frames import local_frame, union_all
 from staycourse.plans import recommendations, recommendations_sql, scoring, training
+from staycourse.plans.embeddings import extend_course_store
 from staycourse.plans.run import MODEL, PREDICTIONS, STORE
 from staycourse.recommender.backtest import recommender_without_hindsight
 from staycourse.recommender.cold_start import random_lists
 from staycourse.recommender.lists import rerank
+from staycourse.schemas import COURSE_KEY, ENROLMENT_KEY
 from staycourse.settings import DEFAULTS
 from staycourse.sources.dataset import Dataset
 from tests import colleges
@@ -126,6 +132,32 @@ def test_retraining_recommends_by_the_new_model_and_a_restart_reuses_it(spark, t
     assert_same_rows(first.drop("probability"), expected)
 
 
+def test_a_saved_store_without_added_courses_gives_the_usual_lists(spark, awkward_dir):
+    all_old = DEFAULTS.override(split={"train_presentations": ["2013B", "2013J", "2014B", "2014J", "2015B"]})
+    lists = recommendations.recommend_from_saved_store(spark, awkward_dir, settings=all_old)
+    expected = run_sql(awkward_dir, recommendations_sql.RECOMMENDATIONS)
+    assert_same_rows(lists.where("NOT is_new").drop("is_new"), expected)
+
+
+def test_an_extended_store_serves_by_its_own_vectors_and_stays_unchanged(spark, tiny_dir, tmp_path):
+    grown = by_key(extend_course_store(spark, tiny_dir, output_dir=str(tmp_path)), ["course_id"])
+    files, path = set(tmp_path.rglob("*")), str(tmp_path / STORE)
+    lists = recommendations.recommend_from_saved_store(spark, tiny_dir, store_path=path).collect()
+    assert set(tmp_path.rglob("*")) == files
+    assert all(row.is_new == grown[row.course_id]["is_new"] for row in lists)
+    vectors, profiles = dict(CourseStore.load(spark, path).embeddings().collect()), Counter()
+    early = Dataset(spark, tiny_dir)["student_vle"].where("date <= 21 AND sum_click > 0")
+    for student, course, clicks in early.selectExpr("id_student", COURSE_ID, "sum_click").collect():
+        profiles[student] += clicks * np.array(vectors.get(course, [0.0] * 394))
+    by_similarity = [row for row in lists if (row.risk_band, row.source) == ("low", "profile")]
+    assert {row.is_new for row in by_similarity} == {False, True}
+    for row in by_similarity:
+        profile = profiles[row.id_student] / np.linalg.norm(profiles[row.id_student])
+        assert row.final_score == pytest.approx(profile @ grown[row.course_id]["unit_vector"])
+    with pytest.raises(FileNotFoundError, match="no course store"):
+        recommendations.recommend_from_saved_store(spark, tiny_dir, store_path=f"{path}-missing")
+
+
 def test_the_backtest_recommends_the_same_whatever_happens_later(spark, awkward_dir):
     tables = dict(Dataset(spark, awkward_dir))
     ended = "code_presentation < '2014J'"
@@ -144,6 +176,14 @@ def test_the_backtest_recommends_the_same_whatever_happens_later(spark, awkward_
             " AS date_unregistration",
         ),
     }
+    held_out = tables["student_info"].join(tables["courses"], COURSE_KEY, "left_semi")
+    joiner = held_out.where("code_presentation = '2014J'").orderBy(*ENROLMENT_KEY).limit(1)
+    joiner = joiner.withColumn("id_student", F.lit(10**12))
+    joins_on_day_29 = {
+        "student_info": joiner,
+        "student_registration": joiner.selectExpr(*ENROLMENT_KEY, "29 AS date_registration"),
+    }
+    tables |= {name: union_all([tables[name], rows]) for name, rows in joins_on_day_29.items()}
     encoder = configured_encoder(tables, DEFAULTS.embedding)
     with_future, without = (
         recommender_without_hindsight(known, encoder, DEFAULTS).recommend().toArrow()
