@@ -8,15 +8,15 @@ Equal windows have equal anchors, and a window whose anchor occurs once cannot b
    automaton is broadcast, and settles the commonest repeats where they lie.
 2. The other passages meet in shards named by the first occurrence of their anchor. Each shard's
    automaton is built in the task that receives it, as the passages stream by in corpus order.
-3. An anchor too crowded for one shard is first reduced within each batch, and what is left of it is
-   spread by the hash of the whole window.
+3. An anchor too crowded for one shard is salted over several. The windows that are new in theirs
+   then meet once more, in shards named by the hash of the whole window.
 
 Hashes only route. The automata compare the words themselves, so collisions change no result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
@@ -33,22 +33,23 @@ from staycourse.functions.sql import exprs, text
 from staycourse.llm.automaton import SuffixAutomaton
 from staycourse.llm.corpus import document_texts, small_batches
 from staycourse.llm.spans import NO_SPANS, covered, merge_spans, outside
-from staycourse.session import broadcast_object, materialise, spread
+from staycourse.session import broadcast_object, materialise
 
 WORD = r"[^\x20\x09-\x0D]+"
 _WORD_AND_SPACE = text(rf"{WORD}[\x20\x09-\x0D]*")
 
 _BATCH_BYTES = 1 << 20
 _BATCH_ROWS = 2048
-_SHARD_WINDOWS = 512
-_CROWD = 32
+_SHARD_ANCHORS = 256
+_SHARD_OCCURRENCES = 256
 _MAX_BROADCAST_DOCUMENTS = 1024
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 _RANGE = [("doc_id", pa.int64()), ("start", pa.int32()), ("stop", pa.int32())]
-_SPANS = pa.schema(_RANGE)
 _ANCHORS = pa.schema([("anchor", pa.int64()), *_RANGE])
-_PASSAGES = pa.schema([("shard", pa.int64()), *_RANGE, ("words", pa.binary())])
+_PASSAGES = pa.schema(
+    [("shard", pa.int64()), ("salted", pa.bool_()), *_RANGE, ("words", pa.binary())]
+)
 
 
 def remove_repeated_passages(
@@ -60,9 +61,9 @@ def remove_repeated_passages(
     by ASCII white space, and windows are judged on the input. `broadcast_bytes` bounds the text of
     the broadcast shard, whose automaton takes about a hundred times as much; it changes no result.
 
-    Returns `doc_id`, the remaining `text` (each kept word with the white space after it), `n_words`,
-    `n_removed` and the removed `spans` of word positions. A text without repeats is unchanged, and
-    a null text becomes empty. Odd rows are read as `corpus` describes.
+    Returns `doc_id`, the remaining `text` (each kept word with the white space after it),
+    `n_words`, `n_removed` and the removed `spans` of word positions. A text without repeats is
+    unchanged, and a null text becomes empty. Odd rows are read as `corpus` describes.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
@@ -92,14 +93,19 @@ def _repeats(texts: DataFrame, window: int, broadcast_bytes: int) -> DataFrame:
         .selectExpr("doc_id", "binary(text) AS text", "routes")
         .mapInArrow(partial(_dispatch, reference, window), from_arrow_schema(_PASSAGES))
     )
-    shards = spread(passages, "shard").sortWithinPartitions("shard", "doc_id", "start")
-    return shards.mapInArrow(partial(_match_shards, window), from_arrow_schema(_SPANS))
+    return _judged(_judged(passages, window), window)
+
+
+def _judged(passages: DataFrame, window: int) -> DataFrame:
+    shards = passages.repartition("shard").sortWithinPartitions("shard", "doc_id", "start")
+    return shards.mapInArrow(partial(_match_shards, window), passages.schema)
 
 
 def _routes(texts: DataFrame, window: int) -> DataFrame:
     """For each document, the ranges of window starts whose anchor recurs, each with its `shard`.
 
-    The shard is null if the anchor is crowded. `owners` are the documents that had them first.
+    `owners` are the documents that had those anchors first. The number of salts is a power of two,
+    so that neighbouring anchors of about equal frequency keep a passage in one piece.
     """
     anchors = texts.selectExpr("doc_id", "binary(text) AS text").mapInArrow(
         partial(_anchors, window), from_arrow_schema(_ANCHORS)
@@ -108,13 +114,13 @@ def _routes(texts: DataFrame, window: int) -> DataFrame:
         *exprs(
             "count(*) AS occurrences",
             "min(doc_id) AS owner",
-            f"min_by(start DIV {_SHARD_WINDOWS}, doc_id) AS part",
+            f"min_by(start DIV {_SHARD_ANCHORS}, doc_id) AS part",
         )
     )
-    shared = counted.where("occurrences > 1").selectExpr(
-        "anchor", "owner", f"IF(occurrences <= {_CROWD}, xxhash64(owner, part), NULL) AS shard"
-    )
-    routes = "sort_array(collect_list(struct(start, stop, shard))) AS routes"
+    salts = f"greatest(1, bigint(pow(2, ceil(log2(occurrences / {_SHARD_OCCURRENCES}))))) AS salts"
+    shared = counted.where("occurrences > 1").selectExpr("anchor", "owner", "part", salts)
+    shard = "xxhash64(owner, part, salts, pmod(xxhash64(doc_id), salts)) AS shard"
+    routes = f"sort_array(collect_list(struct(start, stop, {shard}, salts > 1 AS salted))) routes"
     recurring = anchors.join(materialise(shared), "anchor")
     return recurring.groupBy("doc_id").agg(*exprs(routes, "collect_set(owner) AS owners"))
 
@@ -172,63 +178,59 @@ def _dispatch(
     reference: Broadcast, window: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The passages that a shard must judge, and without `words` those already known to repeat."""
-    for batch in small_batches(batches, _BATCH_BYTES):
-        crowd, rows = SuffixAutomaton(), []
-        for doc_id, content, routes in _routed_documents(batch.sort_by("doc_id")):
+
+    def passages(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for doc_id, content, routes in _routed_documents(batch):
             words = content.split()
-            for start, stop, shard in routes:
+            for start, stop, address in routes:
                 passage = words[start : stop + window - 1]
                 repeated = reference.value.repeats(passage, doc_id, start, window)
-                if shard is None and not all(repeated):
-                    known = crowd.add(passage, doc_id, start)[window - 1 :]
-                    repeated = [r or n >= window for r, n in zip(repeated, known, strict=True)]
                 for settled, first, end in _stretches(repeated, start, window):
                     if settled:
-                        rows.append((doc_id, doc_id, first, end, None))
+                        yield _repeat(doc_id, first, end)
                     else:
-                        rows.extend(_addressed(words, doc_id, first, end, shard, window))
-        yield from _as_batches(rows, _PASSAGES)
+                        yield *address, doc_id, first, end, b" ".join(words[first:end])
+
+    return _as_batches(row for batch in batches for row in passages(batch))
 
 
 def _routed_documents(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes, list[list]]]:
     """Each document with its routes, of which neighbours to the same shard are joined."""
     for doc_id, content, listed in zip(*batch.columns, strict=True):
         routes: list[list] = []
-        for start, stop, shard in zip(*(c.to_pylist() for c in listed.values.flatten()), strict=True):
-            if routes and routes[-1][1] == start and routes[-1][2] == shard:
+        for start, stop, *address in _rows(listed.values.flatten()):
+            if routes and routes[-1][1] == start and routes[-1][2] == address:
                 routes[-1][1] = stop
             else:
-                routes.append([start, stop, shard])
+                routes.append([start, stop, address])
         yield doc_id.as_py(), content.as_py(), routes
 
 
-def _addressed(
-    words: Sequence[bytes], doc_id: int, first: int, end: int, shard: int | None, window: int
-) -> Iterator[tuple]:
-    if shard is not None:
-        yield shard, doc_id, first, end, b" ".join(words[first:end])
-        return
-    for start in range(first, end - window + 1):
-        content = b" ".join(words[start : start + window])
-        yield xxh3_64_intdigest(content) >> 1, doc_id, start, start + window, content
-
-
 def _match_shards(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns), strict=True))
-    shards = (_match_shard(passages, window) for _, passages in groupby(rows, itemgetter(0)))
-    return _as_batches((span for spans in shards for span in spans), _SPANS)
+    shards = groupby((row for batch in batches for row in _rows(batch.columns)), itemgetter(0))
+    return _as_batches(row for _, passages in shards for row in _match_shard(passages, window))
 
 
-def _match_shard(passages: Iterable[tuple], window: int) -> Iterator[tuple[int, int, int]]:
+def _match_shard(passages: Iterable[tuple], window: int) -> Iterator[tuple]:
+    """The repeats within one shard and, if it is salted, each window that is new in it."""
     automaton = SuffixAutomaton()
-    for _, doc_id, start, stop, words in passages:
-        if words is None:
-            yield doc_id, start, stop
+    for _, salted, doc_id, start, stop, content in passages:
+        if content is None:
+            yield _repeat(doc_id, start, stop)
             continue
-        known = automaton.add(words.split(), doc_id, start)[window - 1 :]
+        words = content.split()
+        known = automaton.add(words, doc_id, start)[window - 1 :]
         for repeated, first, end in _stretches([n >= window for n in known], start, window):
             if repeated:
-                yield doc_id, first, end
+                yield _repeat(doc_id, first, end)
+            elif salted:
+                for place in range(first, end - window + 1):
+                    new = b" ".join(words[place - start : place - start + window])
+                    yield xxh3_64_intdigest(new) >> 1, False, doc_id, place, place + window, new
+
+
+def _repeat(doc_id: int, start: int, stop: int) -> tuple:
+    return doc_id, False, doc_id, start, stop, None
 
 
 def _stretches(flags: Iterable[bool], start: int, window: int) -> Iterator[tuple[bool, int, int]]:
@@ -239,6 +241,10 @@ def _stretches(flags: Iterable[bool], start: int, window: int) -> Iterator[tuple
         start += count
 
 
-def _as_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for chunk in batched(rows, _BATCH_ROWS):
-        yield pa.record_batch(list(zip(*chunk, strict=True)), schema=schema)
+def _rows(columns: Iterable[pa.Array]) -> Iterator[tuple]:
+    return zip(*(column.to_pylist() for column in columns), strict=True)
+
+
+def _as_batches(passages: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+    for rows in batched(passages, _BATCH_ROWS):
+        yield pa.record_batch(list(zip(*rows, strict=True)), schema=_PASSAGES)
