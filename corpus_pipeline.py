@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes a session, the documents that the stage before kept, and the data folder. In every
-stage a row without a `doc_id` is left out, rows that share one count once, and a null text counts as
-empty. All stages but the last return the columns that they were given.
+stage a row without a `doc_id` is left out, rows that share one count once, and a null text counts
+as empty. All stages but the last return the columns that they were given.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staycourse.functions.sql import quoted
 from staycourse.llm.corpus import document_texts, one_row_per_id, read_table
 from staycourse.llm.decontamination import flag_contamination
 from staycourse.llm.line_windows import cut_lines, repeated_line_spans
@@ -79,4 +80,4 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     ids = Lookup(materialise(rejected.select("doc_id")), "doc_id")
-    return ids.join(one_row_per_id(docs), "left_anti").to(docs.schema)
+    return ids.join(one_row_per_id(docs), "left_anti").select(*map(quoted, docs.columns))
