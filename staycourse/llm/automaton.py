@@ -40,7 +40,9 @@ class SuffixAutomaton:
             known.append(lengths[links[last]])
         return known
 
-    def repeats(self, words: Sequence[Hashable], doc_id: int, start: int, window: int) -> list[bool]:
+    def repeats(
+        self, words: Sequence[Hashable], doc_id: int, start: int, window: int
+    ) -> list[bool]:
         """For each window of a passage, whether the reference holds it at an earlier place."""
         edges, links, lengths = self._edges, self._links, self._lengths
         state, matched, earlier = 0, 0, []

@@ -14,8 +14,8 @@ def optimal_configurations(
     """Ways to fill a bin, as the number of items of each size, with the bins to fill each way.
 
     The linear programme for the fewest bins is solved by column generation (Gilmore and Gomory,
-    Operations Research 9, 1961). It uses no more configurations than there are sizes. Their bins are
-    rounded down, which leaves less than one bin of items over for each.
+    Operations Research 9, 1961). It uses no more configurations than there are sizes. Their bins
+    are rounded down, which leaves less than one bin of items over for each.
     """
     basis = np.diag(capacity // sizes).astype(float)
     inverse, pool = np.linalg.inv(basis), basis.copy()

@@ -16,6 +16,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
 from staycourse.functions.sql import double, exprs
@@ -30,6 +31,14 @@ _SKETCH, _SHARED_BY_COPIES = 8, 3
 _MIN_DOCUMENTS, _MIN_ODDS = 3, 30
 _ORDINARY_CANDIDATES = 100_000
 _BATCH_BYTES = 1 << 20
+_DESCRIBED = pa.schema(
+    [
+        ("doc_id", pa.int64()),
+        ("toxic", pa.int32()),
+        ("words", pa.list_(pa.binary())),
+        ("sketch", pa.list_(pa.int64())),
+    ]
+)
 
 # A run of zeros always compresses. Without it zstandard would store a short window as it is.
 _FILLER = bytes(24)
@@ -51,15 +60,16 @@ class DictionaryPair:
     def train(cls, sample: DataFrame, words: int = 6000) -> DictionaryPair:
         """Train on `doc_id`, `text` and `toxic`, taking at most `words` words from each class.
 
-        The toxic text gives the words whose stems are far commoner there. The ordinary text gives its
-        commonest words that resemble those. They also prime the toxic dictionary, so that a harmless
-        window costs the same under both.
+        The toxic text gives the words whose stems are far commoner there. The ordinary text gives
+        its commonest words that resemble those. They also prime the toxic dictionary, so that a
+        harmless window costs the same under both.
         """
         counts = materialise(_word_counts(sample))
         marked = materialise(_with_toxic_stems(counts))
         toxic = _commonest(marked, "toxic", words)
         fragments = {fragment for word in toxic for fragment in _fragments(word)}
-        others = _commonest(counts.join(marked, "word", "left_anti"), "ordinary", _ORDINARY_CANDIDATES)
+        unmarked = counts.join(marked, "word", "left_anti")
+        others = _commonest(unmarked, "ordinary", _ORDINARY_CANDIDATES)
         alike = [word for word in others if not fragments.isdisjoint(_fragments(word))][:words]
         # The nearer a match is to a dictionary's end, the fewer bits it takes.
         ordinary = b"".join([b"\1" * 8, *reversed(alike)])
@@ -102,9 +112,8 @@ def _word_counts(sample: DataFrame) -> DataFrame:
 
     Near copies count once, or every rare word of a much copied toxic document would seem toxic.
     """
-    schema = "doc_id bigint, toxic int, words array<binary>, sketch array<bigint>"
     texts = spread(sample, "doc_id").selectExpr("doc_id", "toxic", "binary(text) AS text")
-    described = materialise(texts.mapInArrow(_describe, schema))
+    described = materialise(texts.mapInArrow(_describe, from_arrow_schema(_DESCRIBED)))
     copies = (
         described.selectExpr("doc_id", "toxic", "explode(sketch) AS shingle")
         .selectExpr("doc_id", "doc_id > min(doc_id) OVER (PARTITION BY toxic, shingle) AS seen")
@@ -124,9 +133,8 @@ def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, _BATCH_BYTES):
         documents = [words_of(text) for text in batch["text"].to_pylist()]
         distinct = [[b" %b " % w for w in set(ws) if len(w) <= _MAX_WORD_BYTES] for ws in documents]
-        described = batch.drop_columns("text")
-        described = described.append_column("words", pa.array(distinct, pa.list_(pa.binary())))
-        yield described.append_column("sketch", pa.array(map(_sketch, documents), pa.list_(pa.int64())))
+        columns = [batch["doc_id"], batch["toxic"], distinct, list(map(_sketch, documents))]
+        yield pa.record_batch(columns, schema=_DESCRIBED)
 
 
 def _sketch(words: Sequence[bytes]) -> list[int]:
@@ -137,9 +145,10 @@ def _sketch(words: Sequence[bytes]) -> list[int]:
 def _with_toxic_stems(counts: DataFrame) -> DataFrame:
     """The words that, whole or by their first bytes, are too common in toxic text for chance.
 
-    The test is a log-likelihood ratio, which must exceed the logarithm of the number of stems tested.
+    The test is a log-likelihood ratio, whose bar rises with the number of stems tested.
     """
-    toxic, ordinary = counts.selectExpr("nvl(sum(toxic), 0) + 1", "nvl(sum(ordinary), 0) + 1").first()
+    sizes = counts.selectExpr("nvl(sum(toxic), 0) + 1", "nvl(sum(ordinary), 0) + 1")
+    toxic, ordinary = sizes.first()
     share = double(toxic / (toxic + ordinary))
     prefixes = ", ".join(f"substr(word, 1, {size})" for size in _STEM_BYTES)
     stemmed = counts.selectExpr("*", f"explode(array_distinct(array(word, {prefixes}))) AS stem")

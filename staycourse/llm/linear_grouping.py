@@ -35,10 +35,10 @@ def plan_packing(
 ) -> list[Placement]:
     """Place pieces, given as counts by length, in as few sequences of `capacity` as can be found.
 
-    Pieces longer than `small_share` of the capacity are sorted into `groups` of equal cardinality and
-    rounded up to the longest of their group. The best configurations for those few sizes are found,
-    and the true lengths put in their place. The small pieces, and the few that rounding the bins left
-    over, then go longest first into the fullest sequence that has room.
+    Pieces longer than `small_share` of the capacity are sorted into `groups` of equal cardinality
+    and rounded up to the longest of their group. The best configurations for those few sizes are
+    found, and the true lengths put in their place. The small pieces, and the few that rounding the
+    bins left over, then go longest first into the fullest sequence that has room.
     """
     plan = _Plan(capacity)
     large = {n: count for n, count in histogram.items() if small_share * capacity < n < capacity}

@@ -33,7 +33,7 @@ def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Documents as pieces that fit a training sequence, with their `ids` and a checksum of those."""
+    """Documents as pieces that fit a training sequence, with their `ids` and a checksum."""
     tokenizer = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
     pieces = cut_pieces(documents, tokenizer, end_id=1, capacity=SEQUENCE_TOKENS)
     return pieces.selectExpr("*", "crc32(ids) AS ids_crc32")
@@ -53,7 +53,10 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def token_file_digests(
-    spark: SparkSession, sf_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession,
+    sf_dir: str,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Write the corpus as token files, and give each document's place and checksum as read back."""
     files = TokenFiles(spark, Workspace(spark, output_dir).path("tokens"))
@@ -80,7 +83,8 @@ def deduplicated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the least id of its group of near copies."""
-    groups = near_duplicates(read_table(spark, sf_dir, "documents"), shingle_words=3, max_distance=2)
+    documents = read_table(spark, sf_dir, "documents")
+    groups = near_duplicates(documents, shingle_words=3, max_distance=2)
     digits = "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint"
     return groups.selectExpr("doc_id", digits, "component_id")
 

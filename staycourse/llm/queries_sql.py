@@ -48,7 +48,8 @@ WITH split AS (
     FROM later
 )
 SELECT doc_id, count(word) AS n_words, count(gone) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (gone IS NULL), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (gone IS NULL), ''))
+           AS kept_sha256
 FROM split LEFT JOIN words USING (doc_id) LEFT JOIN removed USING (doc_id, place)
 GROUP BY doc_id
 """

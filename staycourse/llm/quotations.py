@@ -20,13 +20,13 @@ _OUTER_SPACE = text(" \t\r\n")
 def link_conversations(messages: DataFrame, min_characters: int = 12) -> DataFrame:
     """Join `messages` (`message_id`, `sent_at`, `role`, `text`) into conversations by their quotes.
 
-    Returns every message with `conversation_id` (the id of the opening message), `turn` (from 0;
-    a reply always follows what it answers), `parent_id`, `depth`, `role` and its own `text`, without
+    Returns every message with `conversation_id` (the id of the opening message), `turn` (from 0; a
+    reply always follows what it answers), `parent_id`, `depth`, `role` and its own `text`, without
     quoted lines and the lines that attribute them.
 
     A message that quotes nothing known opens a conversation; so does one with a null text, which
-    becomes empty. Messages are ordered by `sent_at`, nulls first, and then by id. Rows without an id
-    are left out, of rows with one id the greatest text counts, and other columns are not read.
+    becomes empty. Messages are ordered by `sent_at`, nulls first, and then by id. Rows without an
+    id are left out, of rows with one id the greatest text counts, and other columns are not read.
     """
     unique = one_row_per_id(messages.select("message_id", "sent_at", "role", "text"), "message_id")
     parsed = quote_levels(unique)
@@ -56,7 +56,7 @@ def quote_levels(messages: DataFrame) -> DataFrame:
     line = f"named_struct('level', {level}, 'content', regexp_replace(line, {_MARKERS}, ''))"
     split = rf"transform(split(coalesce(text, ''), '\r?\n'), line -> {line})"
     following = "get(lines, i + IF(get(lines, i + 1) = struct(line.level, '' AS content), 2, 1))"
-    attributes = f"coalesce({following}.level, 0) > line.level AND line.content RLIKE {_ATTRIBUTION}"
+    attributes = f"nvl({following}.level, 0) > line.level AND line.content RLIKE {_ATTRIBUTION}"
     return messages.selectExpr("* EXCEPT (text)", f"{split} AS lines").withColumn(
         "lines", F.expr(f"filter(lines, (line, i) -> NOT ({attributes}))")
     )
@@ -111,7 +111,8 @@ def find_parents(hashed: DataFrame) -> DataFrame:
 
 def _with_roots(parents: DataFrame) -> DataFrame:
     """Add each reply's first `ancestor` and its `depth`, doubling the distance in every step."""
-    paths = materialise(parents.selectExpr("*", "parent_id AS ancestor", "1 AS depth", "false done"))
+    first_steps = parents.selectExpr("*", "parent_id AS ancestor", "1 AS depth", "false AS done")
+    paths = materialise(first_steps)
     while not (climbing := paths.where("NOT done")).isEmpty():
         above = paths.selectExpr("message_id AS ancestor", "struct(ancestor, depth, done) AS up")
         climbed = climbing.join(above, "ancestor", "left").selectExpr(

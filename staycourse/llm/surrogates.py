@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycourse.functions.sql import is_in, text, texts
+from staycourse.functions.sql import computed_once, is_in, text, texts
 from staycourse.llm import entities
 from staycourse.llm.corpus import document_texts
 from staycourse.operators.frames import local_frame, union_all
@@ -17,7 +17,7 @@ from staycourse.session import materialise
 NamePools = Mapping[tuple[str, str], Sequence[str]]
 
 _ENTITY = ["kind", "value"]
-_GROUPED_KINDS = ("iban", "card", "social_security", "phone")
+_IS_GROUPED = is_in("kind", ["iban", "card", "social_security", "phone"])
 _SEPARATOR = text(r"[ .()-]")
 
 
@@ -39,12 +39,13 @@ def replace_personal_data(
     originals = document_texts(documents)
     found = materialise(find_mentions(originals, pools))
     assigned = assign_surrogates(found.select(*_ENTITY).distinct(), key, pools, attempts)
+    placed = f"struct(place, {_in_format_of_mention()} AS new) AS placed"
     replacements = (
         found.join(assigned, _ENTITY)
-        .selectExpr("doc_id", "kind", "mention", f"struct(place, {_in_format_of_mention()} new) AS r")
+        .selectExpr("doc_id", "kind", "mention", placed)
         .groupBy("doc_id")
         .agg(
-            F.expr("sort_array(collect_list(r)).new AS replacements"),
+            F.expr("sort_array(collect_list(placed)).new AS replacements"),
             F.expr("collect_set(IF(kind = 'name', mention, NULL)) AS names"),
         )
     )
@@ -58,7 +59,7 @@ def replace_personal_data(
 
 
 def find_mentions(originals: DataFrame, pools: NamePools) -> DataFrame:
-    """Each `mention` with its `place` among its document's, its `kind` and its canonical `value`."""
+    """Each `mention` with its `place` in its document, its `kind` and its canonical `value`."""
     person = text(entities.person_pattern(name for pool in pools.values() for name in pool))
     people = f"array_join(regexp_extract_all(text, {person}, 0), ' ')"
     parts = f"regexp_extract_all({people}, {text(entities.CAPITALISED)}, 0)"
@@ -67,7 +68,7 @@ def find_mentions(originals: DataFrame, pools: NamePools) -> DataFrame:
         for kind, pattern in entities.IDENTIFIERS.items()
     )
     mentions = f"regexp_extract_all(text, {_mention_pattern('names')}, 0)"
-    bare = f"IF({is_in('kind', _GROUPED_KINDS)}, regexp_replace(mention, {_SEPARATOR}, ''), mention)"
+    bare = f"IF({_IS_GROUPED}, regexp_replace(mention, {_SEPARATOR}, ''), mention)"
     return (
         originals.selectExpr("*", f"array_except({parts}, {texts(entities.TITLES)}) AS names")
         .selectExpr("doc_id", f"posexplode({mentions}) AS (place, mention)")
@@ -129,11 +130,13 @@ def _draw(pending: DataFrame, secret: str, attempt: int) -> DataFrame:
         WHEN 'email' THEN substring_index(value, '.', -1)
         WHEN 'name' THEN regexp_extract(substr(value, 3), {text(entities.GENDERED_ENDING)}, 0)
         ELSE '' END"""
+    known = texts([entities.DIGITS, *entities.LETTERS])
     alphabet = f"""CASE
         WHEN kind = 'secret' AND contains('{entities.HEX_LETTERS}', c) THEN '{entities.HEX_LETTERS}'
-        ELSE get(filter({texts([entities.DIGITS, *entities.LETTERS])}, a -> contains(a, c)), 0) END"""
+        ELSE get(filter({known}, a -> contains(a, c)), 0) END"""
     pick = "substr(alphabets[i], int(pmod(xxhash64(seed, i), length(alphabets[i]))) + 1, 1)"
     character = f"IF(i < head OR i >= length(value) - length(tail), c, coalesce({pick}, c))"
+    drawn = f"array_join(transform(split(value, ''), (c, i) -> {character}), '')"
     octets = "transform(sequence(1, 4), i -> pmod(xxhash64(seed, i), IF(i = 1, 223, 254)) + 1)"
     surrogate = f"""CASE kind
         WHEN 'ip' THEN array_join(CAST({octets} AS array<string>), '.')
@@ -148,8 +151,8 @@ def _draw(pending: DataFrame, secret: str, attempt: int) -> DataFrame:
             f"{tail} AS tail",
             f"transform(split(value, ''), c -> {alphabet}) AS alphabets",
         )
-        .selectExpr("*", f"array_join(transform(split(value, ''), (c, i) -> {character}), '') drawn")
-        .selectExpr(*_ENTITY, f"explode(array({surrogate})) AS surrogate")
+        .selectExpr("*", f"{drawn} AS drawn")
+        .selectExpr(*_ENTITY, f"{computed_once(surrogate)} AS surrogate")
     )
 
 
@@ -169,10 +172,9 @@ def _with_iban_digits(iban: str) -> str:
 
 def _in_format_of_mention() -> str:
     """The surrogate with the separators and capitals that this mention of its entity has."""
-    grouped = is_in("kind", _GROUPED_KINDS)
-    before = f"IF({grouped}, length(regexp_replace(left(mention, i), {_SEPARATOR}, '')), i)"
+    before = f"IF({_IS_GROUPED}, length(regexp_replace(left(mention, i), {_SEPARATOR}, '')), i)"
     new = f"substr(surrogate, {before} + 1, 1)"
-    character = f"""CASE WHEN {grouped} AND c RLIKE {_SEPARATOR} THEN c
+    character = f"""CASE WHEN {_IS_GROUPED} AND c RLIKE {_SEPARATOR} THEN c
         WHEN c <> lower(c) THEN upper({new}) ELSE {new} END"""
     poured = f"array_join(transform(split(mention, ''), (c, i) -> {character}), '')"
     return f"""CASE WHEN kind = 'ip' OR surrogate LIKE '<%' THEN surrogate

@@ -1,9 +1,10 @@
 """Token ids stored as grammar-compressed shards, from which any range can be decoded.
 
 A folder holds two Parquet tables. `shards` has a row for each run of consecutive documents, in
-ascending order: their `doc_ids`, the `stops` of their ids within the shard, and the `Grammar` of those
-ids. Its four arrays are little-endian 32-bit numbers, stored byte plane by byte plane so that Parquet
-compresses their unused high bytes away. `index` gives the `start` of each shard among all ids.
+ascending order: their `doc_ids`, the `stops` of their ids within the shard, and the `Grammar` of
+those ids. Its four arrays are little-endian 32-bit numbers, stored byte plane by byte plane so that
+Parquet compresses their unused high bytes away. `index` gives the `start` of each shard among all
+ids.
 """
 
 from __future__ import annotations
@@ -52,7 +53,8 @@ class TokenFiles:
         """
         encode = partial(_encode, broadcast_encoder(self.spark, tokenizer), end_id, shard_tokens)
         ranges = document_texts(documents).repartitionByRange("doc_id")
-        shards = ranges.sortWithinPartitions("doc_id").mapInArrow(encode, from_arrow_schema(_SHARDS))
+        in_order = ranges.sortWithinPartitions("doc_id")
+        shards = in_order.mapInArrow(encode, from_arrow_schema(_SHARDS))
         shards.write.parquet(f"{self.folder}/shards", compression="zstd")
         sizes = self._table("shards").select("first_doc_id", "n_tokens")
         totals = running_total(sizes, [], ["first_doc_id"], "n_tokens", "stop")

@@ -108,10 +108,11 @@ def _treats_words_alone(definition: dict) -> bool:
         return any(all(step.get(key) == value for key, value in kind.items()) for kind in known)
 
     splitters = steps(definition["pre_tokenizer"], "pretokenizers")
+    normalisers = steps(definition["normalizer"], "normalizers")
     return (
         any(among(first, _SPLITTERS) for first in splitters[:1])
         and all(step["type"] == "ByteLevel" for step in splitters[1:])
-        and all(among(step, _NORMALISERS) for step in steps(definition["normalizer"], "normalizers"))
+        and all(among(step, _NORMALISERS) for step in normalisers)
         and not definition["model"].get("dropout")
         and not any(
             token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" .,")

@@ -32,11 +32,11 @@ def score_toxicity(
 ) -> DataFrame:
     """Score every whole text, learning from `labels` (`doc_id`, and `toxic` as 0 or 1).
 
-    The dictionaries are trained on at most `sample_rows` documents of each class, and the calibration
-    on all labelled ones. Returns `doc_id`, `score` from 0 to 1, and `predicted`, which is 1 from
-    `threshold` on. A null or empty text scores like any text without evidence. Null labels are
-    ignored, a document labelled both ways is toxic, and without any label all scores are 0.5. Odd
-    documents are read as `corpus` describes.
+    The dictionaries are trained on at most `sample_rows` documents of each class, and the
+    calibration on all labelled ones. Returns `doc_id`, `score` from 0 to 1, and `predicted`, which
+    is 1 from `threshold` on. A null or empty text scores like any text without evidence. Null
+    labels are ignored, a document labelled both ways is toxic, and without any label all scores are
+    0.5. Odd documents are read as `corpus` describes.
     """
     texts = document_texts(documents)
     known = labels.selectExpr("doc_id", "int(toxic) AS toxic").where("toxic IN (0, 1)")
@@ -54,7 +54,7 @@ def score_toxicity(
 
 
 def gain_profiles(texts: DataFrame, dictionaries: DictionaryPair) -> DataFrame:
-    """Each text's `windows` of four words, counted by the bytes they gain: none, 1, ... 8 or more."""
+    """Each text's `windows` of four words, counted by the bytes they gain, from 0 to 8 or more."""
     count = partial(_count_gains, broadcast_object(texts.sparkSession, dictionaries))
     content = texts.selectExpr("doc_id", "binary(text) AS text")
     return content.mapInArrow(count, "doc_id bigint, windows array<bigint>")
@@ -62,7 +62,7 @@ def gain_profiles(texts: DataFrame, dictionaries: DictionaryPair) -> DataFrame:
 
 @dataclass(frozen=True)
 class Calibration:
-    """The evidence that a window of each gain gives, and the logistic `weights` of a text's total."""
+    """The `evidence` of a window of each gain, and the logistic `weights` of a text's total."""
 
     evidence: tuple[float, ...]
     weights: tuple[float, ...]
@@ -71,8 +71,8 @@ class Calibration:
     def fit(cls, labelled: DataFrame) -> Calibration:
         """Calibrate on profiles with a `toxic` label. Only histograms of them are collected.
 
-        A gain's evidence is its log-likelihood ratio. The threshold that a window must pass to count
-        is thus the least gain that is likelier in toxic text.
+        A gain's evidence is its log-likelihood ratio. The threshold that a window must pass to
+        count is thus the least gain that is likelier in toxic text.
         """
         labelled = materialise(labelled)
         windows = np.full((2, len(_GAINS)), 0.5)
@@ -94,7 +94,7 @@ class Calibration:
 
 def _features(evidence: tuple[float, ...]) -> tuple[str, str]:
     """The amount and the density of evidence, so that length neither hides nor feigns toxicity."""
-    total = " + ".join(f"{double(weight)} * windows[{gain}]" for gain, weight in enumerate(evidence))
+    total = " + ".join(f"{double(each)} * windows[{gain}]" for gain, each in enumerate(evidence))
     windows = " + ".join(f"windows[{gain}]" for gain in _GAINS)
     return f"log1p({total})", f"log1p(100 * ({total}) / greatest({windows}, 1))"
 
@@ -110,7 +110,9 @@ def _logistic(features: np.ndarray, positives: np.ndarray, rows: np.ndarray) ->
     return tuple(weights)
 
 
-def _count_gains(dictionaries: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_gains(dictionaries: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[
+    pa.RecordBatch
+]:
     def profile(text: bytes) -> np.ndarray:
         gains = dictionaries.value.gains(map(b" ".join, batched(words_of(text), _WINDOW_WORDS)))
         return np.bincount(gains.clip(0, _GAINS[-1]), minlength=len(_GAINS))
