@@ -28,8 +28,8 @@ class TokenVectorModel:
         self.vectors = to_matrix(weights["vector"]) if len(weights) else np.zeros((0, width))
 
     def __call__(self, texts: Sequence[str]) -> np.ndarray:
-        lowered = pc.ascii_lower(pa.array(texts, pa.string()))
-        split = pc.split_pattern_regex(pc.replace_substring_regex(lowered, WORD, r"\0 "), "[^a-z0-9]")
+        parted = pc.replace_substring_regex(pa.array(texts, pa.string()), WORD, r"\0 ")
+        split = pc.split_pattern_regex(pc.ascii_lower(parted), "[^a-z0-9]")
         words = split.flatten()
         spelled = pc.replace_substring_regex(words, ".", r"\0 ")
         tokens = pc.split_pattern(pc.if_else(pc.is_in(words, self.tokens), words, spelled), " ")

@@ -51,5 +51,8 @@ def _with_terms(courses: DataFrame) -> DataFrame:
     ordered = F.expr("sort_array(collect_list(struct(rank - 1 AS place, weight))) AS terms")
     vectors = Lookup(vocabulary, "term").join(terms).groupBy(*COURSE_KEY).agg(ordered)
     return courses.join(vectors, COURSE_KEY).selectExpr(
-        "*", f"{vocabulary.count()}L AS vector_size", "terms.place positions", "terms.weight entries"
+        "*",
+        f"{vocabulary.count()}L AS vector_size",
+        "terms.place AS positions",
+        "terms.weight AS entries",
     )

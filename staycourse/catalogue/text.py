@@ -136,8 +136,8 @@ def onehot_places(courses: DataFrame) -> DataFrame:
 def _token_vectors(tables: Tables) -> DataFrame:
     if "token_vectors" not in tables:
         raise FileNotFoundError(
-            "the data has no table token_vectors; set embedding.encoder to pretrained for a sentence"
-            " model of your own, or to tfidf, which needs no weights"
+            "the data has no table token_vectors; set embedding.encoder to pretrained for a"
+            " sentence model of your own, or to tfidf, which needs no weights"
         )
     return tables["token_vectors"]
 

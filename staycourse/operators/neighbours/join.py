@@ -73,7 +73,8 @@ def _prepare(items: DataFrame, rule: SearchRule, any_width: bool) -> VectorSearc
     if size is None:
         return NoItems(items, rule)
     if narrowest < widest and not any_width:
-        raise ValueError(f"vectors must have the same number of values, not {narrowest} to {widest}")
-    if narrowest == widest and size <= broadcast_limit(spark) and (one_block or not rule.approximate):
+        raise ValueError(f"vectors must have the same number of values, not {narrowest}-{widest}")
+    small = narrowest == widest and size <= broadcast_limit(spark)
+    if small and (one_block or not rule.approximate):
         return BroadcastSearch(items, rule)
     return PartitionedSearch(items, rule, widest)

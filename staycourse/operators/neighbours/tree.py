@@ -1,8 +1,8 @@
 """Voronoi cells, of which the crowded ones are split again until each fits a block.
 
-The cells are tables, and rows pass through them level by level, so nothing limits their number. Each
-width of vector has a root of its own. A row in a cell carries its id `_cell`, the number `_parts` of
-blocks that its items fill, and whether it is `_split`.
+The cells are tables, and rows pass through them level by level, so nothing limits their number.
+Each width of vector has a root of its own. A row in a cell carries its id `_cell`, the number
+`_parts` of blocks that its items fill, and whether it is `_split`.
 """
 
 from __future__ import annotations
@@ -53,7 +53,8 @@ class CellTree:
 
     def __init__(self, items: DataFrame, rule: SearchRule) -> None:
         self.rule, self.room = rule, block_rows(items.sparkSession, rule)
-        roots = items.groupBy(F.expr(_ROOT)).agg(F.expr(f"ceil(count(*) / max({self.room})) _parts"))
+        parts = F.expr(f"ceil(count(*) / max({self.room})) AS _parts")
+        roots = items.groupBy(F.expr(_ROOT)).agg(parts)
         self.roots = Lookup(materialise(roots.selectExpr("*", "_parts > 1 AS _split")), "_cell")
         self.levels: list[DataFrame] = []
         rows, cells, leaves = self._at_roots(items), self.roots.table, []
@@ -75,8 +76,8 @@ class CellTree:
         for level in self.levels:
             arrived.append(rows.where("NOT _split"))
             load = f"{row_bytes(rows.schema)} * least({_FAN_OUT}, {beam or 'NULL'})"
-            step = partial(_descend, choose, beam)
-            rows = self._at_children(rows.where("_split"), ["_query"], load, level, step, rows.schema)
+            moving, step = rows.where("_split"), partial(_descend, choose, beam)
+            rows = self._at_children(moving, ["_query"], load, level, step, rows.schema)
             if beam:
                 rows = top_k(rows, ["_query"], ["_gap", "_cell"], beam, "_near").drop("_near")
             rows = materialise(rows)
@@ -90,7 +91,9 @@ class CellTree:
         centroids, items = self._fit_centroids(crowded), crowded.drop("_parts", "_split")
         schema = items.selectExpr("*", "0L AS _child", "0D AS _offset", "0D AS _length").schema
         place, load = partial(_place, self.rule), row_bytes(items.schema)
-        placed = materialise(self._at_children(items, self.rule.ties, load, centroids, place, schema))
+        placed = materialise(
+            self._at_children(items, self.rule.ties, load, centroids, place, schema)
+        )
         described = placed.groupBy("_child").agg(
             *exprs("count(*) AS size", "max(_offset) AS radius", "max(_length) AS longest"),
             F.min(F.struct(*self.rule.ties)).alias("first_item"),
@@ -123,7 +126,9 @@ class CellTree:
         fitted = sample.groupBy("_cell").applyInArrow(
             fit, "_cell bigint, number bigint, vector array<double>"
         )
-        return materialise(fitted.selectExpr("_cell", "xxhash64(_cell, number) AS _child", "vector"))
+        return materialise(
+            fitted.selectExpr("_cell", "xxhash64(_cell, number) AS _child", "vector")
+        )
 
     @staticmethod
     def _at_children(
@@ -165,8 +170,9 @@ def meet(
             return nothing
         return work(visiting, residing).select(nothing.column_names).cast(nothing.schema)
 
-    # Both sides descend from the same tables, and are told apart by giving one new column identities.
-    left, right = (spread(side, *task).groupBy(*task) for side in (left, right.toDF(*right.columns)))
+    # Both sides come from the same tables, so one needs new column identities to be told apart.
+    right = right.toDF(*right.columns)
+    left, right = (spread(side, *task).groupBy(*task) for side in (left, right))
     return left.cogroup(right).applyInArrow(run, schema.toNullable())
 
 

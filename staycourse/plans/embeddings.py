@@ -122,7 +122,8 @@ def embedding_stats(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The range, mean and spread of the embeddings' values, overall and in either block."""
-    numbers, embedded = len(settings.embedding.statistics), Run(spark, data_dir, settings).embedded()
+    embedded = Run(spark, data_dir, settings).embedded()
+    numbers = len(settings.embedding.statistics)
     numeric = slice(-numbers, None) if numbers else slice(0)
     blocks = {"all": slice(None), "text": slice(-numbers or None), "numeric": numeric}
     return vector_statistics(embedded, "embedding", blocks, settings.embedding.width)

@@ -99,7 +99,8 @@ class Dataset(Mapping[str, DataFrame]):
             self[name].write.options(**CSV_OPTIONS).csv(f"{folder}/{csv_stems(name)[1]}.csv")
 
         def write(folder: str) -> None:
-            run_together(self.spark, *(partial(write_table, folder, name) for name in SOURCE_TABLES))
+            writes = (partial(write_table, folder, name) for name in SOURCE_TABLES)
+            run_together(self.spark, *writes)
 
         written = CommitFolder(self.spark, path).commit(write, full=True)
         return CsvDataset(self.spark, written.path, line_breaks=True)

@@ -25,7 +25,7 @@ _WRITE_OPTIONS = {"parquet": {"compression": "snappy"}, "json": {}, "csv": CSV_O
 _READ_OPTIONS = {
     "parquet": {},
     "json": {"mode": "FAILFAST"},
-    "csv": CSV_OPTIONS | {"mode": "FAILFAST", "multiLine": "true", "lineSep": "\n", "nullValue": "\0"},
+    "csv": dict(CSV_OPTIONS, mode="FAILFAST", multiLine="true", lineSep="\n", nullValue="\0"),
 }
 _MERGED_PARTS = 16
 _KEY_BUCKETS = 1024
@@ -78,8 +78,8 @@ class StoredTable:
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add rows. Appending under the same number again adds nothing.
 
-        Every 16th part takes in the 15 before it, every 256th the 255 before it, and so on. Both the
-        parts to read and the times that a row is rewritten thus grow only with the logarithm.
+        Every 16th part takes in the 15 before it, every 256th the 255 before it, and so on. Both
+        the parts to read and the times that a row is rewritten thus grow only with the logarithm.
         """
         number = self.last_number(-1) + 1 if number is None else number
         span = 1
@@ -161,7 +161,8 @@ class KeyedTable(StoredTable):
             return self.scan(commits)
         versions = self._versions(commits)
         wanted = materialise(keys.to(versions.select(*self.key).schema).distinct())
-        buckets = ", ".join(str(row[0]) for row in wanted.selectExpr(self._bucket).distinct().collect())
+        touched = wanted.selectExpr(self._bucket).distinct().collect()
+        buckets = ", ".join(str(bucket) for [bucket] in touched)
         nearby = versions.where(f"_bucket IS NULL OR _bucket IN ({buckets or -1})")
         return self._latest(Lookup(wanted, *self.key).join(nearby, "left_semi"))
 

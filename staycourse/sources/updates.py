@@ -28,8 +28,9 @@ _STAMP = ("delivered_at", *ORIGIN)
 def apply_deliveries(originals: Tables, lines: DataFrame, workspace: Workspace) -> str:
     """Bring the workspace's tables up to date, and return the data folder that they form.
 
-    The lines of files not seen before are first recorded as a numbered batch. Every output then takes
-    in the batches after its own last number, so a stop at any point loses and doubles nothing.
+    The lines of files not seen before are first recorded as a numbered batch. Every output then
+    takes in the batches after its own last number, so a stop at any point loses and doubles
+    nothing.
     """
     schema = f"{INPUT_TABLES['csv_lines'].toDDL()}, batch int"
     ledger = StoredTable(workspace.spark, workspace.path("updates/lines"), schema)

@@ -22,8 +22,8 @@ _REJECTED = f"{_ORIGIN}, table_name string, reason string, line_text string"
 class LineIngestion:
     """Loads the lines for one source table, each exactly once, in whatever order they arrive.
 
-    A line that overtakes its file's header is quarantined like any line without one. The micro-batch
-    that brings the header takes it out again and checks it.
+    A line that overtakes its file's header is quarantined like any line without one. The
+    micro-batch that brings the header takes it out again and checks it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, table: str) -> None:

@@ -13,7 +13,6 @@ from staycourse.plans import courses, ingestion, recommendations, scoring
 from staycourse.recommender.evaluation import lift
 from staycourse.settings import DEFAULTS
 from tests import colleges
-from tests.comparison import by_key
 
 A, B = ("AAA", "2013J"), ("BBB", "2014J")
 
@@ -67,7 +66,8 @@ def test_course_ratings(spark, college):
     settings = DEFAULTS.override(
         quality={"min_at_risk": 2, "max_difficulty": 0.45, "max_duration_days": 240}
     )
-    difficulty = recommendations.course_difficulty(spark, college).select("code_module", "difficulty")
+    rated = recommendations.course_difficulty(spark, college)
+    difficulty = rated.select("code_module", "difficulty")
     assert rows(difficulty) == [("AAA", approx(0.6 * 2 / 3 + 0.4 * 0.2)), ("BBB", approx(0.4))]
     assert rows(recommendations.course_engagement(spark, college, settings=settings)) == [
         (*A, 2, 0.5, approx(0.5 * 0.5 + 0.3 * 1 + 0.2 / 3)),
@@ -130,8 +130,8 @@ def test_rejected_lines_and_audits(spark, college):
         "date_registration": 1,
         "date_unregistration": 2,
     }
-    checks = by_key(ingestion.key_integrity_audit(spark, college), ["check_name"])
-    assert {n: (c["rows_checked"], c["rows_failed"]) for n, c in checks.items() if c["rows_failed"]} == {
+    checks = ingestion.key_integrity_audit(spark, college).collect()
+    assert {name: (checked, failed) for name, checked, failed in checks if failed} == {
         "course_without_enrolment": (3, 1),
         "click_without_enrolment": (9, 2),
         "click_without_site": (9, 9),

@@ -206,7 +206,8 @@ def test_statistics_cover_every_value_whatever_the_encoders_width(spark, tmp_pat
     rows = embeddings.course_embeddings(spark, folder, **options).collect()
     cells = np.array([row.embedding for row in rows])
     blocks = {"all": cells, "text": cells[:, :width], "numeric": cells[:, width:]}
-    assert {row[0]: row[1:] for row in embeddings.embedding_stats(spark, folder, **options).collect()} == {
+    statistics = embeddings.embedding_stats(spark, folder, **options).collect()
+    assert {row[0]: row[1:] for row in statistics} == {
         name: pytest.approx((*block.shape, block.min(), block.max(), block.mean(), block.std()))
         for name, block in blocks.items()
     }

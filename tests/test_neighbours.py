@@ -147,7 +147,8 @@ def test_approximate_work_grows_with_the_rows_and_not_with_their_pairs(monkeypat
 
     def hits(count: int, approximate: bool) -> set[tuple[int, int]]:
         draw = np.random.default_rng(7)
-        points = draw.normal(size=(count // 50, 64)).repeat(50, 0) + draw.normal(0, 0.7, (count, 64))
+        centres = draw.normal(size=(count // 50, 64))
+        points = centres.repeat(50, axis=0) + draw.normal(0, 0.7, (count, 64))
         prepared = ItemBlock(table("item", points), SearchRule("cosine", ("item",), approximate))
         asked = table("query", points, _k=np.full(count, 10), _bound=np.full(count, np.inf))
         pairs.append(0)

@@ -133,7 +133,9 @@ def test_retraining_recommends_by_the_new_model_and_a_restart_reuses_it(spark, t
 
 
 def test_a_saved_store_without_added_courses_gives_the_usual_lists(spark, awkward_dir):
-    all_old = DEFAULTS.override(split={"train_presentations": ["2013B", "2013J", "2014B", "2014J", "2015B"]})
+    all_old = DEFAULTS.override(
+        split={"train_presentations": ["2013B", "2013J", "2014B", "2014J", "2015B"]}
+    )
     lists = recommendations.recommend_from_saved_store(spark, awkward_dir, settings=all_old)
     expected = run_sql(awkward_dir, recommendations_sql.RECOMMENDATIONS)
     assert_same_rows(lists.where("NOT is_new").drop("is_new"), expected)

@@ -6,7 +6,7 @@ from staycourse.dropout.model import DropoutModel
 from staycourse.plans import scoring, scoring_sql
 from staycourse.plans.run import Run
 from staycourse.settings import DEFAULTS
-from tests.comparison import by_key, run_sql
+from tests.comparison import run_sql
 
 
 def confusion(rows, threshold: float) -> list[int]:
@@ -25,14 +25,15 @@ def test_the_tuned_threshold_has_the_best_training_f1_and_is_saved(spark, sample
 
     _, best = max((f1(p), p) for p in set(sides["train"]["probability"].round(9)))
     summary = scoring.tune_decision_threshold(spark, sample_dir, output_dir=str(tmp_path))
-    assert {key: list(row.values())[2:7] for key, row in by_key(summary, ["setting", "split"]).items()} == {
+    assert {row[:2]: list(row[2:7]) for row in summary.collect()} == {
         (setting, side): [threshold, *confusion(rows, threshold)]
         for setting, threshold in (("tuned", best), ("configured", 0.4))
         for side, rows in sides.items()
     }
     path, usual = str(tmp_path / scoring.TUNED_MODEL), DEFAULTS.override(model={"threshold": 0.4})
     tuned = DropoutModel.load(spark, path)
-    assert (tuned.linear, tuned.settings.model.flag_from) == (Run(spark, sample_dir).model.linear, best)
+    assert tuned.linear == Run(spark, sample_dir).model.linear
+    assert tuned.settings.model.flag_from == best
     assert DropoutModel.load(spark, path, usual).settings.model.flag_from == 0.4 != best
 
 

@@ -48,16 +48,23 @@ def test_a_file_belongs_to_the_longest_table_name_that_it_starts_with(spark, tmp
     }
     for name in tables:
         (tmp_path / name).write_text(name)
-    assert dict(read_csv_folder(spark, tmp_path).select("line_text", "table_name").collect()) == tables
+    lines = read_csv_folder(spark, tmp_path)
+    assert dict(lines.select("line_text", "table_name").collect()) == tables
 
 
 def test_deliveries_change_risks_alike_in_any_order_and_after_a_stop(spark, tmp_path, monkeypatch):
     header = ",".join(SOURCE_TABLES["student_info"].names)
     files = [
         colleges.delivery(1, "student_info", [header, "AAA,2013J,3,,,,,,,60,,"], on=2),
-        colleges.delivery(2, "student_vle", [colleges.CLICK_HEADER, *["AAA,2013J,3,10,1,1"] * 2, "x"]),
-        colleges.delivery(3, "student_info", [header, "AAA,2013J,3,,,,,,,0,,", "BBB,2014J,5,,,,,,,90,,"]),
-        colleges.delivery(4, "student_registration", [colleges.REGISTRATION_HEADER, "BBB,2014J,4,1,?"]),
+        colleges.delivery(
+            2, "student_vle", [colleges.CLICK_HEADER, *["AAA,2013J,3,10,1,1"] * 2, "x"]
+        ),
+        colleges.delivery(
+            3, "student_info", [header, "AAA,2013J,3,,,,,,,0,,", "BBB,2014J,5,,,,,,,90,,"]
+        ),
+        colleges.delivery(
+            4, "student_registration", [colleges.REGISTRATION_HEADER, "BBB,2014J,4,1,?"]
+        ),
     ]
     model = [("studied_credits", 60.0, 30.0, log(4)), ("days_active", 0.0, 1.0, log(3))]
     folder = colleges.write(tmp_path / "data", colleges.worked_example() | {"saved_model": model})
@@ -85,5 +92,6 @@ def test_deliveries_change_risks_alike_in_any_order_and_after_a_stop(spark, tmp_
     ]
     updated, workspace = Dataset(spark, f"{output}/updates/tables"), Workspace(spark, output)
     assert [updated[name].count() for name in SOURCE_TABLES] == [3, 5, 4, 7, 0, 3, 4]
-    assert [row.line_text for row in workspace.table("quarantine/updates").read().collect()] == ["x"]
+    quarantine = workspace.table("quarantine/updates").read()
+    assert [row.line_text for row in quarantine.collect()] == ["x"]
     assert workspace.table("predictions").read().count() == 5
