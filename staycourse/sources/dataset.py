@@ -15,9 +15,9 @@ from staycourse.schemas import INPUT_TABLES, SOURCE_TABLES
 from staycourse.session import run_together, shuffle_partitions
 from staycourse.sources.commits import CommitFolder
 from staycourse.sources.files import FileSystem
-from staycourse.sources.tables import CSV_OPTIONS, StoredTable
+from staycourse.sources.tables import CSV_OPTIONS, CSV_READ_OPTIONS, StoredTable
 
-_CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
+_FOREIGN_CSV = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
 
 
 def csv_stems(name: str) -> tuple[str, str]:
@@ -30,14 +30,12 @@ class Dataset(Mapping[str, DataFrame]):
 
     A table is `name.parquet`, a Parquet folder `name` such as the ingestion job writes, or headed
     CSV such as `student_info.csv` or `studentInfo.csv`. Declared columns must be there and get
-    their declared types and order; further columns pass through after them. With `line_breaks`,
-    quoted CSV fields may span lines, at the price that each file is read by one task.
+    their declared types and order; further columns pass through after them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, line_breaks: bool = False) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self._line_breaks = line_breaks
         self._files = FileSystem(spark, self.folder)
         self._opened: dict[str, DataFrame] = {}
 
@@ -103,7 +101,7 @@ class Dataset(Mapping[str, DataFrame]):
             run_together(self.spark, *writes)
 
         written = CommitFolder(self.spark, path).commit(write, full=True)
-        return CsvDataset(self.spark, written.path, line_breaks=True)
+        return _ExportedCsv(self.spark, written.path)
 
     def _entries(self, name: str) -> list[str]:
         return [f"{name}.parquet", name, *(f"{stem}.csv" for stem in csv_stems(name))]
@@ -118,7 +116,7 @@ class Dataset(Mapping[str, DataFrame]):
         if not path.endswith(".csv"):
             stored = StoredTable(self.spark, path)
             return stored.read() if stored.exists() else self.spark.read.parquet(path)
-        raw = self.spark.read.csv(path, multiLine=self._line_breaks, **_CSV_OPTIONS)
+        raw = self.spark.read.csv(path, **_FOREIGN_CSV)
         return raw.selectExpr(*(f"{marker_to_null(c)} AS {c}" for c in map(quoted, raw.columns)))
 
 
@@ -129,6 +127,13 @@ class CsvDataset(Dataset):
         return [f"{stem}.csv" for stem in csv_stems(name)]
 
 
+class _ExportedCsv(CsvDataset):
+    """Files of `export_csv`, in which empty text is not null and fields may hold line breaks."""
+
+    def _read(self, path: str) -> DataFrame:
+        return self.spark.read.csv(path, **CSV_READ_OPTIONS)
+
+
 def _conform(table: DataFrame, name: str) -> DataFrame:
     declared, actual = INPUT_TABLES[name], dict(table.dtypes)
     missing = [column for column in declared.names if column not in actual]

@@ -21,12 +21,9 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+CSV_READ_OPTIONS = dict(CSV_OPTIONS, mode="FAILFAST", multiLine=True, lineSep="\n", nullValue="\0")
 _WRITE_OPTIONS = {"parquet": {"compression": "snappy"}, "json": {}, "csv": CSV_OPTIONS}
-_READ_OPTIONS = {
-    "parquet": {},
-    "json": {"mode": "FAILFAST"},
-    "csv": dict(CSV_OPTIONS, mode="FAILFAST", multiLine="true", lineSep="\n", nullValue="\0"),
-}
+_READ_OPTIONS = {"parquet": {}, "json": {"mode": "FAILFAST"}, "csv": CSV_READ_OPTIONS}
 _MERGED_PARTS = 16
 _KEY_BUCKETS = 1024
 
