@@ -12,8 +12,8 @@ from staycourse.session import materialise
 
 _MARKERS = text(r"^[ \t]*+>[ \t>]*+")
 _ATTRIBUTION = text(r"\b(?:wrote|writes|schrieb|a écrit|escribió)\b[^:]{0,80}:\s*$")
-_PASSAGE_END = text(r"(?<=[.!?])\s|[\n。！？]")
-_NOT_A_WORD = text(r"[^\p{L}\p{M}\p{N}]+")
+_SENTENCE_END = text(r"[.!?。！？](?![a-z0-9])")
+_IGNORED = text(r"[^a-z\n\p{L}\p{M}\p{N}]+")
 _OUTER_SPACE = text(" \t\r\n")
 
 
@@ -30,19 +30,15 @@ def link_conversations(messages: DataFrame, min_characters: int = 12) -> DataFra
     """
     unique = one_row_per_id(messages.select("message_id", "sent_at", "role", "text"), "message_id")
     parsed = quote_levels(unique)
-    parents = find_parents(passages(parsed, min_characters))
-    own_lines = "transform(filter(lines, line -> line.level = 0), line -> line.content)"
-    threaded = parsed.join(_with_roots(parents), "message_id", "left").selectExpr(
+    replies = _with_roots(find_parents(passages(parsed, min_characters)))
+    threaded = unique.join(replies, "message_id", "left").selectExpr(
         "coalesce(ancestor, message_id) AS conversation_id",
-        "message_id",
-        "parent_id",
-        "coalesce(depth, 0) AS depth",
-        "sent_at",
-        "role",
-        rf"btrim(array_join({own_lines}, '\n'), {_OUTER_SPACE}) AS text",
+        *("message_id", "sent_at", "parent_id", "coalesce(depth, 0) AS depth"),
     )
     ordered = sorted_rank(threaded, ["conversation_id"], ["sent_at", "message_id"], "turn")
-    return ordered.selectExpr(
+    own_lines = r"array_join(filter(lines, line -> line.level = 0).content, '\n')"
+    own = parsed.selectExpr("message_id", "role", f"btrim({own_lines}, {_OUTER_SPACE}) AS text")
+    return ordered.join(own, "message_id").selectExpr(
         "conversation_id", "turn - 1 AS turn", "message_id", "parent_id", "depth", "role", "text"
     )
 
@@ -52,9 +48,11 @@ def quote_levels(messages: DataFrame) -> DataFrame:
 
     A line such as "Kim wrote:" is dropped if a deeper one follows, at once or after a blank line.
     """
-    level = f"regexp_count(regexp_extract(line, {_MARKERS}, 0), '>')"
-    line = f"named_struct('level', {level}, 'content', regexp_replace(line, {_MARKERS}, ''))"
-    split = rf"transform(split(coalesce(text, ''), '\r?\n'), line -> {line})"
+    markers = f"IF(contains(line, '>'), regexp_extract(line, {_MARKERS}, 0), '')"
+    marked = rf"transform(split(coalesce(text, ''), '\r?\n'), line -> array({markers}, line))"
+    split = f"""transform({marked}, pair -> named_struct(
+        'level', length(pair[0]) - length(replace(pair[0], '>', '')),
+        'content', substr(pair[1], length(pair[0]) + 1)))"""
     following = "get(lines, i + IF(get(lines, i + 1) = struct(line.level, '' AS content), 2, 1))"
     attributes = f"nvl({following}.level, 0) > line.level AND line.content RLIKE {_ATTRIBUTION}"
     return messages.selectExpr("* EXCEPT (text)", f"{split} AS lines").withColumn(
@@ -65,26 +63,26 @@ def quote_levels(messages: DataFrame) -> DataFrame:
 def passages(parsed: DataFrame, min_characters: int) -> DataFrame:
     """The `hash` of each sentence and of each whole block of one quote `level`, with its `length`.
 
-    Case, punctuation and line breaks are ignored, so rewrapped and partial quotes still match.
-    Passages under `min_characters` are too common to identify a message.
+    Case, punctuation and white space are ignored, so rewrapped and partial quotes still match.
+    Passages with under `min_characters` left are too common to identify a message.
     """
     opening = r"IF(line.level <=> get(lines, i - 1).level, '', concat('\r', line.level, ':'))"
     content = r"IF(trim(line.content) = '', '\n', replace(line.content, '\r', ' '))"
     flowed = f"array_join(transform(lines, (line, i) -> concat({opening}, {content})), ' ')"
-    normalised = f"trim(regexp_replace(lower(passage), {_NOT_A_WORD}, ' '))"
-    cut = f"transform(array_append(split(body, {_PASSAGE_END}), body), passage -> {normalised})"
+    body = rf"regexp_replace(lower(substr(block, instr(block, ':') + 1)), {_SENTENCE_END}, '\n')"
+    cut = r"array_append(split(body, '\n'), replace(body, '\n', ''))"
     blocks = parsed.selectExpr(
         "struct(sent_at, message_id) AS message",
         rf"explode(split(substr({flowed}, 2), '\r')) AS block",
     ).selectExpr(
         "message",
         "int(substring_index(block, ':', 1)) AS level",
-        "substr(block, instr(block, ':') + 1) AS body",
+        f"regexp_replace({body}, {_IGNORED}, '') AS body",
     )
     return (
         blocks.selectExpr("message", "level", f"explode(array_distinct({cut})) AS passage")
         .where(f"length(passage) >= {max(1, min_characters)}")
-        .selectExpr("message", "level", "unhex(md5(passage)) AS hash", "length(passage) AS length")
+        .selectExpr("message", "level", "xxhash64(passage) AS hash", "length(passage) AS length")
     )
 
 
