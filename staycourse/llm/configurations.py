@@ -18,17 +18,17 @@ def optimal_configurations(
     are rounded down, which leaves less than one bin of items over for each.
     """
     basis = np.diag(capacity // sizes).astype(float)
-    inverse, pool = np.linalg.inv(basis), basis.copy()
+    inverse, pool = np.diag(1 / basis.diagonal()), basis.copy()
     # Equal counts would make most pivots degenerate, so they are set slightly apart.
     bins = inverse @ (counts + np.random.default_rng(0).uniform(1e-4, 1e-3, len(sizes)))
     for _ in range(_PIVOTS_PER_SIZE * len(sizes)):
         prices = inverse.sum(axis=0)
-        if (worth := pool @ prices).max() <= 1 + _TOLERANCE:
+        if (worth := _times(pool, prices)).max() <= 1 + _TOLERANCE:
             pool = _most_valuable(sizes, prices, capacity)
-            if (worth := pool @ prices).max() <= 1 + _TOLERANCE:
+            if (worth := _times(pool, prices)).max() <= 1 + _TOLERANCE:
                 break
         entering = pool[worth.argmax()]
-        change = inverse @ entering
+        change = _times(inverse, entering)
         ratios = np.where(change > _TOLERANCE, bins / np.maximum(change, _TOLERANCE), np.inf)
         leaving = ratios.argmin()
         row = inverse[leaving] / change[leaving]
@@ -43,6 +43,11 @@ def optimal_configurations(
     return used
 
 
+def _times(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """A product on one thread; on a busy machine BLAS would mostly wait for its threads."""
+    return np.einsum("ij,j->i", matrix, vector)
+
+
 def _most_valuable(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """For each size, the configuration of the greatest price that holds it: a knapsack problem."""
     value, choice = np.zeros(capacity + 1), np.full(capacity + 1, -1)
