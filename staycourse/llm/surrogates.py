@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from staycourse.functions.sql import computed_once, is_in, text, texts
 from staycourse.llm import entities
 from staycourse.llm.corpus import document_texts
-from staycourse.operators.frames import local_frame, union_all
+from staycourse.operators.frames import union_all
 from staycourse.session import materialise
 
 NamePools = Mapping[tuple[str, str], Sequence[str]]
@@ -85,9 +85,9 @@ def assign_surrogates(values: DataFrame, key: str, pools: NamePools, attempts: i
     """
     secret = hmac.new(key.encode(), b"surrogates", "sha256").hexdigest()
     values = materialise(values)
-    given = local_frame(
-        values.sparkSession, _rotated(pools, key), "kind string, value string, surrogate string"
-    )
+    successors = _rotated(pools, key)
+    pairs = f"inline(arrays_zip({texts(successors)}, {texts(successors.values())}))"
+    given = values.sparkSession.sql(f"SELECT 'name' AS kind, {pairs} AS (value, surrogate)")
     real = values.selectExpr("kind", "value AS surrogate")
     assigned, pending = [given], values.join(given, _ENTITY, "left_anti")
     for attempt in range(attempts):
@@ -108,7 +108,7 @@ def _mention_pattern(names: str) -> str:
     return f"concat(concat_ws('|', {identifiers}, {names}), {text(')' + entities.WORD_END)})"
 
 
-def _rotated(pools: NamePools, key: str) -> list[tuple[str, str, str]]:
+def _rotated(pools: NamePools, key: str) -> dict[str, str]:
     """Each given name with the next one of its pool in keyed order. A name's first pool counts."""
     successors: dict[str, str] = {}
     for pool in pools.values():
@@ -116,7 +116,7 @@ def _rotated(pools: NamePools, key: str) -> list[tuple[str, str, str]]:
         ring = sorted(names, key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
         if len(ring) > 1:
             successors.update(zip(ring, ring[1:] + ring[:1], strict=True))
-    return [("name", name, successor) for name, successor in successors.items()]
+    return successors
 
 
 def _seed(secret: str, attempt: int) -> str:
