@@ -1,12 +1,14 @@
 """Approximate inner-product search with permutations of pivots (Amato and Savino, InfoScale 2008).
 
-A vector is described by the order of the pivots that are nearest in direction. Vectors are split into
-shards of bounded size, each with an inverted file from pivots to the vectors that list them. Blocks
-of queries visit the shards, rank their vectors by footrule distance and rescore the first exactly.
+A vector is described by the order of the pivots that are nearest in direction. Vectors are split
+into shards of bounded size, each with an inverted file from pivots to the vectors that list them.
+Blocks of queries visit the shards, rank their vectors by footrule distance and rescore the first
+exactly.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -20,13 +22,13 @@ from staycourse.llm.corpus import one_row_per_id
 from staycourse.operators.frames import local_frame
 from staycourse.operators.matrices import from_matrix, to_lists, to_matrix, unit_rows
 from staycourse.operators.ranking import sorted_rank, top_k
-from staycourse.session import materialise, spread
+from staycourse.session import materialise, shuffle_partitions, spread
 
 _HITS = "query_id bigint, vec_id bigint, score double"
 _SHARD = """shard bigint, ids array<bigint>, vectors array<array<double>>,
     members array<array<int>>, ranks array<array<smallint>>"""
-_BLOCK_QUERIES = 512
-_SHARD_BYTES = 8 << 20
+_QUERIES_AT_ONCE = 512
+_BLOCK_BYTES = 8 << 20
 
 
 def usable_vectors(table: DataFrame) -> DataFrame:
@@ -35,7 +37,7 @@ def usable_vectors(table: DataFrame) -> DataFrame:
     Rows without an id take no part, nor do vectors that are null, empty or zero or that hold a null
     or a value that is not finite. Of rows with one id the greatest vector counts.
     """
-    vectors = table.selectExpr("bigint(vec_id) vec_id", "CAST(embedding AS array<double>) embedding")
+    vectors = table.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
     finite = "forall(embedding, x -> coalesce(abs(x) < double('infinity'), false))"
     usable = vectors.where(f"{finite} AND exists(embedding, x -> x <> 0)")
     return one_row_per_id(usable, "vec_id", "embedding")
@@ -62,10 +64,10 @@ class PermutationIndex:
         vectors = usable_vectors(table)
         rows, width = vectors.selectExpr("count(*)", "coalesce(max(size(embedding)), 1)").first()
         vectors = _of_width(vectors, width)
-        sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).toArrow()["embedding"]
-        chosen = np.unique(unit_rows(to_matrix(sample)), axis=0) if rows else np.empty((0, width))
+        drawn = vectors.orderBy(F.xxhash64("vec_id")).limit(pivots).toArrow()["embedding"]
+        chosen = np.unique(unit_rows(to_matrix(drawn)), axis=0) if rows else np.empty((0, width))
         prefix = min(prefix, len(chosen))
-        shard_count = -(-rows // (shard_rows or max(1, _SHARD_BYTES // (8 * width))))
+        shard_count = -(-rows // (shard_rows or _block_rows(width)))
         length = "aggregate(embedding, 0D, (total, x) -> total + x * x) AS length"
         ranked = sorted_rank(vectors.selectExpr("*", length), [], ["length", "vec_id"])
         dealt = ranked.selectExpr("*", f"(rank - 1) * {shard_count} DIV {max(rows, 1)} AS shard")
@@ -96,10 +98,16 @@ class PermutationIndex:
         return int(self.true_neighbours(materialise(drawn), k).selectExpr(needed).first()[0] or k)
 
     def _visit(self, queries: DataFrame, answer: Callable, schema: str) -> DataFrame:
-        """What `answer` gives for each query and shard. A task holds one block and one shard."""
-        count = -(-queries.count() // _BLOCK_QUERIES)
-        if not count or not self.shard_count:
-            return local_frame(queries.sparkSession, [], schema)
+        """What `answer` gives for each query and shard.
+
+        A task holds one shard and one block of queries. Each block costs a copy of the index, so
+        blocks are as large as shards unless that would leave cores idle.
+        """
+        spark, asked = queries.sparkSession, queries.count()
+        if not asked or not self.shard_count:
+            return local_frame(spark, [], schema)
+        to_fill_cores = min(shuffle_partitions(spark) / self.shard_count, asked / _QUERIES_AT_ONCE)
+        count = math.ceil(max(asked / _block_rows(self.pivots.shape[1]), to_fill_cores))
         blocks = (
             _of_width(queries, self.pivots.shape[1])
             .groupBy(F.expr(f"pmod(xxhash64(vec_id), {count}) AS block"))
@@ -107,9 +115,13 @@ class PermutationIndex:
             .selectExpr("*", f"explode(sequence(0L, {self.shard_count - 1})) AS shard")
         )
         shards = self.shards.selectExpr("*", f"explode(sequence(0L, {count - 1})) AS block")
-        sides = (spread(side, "shard", "block").groupBy("shard", "block") for side in (blocks, shards))
-        meet = partial(_meet, self.pivots, self.prefix, answer)
-        return next(sides).cogroup(next(sides)).applyInArrow(lambda b, s: meet(b, s), schema)
+        task, meet = ("shard", "block"), partial(_meet, self.pivots, self.prefix, answer)
+        left, right = (spread(side, *task).groupBy(*task) for side in (blocks, shards))
+        return left.cogroup(right).applyInArrow(lambda block, shard: meet(block, shard), schema)
+
+
+def _block_rows(width: int) -> int:
+    return max(_QUERIES_AT_ONCE, _BLOCK_BYTES // (8 * width))
 
 
 def _of_width(vectors: DataFrame, width: int) -> DataFrame:
@@ -135,7 +147,9 @@ def _invert(rows: pa.Table, pivots: np.ndarray, prefix: int) -> pa.Table:
     return pa.table(columns, ["shard", "ids", "vectors", "members", "ranks"])
 
 
-def _footrule(asking: Iterable, posted: Iterable, shape: tuple[int, int], prefix: int) -> np.ndarray:
+def _footrule(
+    asking: Iterable, posted: Iterable, shape: tuple[int, int], prefix: int
+) -> np.ndarray:
     """Spearman's footrule between prefixes, in which a pivot that is absent has rank `prefix`.
 
     Disjoint prefixes are at the greatest distance. A pivot that they share, at ranks a and b, saves
@@ -152,13 +166,17 @@ def _meet(
     pivots: np.ndarray, prefix: int, answer: Callable, block: pa.Table, shard: pa.Table
 ) -> pa.Table:
     query_ids, queries = block["queries"][0].values.flatten()
-    queries, ids = to_matrix(queries), shard["ids"][0].values.to_numpy()
-    vectors = to_matrix(shard["vectors"][0].values)
+    query_ids, queries = query_ids.to_numpy(), to_matrix(queries)
+    ids, vectors = shard["ids"][0].values.to_numpy(), to_matrix(shard["vectors"][0].values)
     posted = shard["members"][0].values, shard["ranks"][0].values
-    distances = _footrule(_postings(queries, pivots, prefix), posted, (len(queries), len(ids)), prefix)
+
+    def footrules() -> Iterator[np.ndarray]:
+        for some in np.array_split(queries, math.ceil(len(queries) / _QUERIES_AT_ONCE)):
+            asking = _postings(some, pivots, prefix)
+            yield from _footrule(asking, posted, (len(some), len(ids)), prefix)
 
     def answers() -> Iterator[pa.RecordBatch]:
-        for query_id, query, footrule in zip(query_ids.to_numpy(), queries, distances, strict=True):
+        for query_id, query, footrule in zip(query_ids, queries, footrules(), strict=True):
             order = np.argsort(footrule.astype(np.min_scalar_type(footrule.max())), kind="stable")
             rows, found = answer(query, vectors, order[ids[order] != query_id])
             asked = np.full(len(rows), query_id)
@@ -167,7 +185,9 @@ def _meet(
     return pa.Table.from_batches(answers()).combine_chunks()
 
 
-def _best(k: int, query: np.ndarray, vectors: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+def _best(k: int, query: np.ndarray, vectors: np.ndarray, rows: np.ndarray) -> tuple[
+    np.ndarray, ...
+]:
     """The places among `rows` of the best `k` and their scores; equal vectors score alike."""
     scores = np.einsum("ij,j->i", vectors[rows], query)
     places = np.lexsort([rows, -scores])[:k]
