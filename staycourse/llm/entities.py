@@ -24,30 +24,56 @@ TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr
 # Endings that mark a name's gender. A surrogate keeps them.
 GENDERED_ENDING = "(?:[оеё]ва?|ина?|ский|ская|ος|ου|ης|ας|ová|sk[ai]|dóttir|sson|[aаяαη])$"
 
-# A character is only ever replaced by one of the same alphabet.
+# A character of one of these alphabets is replaced by one of the same.
 DIGITS = "0123456789"
 HEX_LETTERS = "abcdef"
+CONSONANTS = "bcdfghjklmnpqrstvwxyz"
 LETTERS = (
     "aeiou",
-    "bcdfghjklmnpqrstvwxyz",
+    CONSONANTS,
     "àáâäèéêëíîïóôöùúûü",
     "аеёиоуыэюя",
     "бвгджзйклмнпрстфхцчшщ",
     "αεηιουω",
     "άέήίόύώ",
     "βγδζθκλμνξπρστφχψ",
+    "ς",
 )
 
+# For other letters: the first and last of unbroken Unicode runs of small or caseless letters.
+LETTER_RUNS = {
+    "greek": "αώ",
+    "cyrillic": "аџ",
+    "armenian": "աֆ",
+    "hebrew": "\N{HEBREW LETTER ALEF}\N{HEBREW LETTER TAV}",
+    "arabic, first half": "\N{ARABIC LETTER HAMZA}\N{ARABIC LETTER GHAIN}",
+    "arabic, second half": "\N{ARABIC LETTER FEH}\N{ARABIC LETTER YEH}",
+    "devanagari vowels": "अऔ",
+    "devanagari consonants": "कह",
+    "thai": "กฮ",
+    "georgian": "აჰ",
+    "hiragana": "ぁゖ",
+    "katakana": "ァヺ",
+    "han": "一龥",
+    "hangul": "가힣",
+}
+
+# How the access tokens of widely used services begin. A surrogate keeps the prefix.
+TOKEN_PREFIX = "(?:AIza|AKIA|gh[oprsu]_|glpat-|sk-|sk_live_|xox[abp]-)"
+
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEXTET = "(?::[0-9a-fA-F]{1,4}+)"
 
 # Identifiers by kind. Where two patterns match, the first one counts.
 IDENTIFIERS = {
-    "email": r"[\w\p{L}][\w\p{L}.%+-]{0,127}+@(?:[\w\p{L}-]{1,63}\.){1,8}\p{L}{2,24}",
+    "email": r"[\w\p{L}][\w\p{L}\p{M}.%+-]{0,127}+@(?:[\w\p{L}-]{1,63}\.){1,8}\p{L}{2,24}",
     "secret": r"[0-9a-fA-F]{32,128}+",
+    "token": rf"{TOKEN_PREFIX}(?=[a-z_-]{{0,254}}+[A-Z\d])[\w-]{{16,255}}+",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?",
     "card": r"\d{16}|[2-6]\d{12,18}|\d{4}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{5}",
     "social_security": r"\d{3}-\d{2}-\d{4}",
     "ip": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
+    "ipv6": rf"[23][0-9a-fA-F]{{3}}(?:{_HEXTET}{{7}}|{_HEXTET}{{1,5}}:{_HEXTET}{{1,5}})",
     "phone": r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}|\+[2-9](?:[ ()-]{0,2}\d){7,14}",
 }
 

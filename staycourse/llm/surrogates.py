@@ -18,7 +18,9 @@ NamePools = Mapping[tuple[str, str], Sequence[str]]
 
 _ENTITY = ["kind", "value"]
 _IS_GROUPED = is_in("kind", ["iban", "card", "social_security", "phone"])
+_IS_HEXADECIMAL = is_in("kind", ["secret", "ipv6"])
 _SEPARATOR = text(r"[ .()-]")
+_LETTER = text(r"\p{L}")
 
 
 def replace_personal_data(
@@ -27,10 +29,11 @@ def replace_personal_data(
     """Replace names, addresses, numbers and secrets; `entities` says which are recognised.
 
     One entity gets one surrogate in all documents, whatever its case or separators, and a name
-    found with a title or as a full name is also replaced where its document uses it alone. No two
-    entities share a surrogate. A known given name becomes another of its pool; no other surrogate
-    equals a value in the corpus. An entity whose format is so crowded that `attempts` draws all
-    collide gets a tag such as `<ip-…>`. Keep the key, and logs of query plans, secret.
+    found with a title or as a full name is also replaced where its document uses it alone or in
+    capitals. No two entities share a surrogate. A known given name becomes another of its pool; no
+    other surrogate equals a value in the corpus. Letters of a script that `entities` does not list
+    become Latin ones. An entity whose format is so crowded that `attempts` draws all collide gets
+    a tag such as `<ip-…>`. Keep the key, and logs of query plans, secret.
 
     Returns `doc_id`, `text` and `n_replaced`. A text without entities is unchanged and a null text
     becomes empty. Odd rows are read as `corpus` describes.
@@ -71,6 +74,7 @@ def find_mentions(originals: DataFrame, pools: NamePools) -> DataFrame:
     bare = f"IF({_IS_GROUPED}, regexp_replace(mention, {_SEPARATOR}, ''), mention)"
     return (
         originals.selectExpr("*", f"array_except({parts}, {texts(entities.TITLES)}) AS names")
+        .withColumn("names", F.expr("array_union(names, transform(names, name -> upper(name)))"))
         .selectExpr("doc_id", f"posexplode({mentions}) AS (place, mention)")
         .selectExpr("*", f"CASE {kinds} ELSE 'name' END AS kind")
         .selectExpr("*", f"lower({bare}) AS value")
@@ -125,17 +129,20 @@ def _seed(secret: str, attempt: int) -> str:
 
 def _draw(pending: DataFrame, secret: str, attempt: int) -> DataFrame:
     """Redraw each value but for the `head` and `tail` that tell its country, network or gender."""
-    head = "CASE kind WHEN 'card' THEN 1 WHEN 'iban' THEN 2 ELSE IF(value LIKE '+%', 3, 0) END"
+    issuer = f"regexp_extract(value, {text(f'(?i)^{entities.TOKEN_PREFIX}')}, 0)"
+    head = f"""CASE kind WHEN 'card' THEN 1 WHEN 'ipv6' THEN 1 WHEN 'iban' THEN 2
+        WHEN 'token' THEN length({issuer}) ELSE IF(value LIKE '+%', 3, 0) END"""
     tail = f"""CASE kind
         WHEN 'email' THEN substring_index(value, '.', -1)
         WHEN 'name' THEN regexp_extract(substr(value, 3), {text(entities.GENDERED_ENDING)}, 0)
         ELSE '' END"""
-    known = texts([entities.DIGITS, *entities.LETTERS])
+    known, hexadecimal = texts([entities.DIGITS, *entities.LETTERS]), text(entities.HEX_LETTERS)
     alphabet = f"""CASE
-        WHEN kind = 'secret' AND contains('{entities.HEX_LETTERS}', c) THEN '{entities.HEX_LETTERS}'
+        WHEN {_IS_HEXADECIMAL} AND contains({hexadecimal}, c) THEN {hexadecimal}
         ELSE get(filter({known}, a -> contains(a, c)), 0) END"""
     pick = "substr(alphabets[i], int(pmod(xxhash64(seed, i), length(alphabets[i]))) + 1, 1)"
-    character = f"IF(i < head OR i >= length(value) - length(tail), c, coalesce({pick}, c))"
+    redrawn = f"coalesce({pick}, IF(c RLIKE {_LETTER}, {_in_script('c', 'xxhash64(seed, i)')}, c))"
+    character = f"IF(i < head OR i >= length(value) - length(tail), c, {redrawn})"
     drawn = f"array_join(transform(split(value, ''), (c, i) -> {character}), '')"
     octets = "transform(sequence(1, 4), i -> pmod(xxhash64(seed, i), IF(i = 1, 223, 254)) + 1)"
     surrogate = f"""CASE kind
@@ -156,6 +163,19 @@ def _draw(pending: DataFrame, secret: str, attempt: int) -> DataFrame:
     )
 
 
+def _in_script(letter: str, draw: str) -> str:
+    """The letter that a number draws from the given letter's run, or else a Latin consonant."""
+
+    def within(first: int, last: int) -> str:
+        code = f"lpad(hex({first} + pmod({draw}, {last - first + 1})), 4, '0')"
+        drawn = f"decode(unhex({code}), 'UTF-16BE')"
+        return f"WHEN ascii({letter}) BETWEEN {first} AND {last} THEN {drawn}"
+
+    runs = " ".join(within(*map(ord, ends)) for ends in entities.LETTER_RUNS.values())
+    place = f"int(pmod({draw}, {len(entities.CONSONANTS)})) + 1"
+    return f"CASE {runs} ELSE substr({text(entities.CONSONANTS)}, {place}, 1) END"
+
+
 def _with_luhn_digit(number: str) -> str:
     body = f"left({number}, length({number}) - 1)"
     doubled = "array(0, 2, 4, 6, 8, 1, 3, 5, 7, 9)[int(d)]"
@@ -178,5 +198,6 @@ def _in_format_of_mention() -> str:
         WHEN c <> lower(c) THEN upper({new}) ELSE {new} END"""
     poured = f"array_join(transform(split(mention, ''), (c, i) -> {character}), '')"
     return f"""CASE WHEN kind = 'ip' OR surrogate LIKE '<%' THEN surrogate
+        WHEN kind = 'name' AND mention = upper(mention) THEN upper(surrogate)
         WHEN kind = 'name' AND length(surrogate) <> length(mention) THEN initcap(surrogate)
         ELSE {poured} END"""

@@ -30,6 +30,16 @@ SAMPLES = {
     "man": "Peter Berger-Lund",
     "cyrillic": "Ольга Смирнова и Иван Петров",
     "greek": "Νίκος Παππάς",
+    "capitals": "Charlotte Berger signed as CHARLOTTE BERGER",
+    "han": "张伟明@example.com",
+    "hangul": "김민준@example.com",
+    "arabic": "سميرة@example.com",
+    "devanagari": "सुनीता@example.com",
+    "armenian": "Dr Պետրոսյան",
+    "unlisted script": "ᏣᎳᎩ@example.com",
+    "token": "ghp_" + "MadeUp01" * 4,
+    "ipv6": "2001:db8:85a3::8a2e:370:7334",
+    "harmless": "sk-learn and std::vector at 12:30:45",
     "alone": "Anna is only a word here, as is Berger, in version 1.2.3.4.5 of 2024-01-15.",
 }
 
@@ -88,6 +98,28 @@ def test_names_keep_gender_script_and_coreference(new):
     assert new["alone"] == SAMPLES["alone"]
 
 
+def test_a_name_in_capitals_gets_its_surrogate_in_capitals(new):
+    name, signature = new["capitals"].split(" signed as ")
+    assert signature == name.upper() and "BERGER" not in signature
+
+
+@pytest.mark.parametrize("script", ["han", "hangul", "arabic", "devanagari", "armenian"])
+def test_letters_are_redrawn_within_their_script(new, script):
+    before, after = (regex.findall(rf"\p{{{script}}}", texts[script]) for texts in (SAMPLES, new))
+    assert len(after) == len(before) and after != before
+
+
+def test_letters_of_an_unlisted_script_do_not_survive(new):
+    assert re.fullmatch(r"[A-Za-z]{3}@[a-z]{7}\.com", new["unlisted script"])
+
+
+def test_access_tokens_and_ipv6_addresses_stay_recognisable(new):
+    assert new["token"].startswith("ghp_") and "MadeUp" not in new["token"]
+    assert shape(new["token"]) == shape(SAMPLES["token"])
+    assert ipaddress.IPv6Address(new["ipv6"]) != ipaddress.IPv6Address(SAMPLES["ipv6"])
+    assert new["harmless"] == SAMPLES["harmless"]
+
+
 def test_only_the_key_decides_the_surrogates(spark, new, nothing_is_small):
     rows = [(5, SAMPLES["email"])]
     assert rewritten(spark, rows)[5] == new["email"] != rewritten(spark, rows, "other key")[5]
