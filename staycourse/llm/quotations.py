@@ -12,6 +12,11 @@ from staycourse.session import materialise
 
 _MARKERS = text(r"^[ \t]*+>[ \t>]*+")
 _ATTRIBUTION = text(r"\b(?:wrote|writes|schrieb|a écrit|escribió)\b[^:]{0,80}:\s*$")
+# The line, and the headers after it, below which some mail programs quote without markers.
+_DIVIDER = text(
+    r"(?m)^--++ ?(?:Original Message|Ursprüngliche Nachricht|Message d'origine|Mensaje original)"
+    r" ?--++[ \t]*+\r?\n(?:[\p{L}-]{1,20} ?:.*+\r?\n)*+"
+)
 _SENTENCE_END = text(r"[.!?。！？](?![a-z0-9])")
 _IGNORED = text(r"[^a-z\n\p{L}\p{M}\p{N}]+")
 _OUTER_SPACE = text(" \t\r\n")
@@ -47,15 +52,18 @@ def quote_levels(messages: DataFrame) -> DataFrame:
     """Replace `text` by `lines`, each with its `content` and its `level`: the `>` before it.
 
     A line such as "Kim wrote:" is dropped if a deeper one follows, at once or after a blank line.
+    So is an unquoted "-----Original Message-----" with its headers; all below it is a level deeper.
     """
+    sections = f"IF(contains(text, '--'), split(text, {_DIVIDER}), array(coalesce(text, '')))"
     markers = f"IF(contains(line, '>'), regexp_extract(line, {_MARKERS}, 0), '')"
-    marked = rf"transform(split(coalesce(text, ''), '\r?\n'), line -> array({markers}, line))"
+    marked = rf"transform(split(section, '\r?\n'), line -> array({markers}, line))"
     split = f"""transform({marked}, pair -> named_struct(
-        'level', length(pair[0]) - length(replace(pair[0], '>', '')),
+        'level', dividers + length(pair[0]) - length(replace(pair[0], '>', '')),
         'content', substr(pair[1], length(pair[0]) + 1)))"""
+    lines = f"flatten(transform({sections}, (section, dividers) -> {split}))"
     following = "get(lines, i + IF(get(lines, i + 1) = struct(line.level, '' AS content), 2, 1))"
     attributes = f"nvl({following}.level, 0) > line.level AND line.content RLIKE {_ATTRIBUTION}"
-    return messages.selectExpr("* EXCEPT (text)", f"{split} AS lines").withColumn(
+    return messages.selectExpr("* EXCEPT (text)", f"{lines} AS lines").withColumn(
         "lines", F.expr(f"filter(lines, (line, i) -> NOT ({attributes}))")
     )
 

@@ -43,6 +43,17 @@ def test_nested_rewrapped_and_partial_quotes_give_the_reply_tree(spark):
     }
 
 
+def test_text_below_a_divider_is_quoted_without_markers(spark):
+    divider = "\r\n-----Original Message-----\r\nFrom: Kim\r\nSubject: Seminar\r\n\r\n"
+    own = [QUESTION, ANSWER, "Thank you!\n-- \nSam"]
+    result = linked(spark, [(n, n, divider.join(own[n::-1])) for n in range(3)])
+    assert [(row["parent_id"], row["turn"], row["text"]) for row in result.values()] == [
+        (None, 0, own[0]),
+        (0, 1, own[1]),
+        (1, 2, own[2]),
+    ]
+
+
 def test_a_long_chain_keeps_its_order_despite_a_shared_signature(spark, nothing_is_small):
     signature = "Sent from the reading room of the college library, which closes at nine."
     own = [f"{' '.join(prose(n, 6))}. {signature}" for n in range(70)]
