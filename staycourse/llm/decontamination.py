@@ -18,7 +18,9 @@ from staycourse.llm.spans import NO_SPANS, covered, merge_spans, merged, positio
 from staycourse.operators.lookup import Lookup
 from staycourse.session import materialise
 
-_TOKEN = text(r"[a-z0-9\p{L}\p{M}\p{N}]+")
+# Kana and Han characters, which are written without spaces between words.
+_UNSPACED = "ぁ-ゖァ-ヺ㐀-䶿一-鿿"
+_TOKEN = text(rf"[a-z0-9[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]]+|[{_UNSPACED}]")
 _TOKENS = f"transform(regexp_extract_all(lower(text), {_TOKEN}, 0), token -> xxhash64(token))"
 _TOKENS_PER_SUBSTITUTION = 3
 
@@ -63,10 +65,10 @@ def flag_contamination(
 ) -> DataFrame:
     """Tell for each document whether it overlaps an item (`item_id`, `text`) of the benchmark.
 
-    Tokens are lower-cased runs of letters and digits. Returns `doc_id`, `contaminated`, the sorted
-    `item_ids`, `n_overlap_tokens` and the token `spans`. Null and empty texts overlap nothing. An
-    item without an id still contaminates but is not listed, and repeated items count once. Odd
-    documents are read as `corpus` describes.
+    Tokens are lower-cased runs of letters and digits, or single Han or kana characters. Returns
+    `doc_id`, `contaminated`, the sorted `item_ids`, `n_overlap_tokens` and the token `spans`. Null
+    and empty texts overlap nothing. An item without an id still contaminates but is not listed, and
+    repeated items count once. Odd documents are read as `corpus` describes.
     """
     texts = document_texts(documents)
     found = merge_spans(

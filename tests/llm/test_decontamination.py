@@ -75,6 +75,13 @@ def test_odd_rows_and_a_passage_at_the_end_of_a_long_text(spark):
     ]
 
 
+def test_text_without_spaces_is_compared_by_character(spark):
+    item = "图书馆每天晚上九点关门周末提前两个小时"
+    rows = [(1, f"see请注意{item.replace('九', '十')}谢谢"), (2, "图书馆旁边的食堂每天早上七点开门")]
+    result = flags(spark, rows, [(7, item)])
+    assert [row["spans"] for row in result.values()] == [[{"start": 4, "stop": 4 + len(item)}], []]
+
+
 def test_empty_tables(spark):
     assert flags(spark, [], [(1, "a b c d e f g h")]) == {}
     assert not flags(spark, [(1, "a b c d e f g h")], [])[1]["contaminated"]
