@@ -206,7 +206,8 @@ def retrain_and_recommend(
     run.model_path = run.workspace.path(MODEL)
     if not run.can_reuse(MODEL, run.model_fingerprint):
         run.early_clicks(settings.features.cutoff_day)
-        run_together(spark, partial(train_and_save, run), lambda: run.store)
+        scored, _ = run_together(spark, partial(train_and_save, run), lambda: run.store)
+        run.predictions = run.store_predictions(partial(scored.drop, "features", "split"))
     return run.workspace.table("recommendations", "csv").replace(_recommender(run).recommend())
 
 

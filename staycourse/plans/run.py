@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,12 +102,16 @@ class Run:
     @cached_property
     def predictions(self) -> DataFrame:
         """`scored` as a stored table."""
+        return self.store_predictions(self.scored)
+
+    def store_predictions(self, score: Callable[[], DataFrame]) -> DataFrame:
+        """The stored scores of the saved model, which `score` gives unless they are current."""
         model, table = self.model, self.workspace.table(PREDICTIONS)
         identity = (model.settings.features, model.settings.model, model.linear, model.loaded_from)
         fingerprint = self.fingerprint(feature_sources(model.settings.features), identity)
         if self.can_reuse(PREDICTIONS, fingerprint):
             return table.read()
-        return table.replace(self.scored(), fingerprint)
+        return table.replace(score(), fingerprint)
 
     @cached_property
     def catalogue(self) -> DataFrame:

@@ -95,6 +95,13 @@ def test_recommending_scans_the_click_log_twice(spark, tiny_dir, tmp_path, job):
     assert executed.count("FileScan", "student_vle.parquet") == 2
 
 
+def test_retraining_scores_the_inputs_that_it_trained_on(spark, tiny_dir, tmp_path):
+    with recording(spark, tmp_path) as executed:
+        recommendations.retrain_and_recommend(spark, tiny_dir).collect()
+    # One scan serves the model inputs and the other the course statistics.
+    assert executed.count("FileScan", "student_assessment.parquet") == 2
+
+
 def test_ingestion_parses_each_data_line_once(spark, tiny_dir, tmp_path):
     with recording(spark, tmp_path) as executed:
         ingestion.ingest_csv_dataset(spark, tiny_dir).collect()
