@@ -14,11 +14,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from staycourse.llm.corpus import document_texts, small_batches
 from staycourse.llm.linear_grouping import Placement, plan_packing
-from staycourse.llm.tokens import BATCH_BYTES, as_binaries, broadcast_encoder
+from staycourse.llm.tokens import as_binaries, broadcast_encoder
 from staycourse.operators.frames import local_frame
 from staycourse.operators.ranking import bucketed_running_total
 from staycourse.session import materialise
 
+# Packing ends a pipeline, when the executors' heaps have grown and leave the workers little room.
+_BATCH_BYTES, _ENCODER_BYTES = 1 << 20, 64 << 20
 _RANK_BUCKETS = 1024
 _PIECES = pa.schema(
     [
@@ -38,7 +40,8 @@ def cut_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int)
     little-endian 32-bit numbers. A null or empty text is one piece that holds the end id. Odd rows
     are read as `corpus` describes.
     """
-    cut = partial(_cut, broadcast_encoder(documents.sparkSession, tokenizer), end_id, capacity)
+    encoder = broadcast_encoder(documents.sparkSession, tokenizer, _ENCODER_BYTES)
+    cut = partial(_cut, encoder, end_id, capacity)
     return document_texts(documents).mapInArrow(cut, from_arrow_schema(_PIECES))
 
 
@@ -89,7 +92,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 def _cut(
     encoder: Broadcast, end_id: int, capacity: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, BATCH_BYTES):
+    for batch in small_batches(batches, _BATCH_BYTES):
         ids, stops = encoder.value.encode(batch["text"], end_id)
         sizes = np.diff(stops, prepend=0)
         counts = -(-sizes // capacity)

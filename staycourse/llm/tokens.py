@@ -44,9 +44,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder) / name)
 
 
-def broadcast_encoder(spark: SparkSession, path: str) -> Broadcast:
+def broadcast_encoder(spark: SparkSession, path: str, room: int = _REMEMBERED_BYTES) -> Broadcast:
     """Send a `TokenEncoder` to the executors, which then need no copy of the tokenizer's file."""
-    return broadcast_object(spark, TokenEncoder(Path(path).read_text(encoding="utf-8")))
+    return broadcast_object(spark, TokenEncoder(Path(path).read_text(encoding="utf-8"), room))
 
 
 def as_binaries(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -60,14 +60,14 @@ class TokenEncoder:
     """Gives the ids that the tokenizer gives for whole texts, without special tokens added.
 
     If the tokenizer is of a kind that treats words independently, texts are cut into words and the
-    ids of a bounded number of words are remembered. Any other tokenizer sees whole texts.
+    ids of words are remembered until they fill `room` bytes. Any other tokenizer sees whole texts.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, room: int = _REMEMBERED_BYTES) -> None:
         self._definition = definition
         self._by_word = _treats_words_alone(json.loads(definition))
         self._remembered: dict[bytes, bytes] = {}
-        self._room = _REMEMBERED_BYTES
+        self._room = room
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
