@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from staycourse.functions.sql import bigints
 from staycourse.llm.corpus import document_texts, small_batches
 from staycourse.llm.linear_grouping import Placement, plan_packing
 from staycourse.llm.tokens import as_binaries, broadcast_encoder
@@ -19,9 +20,8 @@ from staycourse.operators.frames import local_frame
 from staycourse.operators.ranking import bucketed_running_total
 from staycourse.session import materialise
 
-# Packing ends a pipeline, when the executors' heaps have grown and leave the workers little room.
-_BATCH_BYTES, _ENCODER_BYTES = 1 << 20, 64 << 20
-_RANK_BUCKETS = 1024
+_BATCH_BYTES = 1 << 20
+_RANK_BUCKETS = 16384
 _PIECES = pa.schema(
     [
         ("doc_id", pa.int64()),
@@ -40,7 +40,7 @@ def cut_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int)
     little-endian 32-bit numbers. A null or empty text is one piece that holds the end id. Odd rows
     are read as `corpus` describes.
     """
-    encoder = broadcast_encoder(documents.sparkSession, tokenizer, _ENCODER_BYTES)
+    encoder = broadcast_encoder(documents.sparkSession, tokenizer)
     cut = partial(_cut, encoder, end_id, capacity)
     return document_texts(documents).mapInArrow(cut, from_arrow_schema(_PIECES))
 
@@ -54,14 +54,14 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     common. Columns beyond `doc_id`, `piece` and `length` pass through.
     """
     carried = pieces.drop("sequence_id", "offset").select("length", F.struct("*").alias("row"))
-    bucket = F.expr(f"pmod(xxhash64(row.doc_id, row.piece), {_RANK_BUCKETS})")
-    stored = materialise(carried.withColumn("bucket", bucket))
+    stored = materialise(carried)
     checked = f"IF(length BETWEEN 1 AND {capacity}, length, raise_error('a piece does not fit'))"
     histogram = dict(stored.groupBy(F.expr(checked)).count().collect())
     schema = ", ".join(f"{name} bigint" for name in Placement._fields)
     plan = local_frame(pieces.sparkSession, plan_packing(histogram, capacity), schema)
+    bucketed = stored.withColumn("bucket", F.expr(_bucket(histogram, capacity)))
     ranked = bucketed_running_total(
-        stored, ["length"], "bucket", ["row.doc_id", "row.piece"], "1", "number"
+        bucketed, ["length"], "bucket", ["row.doc_id", "row.piece"], "1", "number"
     )
     return (
         ranked.join(F.broadcast(plan), "length")
@@ -89,6 +89,13 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _bucket(histogram: dict[int, int], capacity: int) -> str:
+    """A piece's bucket among those of its length, which gets as many as its share of the pieces."""
+    total = max(1, sum(histogram.values()))
+    counts = (1 + histogram.get(size, 0) * _RANK_BUCKETS // total for size in range(capacity + 1))
+    return f"pmod(xxhash64(row.doc_id, row.piece), {bigints(counts)}[int(length)])"
+
+
 def _cut(
     encoder: Broadcast, end_id: int, capacity: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -4,24 +4,28 @@ from __future__ import annotations
 
 import json
 import os
-from functools import cached_property
-from itertools import batched
+from functools import cached_property, reduce
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from staycourse.llm.word_cache import WordCache, binaries_of, buffers_of
 from staycourse.session import broadcast_object
 
 TOKEN_ID = np.dtype("<u4")
 BATCH_BYTES = 4 << 20
 
-_REMEMBERED_BYTES = 128 << 20
-_BYTES_PER_ENTRY = 130
-_WORDS_PER_CALL = 8192
+_REMEMBERED_BYTES = 64 << 20
+_WORDS_PER_CALL = 256
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ÿ]+$"
+_PUNCTUATION = ".,:;!?\"#$%&()*+-/=@"
+# How a byte-level vocabulary writes a space.
+_SPACE = "Ġ"
 
 # Steps of a tokenizer that never act across the start of a word or the punctuation after it.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -44,9 +48,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder) / name)
 
 
-def broadcast_encoder(spark: SparkSession, path: str, room: int = _REMEMBERED_BYTES) -> Broadcast:
+def broadcast_encoder(spark: SparkSession, path: str) -> Broadcast:
     """Send a `TokenEncoder` to the executors, which then need no copy of the tokenizer's file."""
-    return broadcast_object(spark, TokenEncoder(Path(path).read_text(encoding="utf-8"), room))
+    return broadcast_object(spark, TokenEncoder(Path(path).read_text(encoding="utf-8")))
 
 
 def as_binaries(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -60,14 +64,12 @@ class TokenEncoder:
     """Gives the ids that the tokenizer gives for whole texts, without special tokens added.
 
     If the tokenizer is of a kind that treats words independently, texts are cut into words and the
-    ids of words are remembered until they fill `room` bytes. Any other tokenizer sees whole texts.
+    ids of words are remembered in `room` bytes. Any other tokenizer sees whole texts.
     """
 
     def __init__(self, definition: str, room: int = _REMEMBERED_BYTES) -> None:
-        self._definition = definition
+        self._definition, self._room = definition, room
         self._by_word = _treats_words_alone(json.loads(definition))
-        self._remembered: dict[bytes, bytes] = {}
-        self._room = room
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -78,26 +80,60 @@ class TokenEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _cache(self) -> WordCache:
+        return WordCache(self._room)
+
+    @cached_property
+    def _word_edges(self) -> tuple[np.ndarray, bool]:
+        """Which ids stand at the edge of a word, and whether that is its end or else its start."""
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        edges = np.zeros(max(vocabulary.values()) + 1, bool)
+        edges[list(vocabulary.values())] = [
+            token.endswith(suffix) if suffix else token.startswith(_SPACE) for token in vocabulary
+        ]
+        return edges, bool(suffix)
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, each followed by `end_id`, and where each text's stop."""
-        words, word_stops = _words(texts) if self._by_word else (texts, np.arange(len(texts)) + 1)
-        coded = words.cast(pa.large_binary()).dictionary_encode()
-        known = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        content, offsets = _buffers(pa.array(known, pa.large_binary()).take(coded.indices))
-        stops = offsets[word_stops] // TOKEN_ID.itemsize
+        texts = texts.cast(pa.large_binary())
+        if self._by_word:
+            words, word_stops = _words(texts)
+            content, offsets = buffers_of(self._cache.get(words, self._encode_words))
+            stops = offsets[word_stops] // TOKEN_ID.itemsize
+        else:
+            content, offsets = buffers_of(self._encode_each(texts))
+            stops = offsets[1:] // TOKEN_ID.itemsize
         return np.insert(content.view(TOKEN_ID), stops, end_id), stops + np.arange(len(stops)) + 1
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._remembered.get, words))
-        for places in batched([i for i, ids in enumerate(found) if ids is None], _WORDS_PER_CALL):
-            new = [words[place].decode(errors="replace") for place in places]
-            encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            for place, encoding in zip(places, encoded, strict=True):
-                found[place] = ids = np.array(encoding.ids, TOKEN_ID).tobytes()
-                if self._room > 0:
-                    self._remembered[words[place]] = ids
-                    self._room -= _BYTES_PER_ENTRY + len(words[place]) + len(ids)
-        return found
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        plain = pc.match_substring_regex(words.view(pa.large_string()), _PLAIN_WORD)
+        others = pc.invert(plain)
+        for chosen, encode in ((plain, self._encode_joined), (others, self._encode_each)):
+            some = words.filter(chosen)
+            firsts = range(0, len(some), _WORDS_PER_CALL)
+            if parts := [encode(some.slice(first, _WORDS_PER_CALL)) for first in firsts]:
+                words = pc.replace_with_mask(words, chosen, pa.concat_arrays(parts))
+        return words
+
+    def _encode_joined(self, words: pa.Array) -> pa.Array:
+        """Encode plain words as one text, at half the cost, and part the ids at the word edges."""
+        joined = buffers_of(words)[0].tobytes().decode()
+        (encoding,) = self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)
+        ids, (is_edge, at_end) = np.array(encoding.ids, TOKEN_ID), self._word_edges
+        edges = np.flatnonzero(is_edge[ids])
+        if len(edges) != len(words):
+            return self._encode_each(words)
+        bounds = np.append(0, edges + 1) if at_end else np.append(edges, len(ids))
+        return binaries_of(ids, bounds * TOKEN_ID.itemsize)
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        decoded = [text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False)]
+        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        lists = pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32()))
+        ids = lists.values.to_numpy().astype(TOKEN_ID, copy=False)
+        return binaries_of(ids, lists.offsets.to_numpy() * TOKEN_ID.itemsize)
 
 
 def _treats_words_alone(definition: dict) -> bool:
@@ -115,7 +151,7 @@ def _treats_words_alone(definition: dict) -> bool:
         and all(among(step, _NORMALISERS) for step in normalisers)
         and not definition["model"].get("dropout")
         and not any(
-            token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" .,")
+            token["lstrip"] or token["rstrip"] or set(token["content"]) & set(f" \n{_PUNCTUATION}")
             for token in definition["added_tokens"]
         )
     )
@@ -124,25 +160,19 @@ def _treats_words_alone(definition: dict) -> bool:
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts cut into words, and the number of words up to the end of each text.
 
-    A cut lies before a space that follows no white space, and before a full stop or comma that
-    follows an ASCII letter.
+    A cut lies before a space that follows no white space, before punctuation that follows an ASCII
+    letter, and on both sides of a line break that an ASCII letter follows.
     """
-    content, offsets = _buffers(texts.cast(pa.large_binary()))
+    content, offsets = buffers_of(texts)
     before, at = content[1:-1], content[2:]
     # In UTF-8 no white space begins with a byte from C3 to DF.
     printed = ((before > 0x20) & (before < 0x7F)) | ((content[:-2] >= 0xC3) & (content[:-2] < 0xE0))
-    letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
+    letter = ((content | 0x20) >= ord("a")) & ((content | 0x20) <= ord("z"))
+    mark = reduce(np.logical_or, (at == byte for byte in _PUNCTUATION.encode()))
     cuts = np.zeros(len(content) + 1, bool)
-    cuts[2:-1] = (printed & (at == ord(" "))) | (letter & ((at == ord(".")) | (at == ord(","))))
+    cuts[2:-1] = (printed & (at == ord(" "))) | (letter[1:-1] & mark)
+    breaks = np.flatnonzero((content[:-1] == ord("\n")) & letter[1:])
+    cuts[breaks] = cuts[breaks + 1] = True
     cuts[offsets] = True
     bounds = np.flatnonzero(cuts)
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(content)]
-    words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
-    return words, np.searchsorted(bounds, offsets[1:])
-
-
-def _buffers(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all values, one after another, and the offsets of their bounds."""
-    _, bounds, content = values.buffers()
-    offsets = np.frombuffer(bounds, np.int64, len(values) + 1, 8 * values.offset)
-    return np.frombuffer(content, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+    return binaries_of(content, bounds), np.searchsorted(bounds, offsets[1:])

@@ -32,7 +32,8 @@ from tests.llm.corpora import (
 )
 
 BYTE_PAIRS = "byte_bpe_50k.json"
-AWKWARD = [*"aZs1.,!' \n\t\x1féΣİ数🙂\xa0\x85 　́", "  ", "'ll", "<|endoftext|>"]
+AWKWARD = [*"aZs1.,!&-<|' \n\t\x1féΣİ数🙂\xa0\x85 　́", "  ", "'ll", "<|endoftext|>"]
+PARTS = [*AWKWARD, " the", " Übermaß", " xqzjé"]
 
 
 @cache
@@ -49,7 +50,7 @@ def both_encoders(name: str, prefix_space: bool) -> tuple[TokenEncoder, Tokenize
     ]
 )
 @settings(max_examples=400, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=25).map("".join), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(PARTS), max_size=25).map("".join), min_size=1))
 def test_encoding_word_by_word_gives_the_tokenizers_ids(name, prefix_space, texts):
     encoder, tokenizer = both_encoders(name, prefix_space)
     ids, stops = encoder.encode(pa.array(["skipped", *texts])[1:], end_id=7)
