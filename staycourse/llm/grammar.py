@@ -60,19 +60,22 @@ def re_pair(ids: np.ndarray) -> Grammar:
 
     One pass replaces many pairs: every occurrence that is more frequent than the two pairs that
     overlap it, which is the one that replacing by descending frequency would reach first. A rule
-    costs two symbols, so it is made only if at least three occurrences use it.
+    costs two symbols, so it is made only if at least three occurrences use it. Replacing never
+    makes the pair across a boundary more frequent, so a rare boundary is not counted again.
     """
     sequence = ids.astype(np.uint32)
     terminals = int(sequence.max(initial=0)) + 1
     left, right, sizes = sequence[:0], sequence[:0], np.ones(terminals, np.uint32)
+    ends_pair = np.ones(len(sequence), bool)
     while len(sequence) > _MIN_USES:
-        places, uses = _replaceable(sequence, len(sizes))
+        places, uses, ends_pair = _replaceable(sequence, np.flatnonzero(ends_pair[1:]), len(sizes))
         examples = places[np.cumsum(uses) - 1]
         new_left, new_right = sequence[examples], sequence[examples + 1]
         sequence[places] = np.repeat(np.arange(len(uses), dtype=np.uint32) + len(sizes), uses)
         kept = np.ones(len(sequence), bool)
         kept[1:][places] = False
-        sequence = np.compress(kept, sequence)
+        rest = np.flatnonzero(kept)
+        sequence, ends_pair = sequence[rest], ends_pair[rest]
         left, right = np.append(left, new_left), np.append(right, new_right)
         sizes = np.append(sizes, sizes[new_left] + sizes[new_right])
         if len(places) <= _MIN_SAVING * len(sequence):
@@ -80,10 +83,12 @@ def re_pair(ids: np.ndarray) -> Grammar:
     return Grammar(terminals, left, right, sizes[terminals:], sequence)
 
 
-def _replaceable(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the pairs to replace, pair by pair, and how many places each pair has."""
-    places, pairs = _sorted_pairs(sequence, symbols)
-    places, counts = _frequent(places, pairs)
+def _replaceable(sequence: np.ndarray, places: np.ndarray, symbols: int) -> tuple[np.ndarray, ...]:
+    """Those of the places whose pairs to replace, pair by pair, and how many each pair has.
+
+    The third result marks the symbols that end a frequent pair.
+    """
+    places, counts = _frequent(*_sorted_pairs(sequence, places, symbols))
     # Ranks order the pairs by frequency and have no ties, so of two neighbours only one can win.
     ranks = np.empty(len(counts), np.int32)
     ranks[np.argsort(counts, kind="stable")] = np.arange(1, len(counts) + 1)
@@ -95,23 +100,25 @@ def _replaceable(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.nda
     # In a run of one symbol neighbouring pairs are equal, and those at even places win.
     wins[1::2] &= (rank[1::2] != padded[1:-2:2]) & (rank[1::2] != padded[3::2])
     winners = np.flatnonzero(wins[places])
-    return _frequent(places[winners], ranks[winners])
+    return *_frequent(places[winners], ranks[winners]), padded[:-1] > 0
 
 
-def _sorted_pairs(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places and codes of all pairs of neighbours, ordered by code."""
-    pairs = sequence[:-1].astype(np.uint64)
+def _sorted_pairs(sequence: np.ndarray, places: np.ndarray, symbols: int) -> tuple[np.ndarray, ...]:
+    """The given places and the codes of the pairs that begin there, ordered by code."""
+    pairs = sequence[places].astype(np.uint64)
     pairs *= symbols
-    pairs += sequence[1:]
-    place_bits = len(pairs).bit_length()
+    pairs += sequence[1:][places]
+    place_bits = len(sequence).bit_length()
     if (symbols**2).bit_length() + place_bits > 64:
         order = np.argsort(pairs, kind="stable")
-        return order, pairs[order]
+        return places[order], pairs[order]
     # Sorting values that carry their place is several times faster than sorting indices.
     pairs <<= place_bits
-    pairs |= np.arange(len(pairs), dtype=np.uint64)
+    pairs |= places.view(np.uint64)
     pairs.sort()
-    return (pairs & ((1 << place_bits) - 1)).view(np.int64), pairs >> place_bits
+    places = (pairs & ((1 << place_bits) - 1)).view(np.int64)
+    pairs >>= place_bits
+    return places, pairs
 
 
 def _frequent(places: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
