@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from staycourse.llm.corpus import document_texts, small_batches
 from staycourse.llm.grammar import Grammar, re_pair
+from staycourse.llm.id_order import cut_between_runs, in_ascending_runs
 from staycourse.llm.tokens import BATCH_BYTES, TOKEN_ID, as_binaries, broadcast_encoder
 from staycourse.operators.ranking import running_total
 
@@ -49,11 +50,10 @@ class TokenFiles:
 
         A shard holds about `shard_tokens` ids and never splits a document. A null or empty text is
         only its end id. The index is written last, so an unfinished folder cannot be read. Odd rows
-        are read as `corpus` describes.
+        are read as `corpus` describes. Texts are shuffled unless they are stored in order of id.
         """
         encode = partial(_encode, broadcast_encoder(self.spark, tokenizer), end_id, shard_tokens)
-        ranges = document_texts(documents).repartitionByRange("doc_id")
-        in_order = ranges.sortWithinPartitions("doc_id")
+        in_order = in_ascending_runs(document_texts(documents))
         shards = in_order.mapInArrow(encode, from_arrow_schema(_SHARDS))
         shards.write.parquet(f"{self.folder}/shards", compression="zstd")
         sizes = self._table("shards").select("first_doc_id", "n_tokens")
@@ -93,7 +93,7 @@ class TokenFiles:
 def _encode(
     encoder: Broadcast, end_id: int, shard_tokens: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, BATCH_BYTES):
+    for batch in small_batches(cut_between_runs(batches), BATCH_BYTES):
         ids, stops = encoder.value.encode(batch["text"], end_id)
         bounds, doc_ids = np.append(0, stops), batch["doc_id"].to_numpy()
         shards = -(-len(ids) // shard_tokens)

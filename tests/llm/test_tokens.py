@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,9 +18,12 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from staycourse.llm import queries
+from staycourse.llm.corpus import read_table
 from staycourse.llm.grammar import re_pair
+from staycourse.llm.id_order import in_ascending_runs
 from staycourse.llm.token_files import TokenFiles
 from staycourse.llm.tokens import TokenEncoder, tokenizer_file
+from staycourse.session import conf_defaults
 from tests.llm.corpora import (
     as_read,
     checksum,
@@ -104,6 +108,36 @@ def test_files_give_back_every_document_and_any_range(spark, tmp_path, nothing_i
         files.write(documents, tokenizer_file(BYTE_PAIRS), end_id=0)
 
 
+@pytest.mark.parametrize(
+    ("stored", "split_bytes", "shuffled"),
+    [
+        ([range(30), range(30, 33), range(40, 70)], "1g", False),
+        ([range(30), range(30, 33), range(40, 70)], "2k", False),
+        ([range(0, 40, 2), range(1, 40, 2)], "1g", True),
+        ([[*range(20, 40), *range(20)]], "2k", True),
+    ],
+)
+def test_only_texts_out_of_order_are_shuffled(spark, tmp_path, stored, split_bytes, shuffled):
+    texts = {n: " ".join(prose(n, 30)) for n in sorted(n for ids in stored for n in ids)}
+    for number, ids in enumerate(stored):
+        table = pa.table({"doc_id": list(ids), "text": [texts[n] for n in ids]})
+        pq.write_table(table, tmp_path / f"{number}.parquet", row_group_size=10)
+    documents = spark.read.parquet(str(tmp_path))
+    splits = {"maxPartitionBytes": split_bytes, "maxPartitionNum": "1"}
+    with conf_defaults(spark, {f"spark.sql.files.{key}": value for key, value in splits.items()}):
+        assert (in_ascending_runs(documents).first().run == 0) == shuffled
+        files = TokenFiles(spark, tmp_path / "out").write(documents, tokenizer_file(BYTE_PAIRS), 0)
+    expected = token_ids(BYTE_PAIRS, texts, 0)
+    starts = accumulate(map(len, expected.values()), initial=0)
+    read = sorted((n, start, from_binary(ids)) for n, start, ids in files.documents().collect())
+    assert read == list(zip(expected, starts, expected.values(), strict=False))
+
+
+def test_documents_joined_from_two_tables_are_sorted(spark, tiny_dir):
+    documents, labels = (read_table(spark, tiny_dir, name) for name in ("documents", "labels"))
+    assert in_ascending_runs(documents.join(labels, "doc_id", "left_semi")).first().run == 0
+
+
 def test_no_documents_give_empty_files(spark, tmp_path):
     files = TokenFiles(spark, str(tmp_path)).write(frame(spark, []), tokenizer_file(BYTE_PAIRS), 0)
     assert files.documents().isEmpty()
