@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staycourse.functions.sql import exprs, text
 from staycourse.llm.corpus import one_row_per_id
-from staycourse.operators.ranking import sorted_rank
+from staycourse.operators.ranking import running_total, sorted_rank
 from staycourse.session import materialise
 
 _MARKERS = text(r"^[ \t]*+>[ \t>]*+")
@@ -20,6 +20,8 @@ _DIVIDER = text(
 _SENTENCE_END = text(r"[.!?。！？](?![a-z0-9])")
 _IGNORED = text(r"[^a-z\n\p{L}\p{M}\p{N}]+")
 _OUTER_SPACE = text(" \t\r\n")
+_WEIGHT = "sum(length * 1000000L DIV writers) AS weight"
+_LINK = ("message.message_id", "original.message_id AS parent_id")
 
 
 def link_conversations(messages: DataFrame, min_characters: int = 12) -> DataFrame:
@@ -97,22 +99,111 @@ def passages(parsed: DataFrame, min_characters: int) -> DataFrame:
 def find_parents(hashed: DataFrame) -> DataFrame:
     """The `parent_id` of each message that quotes an earlier one.
 
-    The original of a passage is the first message that holds it unquoted, so even a very common
-    passage has one. The parent is the original of most of the outermost quoted text that has any,
-    with a passage counting less the more often it was written. Ties go to the latest message.
+    A passage that only one message holds unquoted identifies it. Of the writers of a recurring
+    text, the one counts whose own quotes agree furthest with those nested below that text. The
+    parent comes from the outermost level, unless none of its writers agrees and a deeper one has
+    an original. Copies that no quote tells apart get their replies in turn.
     """
     hashed = materialise(hashed)
-    written = hashed.where("level = 0").groupBy("hash")
-    originals = materialise(written.agg(*exprs("min(message) AS original", "count(*) AS writers")))
+    outlines = materialise(_outlines(hashed))
+    identified = outlines.where("sure IS NOT NULL").selectExpr(
+        "message", "true AS fits", "sure.level", "sure.original"
+    )
+    outer = "it.original IS NOT NULL AND nvl(it.level < sure.level, true)"
+    doubtful = outlines.selectExpr("*", f"explode(filter(levels, it -> {outer}).level) AS level")
+    if doubtful.isEmpty():
+        return identified.selectExpr(*_LINK)
+    quoted = materialise(hashed.join(doubtful, ["message", "level"]))
+    written = hashed.where("level = 0").join(quoted.select("hash").distinct(), "hash", "left_semi")
+    written = materialise(_in_context(written.join(outlines, "message")).select("hash", "message"))
     votes = (
-        hashed.where("level > 0")
-        .join(originals, "hash")
+        _in_context(quoted)
+        .join(_first_writers(written), "hash")
         .where("original < message")
-        .groupBy("message.message_id", "level", "original")
-        .agg(F.expr("sum(length * 1000000L DIV writers) AS weight"))
+        .groupBy("message", "fits", "level", "agreement", "original")
+        .agg(*exprs(_WEIGHT, "min(struct(writers, -length, hash)) AS rarest"))
+        .unionByName(identified, allowMissingColumns=True)
+    )
+    best = "max(struct(fits, -level, agreement, weight, original, rarest)) AS best"
+    chosen = materialise(votes.groupBy("message").agg(F.expr(best)).select("message", "best.*"))
+    return _dealt_to_copies(chosen, written).selectExpr(*_LINK)
+
+
+def _first_writers(written: DataFrame) -> DataFrame:
+    """One row for each `hash`, so that joining a very common one multiplies no rows."""
+    summary = exprs("min(message) AS original", "count(*) AS writers")
+    return materialise(written.groupBy("hash").agg(*summary))
+
+
+def _outlines(hashed: DataFrame) -> DataFrame:
+    """The `levels` of each message, and the outermost of them whose original is `sure`.
+
+    A level has the hash of its longest `block`, and as `original` the first writer of most of its
+    text, with a passage counting less the more often it was written. Ties go to the latest message.
+    """
+    written = hashed.where("level = 0")
+    votes = (
+        hashed.where("level > 0")
+        .join(_first_writers(written), "hash", "left")
+        .withColumn("original", F.expr("IF(original < message, original, NULL)"))
+        .unionByName(written, allowMissingColumns=True)
+        .groupBy("message", "level", "original")
+        .agg(*exprs(_WEIGHT, "any(writers = 1) AS sure", "max(struct(length, hash)) AS longest"))
+    )
+    best = "max(struct(sure, weight, original)) FILTER (WHERE original IS NOT NULL) AS best"
+    levels = "sort_array(collect_list(struct(level, block, best.original, best.sure))) AS levels"
+    return (
+        votes.repartition("message")
+        .groupBy("message", "level")
+        .agg(*exprs(best, "max(longest).hash AS block"))
+        .groupBy("message")
+        .agg(F.expr(levels))
+        .selectExpr("*", "get(filter(levels, it -> it.sure), 0) AS sure")
+    )
+
+
+def _in_context(outlined: DataFrame) -> DataFrame:
+    """Hash each passage with none, one and more of the levels below it, in rising `agreement`.
+
+    A level stands for its original, if it has one, so trimmed quotes agree too. The last context is
+    the exact text of all levels. A whole block is also hashed as such, to prefer a message that
+    says just that to one that says more.
+    """
+    source = "IF(it.original IS NULL, it.block, xxhash64(it.original))"
+    nested = f"transform(slice(levels, 2, size(levels)), it -> struct(it.level - level, {source}))"
+    leading = "transform(sequence(0, size(nested)), n -> xxhash64(slice(nested, 1, n)))"
+    exact = "xxhash64(transform(levels, it -> struct(it.level - level, it.block)))"
+    return (
+        outlined.withColumn("levels", F.expr("filter(levels, it -> it.level >= level)"))
+        .selectExpr("*", f"{nested} AS nested")
+        .selectExpr("*", "explode(array_distinct(array(false, hash = levels[0].block))) AS whole")
+        .selectExpr("*", "size(nested) = 0 AS innermost")
+        .selectExpr("*", f"posexplode(array_append({leading}, {exact})) AS (agreement, context)")
+        .selectExpr(
+            *("message", "level", "length", "agreement", "innermost OR agreement > 0 AS fits"),
+            "xxhash64(hash, whole, context) AS hash",
+        )
     )
-    best = "max(struct(-level, weight, original)).original.message_id AS parent_id"
-    return votes.groupBy("message_id").agg(F.expr(best))
+
+
+def _dealt_to_copies(chosen: DataFrame, written: DataFrame) -> DataFrame:
+    """The `original` of the n-th reply to equal copies is the n-th, or the last one sent by then.
+
+    Nothing shows which copy was answered, but this way repeated conversations stay apart.
+    """
+    tied = "fits AND nvl(rarest.writers, 1) > 1"
+    settled = chosen.where(f"NOT ({tied})").select("message", "original")
+    replies = chosen.where(tied).selectExpr("rarest.hash", "message", "0 AS is_copy")
+    if replies.isEmpty():
+        return settled
+    copies = written.join(replies.select("hash").distinct(), "hash", "left_semi").distinct()
+    both = materialise(replies.unionByName(copies.selectExpr("*", "1 AS is_copy")))
+    order = ["message", "is_copy"]
+    counted = materialise(running_total(both, ["hash"], order, "is_copy", "copies"))
+    counted = materialise(running_total(counted, ["hash"], order, "1 - is_copy", "replies"))
+    sent = counted.where("is_copy = 1").selectExpr("hash", "copies AS n", "message AS original")
+    due = counted.where("is_copy = 0").selectExpr("hash", "least(copies, replies) AS n", "message")
+    return settled.unionByName(due.join(sent, ["hash", "n"]).select("message", "original"))
 
 
 def _with_roots(parents: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from tests.llm.corpora import CLASHING, prose
 
 QUESTION = "Where does the seminar meet? I could not find\nthe room on the map."
 ANSWER = "It has moved to the old library."
+STOCK = "Could you explain that in more detail?"
 
 
 def linked(spark, rows) -> dict[int, dict]:
@@ -19,6 +20,24 @@ def linked(spark, rows) -> dict[int, dict]:
     return by_key(link_conversations(messages.withColumns(extra).repartition(3)), ["message_id"])
 
 
+def thread(first_id: int, *turns: str) -> list[tuple]:
+    """Messages that are sent in the order of their ids, each quoting all of the one before."""
+    rows, quote = [], ""
+    for number, turn in enumerate(turns, first_id):
+        rows.append((number, number, turn + quote))
+        quote = "".join(f"\n> {line}" for line in (turn + quote).split("\n"))
+    return rows
+
+
+def assert_rebuilt(spark, threads) -> None:
+    result = linked(spark, [row for rows in threads for row in rows])
+    assert {n: (r["conversation_id"], r["parent_id"], r["depth"]) for n, r in result.items()} == {
+        row[0]: (rows[0][0], rows[depth - 1][0] if depth else None, depth)
+        for rows in threads
+        for depth, row in enumerate(rows)
+    }
+
+
 def test_nested_rewrapped_and_partial_quotes_give_the_reply_tree(spark):
     nested = f"> {ANSWER}\n>\n> Kim wrote:\n> > Where does the seminar meet?"
     result = linked(
@@ -64,6 +83,24 @@ def test_a_long_chain_keeps_its_order_despite_a_shared_signature(spark, nothing_
     ]
 
 
+def test_nested_quotes_tell_the_copies_of_a_message_apart(spark):
+    def stock_thread(n: int) -> list[tuple]:
+        return thread(n, f"This is about essay {n}. When is essay {n} due?", STOCK, ANSWER, "Fine.")
+
+    trimmed = [*stock_thread(30)[:2], (32, 32, f"> {STOCK}\n>> When is essay 30 due?\nIn May.")]
+    lost_opener = stock_thread(40)[1:]
+    lost_copy = [row for row in stock_thread(50) if row[0] != 51]
+    assert_rebuilt(spark, [stock_thread(10), stock_thread(20), trimmed, lost_opener, lost_copy])
+
+
+def test_repeated_conversations_stay_apart(spark, nothing_is_small):
+    copies = [thread(n, QUESTION, STOCK, ANSWER) for n in (10, 20, 30)]
+    at_once = [[(n, n % 10 or None, text) for n, _, text in rows] for rows in copies]
+    later = thread(40, QUESTION, "Ask at the front desk.")
+    first_sentence = thread(50, "Where does the seminar meet?", ANSWER)
+    assert_rebuilt(spark, [*at_once, later, first_sentence])
+
+
 def test_odd_rows_ties_and_messages_that_quote_each_other(spark):
     long = "\n".join(" ".join(prose(line, 20)) + "." for line in range(2000))
     rows = [
