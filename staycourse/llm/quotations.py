@@ -19,6 +19,7 @@ _DIVIDER = text(
 )
 _SENTENCE_END = text(r"[.!?。！？](?![a-z0-9])")
 _IGNORED = text(r"[^a-z\n\p{L}\p{M}\p{N}]+")
+_SPACE = text(r"(?U)\s+")
 _OUTER_SPACE = text(" \t\r\n")
 _WEIGHT = "sum(length * 1000000L DIV writers) AS weight"
 _LINK = ("message.message_id", "original.message_id AS parent_id")
@@ -37,7 +38,7 @@ def link_conversations(messages: DataFrame, min_characters: int = 12) -> DataFra
     """
     unique = one_row_per_id(messages.select("message_id", "sent_at", "role", "text"), "message_id")
     parsed = quote_levels(unique)
-    replies = _with_roots(find_parents(passages(parsed, min_characters)))
+    replies = _with_roots(find_parents(passages(parsed, min_characters), min_characters))
     threaded = unique.join(replies, "message_id", "left").selectExpr(
         "coalesce(ancestor, message_id) AS conversation_id",
         *("message_id", "sent_at", "parent_id", "coalesce(depth, 0) AS depth"),
@@ -74,38 +75,43 @@ def passages(parsed: DataFrame, min_characters: int) -> DataFrame:
     """The `hash` of each sentence and of each whole block of one quote `level`, with its `length`.
 
     Case, punctuation and white space are ignored, so rewrapped and partial quotes still match.
-    Passages with under `min_characters` left are too common to identify a message.
+    Sentences with under `min_characters` left are too common to identify a message, but a whole
+    block counts however short it is. One without letters or digits is compared by its signs.
     """
     opening = r"IF(line.level <=> get(lines, i - 1).level, '', concat('\r', line.level, ':'))"
     content = r"IF(trim(line.content) = '', '\n', replace(line.content, '\r', ' '))"
     flowed = f"array_join(transform(lines, (line, i) -> concat({opening}, {content})), ' ')"
     body = rf"regexp_replace(lower(substr(block, instr(block, ':') + 1)), {_SENTENCE_END}, '\n')"
-    cut = r"array_append(split(body, '\n'), replace(body, '\n', ''))"
+    sentences = rf"filter(split(body, '\n'), it -> length(it) >= {min_characters})"
+    signs = f"regexp_replace(substr(block, instr(block, ':') + 1), {_SPACE}, '')"
+    cut = rf"array_append({sentences}, coalesce(nullif(replace(body, '\n', ''), ''), {signs}))"
     blocks = parsed.selectExpr(
         "struct(sent_at, message_id) AS message",
         rf"explode(split(substr({flowed}, 2), '\r')) AS block",
     ).selectExpr(
         "message",
+        "block",
         "int(substring_index(block, ':', 1)) AS level",
         f"regexp_replace({body}, {_IGNORED}, '') AS body",
     )
     return (
         blocks.selectExpr("message", "level", f"explode(array_distinct({cut})) AS passage")
-        .where(f"length(passage) >= {max(1, min_characters)}")
+        .where("passage <> ''")
         .selectExpr("message", "level", "xxhash64(passage) AS hash", "length(passage) AS length")
     )
 
 
-def find_parents(hashed: DataFrame) -> DataFrame:
+def find_parents(hashed: DataFrame, min_characters: int = 12) -> DataFrame:
     """The `parent_id` of each message that quotes an earlier one.
 
-    A passage that only one message holds unquoted identifies it. Of the writers of a recurring
-    text, the one counts whose own quotes agree furthest with those nested below that text. The
-    parent comes from the outermost level, unless none of its writers agrees and a deeper one has
-    an original. Copies that no quote tells apart get their replies in turn.
+    A passage of at least `min_characters` that only one message holds unquoted identifies it. Of
+    the writers of a shorter or recurring text, the one counts whose own quotes agree furthest with
+    those nested below that text. The parent comes from the outermost level, unless none of its
+    writers agrees and a deeper one has an original. Copies that no quote tells apart get their
+    replies in turn.
     """
     hashed = materialise(hashed)
-    outlines = materialise(_outlines(hashed))
+    outlines = materialise(_outlines(hashed, min_characters))
     identified = outlines.where("sure IS NOT NULL").selectExpr(
         "message", "true AS fits", "sure.level", "sure.original"
     )
@@ -135,20 +141,21 @@ def _first_writers(written: DataFrame) -> DataFrame:
     return materialise(written.groupBy("hash").agg(*summary))
 
 
-def _outlines(hashed: DataFrame) -> DataFrame:
+def _outlines(hashed: DataFrame, min_characters: int) -> DataFrame:
     """The `levels` of each message, and the outermost of them whose original is `sure`.
 
     A level has the hash of its longest `block`, and as `original` the first writer of most of its
     text, with a passage counting less the more often it was written. Ties go to the latest message.
     """
     written = hashed.where("level = 0")
+    sure = f"any(writers = 1 AND length >= {min_characters}) AS sure"
     votes = (
         hashed.where("level > 0")
         .join(_first_writers(written), "hash", "left")
         .withColumn("original", F.expr("IF(original < message, original, NULL)"))
         .unionByName(written, allowMissingColumns=True)
         .groupBy("message", "level", "original")
-        .agg(*exprs(_WEIGHT, "any(writers = 1) AS sure", "max(struct(length, hash)) AS longest"))
+        .agg(*exprs(_WEIGHT, sure, "max(struct(length, hash)) AS longest"))
     )
     best = "max(struct(sure, weight, original)) FILTER (WHERE original IS NOT NULL) AS best"
     levels = "sort_array(collect_list(struct(level, block, best.original, best.sure))) AS levels"

@@ -101,6 +101,16 @@ def test_repeated_conversations_stay_apart(spark, nothing_is_small):
     assert_rebuilt(spark, [*at_once, later, first_sentence])
 
 
+def test_short_messages_can_be_answered(spark):
+    threads = [
+        thread(10, "Hi", "Hello, how can I help?"),
+        thread(20, QUESTION, "Why?", ANSWER, "Yes.", "Good, see you there."),
+        thread(30, "Any news?", "Yes.", "???", "The marks are out."),
+        [row for row in thread(40, "The exam is put off.", "Why?", "Snow.") if row[0] != 41],
+    ]
+    assert_rebuilt(spark, threads)
+
+
 def test_odd_rows_ties_and_messages_that_quote_each_other(spark):
     long = "\n".join(" ".join(prose(line, 20)) + "." for line in range(2000))
     rows = [
