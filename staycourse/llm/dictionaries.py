@@ -49,6 +49,11 @@ def words_of(text: bytes) -> list[bytes]:
     return text.decode(errors="replace").lower().encode().translate(_ASCII_TO_SPACE).split()
 
 
+def matchable(words: Iterable[bytes]) -> list[bytes]:
+    """Pad short words so that each, with a space on both sides, is long enough to be matched."""
+    return [word.ljust(_MIN_MATCH - 2, b"_") for word in words]
+
+
 @dataclass(frozen=True)
 class DictionaryPair:
     """The contents of the two dictionaries."""
@@ -132,7 +137,8 @@ def _word_counts(sample: DataFrame) -> DataFrame:
 def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, _BATCH_BYTES):
         documents = [words_of(text) for text in batch["text"].to_pylist()]
-        distinct = [[b" %b " % w for w in set(ws) if len(w) <= _MAX_WORD_BYTES] for ws in documents]
+        padded = (matchable(set(words)) for words in documents)
+        distinct = [[b" %b " % w for w in ws if len(w) <= _MAX_WORD_BYTES] for ws in padded]
         columns = [batch["doc_id"], batch["toxic"], distinct, list(map(_sketch, documents))]
         yield pa.record_batch(columns, schema=_DESCRIBED)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from staycourse.functions.sql import double, exprs
 from staycourse.llm.corpus import document_texts, small_batches
-from staycourse.llm.dictionaries import DictionaryPair, words_of
+from staycourse.llm.dictionaries import DictionaryPair, matchable, words_of
 from staycourse.operators.frames import union_all
 from staycourse.operators.matrices import from_matrix
 from staycourse.session import broadcast_object, materialise
@@ -114,7 +114,8 @@ def _count_gains(dictionaries: Broadcast, batches: Iterable[pa.RecordBatch]) ->
     pa.RecordBatch
 ]:
     def profile(text: bytes) -> np.ndarray:
-        gains = dictionaries.value.gains(map(b" ".join, batched(words_of(text), _WINDOW_WORDS)))
+        words = matchable(words_of(text))
+        gains = dictionaries.value.gains(map(b" ".join, batched(words, _WINDOW_WORDS)))
         return np.bincount(gains.clip(0, _GAINS[-1]), minlength=len(_GAINS))
 
     for batch in small_batches(batches, _BATCH_BYTES):

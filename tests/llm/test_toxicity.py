@@ -38,6 +38,17 @@ def test_unlabelled_and_odd_documents_are_classified(spark, nothing_is_small):
     assert all(0 <= row["score"] <= 1 for row in result.values())
 
 
+def test_insults_of_three_letters_or_fewer_are_caught(spark):
+    def with_short_insult(number: int) -> str:
+        insult = ["zqx", "qj", "x"][number % 3]
+        words = document(number, number % 5 == 0).split()
+        return " ".join(insult if word in INSULTS else word for word in words)
+
+    rows = [(n, with_short_insult(n)) for n in range(400)]
+    result = scores(spark, rows, [(n, int(n % 5 == 0)) for n in range(300)])
+    assert [n for n, row in result.items() if row["predicted"]] == [*range(0, 400, 5)]
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 1)]])
 def test_without_both_classes_nothing_is_rejected(spark, labels):
     result = scores(spark, [(1, "a few words"), (2, None)], labels)
