@@ -63,6 +63,10 @@ class SearchRule:
         """How many items each query must find to be left with its `_k` hits."""
         return queries["_k"].to_numpy().astype(np.int64) + self.skip_self
 
+    def order(self, scores: np.ndarray) -> np.ndarray:
+        """A key that sorts scores best first, and is equal where they tie."""
+        return np.rint(scores * (TIE_SCALE if self.by_distance else -TIE_SCALE))
+
     def gaps(self, cells: Cells, points: np.ndarray) -> np.ndarray:
         """How far each point is from each cell, in a measure that is only good for ordering."""
         if self.metric == "dot_product":
@@ -115,7 +119,7 @@ class ItemBlock:
         found, item, cost = _Scan(self, points[distinct], depth, bounds[distinct]).run()
         starts, ends = (np.searchsorted(found, original, side) for side in ("left", "right"))
         query = np.repeat(np.arange(len(points)), ends - starts)
-        picked = starts[query] + _ranks(query) - 1
+        picked = starts[query] + run_ranks(query) - 1
         return query, item[picked], cost[picked]
 
     def _hits(
@@ -123,11 +127,11 @@ class ItemBlock:
     ) -> pa.Table:
         if self.rule.skip_self:
             keep = queries["_query"].to_numpy()[query] != self.columns["_item"].to_numpy()[item]
-            keep[keep] = _ranks(query[keep]) <= queries["_k"].to_numpy()[query[keep]]
+            keep[keep] = run_ranks(query[keep]) <= queries["_k"].to_numpy()[query[keep]]
             query, item, cost = query[keep], item[keep], cost[keep]
         sides = (queries.take(query), self.columns.take(item))
         columns = {name: side[name] for side in sides for name in side.column_names}
-        found = {"rank": _ranks(query), "score": _scores(cost, self.rule.metric), "_cost": cost}
+        found = {"rank": run_ranks(query), "score": _scores(cost, self.rule.metric), "_cost": cost}
         return pa.table(columns | found)
 
 
@@ -189,9 +193,9 @@ class _Scan:
             for rows in chunks(len(query), self.points.shape[1]):
                 differences = self.points[query[rows]] - self.block.factors[item[rows], :-2]
                 cost[rows] = squared_lengths(differences)
-        key = np.rint(_scores(cost, rule.metric) * (TIE_SCALE if rule.by_distance else -TIE_SCALE))
+        key = rule.order(_scores(cost, rule.metric))
         order = np.lexsort((self.block.tie_order[item], key, query))
-        best = order[_ranks(query[order]) <= self.depth]
+        best = order[run_ranks(query[order]) <= self.depth]
         return query[best], item[best], cost[best]
 
 
@@ -201,7 +205,7 @@ def _scores(costs: np.ndarray, metric: str) -> np.ndarray:
     return np.sqrt(costs) if metric == "euclidean" else 0.0 - costs / 2
 
 
-def _ranks(groups: np.ndarray) -> np.ndarray:
+def run_ranks(groups: np.ndarray) -> np.ndarray:
     """Count from 1 within each run of equal values."""
     places = np.arange(len(groups), dtype=np.int32)
     starts = np.where(np.diff(groups, prepend=-1) != 0, places, 0)

@@ -16,7 +16,7 @@ from staycourse.operators.matrices import squared_lengths
 
 _LLOYD_STEPS = 4
 SAMPLES_PER_CELL = 24
-WORKING_VALUES = 1 << 22
+WORKING_VALUES = 1 << 20
 
 
 def chunks(count: int, values_per_row: int, budget: int = WORKING_VALUES) -> Iterator[slice]:

@@ -1,8 +1,9 @@
 """Entry points of the nearest-neighbour join, which choose its plan by the items' size.
 
 Items that measure within the broadcast limit are searched where the queries lie. More items are
-partitioned by Voronoi cell, and a query travels only to cells that can hold one of its hits. An
-approximate search is broadcast only if its items are a single block, which both plans search in the
+partitioned by Voronoi cell, and a query meets only cells that can hold one of its hits. Tasks read
+those cells from the shared folder; where Arrow cannot open it, queries are shuffled to them. An
+approximate search is broadcast only if its items are a single block, which all plans search in the
 same way, so the limit never changes a result.
 """
 
@@ -13,6 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from staycourse.operators.neighbours.block import SearchRule
+from staycourse.operators.neighbours.leaves import can_open
 from staycourse.operators.neighbours.partitioned import PartitionedSearch
 from staycourse.operators.neighbours.search import (
     QUERY_NUMBER,
@@ -20,10 +22,11 @@ from staycourse.operators.neighbours.search import (
     NoItems,
     VectorSearch,
 )
+from staycourse.operators.neighbours.stored import StoredSearch
 from staycourse.operators.neighbours.tree import block_rows
 from staycourse.operators.ranking import top_k
 from staycourse.operators.sizing import broadcast_limit, row_bytes
-from staycourse.session import materialise, spread
+from staycourse.session import checkpoint_folder, materialise, spread
 
 
 def vector_search(
@@ -77,4 +80,6 @@ def _prepare(items: DataFrame, rule: SearchRule, any_width: bool) -> VectorSearc
     small = narrowest == widest and size <= broadcast_limit(spark)
     if small and (one_block or not rule.approximate):
         return BroadcastSearch(items, rule)
+    if can_open(checkpoint_folder(spark)):
+        return StoredSearch(items, rule, widest)
     return PartitionedSearch(items, rule, widest)

@@ -19,7 +19,7 @@ from staycourse.operators.ranking import top_k
 from staycourse.operators.sizing import measure, row_bytes
 from staycourse.session import materialise
 
-_PROBED_CELLS = 8
+PROBED_CELLS = 8
 
 
 class PartitionedSearch(VectorSearch):
@@ -35,7 +35,7 @@ class PartitionedSearch(VectorSearch):
         self.width = width
         self.tree = CellTree(items, rule)
         size = measure(items.drop("vector"))
-        self.hit_bytes = size.bytes // size.rows
+        self.count, self.hit_bytes = size.rows, size.bytes // size.rows
 
     def _hits(self, queries: DataFrame) -> DataFrame:
         rule = self.rule
@@ -43,7 +43,8 @@ class PartitionedSearch(VectorSearch):
             queries = materialise(queries.selectExpr("*", QUERY_NUMBER))
         schema = hit_schema(queries, self.items)
         deepest = queries.selectExpr("coalesce(max(_k), 1)").first()[0]
-        first_routes = self.tree.route(queries.selectExpr("*", NO_BOUND), partial(_nearest, rule))
+        unbounded = queries.selectExpr("*", NO_BOUND)
+        first_routes = self.tree.route(unbounded, partial(nearest_cells, rule))
         first_hits = self._merge(self._visit(first_routes, schema), deepest)
         if not self.tree.levels:
             return first_hits
@@ -52,8 +53,8 @@ class PartitionedSearch(VectorSearch):
         bounds = first_hits.where("rank = _k").selectExpr("_query", "_cost AS _bound")
         visited = first_routes.groupBy("_query").agg(F.collect_list("_cell").alias("_visited"))
         bounded = queries.join(bounds.join(visited, "_query").hint("shuffle_hash"), "_query")
-        beam = _PROBED_CELLS if rule.approximate else None
-        routes = self.tree.route(materialise(bounded), partial(_within_bound, rule), beam)
+        beam = PROBED_CELLS if rule.approximate else None
+        routes = self.tree.route(materialise(bounded), partial(within_bound, rule), beam)
         further_hits = self._visit(routes.where("NOT array_contains(_visited, _cell)"), schema)
         return self._merge(first_hits.unionByName(further_hits), deepest)
 
@@ -69,14 +70,16 @@ class PartitionedSearch(VectorSearch):
         return top_k(hits, ["_query"], [best_first, *self.rule.ties], deepest).where("rank <= _k")
 
 
-def _nearest(rule: SearchRule, cells: Cells, _: np.ndarray, queries: pa.Table) -> np.ndarray:
+def nearest_cells(rule: SearchRule, cells: Cells, _: np.ndarray, queries: pa.Table) -> np.ndarray:
+    """Choose for each query its nearest cells, until they hold enough items."""
     gaps = rule.gaps(cells, rule.points(queries))
     return np.where(cells.nearest(gaps, rule.wanted(queries)), gaps, np.inf)
 
 
-def _within_bound(
+def within_bound(
     rule: SearchRule, cells: Cells, tie_places: np.ndarray, queries: pa.Table
 ) -> np.ndarray:
+    """Choose for each query the cells that may hold an item within its `_bound`."""
     points = rule.points(queries)
     marks = cells.reachable(points, queries["_bound"].to_numpy(), rule.by_distance)
     if not rule.by_distance:

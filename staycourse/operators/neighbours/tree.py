@@ -19,18 +19,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from staycourse.functions.draws import random_fraction
 from staycourse.functions.sql import exprs
+from staycourse.operators import sizing
 from staycourse.operators.frames import union_all
 from staycourse.operators.lookup import Lookup
 from staycourse.operators.matrices import from_matrix, squared_lengths, to_matrix
 from staycourse.operators.neighbours.block import SearchRule
 from staycourse.operators.neighbours.cells import SAMPLES_PER_CELL, Cells, assign, fit_centroids
 from staycourse.operators.ranking import top_k
-from staycourse.operators.sizing import row_bytes
+from staycourse.operators.sizing import block_bytes, row_bytes
 from staycourse.session import materialise, spread
 
-BLOCK_SETTING = "spark.staycourse.searchBlockBytes"
+BLOCK_SETTING = sizing.BLOCK_SETTING
 APPROXIMATE_BLOCK_ROWS = 1 << 15
-_DEFAULT_BLOCK_BYTES = 64 << 20
+_APPROXIMATE_BLOCK_BYTES = 64 << 20
 _FAN_OUT = "least(3 * _parts, 256)"
 _ROOT = "bigint(size(vector)) AS _cell"
 
@@ -43,7 +44,7 @@ def block_rows(spark: SparkSession, rule: SearchRule) -> str:
 
     Blocks decide the candidates of an approximate search, so there no setting may change them.
     """
-    size = _DEFAULT_BLOCK_BYTES if rule.approximate else _block_bytes(spark)
+    size = _APPROXIMATE_BLOCK_BYTES if rule.approximate else block_bytes(spark)
     rows = f"greatest(1, {size} DIV (8 * size(vector) + 64))"
     return f"least({rows}, {APPROXIMATE_BLOCK_ROWS})" if rule.approximate else rows
 
@@ -155,7 +156,7 @@ def meet(
 
     The visitors, which are read twice, are dealt by `key` into shards of about one block of `load`.
     """
-    needed = f"ceil(sum({load}) / {_block_bytes(visitors.sparkSession)}) AS _shards"
+    needed = f"ceil(sum({load}) / {block_bytes(visitors.sparkSession)}) AS _shards"
     shards = Lookup(materialise(visitors.groupBy("_cell").agg(F.expr(needed))), "_cell")
     left = shards.join(visitors).selectExpr(
         "*",
@@ -176,10 +177,6 @@ def meet(
     return left.cogroup(right).applyInArrow(run, schema.toNullable())
 
 
-def _block_bytes(spark: SparkSession) -> int:
-    return int(spark.conf.get(BLOCK_SETTING, str(_DEFAULT_BLOCK_BYTES)))
-
-
 def _place(rule: SearchRule, items: pa.Table, centroids: pa.Table) -> pa.Table:
     points, centroids = rule.points(items), centroids.sort_by("_child")
     nearest, offsets = assign(points, to_matrix(centroids["vector"]))
@@ -187,16 +184,23 @@ def _place(rule: SearchRule, items: pa.Table, centroids: pa.Table) -> pa.Table:
     return _with_columns(items, _child=child, _offset=offsets, _length=lengths)
 
 
-def _descend(choose: Choice, beam: int | None, queries: pa.Table, children: pa.Table) -> pa.Table:
-    children = children.sort_by("_child")
+def chosen_children(
+    choose: Choice, beam: int | None, queries: pa.Table, children: pa.Table
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The positions of each query and of a child that it goes on to, with the gap between them."""
     measures = (children[name].to_numpy() for name in ("size", "radius", "longest"))
     cells = Cells(to_matrix(children["vector"]), *measures)
     gaps = choose(cells, children["tie_place"].to_numpy(), queries)
     if beam:
         np.put_along_axis(gaps, np.argsort(gaps, kind="stable")[:, beam:], np.inf, axis=1)
     rows, chosen = np.nonzero(np.isfinite(gaps))
+    return rows, chosen, gaps[rows, chosen]
+
+
+def _descend(choose: Choice, beam: int | None, queries: pa.Table, children: pa.Table) -> pa.Table:
+    children = children.sort_by("_child")
+    rows, chosen, gap = chosen_children(choose, beam, queries, children)
     cell, parts, split = (children[name].take(chosen) for name in ("_child", "_parts", "_split"))
-    gap = gaps[rows, chosen]
     return _with_columns(queries.take(rows), _cell=cell, _parts=parts, _split=split, _gap=gap)
 
 

@@ -15,7 +15,9 @@ from pyspark.sql import types as T
 from staycourse.functions.sql import quoted
 
 BROADCAST_SETTING = "spark.staycourse.broadcastBytes"
+BLOCK_SETTING = "spark.staycourse.searchBlockBytes"
 _DEFAULT_BROADCAST_BYTES = 256 << 20
+_DEFAULT_BLOCK_BYTES = 32 << 20
 _WORD = 8
 
 
@@ -31,6 +33,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
+def block_bytes(spark: SparkSession) -> int:
+    """About the most bytes of vectors that one task holds at a time."""
+    return int(spark.conf.get(BLOCK_SETTING, str(_DEFAULT_BLOCK_BYTES)))
+
+
 def row_bytes(schema: T.StructType, prefix: str = "") -> str:
     """An expression for the size of one row."""
     sizes = [_value_bytes(prefix + quoted(field.name), field.dataType) for field in schema]

@@ -50,11 +50,17 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The full URI of this session's own part of the shared folder, which is made on first use."""
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(spark))
+    return context.getCheckpointDir()
+
+
 def materialise(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, where it outlives any executor."""
-    context = frame.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(frame.sparkSession))
+    checkpoint_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
@@ -68,16 +74,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks keep all cores busy."""
+    tasks = shuffle_partitions(spark)
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "false":
+        tasks = min(tasks, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return tasks
+
+
 def spread(frame: DataFrame, *key: str) -> DataFrame:
     """Partition rows over all cores, ahead of work that is large compared with their bytes.
 
     Adaptive execution sizes partitions by bytes, and would leave most cores idle for such work.
     """
-    spark = frame.sparkSession
-    tasks = shuffle_partitions(spark)
-    if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "false":
-        tasks = min(tasks, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    return frame.repartition(tasks, *key)
+    return frame.repartition(task_count(frame.sparkSession), *key)
 
 
 @contextmanager
