@@ -25,7 +25,7 @@ from staycourse.operators.neighbours.search import (
 from staycourse.operators.neighbours.stored import StoredSearch
 from staycourse.operators.neighbours.tree import block_rows
 from staycourse.operators.ranking import top_k
-from staycourse.operators.sizing import broadcast_limit, row_bytes
+from staycourse.operators.sizing import row_bytes, vector_limit
 from staycourse.session import checkpoint_folder, materialise, spread
 
 
@@ -77,7 +77,7 @@ def _prepare(items: DataFrame, rule: SearchRule, any_width: bool) -> VectorSearc
         return NoItems(items, rule)
     if narrowest < widest and not any_width:
         raise ValueError(f"vectors must have the same number of values, not {narrowest}-{widest}")
-    small = narrowest == widest and size <= broadcast_limit(spark)
+    small = narrowest == widest and size <= vector_limit(spark)
     if small and (one_block or not rule.approximate):
         return BroadcastSearch(items, rule)
     if can_open(checkpoint_folder(spark)):

@@ -15,8 +15,10 @@ from pyspark.sql import types as T
 from staycourse.functions.sql import quoted
 
 BROADCAST_SETTING = "spark.staycourse.broadcastBytes"
+VECTOR_SETTING = "spark.staycourse.vectorBroadcastBytes"
 BLOCK_SETTING = "spark.staycourse.searchBlockBytes"
 _DEFAULT_BROADCAST_BYTES = 256 << 20
+_DEFAULT_VECTOR_BYTES = 16 << 20
 _DEFAULT_BLOCK_BYTES = 32 << 20
 _WORD = 8
 
@@ -33,6 +35,12 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
+def vector_limit(spark: SparkSession) -> int:
+    """The most bytes of vectors that a job may broadcast; every worker holds a copy of them."""
+    own = int(spark.conf.get(VECTOR_SETTING, str(_DEFAULT_VECTOR_BYTES)))
+    return min(own, broadcast_limit(spark))
+
+
 def block_bytes(spark: SparkSession) -> int:
     """About the most bytes of vectors that one task holds at a time."""
     return int(spark.conf.get(BLOCK_SETTING, str(_DEFAULT_BLOCK_BYTES)))
@@ -63,9 +71,9 @@ def measure(frame: DataFrame) -> Size:
     return Size(*frame.selectExpr("count(*)", f"nvl(sum({row_bytes(frame.schema)}), 0)").first())
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether a frame measures within the broadcast limit."""
-    return measure(frame).bytes <= broadcast_limit(frame.sparkSession)
+def is_small(frame: DataFrame, limit: int | None = None) -> bool:
+    """Whether a frame measures within a limit, by default the broadcast limit."""
+    return measure(frame).bytes <= (broadcast_limit(frame.sparkSession) if limit is None else limit)
 
 
 def collect_if_small(frame: DataFrame) -> pa.Table | None:

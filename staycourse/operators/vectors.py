@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from staycourse.functions.sql import doubles
 from staycourse.functions.vectors import dot_product
 from staycourse.operators.matrices import from_matrix, sum_runs, to_matrix
 from staycourse.operators.scaling import fit_scaling
-from staycourse.operators.sizing import collect_if_small
+from staycourse.operators.sizing import block_bytes, measure, vector_limit
 from staycourse.operators.sums import sum_over_batches
-from staycourse.session import broadcast_object
+from staycourse.session import broadcast_object, materialise, spread, task_count
 
 # A direction with less than this share of the variance holds only floating-point noise.
 _NEGLIGIBLE_VARIANCE = 1e-14
@@ -28,27 +29,56 @@ def weighted_sums(weights: DataFrame, vectors: DataFrame, on: str, by: Sequence[
     """For each group, the `vector` that sums the looked-up vectors times their `weight`.
 
     Every row of `weights` names a vector, a group names each at most once, and its weights are not
-    negative and not all 0. If the vectors can be broadcast, a group is thus small enough to gather
-    and only the narrow weights are shuffled. Otherwise vectors are joined in and summed by MLlib.
+    negative and not all 0. Only the narrow weights are gathered by group. Few vectors are then
+    broadcast. Of more, each shard of the groups is sent just those that it names, once each.
     """
     spark, vectors = weights.sparkSession, vectors.select(on, "vector")
-    table = collect_if_small(vectors)
-    if table is None or not len(table):
-        total = Summarizer.sum(array_to_vector("vector"), F.col("weight"))
-        return weights.join(vectors, on).groupBy(*by).agg(vector_to_array(total).alias("vector"))
-    shared = broadcast_object(spark, (table[on].combine_chunks(), to_matrix(table["vector"])))
+    terms = F.expr(f"sort_array(collect_list(struct({on}, double(weight)))) AS terms")
+    size = measure(vectors)
+    if not size.rows or size.bytes > vector_limit(spark):
+        groups = materialise(weights.join(vectors, on, "left_semi").groupBy(*by).agg(terms))
+        return _sums_by_shard(groups, vectors, on, size.bytes // max(1, size.rows))
+    shared = broadcast_object(spark, _named_matrix(vectors.toArrow(), on))
 
     @F.arrow_udf("array<double>")
     def add_up(terms: pa.Array) -> pa.Array:
-        names, matrix = shared.value
-        keys, factors = terms.flatten().flatten()
-        picked, lengths = pc.index_in(keys, names).to_numpy(), terms.value_lengths().to_numpy()
-        return from_matrix(sum_runs(matrix, picked, factors.to_numpy(), lengths))
+        return _add_up(terms, *shared.value)
 
-    terms = F.expr(f"sort_array(collect_list(struct({on}, double(weight)))) AS terms")
     return weights.groupBy(*by).agg(terms).select(*by, add_up("terms").alias("vector"))
 
 
+def _sums_by_shard(groups: DataFrame, vectors: DataFrame, on: str, vector_bytes: int) -> DataFrame:
+    """Replace the `terms` of the groups with their sums, about one block of vectors at a time."""
+    spark, keys = groups.sparkSession, groups.drop("terms")
+    by, count = keys.columns, groups.selectExpr("nvl(sum(size(terms) + 1), 0)").first()[0]
+    shards = max(task_count(spark), math.ceil(count * vector_bytes / block_bytes(spark)))
+    # Groups that start with the same vector lie together, so they share one copy of it.
+    ranges = groups.repartitionByRange(shards, F.expr(f"terms[0].{on}"), F.xxhash64(*by))
+    sharded = materialise(ranges.withColumn("_shard", F.spark_partition_id()))
+    named = sharded.selectExpr("_shard AS _needed_by", f"explode(terms.{on}) AS {on}").distinct()
+    # Spark's estimate of the vectors' size is far too low, and could have them broadcast.
+    needed = named.join(vectors.hint("merge"), on)
+    schema = keys.schema.toNullable().add("vector", T.ArrayType(T.DoubleType()))
+
+    def add_up(shard: pa.Table, own: pa.Table) -> pa.Table:
+        sums = _add_up(shard["terms"].combine_chunks(), *_named_matrix(own, on))
+        return shard.select(by).append_column("vector", sums).cast(to_arrow_schema(schema))
+
+    left = spread(sharded, "_shard").groupBy("_shard")
+    right = spread(needed, "_needed_by").groupBy("_needed_by")
+    return left.cogroup(right).applyInArrow(add_up, schema)
+
+
+def _named_matrix(vectors: pa.Table, on: str) -> tuple[pa.Array, np.ndarray]:
+    return vectors[on].combine_chunks(), to_matrix(vectors["vector"])
+
+
+def _add_up(terms: pa.Array, names: pa.Array, matrix: np.ndarray) -> pa.Array:
+    keys, factors = terms.flatten().flatten()
+    picked, lengths = pc.index_in(keys, names).to_numpy(), terms.value_lengths().to_numpy()
+    return from_matrix(sum_runs(matrix, picked, factors.to_numpy(), lengths))
+
+
 def principal_coordinates(frame: DataFrame, vector: str, names: Sequence[str]) -> DataFrame:
     """Add the centred vectors' projections on their first principal directions, one per name.
 
