@@ -15,6 +15,7 @@ from staycourse.functions.vectors import is_usable
 from staycourse.operators.lookup import Lookup
 from staycourse.operators.neighbours import VectorSearch, vector_search
 from staycourse.operators.ranking import top_k
+from staycourse.operators.sizing import vector_limit
 from staycourse.session import spread
 
 DEFAULT_HITS = 10
@@ -70,10 +71,15 @@ def answer_requests(search: VectorSearch, queries: DataFrame) -> DataFrame:
     return hits.select("request_id", "rank", "course_id", "score")
 
 
+def by_course_id(courses: DataFrame) -> Lookup:
+    """Make courses with their vectors ready to be joined to requests."""
+    return Lookup(courses, "course_id", limit=vector_limit(courses.sparkSession))
+
+
 def look_up(requests: DataFrame, courses: DataFrame) -> DataFrame:
     """For each request that names a `course_id`: whether it is `found`, and that course's row."""
     asked = requests.where("course_id IS NOT NULL").select("request_id", "course_id").distinct()
-    known = Lookup(courses.withColumn("found", F.lit(True)), "course_id")
+    known = by_course_id(courses.withColumn("found", F.lit(True)))
     return known.join(asked, "left").selectExpr(
         "request_id",
         "course_id",

@@ -17,11 +17,15 @@ class Lookup:
 
     A small table is broadcast. A large one is shuffled, and adaptive execution splits its hot keys.
     Streams run without adaptive execution, so there the keys are salted instead. The table is read
-    once to be measured and once for each join, so it should be stored or materialised.
+    once to be measured and once for each join, so it should be stored or materialised. A `limit`
+    in bytes takes the place of the session's broadcast limit.
     """
 
-    def __init__(self, table: DataFrame, *key: str) -> None:
-        self.table, self.key, self.small = table, list(key), is_small(table)
+    def __init__(self, table: DataFrame, *key: str, limit: int | None = None) -> None:
+        self.table, self.key, self.small = table, list(key), is_small(table, limit)
+        if limit is not None and not self.small:
+            # Spark counts a vector as one value, and could broadcast the table on that estimate.
+            self.table = table.hint("merge")
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """`rows` joined to the table: 'inner', 'left', 'left_semi' or 'left_anti'."""

@@ -6,9 +6,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staycourse.catalogue.search import answer_requests, course_search, vector_fault
+from staycourse.catalogue.search import answer_requests, by_course_id, course_search, vector_fault
 from staycourse.catalogue.store import CourseStore
-from staycourse.operators.lookup import Lookup
 from staycourse.session import materialise, run_together
 from staycourse.settings import StreamSettings
 from staycourse.sources.tables import StoredTable
@@ -31,7 +30,7 @@ class SearchService:
         search, courses = run_together(
             self.spark,
             partial(course_search, store.vectors, "unit_vector"),
-            partial(Lookup, store.vectors, "course_id"),
+            partial(by_course_id, store.vectors),
         )
         fault = f"{vector_fault(search.width)} AS fault"
 

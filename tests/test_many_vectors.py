@@ -5,11 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from staycourse.catalogue.search import course_search, similar_courses
+from staycourse.catalogue.search import course_search, look_up, similar_courses
 from staycourse.operators.sizing import BLOCK_SETTING, BROADCAST_SETTING
 from staycourse.operators.vectors import weighted_sums
 from staycourse.session import conf_defaults, materialise
-from tests.comparison import by_key
 from tests.event_log import Executed, recording
 
 COURSES, WIDTH = 2500, 1000
@@ -48,6 +47,14 @@ def test_sharded_sums_equal_broadcast_ones_to_the_last_bit(spark, courses):
     weights = spark.range(200).selectExpr(
         "nullif(id DIV 4, 0) AS student", "string(id % 50) AS course_id", "1 / (id + 1) AS weight"
     )
-    usual = by_key(weighted_sums(weights, few, "course_id", ["student"]), ["student"])
+    usual = dict(weighted_sums(weights, few, "course_id", ["student"]).collect())
     with conf_defaults(spark, {BROADCAST_SETTING: "0", BLOCK_SETTING: "100000"}):
-        assert by_key(weighted_sums(weights, few, "course_id", ["student"]), ["student"]) == usual
+        assert dict(weighted_sums(weights, few, "course_id", ["student"]).collect()) == usual
+
+
+def test_a_lookup_leaves_the_vectors_on_the_executors(spark, courses, tmp_path):
+    requests = spark.range(2).selectExpr("id AS request_id", "string(-id) AS course_id")
+    with recording(spark, tmp_path) as executed:
+        answers = look_up(requests, courses).collect()
+    assert {row.course_id: row.found for row in answers} == {"0": True, "-1": False}
+    assert collected_bytes(executed) < TABLE_BYTES / 10
