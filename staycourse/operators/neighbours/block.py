@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from staycourse.functions.numbers import TIE_SCALE
 from staycourse.operators.matrices import squared_lengths, to_matrix, unit_rows
@@ -78,23 +79,31 @@ class ItemBlock:
     """Items that fit into a worker's memory, arranged by cell."""
 
     def __init__(self, items: pa.Table, rule: SearchRule) -> None:
-        items = items.sort_by([(name, "ascending") for name in rule.ties])
-        points = rule.points(items)
+        by_ties = pc.sort_indices(items, [(name, "ascending") for name in rule.ties]).to_numpy()
+        # With the two extra columns, one matrix product gives squared distances.
+        self.factors = np.ones((len(items), len(items["vector"][0]) + 2))
+        points, squares = self.factors[:, :-2], self.factors[:, -2]
+        self.rule = rule
+        self._arrange(items, by_ties)
         count = max(1, min(math.isqrt(len(points)), len(points) // _MIN_CELL_ITEMS))
         centroids = fit_centroids(points, count)
         cell, offsets = assign(points, centroids)
         order = np.argsort(cell, kind="stable")
         used, starts, sizes = np.unique(cell[order], return_index=True, return_counts=True)
-        squares = squared_lengths(points)[order]
+        self._arrange(items, by_ties[order])
+        squares[:] = squared_lengths(points)
         radii = np.maximum.reduceat(offsets[order], starts)
         longest = np.sqrt(np.maximum.reduceat(squares, starts))
-        self.rule = rule
-        self.columns = items.drop_columns("vector").take(order)
+        self.columns = items.drop_columns("vector").take(by_ties[order])
         self.tie_order = order
         self.starts = starts
         self.cells = Cells(centroids[used], sizes, radii, longest)
-        # With the two extra columns, one matrix product gives squared distances.
-        self.factors = np.column_stack([points[order], squares, np.ones(len(points))])
+
+    def _arrange(self, items: pa.Table, order: np.ndarray) -> None:
+        """Fill in the points in the given order, a few at a time, so that they are held once."""
+        places = np.argsort(order)
+        for rows in chunks(*self.factors.shape, _TILE_VALUES):
+            self.factors[places[rows], :-2] = self.rule.points(items[rows])
 
     def answer(self, queries: pa.Table) -> Iterator[pa.Table]:
         """Give the `_k` best items of each query, leaving out those that cost over its `_bound`."""
