@@ -8,10 +8,11 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from staycourse.operators.neighbours.block import ItemBlock, SearchRule
+from staycourse.operators.neighbours.block import METRICS, ItemBlock, SearchRule, _Scan
 from tests import brute_force
-from tests.test_neighbours import assert_hits, table
+from tests.test_neighbours import assert_hits, clustered, table
 
 COSINE = SearchRule("cosine", ("item",))
 
@@ -41,3 +42,30 @@ def test_indexing_does_not_hold_a_copy_of_the_vectors_for_each_step():
     prepared, peak = with_peak_bytes(lambda: ItemBlock(unordered, COSINE))
     assert_exact(prepared, items, items[:2], 5)
     assert peak < 2 * items.nbytes
+
+
+@pytest.mark.parametrize("metric", METRICS)
+def test_wide_vectors_without_clusters_are_mostly_not_compared_in_full(monkeypatch, metric):
+    draw = np.random.default_rng(3)
+    points = draw.normal(size=(6010, 40)) @ draw.normal(size=(40, 300))
+    queries, items = np.split(points + draw.normal(0, 0.3, points.shape), [10])
+    shortlist, pairs = _Scan._shortlist, []
+
+    def counted_shortlist(scan, rows, start, costs):
+        pairs.append(costs.size)
+        shortlist(scan, rows, start, costs)
+
+    monkeypatch.setattr(_Scan, "_shortlist", counted_shortlist)
+    assert_exact(ItemBlock(table("item", items), SearchRule(metric, ("item",))), items, queries, 2)
+    assert sum(pairs) < 0.25 * len(queries) * len(items)
+
+
+@pytest.mark.parametrize("metric", METRICS)
+@pytest.mark.parametrize("directions", [1, 20, 80, 260])
+def test_sketches_lose_no_hit_among_ties_copies_and_zeros(metric, directions):
+    items, queries = (
+        np.pad(clustered(count, directions, count).round(), [(0, 0), (0, 260 - directions)])
+        for count in (900, 60)
+    )
+    queries[0] = 0
+    assert_exact(ItemBlock(table("item", items), SearchRule(metric, ("item",))), items, queries, 7)
