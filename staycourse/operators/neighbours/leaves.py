@@ -6,7 +6,6 @@ write a copy of either the leaf or the queries for every visit.
 
 from __future__ import annotations
 
-import io
 import pickle
 import uuid
 from collections.abc import Iterator
@@ -26,6 +25,7 @@ from staycourse.session import checkpoint_folder, spread
 
 _PIECE_BYTES = 1 << 16
 _PIECES_PER_READ = 64
+_PIECE_SCHEMA = "cell bigint, part bigint, number bigint, size bigint, start bigint, piece binary"
 
 Visit = tuple[int, np.ndarray]
 
@@ -74,34 +74,49 @@ class StoredLeaves:
     def block(self, cell: int, part: int) -> ItemBlock:
         """One part of a leaf, ready to be searched."""
         system, path = _locate(f"{self.folder}/cell={cell}/part={part}")
-        content = io.BytesIO()
+        buffers: dict[int, bytearray] = {}
         for file in system.get_file_info(fs.FileSelector(path)):
             if file.extension == "parquet":
                 with pq.ParquetFile(file.path, filesystem=system) as pieces:
                     for batch in pieces.iter_batches(_PIECES_PER_READ, use_threads=False):
-                        for start, piece in zip(batch["start"], batch["piece"], strict=True):
-                            content.seek(start.as_py())
-                            content.write(piece.as_buffer())
-        return pickle.loads(content.getbuffer())
+                        _fill(buffers, batch)
+        outline, *arrays = (buffers[number] for number in range(len(buffers)))
+        return pickle.loads(outline, buffers=arrays)
 
 
 def _store(tree: CellTree, folder: str) -> None:
     rule = tree.rule
 
     def index(key: tuple[pa.Scalar, ...], items: pa.Table) -> pa.Table:
-        content = cloudpickle.dumps(ItemBlock(items.drop_columns(["_cell", "_part"]), rule))
-        starts = range(0, len(content), _PIECE_BYTES)
-        buffers = [None, pa.py_buffer(np.int32([*starts, len(content)])), pa.py_buffer(content)]
-        pieces = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
-        cell, part = (pa.repeat(value, len(starts)) for value in key)
-        return pa.table({"cell": cell, "part": part, "start": starts, "piece": pieces})
+        block, arrays = ItemBlock(items.drop_columns(["_cell", "_part"]), rule), []
+        # Arrays stay outside the pickle, so that neither writing nor reading copies them whole.
+        outline = cloudpickle.dumps(block, buffer_callback=lambda array: arrays.append(array.raw()))
+        return pa.concat_tables(_pieces(key, *buffer) for buffer in enumerate([outline, *arrays]))
 
     leaves = spread(tree.placed, "_cell", "_part").groupBy("_cell", "_part")
-    blocks = leaves.applyInArrow(index, "cell bigint, part bigint, start bigint, piece binary")
+    blocks = leaves.applyInArrow(index, _PIECE_SCHEMA)
     writer = blocks.write.partitionBy("cell", "part").option("parquet.enable.dictionary", "false")
     writer.parquet(folder, compression="none")
 
 
+def _pieces(key: tuple[pa.Scalar, ...], number: int, content: bytes | memoryview) -> pa.Table:
+    """One buffer of a block as rows that share its memory; an empty one has a row too."""
+    starts = range(0, max(1, len(content)), _PIECE_BYTES)
+    buffers = [None, pa.py_buffer(np.int32([*starts, len(content)])), pa.py_buffer(content)]
+    pieces = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+    shared = {"cell": key[0], "part": key[1], "number": number, "size": len(content)}
+    columns = {name: pa.repeat(value, len(starts)) for name, value in shared.items()}
+    return pa.table(columns | {"start": starts, "piece": pieces})
+
+
+def _fill(buffers: dict[int, bytearray], pieces: pa.RecordBatch) -> None:
+    columns = (pieces[name].to_pylist() for name in ("number", "size", "start", "piece"))
+    for number, size, start, piece in zip(*columns, strict=True):
+        if number not in buffers:
+            buffers[number] = bytearray(size)
+        buffers[number][start : start + len(piece)] = piece
+
+
 def _locate(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(folder, safe=":/@="))
 

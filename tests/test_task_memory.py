@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from staycourse.operators.neighbours import vector_search
 from staycourse.operators.neighbours.block import METRICS, ItemBlock, SearchRule, _Scan
 from tests import brute_force
 from tests.test_neighbours import assert_hits, clustered, table
@@ -69,3 +70,13 @@ def test_sketches_lose_no_hit_among_ties_copies_and_zeros(metric, directions):
     )
     queries[0] = 0
     assert_exact(ItemBlock(table("item", items), SearchRule(metric, ("item",))), items, queries, 7)
+
+
+def test_a_stored_leaf_is_held_once_while_it_is_read(spark):
+    items = np.random.default_rng(4).normal(size=(12_000, 200))
+    notes = pa.array([None, ""] * 6000)
+    search = vector_search(spark.createDataFrame(table("item", items, note=notes)), ["item"])
+    prepared, peak = with_peak_bytes(lambda: search.leaves.value.block(200, 0))
+    assert_exact(prepared, items, items[:2], 5)
+    assert prepared.columns.sort_by("item")["note"].to_pylist() == notes.to_pylist()
+    assert peak < 1.5 * items.nbytes
