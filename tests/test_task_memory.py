@@ -80,3 +80,13 @@ def test_a_stored_leaf_is_held_once_while_it_is_read(spark):
     assert_exact(prepared, items, items[:2], 5)
     assert prepared.columns.sort_by("item")["note"].to_pylist() == notes.to_pylist()
     assert peak < 1.5 * items.nbytes
+
+
+def test_working_memory_does_not_grow_with_a_batch_of_wide_queries():
+    items, queries = np.split(np.random.default_rng(5).normal(size=(8100, 1000)), [100])
+    prepared = ItemBlock(table("item", items), COSINE)
+    _, few = with_peak_bytes(lambda: best_hits(prepared, queries[:2000], 1))
+    hits, many = with_peak_bytes(lambda: best_hits(prepared, queries, 1))
+    nearest = (queries @ items.T / np.linalg.norm(items, axis=1)).argmax(axis=1)
+    assert hits.sort_by("query")["item"].to_pylist() == nearest.tolist()
+    assert many < 1.2 * few
