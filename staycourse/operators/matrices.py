@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_STEP_VALUES = 1 << 16
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long vectors as a matrix of doubles."""
@@ -32,13 +34,15 @@ def sum_runs(
 ) -> np.ndarray:
     """For consecutive runs of the given lengths, the sum of the picked rows times their factors.
 
-    All runs advance by one term at a time, so the terms are never held at once.
+    A few runs advance by one term at a time, so little is held besides the sums.
     """
     sums, starts = np.zeros((len(lengths), matrix.shape[1])), np.cumsum(lengths) - lengths
+    together = max(1, _STEP_VALUES // max(1, matrix.shape[1]))
     for step in range(lengths.max(initial=0)):
-        runs = np.flatnonzero(lengths > step)
-        terms = starts[runs] + step
-        sums[runs] += factors[terms, None] * matrix[picked[terms]]
+        unfinished = np.flatnonzero(lengths > step)
+        for runs in np.split(unfinished, range(together, len(unfinished), together)):
+            terms = starts[runs] + step
+            sums[runs] += factors[terms, None] * matrix[picked[terms]]
     return sums
 
 

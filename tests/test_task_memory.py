@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from staycourse.operators.matrices import sum_runs
 from staycourse.operators.neighbours import vector_search
 from staycourse.operators.neighbours.block import METRICS, ItemBlock, SearchRule, _Scan
 from tests import brute_force
@@ -90,3 +91,14 @@ def test_working_memory_does_not_grow_with_a_batch_of_wide_queries():
     nearest = (queries @ items.T / np.linalg.norm(items, axis=1)).argmax(axis=1)
     assert hits.sort_by("query")["item"].to_pylist() == nearest.tolist()
     assert many < 1.2 * few
+
+
+def test_weighted_sums_need_little_more_than_their_own_memory():
+    draw = np.random.default_rng(6)
+    matrix, lengths = draw.normal(size=(50, 400)), draw.integers(0, 4, 5000)
+    picked, factors = draw.integers(50, size=lengths.sum()), draw.random(lengths.sum())
+    sums, peak = with_peak_bytes(lambda: sum_runs(matrix, picked, factors, lengths))
+    expected = np.zeros((5000, 400))
+    np.add.at(expected, np.arange(5000).repeat(lengths), factors[:, None] * matrix[picked])
+    np.testing.assert_array_equal(sums, expected)
+    assert peak < 1.25 * sums.nbytes
