@@ -30,13 +30,19 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
 
 
 def sum_runs(
-    matrix: np.ndarray, picked: np.ndarray, factors: np.ndarray, lengths: np.ndarray
+    matrix: np.ndarray,
+    picked: np.ndarray,
+    factors: np.ndarray,
+    lengths: np.ndarray,
+    onto: np.ndarray | None = None,
 ) -> np.ndarray:
     """For consecutive runs of the given lengths, the sum of the picked rows times their factors.
 
-    A few runs advance by one term at a time, so little is held besides the sums.
+    A few runs advance by one term at a time, so little is held besides the sums. Earlier sums
+    given as `onto` are continued in place.
     """
-    sums, starts = np.zeros((len(lengths), matrix.shape[1])), np.cumsum(lengths) - lengths
+    sums = np.zeros((len(lengths), matrix.shape[1])) if onto is None else onto
+    starts = np.cumsum(lengths) - lengths
     together = max(1, _STEP_VALUES // max(1, matrix.shape[1]))
     for step in range(lengths.max(initial=0)):
         unfinished = np.flatnonzero(lengths > step)

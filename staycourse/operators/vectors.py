@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ from staycourse.session import broadcast_object, materialise, spread, task_count
 # A direction with less than this share of the variance holds only floating-point noise.
 _NEGLIGIBLE_VARIANCE = 1e-14
 
+NamedMatrix = tuple[pa.Array, np.ndarray]
+
 
 def weighted_sums(weights: DataFrame, vectors: DataFrame, on: str, by: Sequence[str]) -> DataFrame:
     """For each group, the `vector` that sums the looked-up vectors times their `weight`.
@@ -42,41 +45,71 @@ def weighted_sums(weights: DataFrame, vectors: DataFrame, on: str, by: Sequence[
 
     @F.arrow_udf("array<double>")
     def add_up(terms: pa.Array) -> pa.Array:
-        return _add_up(terms, *shared.value)
+        return _add_up(terms, [shared.value])
 
     return weights.groupBy(*by).agg(terms).select(*by, add_up("terms").alias("vector"))
 
 
 def _sums_by_shard(groups: DataFrame, vectors: DataFrame, on: str, vector_bytes: int) -> DataFrame:
-    """Replace the `terms` of the groups with their sums, about one block of vectors at a time."""
+    """Replace the `terms` of the groups with their sums, at most a block of sums at a time.
+
+    A single group may name every vector, so a shard's vectors pass through its task in batches.
+    """
     spark, keys = groups.sparkSession, groups.drop("terms")
     by, count = keys.columns, groups.selectExpr("nvl(sum(size(terms) + 1), 0)").first()[0]
     shards = max(task_count(spark), math.ceil(count * vector_bytes / block_bytes(spark)))
     # Groups that start with the same vector lie together, so they share one copy of it.
     ranges = groups.repartitionByRange(shards, F.expr(f"terms[0].{on}"), F.xxhash64(*by))
     sharded = materialise(ranges.withColumn("_shard", F.spark_partition_id()))
-    named = sharded.selectExpr("_shard AS _needed_by", f"explode(terms.{on}) AS {on}").distinct()
+    named = sharded.selectExpr("_shard", f"explode(terms.{on}) AS _name").distinct()
     # Spark's estimate of the vectors' size is far too low, and could have them broadcast.
-    needed = named.join(vectors.hint("merge"), on)
+    needed = named.join(vectors.toDF("_name", "vector").hint("merge"), "_name")
     schema = keys.schema.toNullable().add("vector", T.ArrayType(T.DoubleType()))
 
-    def add_up(shard: pa.Table, own: pa.Table) -> pa.Table:
-        sums = _add_up(shard["terms"].combine_chunks(), *_named_matrix(own, on))
-        return shard.select(by).append_column("vector", sums).cast(to_arrow_schema(schema))
-
-    left = spread(sharded, "_shard").groupBy("_shard")
-    right = spread(needed, "_needed_by").groupBy("_needed_by")
-    return left.cogroup(right).applyInArrow(add_up, schema)
-
-
-def _named_matrix(vectors: pa.Table, on: str) -> tuple[pa.Array, np.ndarray]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turns = _batches_by_value(batches, "_turn")
+        for members in turns:
+            shard = pa.Table.from_batches(batch.select([*by, "terms"]) for batch in members)
+            arriving = (_named_matrix(pa.table(batch), "_name") for batch in next(turns))
+            sums = _add_up(shard["terms"].combine_chunks(), arriving)
+            summed = shard.select(by).append_column("vector", sums)
+            yield from summed.cast(to_arrow_schema(schema)).to_batches()
+
+    # A shard takes two turns: its groups, then its vectors in the order of the groups' terms.
+    rows = sharded.selectExpr("*", "2 * _shard AS _turn").unionByName(
+        needed.selectExpr("*", "2 * _shard + 1 AS _turn"), allowMissingColumns=True
+    )
+    return spread(rows, "_shard").sortWithinPartitions("_turn", "_name").mapInArrow(add_up, schema)
+
+
+def _batches_by_value(
+    batches: Iterable[pa.RecordBatch], column: str
+) -> Iterator[Iterator[pa.RecordBatch]]:
+    """For each value of a sorted column, its rows as they arrive."""
+    pieces = (
+        batch.slice(start, size)
+        for batch in batches
+        for _, start, size in zip(
+            *np.unique(batch[column], return_index=True, return_counts=True), strict=True
+        )
+    )
+    return (alike for _, alike in groupby(pieces, lambda piece: piece[column][0].as_py()))
+
+
+def _named_matrix(vectors: pa.Table, on: str) -> NamedMatrix:
     return vectors[on].combine_chunks(), to_matrix(vectors["vector"])
 
 
-def _add_up(terms: pa.Array, names: pa.Array, matrix: np.ndarray) -> pa.Array:
+def _add_up(terms: pa.Array, vectors: Iterable[NamedMatrix]) -> pa.Array:
+    """The sum of each list of terms, from vectors that come in one or more parts."""
     keys, factors = terms.flatten().flatten()
-    picked, lengths = pc.index_in(keys, names).to_numpy(), terms.value_lengths().to_numpy()
-    return from_matrix(sum_runs(matrix, picked, factors.to_numpy(), lengths))
+    owners, sums = np.arange(len(terms)).repeat(terms.value_lengths().to_numpy()), None
+    for names, matrix in vectors:
+        picked = pc.index_in(keys, names).fill_null(-1).to_numpy()
+        here = picked >= 0
+        lengths = np.bincount(owners[here], minlength=len(terms))
+        sums = sum_runs(matrix, picked[here], factors.to_numpy()[here], lengths, sums)
+    return from_matrix(sums)
 
 
 def principal_coordinates(frame: DataFrame, vector: str, names: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from staycourse.catalogue.search import course_search, look_up, similar_courses
+from staycourse.operators.matrices import to_matrix
 from staycourse.operators.sizing import BLOCK_SETTING, BROADCAST_SETTING
 from staycourse.operators.vectors import weighted_sums
 from staycourse.session import conf_defaults, materialise
@@ -52,6 +53,26 @@ def test_sharded_sums_equal_broadcast_ones_to_the_last_bit(spark, courses):
         assert dict(weighted_sums(weights, few, "course_id", ["student"]).collect()) == usual
 
 
+def test_a_student_of_every_course_brings_no_task_all_vectors_at_once(spark, courses, monkeypatch):
+    def bounded_matrix(vectors):
+        if len(vectors) > 100:
+            raise MemoryError(f"a task holds {len(vectors)} vectors")
+        return to_matrix(vectors)
+
+    monkeypatch.setattr("staycourse.operators.vectors.to_matrix", bounded_matrix)
+    weights = spark.range(COURSES).selectExpr(
+        "explode(array(NULL, id % 40)) AS student", "string(id) course_id", "1 / (id + 1) weight"
+    )
+    with conf_defaults(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        sums = weighted_sums(weights, courses, "course_id", ["student"]).collect()
+    listed, expected = courses.toArrow().sort_by("course_id"), {}
+    for course, vector in zip(map(int, listed["course_id"].to_pylist()), to_matrix(listed[1])):
+        for student in (None, course % 40):
+            expected[student] = expected.get(student, 0) + 1 / (course + 1) * vector
+    assert len(sums) == len(expected)
+    assert dict(sums) == {student: total.tolist() for student, total in expected.items()}
+
+
 def test_a_lookup_leaves_the_vectors_on_the_executors(spark, courses, tmp_path):
     requests = spark.range(2).selectExpr("id AS request_id", "string(-id) AS course_id")
     with recording(spark, tmp_path) as executed:
