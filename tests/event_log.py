@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -33,6 +34,20 @@ class Executed:
         metrics = (e["Task Metrics"] for e in self.events if "Task Metrics" in e)
         return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in metrics)
 
+    def output_rows(self, mark: str) -> list[Counter]:
+        """For each plan node with a mark in its description, the rows that each task gave out."""
+        counts = {
+            metric["accumulatorId"]: Counter()
+            for node in self.nodes()
+            for metric in node["metrics"]
+            if mark in node["simpleString"] and metric["name"] == "number of output rows"
+        }
+        for task in (event["Task Info"] for event in self.events if "Task Metrics" in event):
+            for update in task["Accumulables"]:
+                if update["ID"] in counts:
+                    counts[update["ID"]][task["Task ID"]] += int(update["Update"])
+        return list(counts.values())
+
 
 @contextmanager
 def recording(spark: SparkSession, folder: Path) -> Iterator[Executed]:
