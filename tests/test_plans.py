@@ -95,6 +95,17 @@ def test_recommending_scans_the_click_log_twice(spark, tiny_dir, tmp_path, job):
     assert executed.count("FileScan", "student_vle.parquet") == 2
 
 
+def test_a_saved_store_is_rated_once_and_no_join_outgrows_the_lists(spark, tiny_dir, tmp_path):
+    with (
+        conf_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        recording(spark, tmp_path) as executed,
+    ):
+        lists = recommendations.recommend_from_saved_store(spark, tiny_dir).collect()
+    # One join limits the usage to stored courses, and the other gives the vectors their ratings.
+    assert executed.count("SortMergeJoin", "[course_id#", "Inner") == 2
+    assert max(rows.total() for rows in executed.output_rows("Join")) == len(lists)
+
+
 def test_retraining_scores_the_inputs_that_it_trained_on(spark, tiny_dir, tmp_path):
     with recording(spark, tmp_path) as executed:
         recommendations.retrain_and_recommend(spark, tiny_dir).collect()
