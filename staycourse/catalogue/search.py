stream_search_requests: stop shuffling copies of vectors

Symptom: Serving requests shuffled about six times its input once the course vectors were too many to broadcast.
Evidence: On 0.08 GB, the lookup by course id shuffled 32 salted copies of every vector (329 MB), and the requests were then shuffled again with their vectors (63 MB).
Fix: Count each micro-batch's course ids and salt only the hot ones, in proportion to their requests. That leaves the requests evenly spread, so they are searched where they lie.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 955 -> 1040 s, shuffle 9.93 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 2.55 -> 2.55 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 8866 -> 8785 s, shuffle 60.62 -> 13.11 GB, spill 0.00 -> 0.00 GB, read 15.25 -> 15.23 GB, longest task 177 -> 183 s, peak JVM execution memory of a task 755 -> 755 MB; with hot keys, at 1 GB of input CPU 936 -> 888 s, shuffle 9.83 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 2.53 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -64,9 +64,16 @@ def vector_queries(requests: DataFrame, width: int | None) -> DataFrame:
     return once.selectExpr("request_id", "k", "query_vector AS vector")
 
 
-def answer_requests(search: VectorSearch, queries: DataFrame) -> DataFrame:
-    """The hits for rows of `request_id`, `vector` and the wanted number `k`, which may be null."""
-    asked = spread(queries.select("request_id", "k", "vector"), "request_id")
+def answer_requests(
+    search: VectorSearch, queries: DataFrame, *, already_spread: bool = False
+) -> DataFrame:
+    """The hits for rows of `request_id`, `vector` and the wanted number `k`, which may be null.
+
+    Queries that are `already_spread` evenly over all cores start their search where they lie.
+    """
+    asked = queries.select("request_id", "k", "vector")
+    if not already_spread:
+        asked = spread(asked, "request_id")
     hits = search.nearest(asked, f"coalesce(k, {DEFAULT_HITS})")
     return hits.select("request_id", "rank", "course_id", "score")
 

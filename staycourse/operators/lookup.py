@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycourse.operators.sizing import is_small
+from staycourse.session import materialise, shuffle_partitions
 
 _SALTS = 32
+_SALTS_PER_PARTITION, _MIN_ROWS_PER_SALT = 4, 100
 
 
 class Lookup:
@@ -27,13 +29,21 @@ class Lookup:
             # Spark counts a vector as one value, and could broadcast the table on that estimate.
             self.table = table.hint("merge")
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """`rows` joined to the table: 'inner', 'left', 'left_semi' or 'left_anti'."""
+    def join(self, rows: DataFrame, how: str = "inner", *, count_keys: bool = False) -> DataFrame:
+        """`rows` joined to the table: 'inner', 'left', 'left_semi' or 'left_anti'.
+
+        Salting shuffles a copy of the table for each salt. With `count_keys`, only the hot keys
+        are salted. The rows are then read several times, so they should be stored or materialised.
+        """
         if self.small:
             return rows.join(F.broadcast(self.table), self.key, how)
         if not rows.isStreaming and _splits_hot_keys(rows):
             return rows.join(self.table, self.key, how)
-        return _salted_join(rows, self.table, self.key, how)
+        if not count_keys:
+            return _salted_join(rows, self.table, self.key, how)
+        hot = _hot_keys(rows, self.key)
+        rows, table = (_with_salt_counts(side, self.key, hot) for side in (rows, self.table))
+        return _salted_join(rows, table.hint("merge"), self.key, how, "_salts").drop("_salts")
 
 
 def _splits_hot_keys(rows: DataFrame) -> bool:
@@ -41,8 +51,24 @@ def _splits_hot_keys(rows: DataFrame) -> bool:
     return all(rows.sparkSession.conf.get(switch) == "true" for switch in switches)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each `_key` that needs several `_salts`: at most a few for each partition, at any size."""
+    pieces = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    rows_per_salt = max(_MIN_ROWS_PER_SALT, rows.count() // pieces)
+    salts = F.expr(f"int(ceil(count(*) / {rows_per_salt})) AS _salts")
+    return materialise(rows.groupBy(F.struct(*key).alias("_key")).agg(salts).where("_salts > 1"))
+
+
+def _with_salt_counts(frame: DataFrame, key: Sequence[str], hot: DataFrame) -> DataFrame:
+    # Structs are equal even where they hold nulls, so a hot null key is spread out too.
+    marked = frame.join(F.broadcast(hot), F.struct(*key) == F.col("_key"), "left")
+    return marked.drop("_key").fillna(1, "_salts")
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, salts: int | str = _SALTS
+) -> DataFrame:
     # The partition enters the salt so that even exact copies of a row are spread out.
-    salted = rows.selectExpr("*", f"pmod(hash(spark_partition_id(), *), {_SALTS}) AS _salt")
-    copies = table.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
+    salted = rows.selectExpr("*", f"pmod(hash(spark_partition_id(), *), {salts}) AS _salt")
+    copies = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staycourse.catalogue.search import answer_requests, by_course_id, course_search, vector_fault
 from staycourse.catalogue.store import CourseStore
-from staycourse.session import materialise, run_together
+from staycourse.session import materialise, run_together, task_count
 from staycourse.settings import StreamSettings
 from staycourse.sources.tables import StoredTable
 from staycourse.streaming.runner import first_arrivals, run_stream
@@ -35,11 +35,13 @@ class SearchService:
         fault = f"{vector_fault(search.width)} AS fault"
 
         def serve(batch: DataFrame, number: int) -> None:
-            asked = materialise(batch.selectExpr("*", fault))
+            asked = materialise(batch.selectExpr("*", fault)).coalesce(task_count(self.spark))
             by_vector = asked.where("fault IS NULL").withColumnRenamed("query_vector", "vector")
-            others = courses.join(asked.where("fault IS NOT NULL"), "left")
+            others = courses.join(asked.where("fault IS NOT NULL"), "left", count_keys=True)
             by_id = others.where("length IS NOT NULL").withColumnRenamed("unit_vector", "vector")
-            hits = answer_requests(search, by_vector.unionByName(by_id, allowMissingColumns=True))
+            # Dropping the retries has spread the requests out, and the lookup keeps them even.
+            queries = by_vector.unionByName(by_id, allowMissingColumns=True)
+            hits = answer_requests(search, queries, already_spread=True)
             unserved = others.where("length IS NULL").selectExpr(
                 "request_id", "course_id", "nvl2(course_id, 'unknown_course', fault) AS reason"
             )
